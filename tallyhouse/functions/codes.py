@@ -37,23 +37,24 @@ def needs_repair(code: ColumnOrName, repairs: Mapping[str, str]) -> Column:
 
 
 def has_wrong_length(code: ColumnOrName, length: int) -> Column:
-    """True if the trimmed code is neither empty nor ``length`` characters long; never null."""
-    return ~F.coalesce(F.length(trimmed(code)), F.lit(0)).isin(0, length)
+    """True if an already trimmed code is neither empty nor ``length`` characters long; never null."""
+    return ~F.coalesce(F.length(code), F.lit(0)).isin(0, length)
 
 
-def _normalized(code: ColumnOrName, aliases: Mapping[str, str]) -> Column:
+def normalized(code: ColumnOrName, aliases: Mapping[str, str]) -> Column:
+    """The code trimmed, upper-cased and freed of aliases. Null stays null."""
     folded = F.upper(trimmed(code))
     return F.coalesce(mapped(folded, aliases), folded)
 
 
 def normalized_country(code: ColumnOrName) -> Column:
-    """The country trimmed, upper-cased and freed of aliases. Null stays null."""
-    return _normalized(code, COUNTRY_ALIASES)
+    """The country as the vault spells it."""
+    return normalized(code, COUNTRY_ALIASES)
 
 
 def normalized_currency(code: ColumnOrName) -> Column:
-    """The currency trimmed, upper-cased and freed of aliases. Null stays null."""
-    return _normalized(code, CURRENCY_ALIASES)
+    """The currency as the vault spells it."""
+    return normalized(code, CURRENCY_ALIASES)
 
 
 def country_name(code: ColumnOrName) -> Column:

@@ -7,29 +7,34 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import ColumnOrName, as_column, empty_to_null
+from tallyhouse.functions.text import ColumnOrName, as_column, first_match
 
 AMOUNT = "decimal(19,6)"
 MONEY_TOTAL = "decimal(38,2)"
 
-_INTEGER_DIGITS = r"[0-9]+"
-_AMOUNT_DIGITS = r"[0-9]{1,13}(?:[.,][0-9]{0,6})?|[.,][0-9]{1,6}"
-
-
-def _signed_number(text: ColumnOrName, digits: str) -> Column:
-    """The number without its padding, or null. Spark's casts alone would also accept ``1e3`` and the like."""
-    pattern = rf"^\p{{IsWhite_Space}}*([+-]?(?:{digits}))\p{{IsWhite_Space}}*\z"
-    return empty_to_null(F.regexp_extract(text, pattern, 1))
+# Spark's casts alone would accept more than these, such as 1e3, and raise internally on whatever they refuse.
+_INTEGER = r"(?U)^\s*([+-]?[0-9]+)\s*\z"
+_AMOUNT = r"(?U)^\s*([+-]?(?:[0-9]{1,13}(?:[.,][0-9]{0,6})?|[.,][0-9]{1,6}))\s*\z"
 
 
 def to_integer(text: ColumnOrName) -> Column:
-    """An optional sign and ASCII digits as a 64-bit integer; null for anything else."""
-    return _signed_number(text, _INTEGER_DIGITS).try_cast("bigint")
+    """An optional sign and ASCII digits, perhaps padded, as a 64-bit integer; null for anything else."""
+    return first_match(text, _INTEGER).try_cast("bigint")
 
 
 def to_amount(text: ColumnOrName) -> Column:
-    """An exact amount with a decimal comma or point; null for anything else, such as ``1.234,56``."""
-    return F.replace(_signed_number(text, _AMOUNT_DIGITS), F.lit(","), F.lit(".")).try_cast(AMOUNT)
+    """An exact amount with a decimal comma or point; null for anything else, such as ``1.234,56``.
+
+    Converting inside ``transform`` also keeps a whole record's conversions out of one generated method, which
+    would outgrow the 8,000 bytes up to which the JVM compiles a method and run several times slower.
+    """
+    matches = F.regexp_extract_all(text, F.lit(_AMOUNT))
+    return F.get(F.transform(matches, lambda number: F.replace(number, F.lit(","), F.lit(".")).try_cast(AMOUNT)), 0)
+
+
+def is_amount(text: ColumnOrName) -> Column:
+    """Whether :func:`to_amount` can read the text, decided without converting it."""
+    return as_column(text).rlike(_AMOUNT)
 
 
 def exceeds(number: ColumnOrName, sql_type: str) -> Column:

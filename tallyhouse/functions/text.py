@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Every character with the Unicode property White_Space. Spark's own trim removes only the blank.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# With (?U), white space is Unicode's, tabs and no-break spaces included. Spark's own trim removes only blanks.
+_CONTENT = r"(?sU)\S(?:.*\S)?"
+_ANY_CONTENT = r"(?U)\S"
 
 # What spreadsheets and scripts write in place of a missing value.
 MISSING_MARKERS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -24,9 +22,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def first_match(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match, or null. Unlike ``regexp_substr`` this matches only once."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def trimmed(text: ColumnOrName) -> Column:
-    """The text without white space at either end, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space at either end."""
+    return F.regexp_extract(text, _CONTENT, 0)
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -36,7 +39,7 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def blank_to_null(text: ColumnOrName) -> Column:
     """The trimmed text, or null if nothing is left of it."""
-    return empty_to_null(trimmed(text))
+    return first_match(text, _CONTENT, 0)
 
 
 def marker_to_null(text: ColumnOrName) -> Column:
@@ -52,7 +55,7 @@ def is_empty(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null and for text that is only white space; never null."""
-    return is_empty(trimmed(text))
+    return F.isnull(text) | ~as_column(text).rlike(_ANY_CONTENT)
 
 
 def mapped(text: ColumnOrName, replacements: Mapping[str, str]) -> Column:

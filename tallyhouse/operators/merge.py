@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import absent_from
+from tallyhouse.operators.skew import key_bucket, shuffle_width
 from tallyhouse.sources.layer import Draft
 
+# Each task of an upsert writes a file into every partition. Beyond this many, regrouping is worth a shuffle.
+_FILES_PER_TASK = 4
+
 
 def insert_absent(draft: Draft, offers: Mapping[str, DataFrame]) -> Draft:
     """Append to each table the offered rows, one per key, whose key it lacks. Stored rows win.
@@ -36,5 +42,10 @@ def upsert(draft: Draft, name: str, rows: DataFrame, resolve: Callable[[DataFram
     table = draft.model[name]
     rows = table.conform(rows)
     touched = {partition for (partition,) in rows.selectExpr(table.partition).distinct().collect()}
-    draft.replace({name: resolve(draft.read(name, touched).unionByName(rows))}, touched)
+    merged = resolve(draft.read(name, touched).unionByName(rows))
+    if len(touched) > _FILES_PER_TASK:
+        writers = math.ceil(_FILES_PER_TASK * shuffle_width(merged) / len(touched))
+        files = {"_partition": F.expr(table.partition), "_writer": key_bucket(table.key, writers)}
+        merged = merged.withColumns(files).hint("rebalance", *files)
+    draft.replace({name: merged}, touched)
     return touched

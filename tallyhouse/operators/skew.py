@@ -7,6 +7,7 @@ whatever the number of distinct keys. A key can only be heavy if its bucket is.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-_BUCKETS_PER_TASK = 64
+_BUCKETS_PER_TASK = 32
 _PIECES_PER_TASK = 4
 _SALT = "_salt"
 
@@ -77,10 +78,10 @@ class HotKeys:
 
     def _pieces_of_row(self) -> Column:
         # Equal numbers of different widths hash differently, so both sides use the types that were counted.
-        keys = [F.col(key).try_cast(key_type) for key, key_type in self.key_types.items()]
-        entries = ", ".join(f"{bucket}L, {pieces}" for bucket, pieces in sorted(self.pieces.items()))
-        listed = F.expr(f"CAST(map({entries}) AS map<bigint, int>)")
-        return F.coalesce(F.try_element_at(listed, key_bucket(keys, self.buckets)), F.lit(1))
+        bucket = key_bucket([F.col(key).try_cast(key_type) for key, key_type in self.key_types.items()], self.buckets)
+        # Spark searches a map from its start, so the heaviest buckets go first and cold rows skip the search.
+        entries = ", ".join(f"{hot}L, {pieces}" for hot, pieces in Counter(self.pieces).most_common())
+        return F.when(bucket.isin(*self.pieces), F.expr(f"map({entries})")[bucket]).otherwise(1)
 
 
 def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,31 +5,21 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.plans.intake.lines import current_lines
 from tallyhouse.sources.scratch import materialize
 
 
 def frequent_sets(records: DataFrame, min_share: Fraction = Fraction(2, 1000), min_orders: int = 3) -> DataFrame:
     """Every set of two or more products that enough orders hold, with their number and share."""
-    items = materialize(current_lines(records, "product_id").select("order_number", "product_id").dropna().distinct())
-    orders = items.select("order_number").distinct().count()
-    least = max(min_orders, math.ceil(orders * min_share))
-    popular = materialize(items.groupBy("product_id").count().where(F.col("count") >= least))
-    baskets = materialize(
-        lookup(items, popular, ["product_id"], "left_semi")
-        .groupBy("order_number")
-        .agg(F.collect_list("product_id").alias("items"))
-        .where(F.size("items") > 1)
-    )
-    found = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(baskets.count(), 1))).fit(baskets).freqItemsets
-    return found.where((F.size("items") > 1) & (F.col("freq") >= least)).select(
-        F.sort_array("items").alias("products"),
+    ordered = materialize(current_lines(records, "product_id").select("order_number", "product_id").dropna().distinct())
+    orders = ordered.select("order_number").distinct().count()
+    return frequent_itemsets(ordered, max(min_orders, math.ceil(orders * min_share))).select(
+        F.col("items").alias("products"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        F.try_divide("freq", F.lit(orders)).alias("support"),
+        F.col("baskets").alias("order_count"),
+        F.try_divide("baskets", F.lit(orders)).alias("support"),
     )

@@ -11,7 +11,7 @@ from tallyhouse.operators.versions import validity_periods
 from tallyhouse.plans.history import changes
 from tallyhouse.plans.history.line_store import CURRENT_LINES, LINE_STORE, apply_batch
 from tallyhouse.plans.vault.model import CUSTOMER
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import read_input, read_inputs
 from tallyhouse.sources.layer import Layer
 
 # The deliveries from the first day up to the second are loaded last, as a backfill.
@@ -36,8 +36,8 @@ def customer_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_as_of_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current line with the customer's name and city as the vault knew them on the order date."""
-    tables = ("order_lines", "stored_customer_hub", "stored_customer_sat")
-    return changes.lines_with_customer_then(*(read_input(spark, data_dir, name) for name in tables))
+    tables = read_inputs(spark, data_dir, "order_lines", "stored_customer_hub", "stored_customer_sat")
+    return changes.lines_with_customer_then(*tables)
 
 
 def line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import codes, dates, measures
-from tallyhouse.functions.text import is_blank
+from tallyhouse.functions.text import is_blank, trimmed
 from tallyhouse.plans.intake import exports
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.layer import Layer
@@ -39,8 +39,8 @@ def repair_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         country.alias("country"),
         codes.needs_repair("currency", codes.CURRENCY_REPAIRS).alias("currency_repaired"),
         codes.needs_repair("country", codes.COUNTRY_REPAIRS).alias("country_repaired"),
-        codes.has_wrong_length(currency, codes.CURRENCY_LENGTH).alias("currency_invalid"),
-        codes.has_wrong_length(country, codes.COUNTRY_LENGTH).alias("country_invalid"),
+        codes.has_wrong_length(trimmed(currency), codes.CURRENCY_LENGTH).alias("currency_invalid"),
+        codes.has_wrong_length(trimmed(country), codes.COUNTRY_LENGTH).alias("country_invalid"),
     )
 
 

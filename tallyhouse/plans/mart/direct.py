@@ -18,6 +18,7 @@ from tallyhouse.plans.intake.exports import DELIVERY_ORDER
 from tallyhouse.plans.intake.lines import LINE_KEY, has_line_key, newest_first, with_reporting_columns
 from tallyhouse.plans.mart.dimensions import UNKNOWN
 from tallyhouse.plans.mart.facts import rejection
+from tallyhouse.session import together
 from tallyhouse.sources.scratch import materialize
 
 # A line that is corrected in one of these columns counts as a sale under each variant.
@@ -28,8 +29,11 @@ _AMOUNTS = ("net_revenue_usd", "gross_profit")
 def sales(records: DataFrame) -> DataFrame:
     """The facts: their business keys, ``year``, ``month``, country, net revenue, profit and margin."""
     profit, net = F.col("gross_profit"), F.col("net_revenue_usd")
-    sound = _measured_sales(records).where(~_misses_a_key() & ~measures.margin_overflows(profit, net))
-    return lookup(sound, organisation_countries(records), ["sales_org"], "inner", skew_from=records).withColumns(
+    measured, countries = together(
+        records.sparkSession, lambda: _measured_sales(records), lambda: _organisation_countries(records)
+    )
+    sound = measured.where(~_misses_a_key() & ~measures.margin_overflows(profit, net))
+    return lookup(sound, countries, ["sales_org"], "inner", skew_from=records).withColumns(
         {
             "year": F.year("order_date"),
             "month": F.month("order_date"),
@@ -40,14 +44,8 @@ def sales(records: DataFrame) -> DataFrame:
 
 def sales_with_products(records: DataFrame) -> DataFrame:
     """The facts with the names of their product and its category, as the product dimension would show them."""
-    products = first_per_key(records, ["product_id"], newest_first(), ["prod_descr"], prod_cat=F.min("prod_cat"))
-    categories = first_per_key(records, ["prod_cat"], newest_first(), ["cat_descr"])
-    names = lookup(products, materialize(categories), ["prod_cat"]).select(
-        "product_id",
-        F.coalesce("prod_descr", F.lit(UNKNOWN)).alias("product_name"),
-        F.coalesce("cat_descr", F.lit(UNKNOWN)).alias("product_category_name"),
-    )
-    return lookup(sales(records), materialize(names), ["product_id"], "inner", skew_from=records)
+    facts, names = together(records.sparkSession, lambda: sales(records), lambda: _product_names(records))
+    return lookup(facts, names, ["product_id"], "inner", skew_from=records)
 
 
 def rejected_sales(records: DataFrame) -> DataFrame:
@@ -59,7 +57,21 @@ def rejected_sales(records: DataFrame) -> DataFrame:
     return candidates.select(*SALE_KEY, reason.alias("reason"), "net_revenue_usd").dropna(subset="reason")
 
 
-def organisation_countries(records: DataFrame) -> DataFrame:
+def _product_names(records: DataFrame) -> DataFrame:
+    """Each product's newest name and that of its lowest category. Stored, so that its size is known."""
+    # Names repeat on every line, and dropping repeats by hash is cheaper than sorting them.
+    described = materialize(
+        records.groupBy("product_id", "prod_descr", "prod_cat", "cat_descr", "load_date").agg(
+            F.min("row_num").alias("row_num")
+        )
+    )
+    products = first_per_key(described, ["product_id"], newest_first(), ["prod_descr"], prod_cat=F.min("prod_cat"))
+    categories = first_per_key(described, ["prod_cat"], newest_first(), ["cat_descr"])
+    names = lookup(products, categories, ["prod_cat"]).fillna(UNKNOWN, ["prod_descr", "cat_descr"])
+    return materialize(names.selectExpr("product_id", "prod_descr AS product_name", "cat_descr AS product_category_name"))
+
+
+def _organisation_countries(records: DataFrame) -> DataFrame:
     """Each organisation with every country that any of its records names. Stored, so that its size is known."""
     spellings = records.select("sales_org", "country").dropna().distinct()
     countries = spellings.select("sales_org", normalized_country("country").alias("country_code")).distinct()

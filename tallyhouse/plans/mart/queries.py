@@ -15,7 +15,7 @@ from tallyhouse.plans.mart.refresh import refresh_mart, run_chain, summarize_mar
 from tallyhouse.plans.vault.builders import build_vault
 from tallyhouse.plans.vault.load import load_records
 from tallyhouse.plans.vault.model import CATEGORY, COUNTRY, DATE, HUBS, PRODUCT, SALES_ORG, VAULT, Hub
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import read_input, read_inputs
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.scratch import scratch_path
 
@@ -97,7 +97,7 @@ def mart_dim_country_org(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, from the stored hub and the newest versions in its satellite."""
-    hub, satellite = (read_input(spark, data_dir, name) for name in ("stored_customer_hub", "stored_customer_sat"))
+    hub, satellite = read_inputs(spark, data_dir, "stored_customer_hub", "stored_customer_sat")
     return dimensions.dim_customer({"hubcustomer": hub, "satcustomer": satellite})
 
 

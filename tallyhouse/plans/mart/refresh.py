@@ -13,7 +13,7 @@ from tallyhouse.plans.mart.facts import fact_tables
 from tallyhouse.plans.mart.model import MART
 from tallyhouse.plans.vault.load import load_exports
 from tallyhouse.plans.vault.model import VAULT
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, together
 from tallyhouse.sources.layer import Layer
 
 log = logging.getLogger(__name__)
@@ -25,17 +25,17 @@ def refresh_mart(mart: Layer, vault: dimensions.Tables, **marks) -> list[Row]:
     Readers see the old mart until the new one has passed its key checks; then all tables change at once, since
     old facts would not fit new dimensions.
     """
-    built = concurrently(mart.spark, lambda build: build(vault), [dimensions.product_tables, fact_tables])
+    products, facts = together(mart.spark, lambda: dimensions.product_tables(vault), lambda: fact_tables(vault))
     draft = mart.draft().replace(
         {
             "DimDate": dimensions.dim_date(vault),
             "DimCountry": dimensions.dim_country(vault),
             "DimSalesOrg": dimensions.dim_sales_org(vault),
             "DimCustomer": dimensions.dim_customer(vault),
-            **built[dimensions.product_tables],
+            **products,
         }
     )
-    draft.replace(built[fact_tables])
+    draft.replace(facts)
     findings = enforce_keys(MART, draft, limits=True)
     for finding in findings:
         log.warning(describe(finding))
@@ -43,6 +43,11 @@ def refresh_mart(mart: Layer, vault: dimensions.Tables, **marks) -> list[Row]:
     return findings
 
 
+def refresh_from_layer(mart: Layer, vault: Layer) -> list[Row]:
+    """Refresh the mart from a stored vault, and note which version of it the mart now shows."""
+    return refresh_mart(mart, vault, vault_version=vault.version)
+
+
 def summarize_mart(mart: Layer) -> dict[str, list[Row]]:
     """Log and return the figures by which a refresh is signed off: row counts, totals and one row per year."""
     figures = {
@@ -67,5 +72,5 @@ def run_chain(spark: SparkSession, input_path: str, output_path: str, load_date:
     if delivery not in loaded:
         load_exports(vault, input_path, load_date, deliveries=[*loaded, delivery])
     if mart.marks.get("vault_version") != vault.version:
-        refresh_mart(mart, vault, vault_version=vault.version)
+        refresh_from_layer(mart, vault)
     return reports.by_year(reports.star_join(mart, "DimDate", "DimCountry"), "country_code")

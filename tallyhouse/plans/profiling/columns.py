@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import to_loose_date
-from tallyhouse.functions.numbers import to_amount, to_integer
+from tallyhouse.functions.numbers import is_amount, to_integer
 from tallyhouse.functions.text import marker_to_null
 from tallyhouse.operators.frames import constant_table
 from tallyhouse.operators.sketches import distinct_sketch, estimate
@@ -44,14 +44,14 @@ def infer_types(records: DataFrame, fields: Sequence[str], date_fields: Collecti
     is_date = F.col("column_name").isin(*date_fields)
     counts = (
         records.unpivot([], list(fields), "column_name", "value")
-        .withColumn("integer", to_integer("value"))
+        .withColumns({"is_integer": F.isnotnull(to_integer("value")), "is_amount": is_amount("value")})
         .groupBy("column_name")
         .agg(
             F.count("*").alias("records"),
             F.count(marker_to_null("value")).alias("non_null"),
-            F.count("integer").alias("integers"),
-            F.count(to_amount("value")).alias("amounts"),
-            F.count(F.coalesce(to_amount("value"), "integer")).alias("numbers"),
+            F.count_if("is_integer").alias("integers"),
+            F.count_if("is_amount").alias("amounts"),
+            F.count_if(F.col("is_integer") | F.col("is_amount")).alias("numbers"),
             F.count(F.when(is_date, to_loose_date("value"))).alias("dates"),
         )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from fractions import Fraction
 from itertools import combinations
 from typing import NamedTuple
@@ -68,35 +68,55 @@ def violating_rows(rows: DataFrame, candidates: Sequence[Dependency]) -> dict[De
     return {candidates[number]: violations for number, violations in counted.collect()}
 
 
+def violation_floors(rows: DataFrame, candidates: Sequence[Dependency]) -> dict[Dependency, int]:
+    """For each dependency, a number that :func:`violating_rows` cannot be below, at a fraction of the cost.
+
+    The dependent is reduced to one bit of its hash. Lumping values together can only hide violations, and it
+    lets a single grouping by the determinant judge all its dependents with one counter each.
+    """
+    if not candidates:
+        return {}
+    determinants = sorted({candidate.determinant for candidate in candidates})
+    columns = sorted({column for determinant in determinants for column in determinant})
+    bits = {f"_{dependent}": F.pmod(F.hash(dependent), 2) for dependent in {found.dependent for found in candidates}}
+    minorities = [F.least(F.sum(bit), F.count("*") - F.sum(bit)).alias(bit) for bit in bits]
+    groups = rows.withColumns(bits).groupingSets(determinants, *columns).agg(F.grouping_id().alias("_set"), *minorities)
+    totals = {row["_set"]: row for row in groups.groupBy("_set").agg(*(F.sum(bit).alias(bit) for bit in bits)).collect()}
+    return {found: totals[_grouping_id(columns, found.determinant)][f"_{found.dependent}"] for found in candidates}
+
+
 def discover(
     rows: DataFrame, columns: Sequence[str], max_size: int = 3, tolerance: Fraction = Fraction(2, 100)
 ) -> dict[Dependency, int]:
     """The minimal dependencies that at most a ``tolerance`` share of the rows violate, with their violations.
 
-    The search goes by size of the determinant. Before a larger size is counted, each dependent is tried against
-    all its remaining columns at once: if even they do not determine it, no subset does, and its search ends.
+    The search goes by size of the determinant, and counts exactly only what a floor does not rule out. Before
+    larger sizes, each dependent is tried against all its remaining columns at once: if even they do not
+    determine it, no subset does. Both shortcuts are exact.
     """
-    allowed = rows.count() * tolerance
+    total = rows.count()
+    allowed = total * tolerance
 
-    def holding(candidates: Sequence[Dependency]) -> dict[Dependency, int]:
-        return {found: count for found, count in violating_rows(rows, candidates).items() if count <= allowed}
+    def plausible(candidates: Sequence[Dependency]) -> list[Dependency]:
+        return [candidate for candidate, floor in violation_floors(rows, candidates).items() if floor <= allowed]
 
-    open_candidates = [
+    undecided = [
         Dependency(determinant, dependent)
         for size in range(1, max_size + 1)
         for determinant in combinations(columns, size)
         for dependent in columns
-        if dependent not in determinant
+        if total and dependent not in determinant
     ]
     minimal = {}
     for size in range(1, max_size + 1):
         if size > 1:
-            reachable = {widest.dependent for widest in holding(_widest(open_candidates))}
-            open_candidates = [candidate for candidate in open_candidates if candidate.dependent in reachable]
-        minimal |= holding([candidate for candidate in open_candidates if len(candidate.determinant) == size])
-        open_candidates = [
+            reachable = {widest.dependent for widest in plausible(_widest(undecided))}
+            undecided = [candidate for candidate in undecided if candidate.dependent in reachable]
+        counted = violating_rows(rows, plausible([found for found in undecided if len(found.determinant) == size]))
+        minimal |= {found: violations for found, violations in counted.items() if violations <= allowed}
+        undecided = [
             candidate
-            for candidate in open_candidates
+            for candidate in undecided
             if len(candidate.determinant) > size and not any(found.implies(candidate) for found in minimal)
         ]
     return minimal
@@ -110,6 +130,6 @@ def _widest(candidates: Sequence[Dependency]) -> list[Dependency]:
     return [Dependency(tuple(sorted(determinant)), dependent) for dependent, determinant in used.items()]
 
 
-def _grouping_id(columns: Sequence[str], grouped: frozenset[str]) -> int:
+def _grouping_id(columns: Sequence[str], grouped: Collection[str]) -> int:
     """Spark's id of a grouping set: a bit for each column that is left out, the first column's highest."""
     return sum(1 << place for place, column in enumerate(reversed(columns)) if column not in grouped)

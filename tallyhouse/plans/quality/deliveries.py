@@ -42,10 +42,9 @@ _INDISPENSABLE = (*SALE_KEY, "country")
 
 def domain_violations(records: DataFrame) -> DataFrame:
     """One row per text record and field that the mart's columns would refuse, with the first rule it breaks."""
-    judged = records.withColumns({f"{field}_rule": _broken_rule(field) for field in SALES_FIELDS})
-    cells = ", ".join(f"'{field}', {field}_rule, {field}" for field in SALES_FIELDS)
-    stacked = f"stack({len(SALES_FIELDS)}, {cells}) AS (column_name, rule, raw_value)"
-    return judged.selectExpr("row_num", stacked).dropna(subset="rule")
+    typed = {f"{field}_value": converted(field) for field, sql_type in SALES_FIELDS.items() if sql_type != "string"}
+    violations = F.array_compact(F.array(*map(_violation, SALES_FIELDS)))
+    return records.withColumns(typed).select("row_num", F.inline(violations))
 
 
 def satellite_key_clashes(records: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def implausible_rates(records: DataFrame) -> DataFrame:
         .where(F.col("revenue") != 0)
         .select(
             "row_num",
-            codes.repaired(codes.normalized_currency("currency"), codes.CURRENCY_REPAIRS).alias("currency"),
+            codes.normalized("currency", codes.CURRENCY_ALIASES | codes.CURRENCY_REPAIRS).alias("currency"),
             F.trunc("order_date", "month").alias("month"),
             rate.alias("rate"),
         )
@@ -125,13 +124,17 @@ def implausible_rates(records: DataFrame) -> DataFrame:
     )
 
 
-def _broken_rule(field: str) -> Column:
-    rule = F.when(is_blank(field), F.lit("missing" if field in _INDISPENSABLE else None).cast("string"))
-    if SALES_FIELDS[field] != "string":
-        rule = rule.when(F.isnull(converted(field)), "unreadable")
+def _violation(field: str) -> Column:
+    """The field's name, the first rule that it breaks and its text; null if it breaks none."""
+
+    def breaks(rule: str) -> Column:
+        return F.expr(f"named_struct('column_name', '{field}', 'rule', '{rule}', 'raw_value', {field})")
+
     column = _LIMITED_BY.get(field)
-    if column and column.fits:
-        rule = rule.when(exceeds(converted(field), column.fits), "out_of_range")
-    if column and column.max_length:
-        rule = rule.when(F.length(trimmed(field)) > column.max_length, "too_long")
-    return rule
+    if_blank = breaks("missing") if field in _INDISPENSABLE else F.lit(None)
+    if SALES_FIELDS[field] == "string":
+        too_long = (F.octet_length(field) > column.max_length) & (F.length(trimmed(field)) > column.max_length)
+        return F.when(too_long, breaks("too_long")).otherwise(F.when(is_blank(field), if_blank))
+    value = f"{field}_value"
+    unread = F.when(F.isnull(value), F.when(is_blank(field), if_blank).otherwise(breaks("unreadable")))
+    return unread.when(exceeds(value, column.fits), breaks("out_of_range")) if column else unread

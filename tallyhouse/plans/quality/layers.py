@@ -15,7 +15,7 @@ from tallyhouse.plans.mart.refresh import run_chain
 from tallyhouse.plans.vault.model import VAULT
 from tallyhouse.plans.warehouse.load import load_exports
 from tallyhouse.plans.warehouse.model import WAREHOUSE
-from tallyhouse.session import concurrently
+from tallyhouse.session import together
 from tallyhouse.sources.layer import Layer, Snapshot
 
 MODELS = {model.name: model for model in (WAREHOUSE, VAULT, MART)}
@@ -28,11 +28,11 @@ def open_layers(spark: SparkSession, root: str) -> dict[str, Layer]:
 
 def load_layers(spark: SparkSession, input_path: str, root: str, load_date: date) -> dict[str, Layer]:
     """Load export files into all three layers. The warehouse does not wait for the other two."""
-    jobs = (
+    together(
+        spark,
         lambda: load_exports(Layer(spark, root, WAREHOUSE), input_path),
         lambda: run_chain(spark, input_path, root, load_date),
     )
-    concurrently(spark, lambda job: job(), jobs)
     return open_layers(spark, root)
 
 

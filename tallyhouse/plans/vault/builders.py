@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import absent_from, lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.winners import first_per_key
 from tallyhouse.plans.intake.lines import LINE_KEY, has_line_key
-from tallyhouse.plans.vault.model import HUBS, LINKS, UNKNOWN_ID, Hub, Link
+from tallyhouse.plans.vault.model import HUBS, LINKS, ORDER_LINE, UNKNOWN_ID, Hub, Link
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 
@@ -38,7 +38,8 @@ def lacks_key(hub: Hub) -> Column:
 
 def key_text(hub: Hub) -> Column:
     """The business key as text, its parts joined by ``-``; null for a missing key."""
-    return F.when(~lacks_key(hub), F.concat_ws("-", *hub.key))
+    text = F.format_string(hub.key_format, *hub.key) if hub.key_format else F.concat_ws("-", *hub.key)
+    return F.when(~lacks_key(hub), text)
 
 
 def new_hub_rows(
@@ -54,7 +55,7 @@ def new_hub_rows(
     if stored is not None:
         keys = absent_from(keys, stored, hub.key)
         highest = max(stored.agg(F.max(hub.id)).first()[0] or 0, 0)
-    order = [*(["load_date"] if by_arrival else []), *(hub.key if hub.numeric_order else [key_text(hub)])]
+    order = ["load_date", key_text(hub)] if by_arrival else [key_text(hub)]
     numbered = number_rows(keys, order, hub.id, after=highest, skip=lacks_key(hub))
     return numbered.select(F.coalesce(hub.id, F.lit(UNKNOWN_ID)).alias(hub.id), "load_date", *hub.key)
 
@@ -85,9 +86,16 @@ def resolve_distinct(keyed: DataFrame, hubs: Mapping[Hub, DataFrame], *columns:
 
 
 def resolve_records(keyed: DataFrame, hubs: Mapping[Hub, DataFrame], order: Sequence[str]) -> DataFrame:
-    """Every record with its hub ids, attributes and place of arrival, stored so that keys are looked up once."""
-    described = [column for hub in hubs for column in (*hub.key, *hub.attributes)]
-    return materialize(resolve(keyed.select(*dict.fromkeys(["load_date", *order]), *described), hubs))
+    """The records with their hub ids, attributes and place of arrival, stored so that keys are looked up once.
+
+    Without the order line, records mostly repeat each other, and only the first of each kind is kept.
+    """
+    delivery, place = order
+    columns = dict.fromkeys(["load_date", delivery, *(name for hub in hubs for name in (*hub.key, *hub.attributes))])
+    rows = keyed.select(*columns, place)
+    if ORDER_LINE not in hubs:
+        rows = rows.groupBy(*columns).agg(F.min(place).alias(place))
+    return materialize(resolve(rows, hubs, skew_from=keyed))
 
 
 def link_rows(link: Link, resolved: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ class Hub:
     """A business concept: its key, the id that stands for it, and the attributes that its satellite records.
 
     ``derived`` attributes follow from the key, so that records cannot disagree about them. Ids follow the
-    key's order as text, where 10000 comes before 2000, unless ``numeric_order`` is set.
+    key's order as text, so 10000 comes before 2000; ``key_format`` is for a key that is written with padding.
     """
 
     name: str
@@ -33,7 +33,7 @@ class Hub:
     key_fields: tuple[Field, ...]
     attribute_fields: tuple[Field, ...] = ()
     derived: bool = False
-    numeric_order: bool = False
+    key_format: str | None = None
 
     @property
     def key(self) -> list[str]:
@@ -92,7 +92,7 @@ DATE = Hub(
     fields_of("int", "date_id"),
     fields_of("int", "year", "month", "day"),
     derived=True,
-    numeric_order=True,
+    key_format="%08d",
 )
 ORDER_LINE = Hub(
     "factsales",

@@ -51,8 +51,9 @@ def load_exports(warehouse: Layer, path: str) -> LoadResult:
     draft.replace({"LoadCounts": row_counts({**draft, "Errors": errors})})
     draft.publish(dimensions)
     draft.publish()
-    log.info("Loaded %s into %s; %d records flagged", path, warehouse.path, flagged)
-    return LoadResult(flagged, report if flagged else None)
+    result = LoadResult(flagged, report if flagged else None)
+    log.info("Loaded %s into %s: %s", path, warehouse.path, result)
+    return result
 
 
 def merge_facts(warehouse: Layer, records: DataFrame) -> MergeCounts:

@@ -8,7 +8,7 @@ from tallyhouse.plans.intake.exports import DELIVERY_ORDER, FILE_ORDER, read_tex
 from tallyhouse.plans.warehouse import load, model, tables
 from tallyhouse.plans.warehouse.error_report import write_error_report
 from tallyhouse.plans.warehouse.validation import clean, error_log, validate
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import SALES_FIELDS, read_input
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.scratch import materialize, scratch_path
 
@@ -33,6 +33,12 @@ def warehouse_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.select("row_num", "errors")
 
 
+def validated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record as the validation passes it on: trimmed, repaired, typed, keyed and perhaps flagged."""
+    validated = validate(read_input(spark, data_dir, "export_records"))
+    return validated.select("row_num", "line_key", *SALES_FIELDS, "flagged")
+
+
 def export_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages for each flagged record of the export files, by file and number, short records included."""
     records = read_text_records(spark, unpack_exports(spark, data_dir))

@@ -103,6 +103,10 @@ SELECT row_num, list_transform(messages, lambda message: 'Zeile ' || row_num ||
 FROM checked WHERE len(messages) > 0
 """
 
+VALIDATED_RECORDS = f"""{FROM_DELIVERIES}
+SELECT row_num, line_key, {", ".join(FIELDS)}, len(messages) > 0 AS flagged FROM checked
+"""
+
 EXPORT_ERROR_LOG = f"""{FROM_FILES}
 SELECT file_name, row_num, list_transform(
            if(field_count < 21, ['Unerwarteter Fehler: nur ' || field_count || ' von 21 Feldern'], messages),

@@ -74,7 +74,8 @@ def acceptable(cleaned: DataFrame) -> DataFrame:
 
 def facts(cleaned: DataFrame, order: tuple[str, str]) -> DataFrame:
     """One fact per line key, from its first acceptable record."""
-    return model.FACT_SALES.conform(first_records(acceptable(cleaned), model.FACT_SALES, order))
+    table = model.FACT_SALES
+    return table.conform(first_per_key(with_warehouse_names(acceptable(cleaned)), table.key, order, table.attributes))
 
 
 def refused_facts(cleaned: DataFrame, order: tuple[str, str]) -> DataFrame:

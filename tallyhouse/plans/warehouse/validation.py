@@ -128,11 +128,11 @@ def _repair_rule(field: str, template: str) -> Rule:
 
 def _number_rules(field: str) -> list[Rule]:
     raw, heading = f"raw.{field}", HEADINGS[field]
-    blank = is_blank(raw)
-    unreadable = Rule("bad_number", F.isnull(field) & ~blank, F.format_string(BAD_NUMBER.format(field=heading), raw))
+    unread, blank = F.isnull(field), is_blank(raw)
+    unreadable = Rule("bad_number", unread & ~blank, F.format_string(BAD_NUMBER.format(field=heading), raw))
     if field not in _REQUIRED_NUMBERS:
         return [unreadable]
-    return [unreadable, Rule("missing", blank, F.lit(MISSING_OR_BLANK.format(field=heading)))]
+    return [unreadable, Rule("missing", unread & blank, F.lit(MISSING_OR_BLANK.format(field=heading)))]
 
 
 def _length_rule(field: str, length: int, template: str) -> Rule:

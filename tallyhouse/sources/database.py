@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from graphlib import TopologicalSorter
-from tempfile import TemporaryDirectory
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,13 @@ log = logging.getLogger(__name__)
 BATCH_ROWS = 5000
 _ATTEMPTS_PER_TABLE = 3
 
+# No log file in the working folder, indexes that stay cached, and writers that wait for each other's locks.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "20000",
+    "derby.locks.waitTimeout": "-1",
+}
+
 
 def _quoted(*names: str) -> str:
     return ", ".join(f'"{name.lower()}"' for name in names)
@@ -142,21 +149,26 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("An embedded database needs a local session; give Database the URL of a real one.")
-    system = spark._jvm.java.lang.System
-    with TemporaryDirectory(prefix="tallyhouse-derby-") as folder:
-        settings = {
-            "derby.stream.error.file": f"{folder}/derby.log",
-            "derby.system.durability": "test",
-            "derby.storage.pageCacheSize": "50000",
-            "derby.locks.waitTimeout": "-1",
-        }
-        for name, value in settings.items():
-            system.setProperty(name, value)
-        url = f"jdbc:derby:{folder}/database"
+    url = f"jdbc:derby:memory:{uuid4().hex}"
+    with _system_properties(spark, _DERBY_SETTINGS):
         Database(spark, f"{url};create=true").execute()
         try:
             yield Database(spark, url)
         finally:
-            # Derby confirms a shutdown by raising.
+            # Derby confirms that it has dropped a database by raising.
             with suppress(Py4JJavaError):
-                Database(spark, f"{url};shutdown=true").execute()
+                Database(spark, f"{url};drop=true").execute()
+
+
+@contextmanager
+def _system_properties(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the JVM's unset properties these values for a while."""
+    system = spark._jvm.java.lang.System
+    unset = [name for name in settings if system.getProperty(name) is None]
+    for name in unset:
+        system.setProperty(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            system.clearProperty(name)

@@ -101,6 +101,19 @@ class Layer(Snapshot):
         draft = self.draft().replace({table.name: table.empty(self.spark) for table in self.model.tables})
         self.publish({name: draft.folders[name] for name in self}, marks={})
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and of unpublished drafts, for a retention job to remove."""
+        used = {folder for folders in self.folders.values() for folder in folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused, pending = [], [table.name for table in self.model.tables + self.model.logs]
+        for parent in pending:
+            for name in Folder(self.spark, f"{self.path}/{parent}").names():
+                if (folder := f"{parent}/{name}") in partly_used:
+                    pending.append(folder)
+                elif folder not in used and not name.startswith("_"):
+                    unused.append(f"{self.path}/{folder}")
+        return unused
+
     def publish(self, folders: Mapping[str, list[str]], marks: Mapping) -> None:
         """Make these folders the next version. Fails if another writer has published one in the meantime."""
         manifest = {
@@ -119,6 +132,7 @@ class Draft(Snapshot):
     def __init__(self, layer: Layer):
         super().__init__(layer.spark, layer.path, layer.model, layer.folders)
         self._layer = layer
+        self._based_on = layer.version
         self._written: set[str] = set()
 
     def append(self, tables: Mapping[str, DataFrame]) -> Draft:
@@ -136,9 +150,12 @@ class Draft(Snapshot):
 
     def publish(self, tables: Iterable[str] | None = None, **marks) -> None:
         """Show the changes, or those to some tables, to every reader at once, and set the given marks."""
+        if self._layer.version != self._based_on:
+            raise RuntimeError(f"{self.path} has changed since this draft was started.")
         chosen = self._written if tables is None else self._written.intersection(tables)
         changed = {name: self.folders[name] for name in sorted(chosen)}
         self._layer.publish({**self._layer.folders, **changed}, {**self._layer.marks, **marks})
+        self._based_on = self._layer.version
 
     def _write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, list[str]]:
         written = concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
@@ -153,7 +170,5 @@ class Draft(Snapshot):
         if table.partition is None:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        rows = rows.withColumn(_PARTITION, F.expr(table.partition)).hint("rebalance", _PARTITION)
-        rows.write.partitionBy(_PARTITION).parquet(path)
+        rows.withColumn(_PARTITION, F.expr(table.partition)).write.partitionBy(_PARTITION).parquet(path)
         return [f"{folder}/{part}" for part in Folder(self.spark, path).names() if "=" in part]

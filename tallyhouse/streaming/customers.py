@@ -14,6 +14,7 @@ from tallyhouse.plans.vault.model import CUSTOMER
 from tallyhouse.sources.layer import Draft
 from tallyhouse.sources.schema import Field, Model
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.streaming.feed import Feed
 
 SOURCE_SYSTEM = "order_lines"
 
@@ -37,3 +38,6 @@ def load_batch(draft: Draft, records: DataFrame) -> None:
 
 def _first_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, SATELLITE.key, ["row_num"], SATELLITE.attributes)
+
+
+FEED = Feed("order_lines", LIVE_CUSTOMERS, load_batch)

@@ -4,17 +4,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.inputs import SCHEMAS, input_path, read_input
 from tallyhouse.sources.layer import Draft, Layer
+from tallyhouse.sources.schema import Model
 from tallyhouse.sources.scratch import scratch_path
 
 BatchJob = Callable[[Draft, DataFrame], None]
 
 
+class Feed(NamedTuple):
+    """A continuous load: the kind of records it reads, the tables it keeps, and what it does with a batch."""
+
+    input_table: str
+    model: Model
+    job: BatchJob
+
+
 def start_feed(stream: DataFrame, layer: Layer, job: BatchJob, every: str | None = None) -> StreamingQuery:
     """Apply ``job`` to every batch: at an interval such as ``"5 minutes"``, or else until the input runs out.
 

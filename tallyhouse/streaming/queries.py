@@ -7,26 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.vault.model import CUSTOMER
 from tallyhouse.sources.layer import Layer
-from tallyhouse.sources.schema import Model
 from tallyhouse.streaming import customers, revenue, validation, warehouse
-from tallyhouse.streaming.feed import BatchJob, replay, start_feed
+from tallyhouse.streaming.feed import Feed, replay, start_feed
 
 
-def _fed(stream: DataFrame, model: Model, job: BatchJob) -> Layer:
-    layer = Layer.scratch(stream.sparkSession, model)
-    start_feed(stream, layer, job).awaitTermination()
+def _fed(spark: SparkSession, data_dir: str, feed: Feed) -> Layer:
+    layer = Layer.scratch(spark, feed.model)
+    start_feed(replay(spark, data_dir, feed.input_table), layer, feed.job).awaitTermination()
     return layer
 
 
 def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the records as a stream, log the flagged ones, and return the counts per delivery and rule."""
-    layer = _fed(replay(spark, data_dir, "export_records"), validation.VALIDATION, validation.validate_batch)
+    layer = _fed(spark, data_dir, validation.FEED)
     return layer[validation.RULE_COUNTS.name]
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the records as a stream, and read the facts back with the organisation of their order."""
-    layer = _fed(replay(spark, data_dir, "export_records"), warehouse.LIVE_WAREHOUSE, warehouse.load_batch)
+    layer = _fed(spark, data_dir, warehouse.FEED)
     own = ("line_key", "row_num", "product_id", "customer_id", "date_id", "sales_quantity", "revenue_usd")
     facts = layer[warehouse.FACT_SALES.name].select("order_number", *own)
     orders = layer[warehouse.ORDER.name].select("order_number", "sales_org_id")
@@ -35,7 +34,7 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vault_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the customer hub and satellite from a stream, and read every version back with its customer."""
-    layer = _fed(replay(spark, data_dir, "order_lines"), customers.LIVE_CUSTOMERS, customers.load_batch)
+    layer = _fed(spark, data_dir, customers.FEED)
     ids = layer[customers.HUB.name].select(CUSTOMER.id, *CUSTOMER.key)
     versions = layer[customers.SATELLITE.name].join(ids, CUSTOMER.id)
     return versions.select(*CUSTOMER.key, "load_date", CUSTOMER.id, *CUSTOMER.attributes)
@@ -43,5 +42,5 @@ def stream_vault_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book the order lines as a stream, and return the monthly revenue and profit of each organisation."""
-    layer = _fed(replay(spark, data_dir, "order_lines"), revenue.LIVE_REVENUE, revenue.book_batch)
+    layer = _fed(spark, data_dir, revenue.FEED)
     return layer[revenue.MONTHLY_REVENUE.name]

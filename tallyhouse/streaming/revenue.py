@@ -13,6 +13,7 @@ from tallyhouse.operators.winners import first_per_key
 from tallyhouse.plans.intake.lines import LINE_KEY, has_line_key, newest_first, with_reporting_columns
 from tallyhouse.sources.layer import Draft
 from tallyhouse.sources.schema import Field, Model, Table, fields_of
+from tallyhouse.streaming.feed import Feed
 
 _GROUP = (*fields_of("int", "year", "month"), Field("sales_org", "string"))
 _AMOUNTS = ("net_revenue_usd", "gross_profit")
@@ -60,3 +61,6 @@ def _newest(lines: DataFrame) -> DataFrame:
 def _entries(lines: DataFrame, sign: int) -> DataFrame:
     amounts = [(F.col(amount) * sign).alias(amount) for amount in _AMOUNTS]
     return lines.dropna(subset="year").select(*MONTHLY_REVENUE.key, F.lit(sign).alias("transactions"), *amounts)
+
+
+FEED = Feed("order_lines", LIVE_REVENUE, book_batch)

@@ -10,6 +10,7 @@ from tallyhouse.plans.warehouse.validation import validate
 from tallyhouse.sources.inputs import SALES_FIELDS
 from tallyhouse.sources.layer import Draft
 from tallyhouse.sources.schema import Field, Model, Table, fields_of
+from tallyhouse.streaming.feed import Feed
 
 CLEAN = "clean"
 
@@ -50,3 +51,6 @@ def validate_batch(draft: Draft, records: DataFrame) -> None:
     )
     counts = union_all(rows.toDF(*RULE_COUNTS.columns) for rows in entries).groupBy(*RULE_COUNTS.key)
     draft.replace({RULE_COUNTS.name: counts.agg(F.sum("records").alias("records")).where("records > 0")})
+
+
+FEED = Feed("export_records", VALIDATION, validate_batch)

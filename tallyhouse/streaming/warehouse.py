@@ -12,9 +12,10 @@ from tallyhouse.operators.winners import first_per_key
 from tallyhouse.plans.intake.exports import DELIVERY_ORDER
 from tallyhouse.plans.warehouse import model, tables
 from tallyhouse.plans.warehouse.load import stage_offers
-from tallyhouse.session import concurrently
+from tallyhouse.session import together
 from tallyhouse.sources.layer import Draft
 from tallyhouse.sources.schema import Field, Model, Table
+from tallyhouse.streaming.feed import Feed
 
 
 def _revisable(table: Table, **changes) -> Table:
@@ -32,13 +33,16 @@ def load_batch(draft: Draft, records: DataFrame) -> None:
     """Keep the first record of every order and line, and quarantine the facts that do not fit."""
     cleaned = stage_offers(records)
     named = tables.with_warehouse_names(cleaned)
-    jobs = (
+    together(
+        draft.spark,
         lambda: upsert(draft, ORDER.name, named.dropna(subset=ORDER.key), partial(_earliest, ORDER)),
         lambda: upsert(draft, FACT_SALES.name, tables.acceptable(named), partial(_earliest, FACT_SALES)),
         lambda: draft.append({model.REFUSED_FACTS.name: tables.refused_facts(cleaned, DELIVERY_ORDER)}),
     )
-    concurrently(draft.spark, lambda job: job(), jobs)
 
 
 def _earliest(table: Table, rows: DataFrame) -> DataFrame:
     return first_per_key(rows, table.key, DELIVERY_ORDER, table.attributes)
+
+
+FEED = Feed("export_records", LIVE_WAREHOUSE, load_batch)

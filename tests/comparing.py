@@ -8,7 +8,9 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
+from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import SCHEMAS, input_path
+from tallyhouse.sources.layer import Snapshot
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -30,9 +32,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(frame.select(*columns or frame.columns).collect())
 
 
-def contents(tables: Iterable[str], layer) -> dict[str, list[tuple]]:
-    """The rows of several tables of a layer."""
-    return {name: rows_of(layer[name]) for name in tables}
+def contents(layer: Snapshot) -> dict[str, list[tuple]]:
+    """The rows of every table and log of a layer."""
+    return concurrently(layer.spark, lambda name: rows_of(layer[name]), [*layer, *(log.name for log in layer.model.logs)])
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan by which Spark runs a frame."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.layer import Layer
 from tests import made_up
 
 
@@ -17,6 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tables are tiny, so the optimizing compiler would only compete with the tests for the processor.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -56,6 +61,24 @@ def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
     )
 
 
+@pytest.fixture
+def stop_before_publish(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """Make the n-th publication from now fail once, as if the application had been stopped just before it."""
+    publish = Layer.publish
+
+    def arm(nth: int) -> None:
+        calls = count(1)
+
+        def interrupted(layer: Layer, *arguments, **options) -> None:
+            if next(calls) == nth:
+                raise InterruptedError
+            publish(layer, *arguments, **options)
+
+        monkeypatch.setattr(Layer, "publish", interrupted)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Input tables with the usual share of dirt."""

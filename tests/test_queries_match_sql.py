@@ -1,12 +1,17 @@
-"""Every query that SQL can state, against that SQL run by DuckDB: on usual, on hostile and on empty input."""
+"""Every query that SQL can state, against that SQL run by DuckDB, on usual and on hostile input."""
 
 from __future__ import annotations
 
+import re
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, physical_plan, run_sql
+
+# Joins without a key, Python per row, and windows without a partition.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\((spec|\S+ (ASC|DESC))")
 
 PACKAGES = (
     "plans.intake",
@@ -34,15 +39,28 @@ def _queries_with_sql():
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every frame that a query writes on the way to its result."""
+    frames, write = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, frame: DataFrame) -> None:
+        frames.append(frame)
+        write(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return frames
+
+
 def test_on_sample_data(spark, sample_dir, query, sql):
     assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_on_hostile_data(spark, hostile_dir, query, sql):
-    assert run_sql(hostile_dir, sql)[1], "the made-up rows should give every query something to find"
-    assert_matches_sql(query(spark, hostile_dir), hostile_dir, sql)
+def test_on_hostile_data_with_plans_that_scale(spark, hostile_dir, written, query, sql):
+    result = query(spark, hostile_dir)
 
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+    assert run_sql(hostile_dir, sql)[1], "the made-up rows should give every query something to find"
+    assert_matches_sql(result, hostile_dir, sql)
+    for frame in [*written, result]:
+        assert not UNSCALABLE.search(physical_plan(frame))

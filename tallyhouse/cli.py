@@ -39,7 +39,12 @@ REPORTS = {
     "totals": lambda mart: reports.totals(mart["FactSales"]),
     "row-counts": reports.table_sizes,
 }
-FEEDS = {"validation": validation.FEED, "warehouse": warehouse.FEED, "customers": customers.FEED, "revenue": revenue.FEED}
+FEEDS = {
+    "validation": validation.FEED,
+    "warehouse": warehouse.FEED,
+    "customers": customers.FEED,
+    "revenue": revenue.FEED,
+}
 
 
 def profile(spark: SparkSession, source: str) -> DataFrame:
@@ -153,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(audit, "root")
     command(reset, "root", "layer")
     command(unused, "root", "layer")
-    command(export, "root", "layer", "url").add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
+    command(export, "root", "layer", "url").add_argument("--user", help=f"with a password in ${PASSWORD_VARIABLE}")
     command(stream, "feed", "source", "root").add_argument("--every", help="such as '5 minutes'; else stop when done")
     command(load_practices, "source", "root")
     return parser

@@ -53,7 +53,9 @@ def number_rows(
     in the result but get null. ``count`` names an extra column for the number of rows.
     """
     slices = _sorted_slices(rows, order if skip is None else [skip, *order])
-    before, overall = _carried_over(dict(slices.groupBy(_SLICE).count().collect()), "bigint")
+    lone_slice = len(slices.inputFiles()) == 1
+    sizes = {} if lone_slice and not count else dict(slices.groupBy(_SLICE).count().collect())
+    before, overall = _carried_over(sizes, "bigint")
     number = before + F.col(_PLACE) + after
     added = {name: number if skip is None else F.when(~skip, number)} | ({count: overall} if count else {})
     return slices.withColumns(added).drop(_SLICE, _PLACE)

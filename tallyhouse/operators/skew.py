@@ -65,14 +65,16 @@ class HotKeys:
     def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         """Join on the key, with hot rows dealt out over their pieces and their partners copied to each piece.
 
-        A row's piece is a hash of all its columns and not a random number, so a retried task sends every row
-        where the lost one did. Rows that may be exact copies should carry their row number.
+        A row's piece is a hash of its columns and not a random number, so a retried task sends every row where
+        the lost one did. Floating-point columns are left out, as their last bits can differ on a retry. Rows
+        that may be exact copies should carry their row number.
         """
         keys = list(self.key_types)
         if not self:
             return rows.join(table, keys, how)
         pieces = self._pieces_of_row()
-        dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), pieces))
+        exact = [name for name, sql_type in rows.dtypes if "double" not in sql_type and "float" not in sql_type]
+        dealt = rows.withColumn(_SALT, F.pmod(F.hash(*keys, *exact), pieces))
         copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 

@@ -21,6 +21,7 @@ def first_per_key(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     columns: Sequence[ColumnOrName],
+    /,
     **aggregates: Column,
 ) -> DataFrame:
     """One row per key: ``columns`` of the row that sorts first, and any further aggregates over the key.

@@ -88,3 +88,14 @@ def product_tables(vault: Tables) -> dict[str, DataFrame]:
     """The product dimension, and the report on products with more than one category."""
     products = materialize(categorized_products(vault))
     return {model.DIM_PRODUCT.name: products, model.AMBIGUOUS_PRODUCTS.name: products.where("categories > 1")}
+
+
+def dimension_tables(vault: Tables) -> dict[str, DataFrame]:
+    """All five dimensions by name, and the report that goes with the products."""
+    return {
+        model.DIM_DATE.name: dim_date(vault),
+        model.DIM_COUNTRY.name: dim_country(vault),
+        model.DIM_SALES_ORG.name: dim_sales_org(vault),
+        model.DIM_CUSTOMER.name: dim_customer(vault),
+        **product_tables(vault),
+    }

@@ -68,7 +68,8 @@ def _product_names(records: DataFrame) -> DataFrame:
     products = first_per_key(described, ["product_id"], newest_first(), ["prod_descr"], prod_cat=F.min("prod_cat"))
     categories = first_per_key(described, ["prod_cat"], newest_first(), ["cat_descr"])
     names = lookup(products, categories, ["prod_cat"]).fillna(UNKNOWN, ["prod_descr", "cat_descr"])
-    return materialize(names.selectExpr("product_id", "prod_descr AS product_name", "cat_descr AS product_category_name"))
+    names = names.selectExpr("product_id", "prod_descr AS product_name", "cat_descr AS product_category_name")
+    return materialize(names)
 
 
 def _organisation_countries(records: DataFrame) -> DataFrame:

@@ -110,5 +110,10 @@ AMBIGUOUS_PRODUCTS = Table(
     (*fields_of("string", "product_id", "product_category_id"), Field("categories", "bigint")),
     comment="Products linked to several categories, with the one that the dimension shows",
 )
+EXCEEDED_LIMITS = Table(
+    "ExceededLimits",
+    (*fields_of("string", "table_name", "kind", "columns"), Field("violations", "bigint")),
+    comment="Columns with values beyond their declared length or range, which are stored whole all the same",
+)
 
-MART = Model("mart", (*DIMENSIONS, FACT_SALES), logs=(REJECTED_FACTS, AMBIGUOUS_PRODUCTS))
+MART = Model("mart", (*DIMENSIONS, FACT_SALES), logs=(REJECTED_FACTS, AMBIGUOUS_PRODUCTS, EXCEEDED_LIMITS))

@@ -8,38 +8,34 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse.operators.constraints import describe, enforce_keys
-from tallyhouse.plans.mart import dimensions, reports
+from tallyhouse.operators.frames import constant_table
+from tallyhouse.plans.mart import reports
+from tallyhouse.plans.mart.dimensions import Tables, dimension_tables
 from tallyhouse.plans.mart.facts import fact_tables
-from tallyhouse.plans.mart.model import MART
+from tallyhouse.plans.mart.model import EXCEEDED_LIMITS, MART
 from tallyhouse.plans.vault.load import load_exports
 from tallyhouse.plans.vault.model import VAULT
 from tallyhouse.session import concurrently, together
 from tallyhouse.sources.layer import Layer
+from tallyhouse.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
 
-def refresh_mart(mart: Layer, vault: dimensions.Tables, **marks) -> list[Row]:
+def refresh_mart(mart: Layer, vault: Tables, **marks) -> list[Row]:
     """Replace the mart's contents, and return the audit's findings on values beyond their declared limits.
 
     Readers see the old mart until the new one has passed its key checks; then all tables change at once, since
     old facts would not fit new dimensions.
     """
-    products, facts = together(mart.spark, lambda: dimensions.product_tables(vault), lambda: fact_tables(vault))
-    draft = mart.draft().replace(
-        {
-            "DimDate": dimensions.dim_date(vault),
-            "DimCountry": dimensions.dim_country(vault),
-            "DimSalesOrg": dimensions.dim_sales_org(vault),
-            "DimCustomer": dimensions.dim_customer(vault),
-            **products,
-        }
-    )
-    draft.replace(facts)
+    draft = mart.draft()
+    with scratch_scope(mart.spark):
+        _, facts = together(mart.spark, lambda: draft.replace(dimension_tables(vault)), lambda: fact_tables(vault))
+        draft.replace(facts)
     findings = enforce_keys(MART, draft, limits=True)
     for finding in findings:
         log.warning(describe(finding))
-    draft.publish(**marks)
+    draft.replace({EXCEEDED_LIMITS.name: constant_table(mart.spark, findings, EXCEEDED_LIMITS.ddl)}).publish(**marks)
     return findings
 
 

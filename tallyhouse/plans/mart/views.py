@@ -15,9 +15,9 @@ def create_views(mart: Snapshot) -> None:
     ``mart_<table>`` has the same rows under their stored names. Create the views again after a refresh.
     """
     for table in mart.model.tables:
-        stored, columns = f"mart_{table.name}", ", ".join(map(_view_column, table.fields))
+        stored, view = f"mart_{table.name}", f"{table.name} ({', '.join(map(_view_column, table.fields))})"
         mart[table.name].createOrReplaceTempView(stored)
-        mart.spark.sql(f"CREATE OR REPLACE TEMP VIEW {table.name} ({columns}) COMMENT {table.comment!r} AS TABLE {stored}")
+        mart.spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} COMMENT {table.comment!r} AS TABLE {stored}")
 
 
 def _view_column(field: Field) -> str:

@@ -38,7 +38,9 @@ def impute_costs(records: DataFrame, holdout_from: date) -> DataFrame:
 
 
 def _estimate(training: DataFrame, lines: DataFrame) -> DataFrame:
-    logs = training.withColumns({"log_unit": _log_costs_per("sales_quantity"), "log_share": _log_costs_per("revenue_usd")})
+    logs = training.withColumns(
+        {"log_unit": _log_costs_per("sales_quantity"), "log_share": _log_costs_per("revenue_usd")}
+    )
     drift = F.col("years") * _yearly_drift(logs)
     share = centre_and_spread("log_share", **_LOG_GRID)
     products = logs.groupBy("product_id").agg(
@@ -61,5 +63,7 @@ def _log_costs_per(basis: str) -> Column:
 
 def _yearly_drift(logs: DataFrame) -> float:
     """The yearly change of log unit costs: the median of the products' slopes, weighted by their lines."""
-    slopes = logs.groupBy("product_id").agg(F.regr_slope("log_unit", "years").alias("slope"), F.count("log_unit").alias("lines"))
+    slopes = logs.groupBy("product_id").agg(
+        F.regr_slope("log_unit", "years").alias("slope"), F.count("log_unit").alias("lines")
+    )
     return slopes.agg(centre_and_spread("slope", places=4, limit=1, weight="lines")["centre"]).first()[0] or 0.0

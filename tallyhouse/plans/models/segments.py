@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -46,8 +46,9 @@ def segment_customers(records: DataFrame, as_of: date, segments: int = 5) -> Dat
     points = habits.withColumn("point", array_to_vector(F.array(*logarithms)))
     points = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
 
-    def fit(seed: int):
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment").fit(points)
 
     models = concurrently(records.sparkSession, fit, _SEEDS).values()
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("point", "features")

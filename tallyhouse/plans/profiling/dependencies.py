@@ -81,8 +81,9 @@ def violation_floors(rows: DataFrame, candidates: Sequence[Dependency]) -> dict[
     bits = {f"_{dependent}": F.pmod(F.hash(dependent), 2) for dependent in {found.dependent for found in candidates}}
     minorities = [F.least(F.sum(bit), F.count("*") - F.sum(bit)).alias(bit) for bit in bits]
     groups = rows.withColumns(bits).groupingSets(determinants, *columns).agg(F.grouping_id().alias("_set"), *minorities)
-    totals = {row["_set"]: row for row in groups.groupBy("_set").agg(*(F.sum(bit).alias(bit) for bit in bits)).collect()}
-    return {found: totals[_grouping_id(columns, found.determinant)][f"_{found.dependent}"] for found in candidates}
+    totals = groups.groupBy("_set").agg(*(F.sum(bit).alias(bit) for bit in bits))
+    floors = {row["_set"]: row for row in totals.collect()}
+    return {found: floors[_grouping_id(columns, found.determinant)][f"_{found.dependent}"] for found in candidates}
 
 
 def discover(

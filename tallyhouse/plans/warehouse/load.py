@@ -14,10 +14,12 @@ from tallyhouse.operators.merge import insert_absent
 from tallyhouse.plans.intake.exports import DELIVERY_ORDER, FILE_ORDER, SALES_LAYOUT
 from tallyhouse.plans.warehouse import tables
 from tallyhouse.plans.warehouse.error_report import write_error_report
+from tallyhouse.plans.warehouse.model import DIMENSIONS, LOAD_COUNTS
 from tallyhouse.plans.warehouse.validation import clean, error_log, validate
+from tallyhouse.session import together
 from tallyhouse.sources.delimited import read_records
 from tallyhouse.sources.layer import Layer
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -41,15 +43,19 @@ class MergeCounts:
 
 def load_exports(warehouse: Layer, path: str) -> LoadResult:
     """Validate the export files under ``path``, store their dimensions and facts, and report their errors."""
-    validated = read_records(warehouse.spark, path, SALES_LAYOUT, _validate_for_storage)
-    dimensions = tables.dimensions(validated, FILE_ORDER)
-    errors = error_log(validated, FILE_ORDER)
+    spark, draft = warehouse.spark, warehouse.draft()
     report = f"{warehouse.path}/error_reports/{warehouse.version + 1:06d}-{uuid4().hex}"
-    flagged = write_error_report(errors, "file_name", FILE_ORDER, report)
-
-    draft = insert_absent(warehouse.draft(), dimensions | _fact_offers(validated, FILE_ORDER))
-    draft.replace({"LoadCounts": row_counts({**draft, "Errors": errors})})
-    draft.publish(dimensions)
+    with scratch_scope(spark):
+        validated = read_records(spark, path, SALES_LAYOUT, _validate_for_storage)
+        errors = error_log(validated, FILE_ORDER)
+        offers = tables.dimensions(validated, FILE_ORDER) | _fact_offers(validated, FILE_ORDER)
+        flagged, _ = together(
+            spark,
+            lambda: write_error_report(errors, "file_name", FILE_ORDER, report),
+            lambda: insert_absent(draft, offers),
+        )
+        draft.replace({LOAD_COUNTS.name: row_counts({**draft, "Errors": errors})})
+    draft.publish(table.name for table in DIMENSIONS)
     draft.publish()
     result = LoadResult(flagged, report if flagged else None)
     log.info("Loaded %s into %s: %s", path, warehouse.path, result)
@@ -59,9 +65,10 @@ def load_exports(warehouse: Layer, path: str) -> LoadResult:
 def merge_facts(warehouse: Layer, records: DataFrame) -> MergeCounts:
     """Add the facts of delivered text records. Stored rows win, and after them the earliest record."""
     before = warehouse.snapshot()
-    offers = stage_offers(records)
-    insert_absent(warehouse.draft(), _fact_offers(offers, DELIVERY_ORDER)).publish()
-    offered, refused = offers.agg(F.count("order_item"), F.count("refusal")).first()
+    with scratch_scope(warehouse.spark):
+        offers = stage_offers(records)
+        offered, refused = offers.agg(F.count("order_item"), F.count("refusal")).first()
+        insert_absent(warehouse.draft(), _fact_offers(offers, DELIVERY_ORDER)).publish()
     inserted = warehouse.added_since(before, "FactSales").count()
     counts = MergeCounts(inserted, offered - refused - inserted, refused)
     log.info("Merged facts into %s: %s", warehouse.path, counts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,7 +39,7 @@ def concurrently(
 ) -> dict[Item, Result]:
     """Submit one Spark job per item side by side, so that small tables do not wait behind a large one."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        running = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in running.items()}
 
 

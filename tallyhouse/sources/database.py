@@ -6,14 +6,12 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
-from graphlib import TopologicalSorter
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import concurrently
 from tallyhouse.sources.schema import Field, Model, Table
 
 log = logging.getLogger(__name__)
@@ -33,15 +31,6 @@ def _quoted(*names: str) -> str:
     return ", ".join(f'"{name.lower()}"' for name in names)
 
 
-def _generations(model: Model) -> Iterator[list[Table]]:
-    """The tables in groups such that every table comes after those it refers to."""
-    pending = TopologicalSorter({table.name: table.references.values() for table in model.tables})
-    pending.prepare()
-    while ready := pending.get_ready():
-        yield [table for table in model.tables if table.name in ready]
-        pending.done(*ready)
-
-
 @dataclass(frozen=True)
 class Database:
     """A database whose JDBC library is on Spark's class path.
@@ -57,8 +46,8 @@ class Database:
     def export(self, model: Model, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Drop and recreate the model's tables, fill them parents first, and return the database's row counts."""
         self.recreate(model)
-        for generation in _generations(model):
-            concurrently(self.spark, lambda table: self._fill(table, tables[table.name]), generation)
+        for table in model.tables:
+            self._fill(table, tables[table.name])
         return {table.name: self.count(table) for table in model.tables}
 
     def recreate(self, model: Model) -> None:

@@ -44,10 +44,19 @@ class Folder:
         if not self._files.rename(pending, target):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def make_temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named folder inside this one. It is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        child = self._hadoop_path(self._root, name)
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent``, gone at the latest when the application ends.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tallyhouse-{uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

@@ -6,7 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,12 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns, with their types and comments. A value that does not fit is an error."""
-        return rows.to(StructType.fromDDL(self.ddl))
+        schema = StructType.fromDDL(self.ddl)
+        typed = rows.to(StructType([StructField(column.name, column.dataType) for column in schema]))
+        if not any(declared.comment for declared in self.fields):
+            return typed
+        # Only a comment on an alias survives the optimizer and reaches the files.
+        return typed.select(*(F.col(column.name).alias(column.name, metadata=column.metadata) for column in schema))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows. Spark drops joins against it from a plan."""

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_run_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _run_folders_lock = Lock()
 
 
@@ -28,13 +32,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own part of the shared folder. It lasts as long as the application."""
-    shared = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    with _run_folders_lock:
-        if run not in _run_folders:
-            _run_folders[run] = Folder(spark, shared).make_temporary_child("tallyhouse")
-    return f"{_run_folders[run]}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder. It lasts as long as the enclosing scope, or else the application."""
+    return f"{(_scope.get() or _run_folder(spark)).path}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a job as soon as it has published, so that a long stream leaves none behind."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,3 +58,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _run_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    with _run_folders_lock:
+        if run not in _run_folders:
+            _run_folders[run] = TemporaryFolder(spark, shared)
+        return _run_folders[run]

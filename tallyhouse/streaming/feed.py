@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.sources.inputs import SCHEMAS, input_path, read_input
 from tallyhouse.sources.layer import Draft, Layer
 from tallyhouse.sources.schema import Model
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import scratch_path, scratch_scope
 
 BatchJob = Callable[[Draft, DataFrame], None]
 
@@ -43,7 +43,8 @@ def apply_once(layer: Layer, job: BatchJob, batch: DataFrame, number: int) -> No
     """Publish a batch's changes together with its number, and skip a batch that Spark repeats after a stop."""
     if number > layer.marks.get("batch", -1):
         draft = layer.draft()
-        job(draft, batch)
+        with scratch_scope(layer.spark):
+            job(draft, batch)
         draft.publish(batch=number)
 
 

@@ -34,7 +34,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def contents(layer: Snapshot) -> dict[str, list[tuple]]:
     """The rows of every table and log of a layer."""
-    return concurrently(layer.spark, lambda name: rows_of(layer[name]), [*layer, *(log.name for log in layer.model.logs)])
+    names = [table.name for table in layer.model.tables + layer.model.logs]
+    return concurrently(layer.spark, lambda name: rows_of(layer[name]), names)
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -25,10 +25,7 @@ MARCH, APRIL, MAY = date(2021, 3, 3), date(2021, 4, 3), date(2021, 5, 3)
 _TEXT = dict(
     zip(SALES_FIELDS, "1;10;14.02.21;7;Velo KG;Bonn;DN00;DE;P1;Bell;ACC;Extras;AS;2;ST;90;EUR;9;100;10;60".split(";"))
 )
-_TYPED = (
-    _TEXT
-    | {"order_number": 1, "order_item": 10, "order_date": date(2021, 2, 14), "customer_id": 7, "sales_quantity": 2}
-)
+_TYPED = _TEXT | dict(order_number=1, order_item=10, order_date=date(2021, 2, 14), customer_id=7, sales_quantity=2)
 _ARROW_TYPES = {
     "bigint": pyarrow.int64(),
     "int": pyarrow.int32(),
@@ -238,13 +235,19 @@ def _practice_rows(random: Random, kind: str) -> list[dict]:
     def code() -> object:
         return random.choice(_CODES if random.random() < 0.7 else _ODD_CODES)
 
+    def measure() -> object:
+        return _mostly(random, random.randrange(40) / 2, odd_measures)
+
+    def exam_date() -> object:
+        return _mostly(random, f"{random.randrange(1, 32)}.2.{random.choice([2022, 2023])}", _ODD_DATES)
+
     rows = [
         {
             "source_file": _mostly(random, f"praxis_{_hot(random, ['st_anna', 'au', 'Zell'])}_{kind}.csv", odd_files),
             "patient_id": _mostly(random, _hot(random, range(1, 60)), [None, 0, -1]),
             **{column: code() for column in ("anamnese1", "anamnese2", "diagnose")},
-            **{name: _mostly(random, random.randrange(40) / 2, odd_measures) for name in ("tensio", "refraktion", "visus")},
-            "untersuchungsdatum": _mostly(random, f"{random.randrange(1, 32)}.2.{random.choice([2022, 2023])}", _ODD_DATES),
+            **{column: measure() for column in ("tensio", "refraktion", "visus")},
+            "untersuchungsdatum": exam_date(),
         }
         for _ in range(300)
     ]

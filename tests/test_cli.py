@@ -28,8 +28,8 @@ def tallyhouse(spark, capsys):
 
 
 def test_from_export_files_to_reports_and_a_database(spark, tallyhouse, tmp_path):
-    source = write_export(tmp_path / "in", "export.csv", export_line(city="x" * 101), export_line(order_item="20", country="GER"))
-    root = tmp_path / "out"
+    lines = export_line(city="x" * 101), export_line(order_item="20", country="GER")
+    source, root = write_export(tmp_path / "in", "export.csv", *lines), tmp_path / "out"
 
     assert "|16|revenue|integer|2|2|2|" in tallyhouse("profile", source)
     assert "|Errors|1|" in tallyhouse("load-warehouse", source, root)
@@ -64,7 +64,9 @@ def test_practice_files_load_under_one_key_and_loading_twice_changes_nothing(spa
     files = {
         "praxis_st_anna_anamnesen.csv": "id;anamnese1;anamnese2\r\n1;i10.0 ;E78\r\n1;i10.0 ;E78\r\n;E78;\r\n",
         "praxis_au_anamnesen.csv": "id;anamnese1;anamnese2\r\n1;;\r\n",
-        "praxis_au_messwerte.csv": "id;diagnose;tensio;refraktion;visus;untersuchungsdatum\r\n1;H40.1;21.5;?;0.5;3.2.2022",
+        "praxis_au_messwerte.csv": (
+            "id;diagnose;tensio;refraktion;visus;untersuchungsdatum\r\n1;H40.1;21.5;?;0.5;3.2.2022"
+        ),
         "chapters.csv": "01;First\r\n02;Second",
     }
     (tmp_path / "in").mkdir()

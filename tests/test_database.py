@@ -20,7 +20,8 @@ from tests.made_up import export_records
 
 @pytest.fixture(scope="module")
 def warehouse(spark):
-    odd = {"order_number": "2", "customer_id": "8", "country": None, "city": None, "cust_descr": "\N{BICYCLE} " * 30_000}
+    very_long = "\N{BICYCLE} " * 30_000
+    odd = {"order_number": "2", "customer_id": "8", "country": None, "city": None, "cust_descr": very_long}
     cleaned = clean(export_records(spark, {}, odd, {"order_item": "20", "product_id": ""}))
     built = tables.dimensions(cleaned, DELIVERY_ORDER)
     return Layer.scratch(spark, WAREHOUSE, **built, FactSales=tables.facts(cleaned, DELIVERY_ORDER))

@@ -45,7 +45,8 @@ def test_integers(spark):
 
 
 def test_amounts(spark):
-    readable = {"166,7": "166.7", "166.7": "166.7", " -,5 ": "-0.5", "5,": "5", "9999999999999,999999": "9" * 13 + ".999999"}
+    readable = {"166,7": "166.7", "166.7": "166.7", " -,5 ": "-0.5", "5,": "5"}
+    readable["9999999999999,999999"] = "9999999999999.999999"
     unreadable = ["", ",", "1.234,56", "NaN", "5 €", "1e2", "1,2345678", "10000000000000", "102,23-", None]
     expected = {written: Decimal(value) for written, value in readable.items()} | dict.fromkeys(unreadable)
     assert_maps(spark, numbers.to_amount, expected)

@@ -6,7 +6,6 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tallyhouse.plans.history.line_store import LINE_STORE, apply_batch
 from tallyhouse.sources.inputs import read_input

@@ -13,9 +13,10 @@ from tallyhouse.operators.frames import constant_table
 from tallyhouse.operators.merge import insert_absent, key_ranges, upsert
 from tallyhouse.plans.quality.queries import layer_constraint_audit, layer_reset
 from tallyhouse.plans.warehouse.sql import FROM_FILES
+from tallyhouse.session import together
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.schema import Field, Model, Table
-from tallyhouse.sources.scratch import materialize, shared_folder
+from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.comparing import rows_of, run_sql
 
 SHOPS = Table(
@@ -76,9 +77,12 @@ def test_stored_rows_win_over_offered_ones(spark, reopen):
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, reopen):
+    def highest(both):
+        return both.groupBy(*STOCK.key).agg(F.max("pieces").alias("pieces"))
+
     def apply(*rows):
         draft = reopen().draft()
-        upsert(draft, "stock", table(spark, STOCK, *rows), lambda both: both.groupBy(*STOCK.key).agg(F.max("pieces").alias("pieces")))
+        upsert(draft, "stock", table(spark, STOCK, *rows), highest)
         draft.publish()
         return set(draft.folders["stock"])
 
@@ -132,8 +136,8 @@ def test_loaded_layers_keep_their_keys_and_report_overlong_text(spark, hostile_d
 
     for kind, declared in {"primary_key": 32, "unique": 4, "foreign_key": 31}.items():
         assert [count for constraint, count in findings.items() if constraint[2] == kind] == [0] * declared
-    [(overlong,)] = run_sql(hostile_dir, f"{FROM_FILES} SELECT count(*) FROM products WHERE length(product_id) > 254")[1]
-    assert findings["warehouse", "Product", "length", "product_id"] == overlong > 0
+    _, overlong = run_sql(hostile_dir, f"{FROM_FILES} FROM products WHERE length(product_id) > 254")
+    assert findings["warehouse", "Product", "length", "product_id"] == len(overlong) > 0
 
 
 def test_resetting_one_layer_leaves_the_others(spark, hostile_dir):
@@ -149,6 +153,18 @@ def test_scratch_tables_lie_in_the_configured_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    lasting = materialize(spark.range(3))
+    before = set(shared.rglob("*"))
+
+    with scratch_scope(spark):
+        together(spark, lambda: materialize(lasting), lambda: materialize(lasting))
+        assert set(shared.rglob("*")) > before
+
+    assert set(shared.rglob("*")) == before
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

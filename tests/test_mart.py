@@ -23,6 +23,10 @@ from tests.made_up import APRIL, MARCH, export_line, order_lines, write_export
 AMOUNTS = ("revenue", "discount", "revenue_usd", "discount_usd", "costs_usd")
 
 
+def amounts(*values):
+    return dict(zip(AMOUNTS, values))
+
+
 @pytest.fixture(scope="module")
 def stored_mart(spark, hostile_dir):
     mart = Layer.scratch(spark, MART)
@@ -33,9 +37,9 @@ def stored_mart(spark, hostile_dir):
 def test_measures_defaults_rejects_and_a_second_refresh(spark):
     records = order_lines(
         spark,
-        {"order_item": 100, **dict(zip(AMOUNTS, ["166.7", "5", "218.28", "6.55", "100"]))},
+        {"order_item": 100, **amounts("166.7", "5", "218.28", "6.55", "100")},
         {"order_item": 20, "revenue_usd": "1"},
-        {"order_item": 20, "load_date": APRIL, "city": "x" * 101, **dict(zip(AMOUNTS, ["0", "0", "12800", "640", "8320"]))},
+        {"order_item": 20, "load_date": APRIL, "city": "x" * 101, **amounts("0", "0", "12800", "640", "8320")},
         {"order_number": 2, "prod_cat": "AAA", **dict.fromkeys([*AMOUNTS, "currency", "unit_of_measure"])},
         {"order_number": 3, "revenue_usd": "1", "discount_usd": "0", "costs_usd": "20"},
         {"order_number": 4, "order_date": None},
@@ -65,7 +69,9 @@ def test_measures_defaults_rejects_and_a_second_refresh(spark):
     ]
     assert stored["DimDate"][0] == (1, date(2007, 5, 6), 2007, 5, 6, 2, "May      ", 0, "Sunday   ", True)
     assert stored["AmbiguousProducts"] == [("P1", "AAA", 2)]
-    assert [tuple(finding) for finding in findings] == [("DimCustomer", "length", "city", 1)]
+    assert findings == stored["ExceededLimits"] == [("DimCustomer", "length", "city", 1)]
+    on_disk = spark.read.parquet(*mart["FactSales"].inputFiles()).schema
+    assert all(on_disk[field.name].metadata.get("comment") == field.comment for field in MART["FactSales"].fields)
     assert contents(mart) == stored
 
 
@@ -96,7 +102,7 @@ def test_the_chain_resumes_after_the_vault_and_takes_a_later_delivery(spark, tmp
         ("by-month", sql.MONTHLY_TREND),
         ("top-products", sql.TOP_PRODUCTS),
     ],
-    ids=lambda value: value[:15].strip(),
+    ids=["by-year-country", "by-year", "by-month", "top-products"],
 )
 def test_a_stored_mart_reports_what_the_records_give_directly(stored_mart, hostile_dir, report, expected):
     result = REPORTS[report](stored_mart)

@@ -43,7 +43,11 @@ FROM {CURRENT_LINES} WHERE customer_id IS NOT NULL AND order_date < '2024-01-01'
 @pytest.mark.parametrize("data", ["hostile_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("query", "exact_part"),
-    [(queries.revenue_forecast, OUTCOMES), (queries.cost_imputation, LINES_TO_ESTIMATE), (queries.customer_segments, HABITS)],
+    [
+        (queries.revenue_forecast, OUTCOMES),
+        (queries.cost_imputation, LINES_TO_ESTIMATE),
+        (queries.customer_segments, HABITS),
+    ],
     ids=["forecast", "costs", "segments"],
 )
 @pytest.mark.usefixtures("as_if_large")
@@ -82,8 +86,8 @@ def test_estimated_costs_beat_one_overall_share_and_do_not_see_the_holdout(spark
     records = read_input(spark, sample_dir, "order_lines")
     tripled = records.withColumn("costs_usd", F.expr("IF(load_date >= '2023-01-01', 3, 1) * costs_usd"))
     training = "revenue_usd IS NOT NULL AND costs_usd IS NOT NULL AND load_date < '2023-01-01'"
-    [(share,)] = run_sql(sample_dir, f"SELECT sum(costs_usd) / sum(revenue_usd) FROM {CURRENT_LINES} WHERE {training}")[1]
-    baseline = f"SELECT sum(abs(revenue_usd * {share}::DOUBLE - costs_usd)) FROM {CURRENT_LINES} WHERE NOT ({training})"
+    share = f"(SELECT sum(costs_usd) / sum(revenue_usd) FROM {CURRENT_LINES} WHERE {training})"
+    baseline = f"SELECT sum(abs(revenue_usd * {share} - costs_usd)) FROM {CURRENT_LINES} WHERE NOT ({training})"
 
     estimates = impute_costs(records, NEW_YEAR)
 
@@ -94,7 +98,8 @@ def test_estimated_costs_beat_one_overall_share_and_do_not_see_the_holdout(spark
 
 
 def test_costs_fall_back_from_product_to_category_to_all_lines_to_nothing(spark):
-    unknown = [{"sales_quantity": -4}, {"product_id": "new"}, {"product_id": None, "prod_cat": None, "revenue_usd": "10"}]
+    anonymous = {"product_id": None, "prod_cat": None, "revenue_usd": "10"}
+    unknown = [{"sales_quantity": -4}, {"product_id": "new"}, anonymous]
     records = order_lines(spark, {}, *({"order_number": 2 + n, "costs_usd": None, **c} for n, c in enumerate(unknown)))
 
     learned, untrained = (impute_costs(records, day) for day in (NEW_YEAR, date(2000, 1, 1)))

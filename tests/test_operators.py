@@ -132,14 +132,16 @@ def test_as_of_lookup_takes_the_whole_latest_version(spark):
     )
 
     def known(key, day):
-        return max((found[1:] for found in versions if found[0] == key and day and found[1] <= day), default=(None, None))
+        earlier = [(since, name) for owner, since, name in versions if owner == key and day and since <= day]
+        return max(earlier, default=(None, None))
 
     assert rows_of(found, "id", "since", "name") == [(number, *known(key, day)) for number, key, day in rows]
 
 
 def test_components_of_a_long_chain_a_large_star_and_a_cycle(spark):
     chain = Random(6).sample(range(-40, 40), 80)
-    edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 1500)), (90, 91), (91, 92), (92, 90), (7000, 7000)]
+    star = [(5000, leaf) for leaf in range(1000, 1500)]
+    edges = [*zip(chain, chain[1:]), *star, (90, 91), (91, 92), (92, 90), (7000, 7000)]
 
     roots = connected_components(constant_table(spark, edges + edges[:9], "one bigint, other bigint"))
 

@@ -40,14 +40,15 @@ def test_a_stopped_append_is_finished_by_a_rerun_and_keeps_every_stored_id(spark
         load(later)
     after = load(later)
 
-    assert all(set(rows) <= set(after[name]) and len(set(after[name])) == len(after[name]) for name, rows in before.items())
+    assert all(set(before[name]) <= set(rows) and len(set(rows)) == len(rows) for name, rows in after.items())
     assert after["hubcustomer"] == [
         (0, APRIL, "shop", None),
         (1, MARCH, "shop", 10000),
         (2, MARCH, "shop", 2000),
         (3, APRIL, "shop", 1),
     ]
-    assert [(row[0], *row[3:]) for row in after["hubfactsales"]] == [(0, None, None), (1, 1, 100), (2, 1, 20), (3, 1, 10)]
+    lines = [(hub_id, number, item) for hub_id, _, _, number, item in after["hubfactsales"]]
+    assert lines == [(0, None, None), (1, 1, 100), (2, 1, 20), (3, 1, 10)]
     assert len(after["linkfactsales"]) == 5
     assert [(hub_id, day, city) for hub_id, day, _, city in after["satcustomer"] if hub_id in (1, 2)] == [
         (1, MARCH, "Bonn"),
@@ -62,7 +63,8 @@ def test_a_stopped_append_is_finished_by_a_rerun_and_keeps_every_stored_id(spark
 
 def test_export_files_load_once_and_a_reset_starts_afresh(spark, tmp_path):
     overlong = export_line(customer_id="8") + ";extra"
-    source = write_export(tmp_path, "export.csv", export_line(country="deu", currency="Euro"), export_line(city="Ulm"), overlong)
+    lines = export_line(country="deu", currency="Euro"), export_line(city="Ulm"), overlong
+    source = write_export(tmp_path, "export.csv", *lines)
     earlier = input_table(spark, "stored_customer_hub", {"hub_customer_id": 5, "customer_id": 99})
     vault = Layer.scratch(spark, VAULT, hubcustomer=earlier)
 

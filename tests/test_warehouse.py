@@ -24,9 +24,8 @@ def report_text(path):
 
 def test_messages_come_in_rule_order_and_no_record_is_dropped(spark):
     everything = {"currency": " $", "country": "", "order_number": None, "order_date": None, "revenue": " 1.234,56"}
-    validated = validate(
-        export_records(spark, {}, {"order_item": " "}, {"country": "GER"}, {"country": "ger", "currency": "Euro"}, everything)
-    )
+    codes = [{"country": "GER"}, {"country": "ger", "currency": "Euro"}]
+    validated = validate(export_records(spark, {}, {"order_item": " "}, *codes, everything))
 
     assert validated.count() == 5
     assert dict(rows_of(error_log(validated, DELIVERY_ORDER), "row_num", "errors")) == {

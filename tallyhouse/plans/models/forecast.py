@@ -1,7 +1,8 @@
 """A year's monthly revenue per category, forecast as a linear trend times a seasonal profile.
 
 A single category's history is noisy, so both parts start from what all categories do together. A category's
-own trend or season counts only as far as it departs from that by more than its noise explains.
+own trend or season counts only as far as it departs from that by more than its noise explains. When a large
+product changes category the level jumps, which no trend describes; recent residuals correct for that.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from tallyhouse.sources.scratch import materialize
 
 # A departure counts once its square is this many times the variance of the noise: two standard errors.
 _EVIDENCE = 4.0
+# How quickly, in months, the correction of the level may forget. Each category takes what predicted it best.
+_HALF_LIVES = (3, 6, 12)
 
 
 def forecast_year(records: DataFrame, first_year: int, year: int) -> DataFrame:
@@ -32,10 +35,12 @@ def forecast_year(records: DataFrame, first_year: int, year: int) -> DataFrame:
         money_sum(F.when(F.col("year") == year, F.col("revenue"))).alias("actual_usd"),
         money_sum(F.when(F.col("year") == year - 1, F.col("revenue"))).alias("baseline_usd"),
     )
+    curves = materialize(_seasons(history).join(_trends(history), "prod_cat"))
+    forecast = (_level(F.lit(year)) + F.col("jump")) * F.col("season")
     return (
-        outcomes.join(_seasons(history), ["prod_cat", "month"])
-        .join(_levels(history, year), "prod_cat")
-        .select(*outcomes.columns, (F.col("level") * F.col("season")).alias("forecast_usd"))
+        outcomes.join(curves, ["prod_cat", "month"])
+        .join(_jumps(history.join(curves, ["prod_cat", "month"]), first_year), "prod_cat")
+        .select(*outcomes.columns, forecast.alias("forecast_usd"))
     )
 
 
@@ -59,22 +64,53 @@ def _monthly_revenue(records: DataFrame, first_year: int, year: int) -> DataFram
     )
 
 
-def _levels(history: DataFrame, year: int) -> DataFrame:
-    """Each category's expected revenue in the whole of ``year``."""
-    years = history.groupBy("prod_cat", "year").agg(F.sum("revenue").alias("revenue"))
-    slope = F.regr_slope("revenue", "year")
-    residual = F.regr_syy("revenue", "year") - slope * F.regr_sxy("revenue", "year")
+def _level(year: Column) -> Column:
+    """A category's revenue in a whole year according to its trend."""
+    return F.col("mean") + F.col("slope") * (year - F.col("middle_year"))
+
+
+def _trends(history: DataFrame) -> DataFrame:
+    """Each category's ``mean`` yearly revenue, reached in the ``middle_year``, and its ``slope``."""
+    change = F.col("revenue") - F.lag("revenue").over(Window.partitionBy("prod_cat").orderBy("year"))
+    years = history.groupBy("prod_cat", "year").agg(F.sum("revenue").alias("revenue")).withColumn("change", change)
+    fitted = F.regr_slope("revenue", "year")
+    residual = F.regr_syy("revenue", "year") - fitted * F.regr_sxy("revenue", "year")
     trends = years.groupBy("prod_cat").agg(
         F.avg("revenue").alias("mean"),
-        slope.alias("slope"),
+        F.avg("year").alias("middle_year"),
+        fitted.alias("fitted"),
         (residual / (F.count("*") - 2) / F.regr_sxx("revenue", "year")).alias("slope_variance"),
-        (year - F.avg("year")).alias("years_ahead"),
+        F.median("change").alias("usual_change"),
     )
-    common_growth = trends.agg(F.coalesce(F.try_divide(F.sum("slope"), F.sum("mean")), F.lit(0.0))).scalar()
-    departure = F.col("slope") - F.col("common_slope")
-    own = departure * _credibility(departure * departure, F.col("slope_variance"))
-    return trends.withColumn("common_slope", F.col("mean") * common_growth).select(
-        "prod_cat", (F.col("mean") + (F.col("common_slope") + own) * F.col("years_ahead")).alias("level")
+    growth = trends.agg(F.coalesce(F.try_divide(F.sum("fitted"), F.sum("mean")), F.lit(0.0))).scalar()
+    # The median change is the category's own trend, so that a single jump does not pass for one.
+    departure = F.col("usual_change") - F.col("common")
+    slope = F.col("common") + departure * _credibility(departure * departure, F.col("slope_variance"))
+    trends = trends.withColumn("common", F.col("mean") * growth)
+    return trends.select("prod_cat", "mean", "middle_year", slope.alias("slope"))
+
+
+def _jumps(fitted: DataFrame, first_year: int) -> DataFrame:
+    """By how much each category's yearly level has lately been off its trend; 0 if heeding that never paid."""
+    elapsed = (F.col("year") - first_year) * 12 + F.col("month")
+    earlier = Window.partitionBy("prod_cat").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
+    residual, season = F.col("residual"), F.col("season")
+
+    def option(predicted: Column, latest: Column) -> Column:
+        error = F.sum(F.when(F.col("year") > first_year, F.pow(residual - F.zeroifnull(predicted) * season, 2)))
+        return F.struct(error.alias("error"), F.zeroifnull(latest).alias("jump"))
+
+    so_far, options = {}, [option(F.lit(0.0), F.lit(0.0))]
+    for half_life in _HALF_LIVES:
+        weight, name = F.pow(2.0, elapsed / half_life), f"jump_{half_life}"
+        off, due = F.sum(weight * residual), F.sum(weight * F.abs(season))
+        so_far[name] = F.try_divide(off.over(earlier), due.over(earlier))
+        options.append(option(F.col(name), F.try_divide(off, due)))
+    return (
+        fitted.withColumn("residual", F.col("revenue") - _level(F.col("year")) * season)
+        .withColumns(so_far)
+        .groupBy("prod_cat")
+        .agg(F.least(*options)["jump"].alias("jump"))
     )
 
 

@@ -40,6 +40,14 @@ FROM {CURRENT_LINES} WHERE customer_id IS NOT NULL AND order_date < '2024-01-01'
 """
 
 
+def forecast_of(spark, sales):
+    changes = (
+        {"order_number": n, "prod_cat": name, "order_date": date(year, month, 1), "revenue_usd": net, "discount_usd": 0}
+        for n, (name, year, month, net) in enumerate(sales)
+    )
+    return forecast_year(order_lines(spark, *changes), 2016, 2023).collect()
+
+
 @pytest.mark.parametrize("data", ["hostile_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("query", "exact_part"),
@@ -70,18 +78,26 @@ def test_the_forecast_beats_last_years_figures(spark, sample_dir):
 def test_the_forecast_follows_a_categorys_own_trend_and_season_and_ignores_the_year_itself(spark):
     sales = [("summer", year, 7, 1000) for year in range(2016, 2023)]
     sales += [("winter", year, 1, 100 + 10 * (year - 2016)) for year in range(2016, 2023)] + [("winter", 2023, 3, 5000)]
-    changes = (
-        {"order_number": n, "prod_cat": name, "order_date": date(year, month, 1), "revenue_usd": net, "discount_usd": 0}
-        for n, (name, year, month, net) in enumerate(sales)
-    )
 
-    rows = forecast_year(order_lines(spark, *changes), 2016, 2023).collect()
+    rows = forecast_of(spark, sales)
 
     expected = {("summer", 7): 1000, ("winter", 1): 170}
     assert len(rows) == 24
     assert all(row.forecast_usd == pytest.approx(expected.get(row[:2], 0), abs=3) for row in rows)
 
 
+def test_the_forecast_follows_a_product_into_its_new_category(spark):
+    sales = [
+        (name, year, month, net)
+        for year in range(2016, 2023)
+        for month in range(1, 13)
+        for name, net in [("old", 100), ("new", 100), ("old" if (year, month) < (2021, 5) else "new", 300)]
+    ]
+
+    expected = {"old": 100, "new": 400}
+    assert all(row.forecast_usd == pytest.approx(expected[row.prod_cat], rel=0.05) for row in forecast_of(spark, sales))
+
+
 def test_estimated_costs_beat_one_overall_share_and_do_not_see_the_holdout(spark, sample_dir):
     records = read_input(spark, sample_dir, "order_lines")
     tripled = records.withColumn("costs_usd", F.expr("IF(load_date >= '2023-01-01', 3, 1) * costs_usd"))

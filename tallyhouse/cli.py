@@ -50,7 +50,7 @@ FEEDS = {
 def profile(spark: SparkSession, source: str) -> DataFrame:
     """Preview export files and infer the type of each column."""
     found = profile_files(spark, source, SALES_LAYOUT, ["order_date"])
-    found.preview.show(truncate=False)
+    found.preview().show(truncate=False)
     return found.columns.orderBy("position")
 
 

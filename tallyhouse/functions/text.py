@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +60,11 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.isnull(text) | ~as_column(text).rlike(_ANY_CONTENT)
 
 
+def all_present(*columns: str) -> Column:
+    """True if none of the columns is null. Unlike ``dropna``, a filter on this reaches the Parquet scan."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def mapped(text: ColumnOrName, replacements: Mapping[str, str]) -> Column:
     """The replacement listed for the text, or null if there is none."""
     entries = [F.lit(part) for entry in replacements.items() for part in entry]

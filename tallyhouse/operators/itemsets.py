@@ -7,6 +7,8 @@ and only those sums are shuffled. A sum tells at once how often every other item
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -38,7 +40,7 @@ def frequent_itemsets(contents: DataFrame, least: int) -> DataFrame:
     )
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "content", "vector").transform(baskets)
     holders = vectors.withColumn("item", F.explode("content")).withColumn("items", F.array("item")).drop("item")
-    names = F.lit(vocabulary)
+    names = F.from_json(F.lit(json.dumps(vocabulary)), "array<string>")
     found = [materialize(_extensions(holders, names, least))]
     while not found[-1].isEmpty():
         holders = _extend(holders, found[-1])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import all_present
 from tallyhouse.operators.skew import HotKeys
 
 
@@ -62,7 +63,7 @@ def as_of_lookup(
     timeline = (
         versions.select(*keys, F.col(valid_from).alias(on_day), version.alias("_version"))
         .unionByName(asking.select(*keys, on_day).distinct(), allowMissingColumns=True)
-        .dropna(subset=[*keys, on_day])
+        .where(all_present(*keys, on_day))
         .withColumn("_asked", F.isnull("_version"))
     )
     so_far = Window.partitionBy(*keys).orderBy(on_day, "_asked").rowsBetween(Window.unboundedPreceding, 0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY_TOTAL, money_sum, share_of
-from tallyhouse.functions.text import blank_to_null
+from tallyhouse.functions.text import all_present, blank_to_null
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import accumulate_rows
@@ -96,7 +96,7 @@ def active_customers(records: DataFrame) -> DataFrame:
     The records are sketched once per month. It is the sketches that are then handed on to later months.
     """
     months = (
-        records.dropna(subset=["sales_org", "order_date", "customer_id"])
+        records.where(all_present("sales_org", "order_date", "customer_id"))
         .groupBy("sales_org", F.trunc("order_date", "month").alias("month"))
         .agg(distinct_sketch("customer_id").alias("buyers"))
     )
@@ -118,7 +118,7 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     """
     identity = ["cust_descr", "city"]
     identities = materialize(
-        records.dropna(subset="customer_id")
+        records.where(all_present("customer_id"))
         .select("customer_id", *identity)
         .distinct()
         .withColumns({part: F.lower(blank_to_null(part)) for part in identity})

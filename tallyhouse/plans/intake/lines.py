@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import gross_profit, net_revenue_usd
+from tallyhouse.functions.text import all_present
 from tallyhouse.operators.skew import gather_unless_hot
 from tallyhouse.operators.winners import first_per_key, latest
 
@@ -23,7 +24,7 @@ def newest_first() -> list[Column]:
 
 def has_line_key() -> Column:
     """Whether a record says which order line it is."""
-    return F.isnotnull("order_number") & F.isnotnull("order_item")
+    return all_present(*LINE_KEY)
 
 
 def with_reporting_columns(records: DataFrame) -> DataFrame:

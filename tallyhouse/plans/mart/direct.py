@@ -6,11 +6,12 @@ refresh. The rules are the refresh's, and the tests hold the two to the same fig
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
 from tallyhouse.functions.codes import country_name, normalized_country
+from tallyhouse.functions.text import all_present
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.winners import first_per_key, share_first
@@ -32,7 +33,7 @@ def sales(records: DataFrame) -> DataFrame:
     measured, countries = together(
         records.sparkSession, lambda: _measured_sales(records), lambda: _organisation_countries(records)
     )
-    sound = measured.where(~_misses_a_key() & ~measures.margin_overflows(profit, net))
+    sound = measured.where(all_present(*SALE_KEY) & ~measures.margin_overflows(profit, net))
     return lookup(sound, countries, ["sales_org"], "inner", skew_from=records).withColumns(
         {
             "year": F.year("order_date"),
@@ -53,7 +54,12 @@ def rejected_sales(records: DataFrame) -> DataFrame:
     keyless = records.where(~has_line_key()).select(*SALE_KEY).distinct()
     placed = materialize(records.groupBy("sales_org").agg(F.count("country").alias("named_countries")))
     candidates = lookup(union_all([_measured_sales(records), keyless]), placed, ["sales_org"], skew_from=records)
-    reason = rejection(_misses_a_key(), F.col("named_countries") == 0, F.col("gross_profit"), F.col("net_revenue_usd"))
+    reason = rejection(
+        missing_key=~all_present(*SALE_KEY),
+        no_country=F.col("named_countries") == 0,
+        profit=F.col("gross_profit"),
+        net=F.col("net_revenue_usd"),
+    )
     return candidates.select(*SALE_KEY, reason.alias("reason"), "net_revenue_usd").dropna(subset="reason")
 
 
@@ -74,7 +80,7 @@ def _product_names(records: DataFrame) -> DataFrame:
 
 def _organisation_countries(records: DataFrame) -> DataFrame:
     """Each organisation with every country that any of its records names. Stored, so that its size is known."""
-    spellings = records.select("sales_org", "country").dropna().distinct()
+    spellings = records.where(all_present("sales_org", "country")).select("sales_org", "country").distinct()
     countries = spellings.select("sales_org", normalized_country("country").alias("country_code")).distinct()
     return materialize(countries.withColumn("country_name", country_name("country_code")))
 
@@ -83,7 +89,3 @@ def _measured_sales(records: DataFrame) -> DataFrame:
     """The distinct sales that have a line key, each with the amounts of its line's newest record."""
     keyed = with_reporting_columns(records.where(has_line_key())).select(*SALE_KEY, *DELIVERY_ORDER, *_AMOUNTS)
     return share_first(keyed, LINE_KEY, newest_first(), _AMOUNTS).select(*SALE_KEY, *_AMOUNTS).distinct()
-
-
-def _misses_a_key() -> Column:
-    return F.expr(" OR ".join(f"{column} IS NULL" for column in SALE_KEY))

@@ -9,31 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import to_loose_date
-from tallyhouse.functions.numbers import is_amount, to_integer
-from tallyhouse.functions.text import marker_to_null
+from tallyhouse.functions.numbers import is_amount, to_amount, to_integer
+from tallyhouse.functions.text import all_present, marker_to_null
 from tallyhouse.operators.frames import constant_table
 from tallyhouse.operators.sketches import distinct_sketch, estimate
 from tallyhouse.sources.delimited import Layout, read_records
 
-PREVIEW_RECORDS = 5
+_READERS = {"integer": to_integer, "decimal": to_amount, "date": to_loose_date, "text": marker_to_null}
 _SKETCH_MERGERS = 256
 
 
 class Profile(NamedTuple):
-    """The first records of some files, and one row about each of their columns."""
+    """The records of some files as text, and one row about each of their columns."""
 
-    preview: DataFrame
+    records: DataFrame
     columns: DataFrame
 
+    def preview(self, count: int = 5) -> DataFrame:
+        """The first records in file order."""
+        return self.records.orderBy("file_name", "row_num").limit(count)
 
-def profile_files(
-    spark: SparkSession, path: str, layout: Layout, date_fields: Collection[str] = (), preview: int = PREVIEW_RECORDS
-) -> Profile:
+    def typed_records(self) -> DataFrame:
+        """The records with every column in the type that was inferred for it."""
+        inferred = self.columns.select("column_name", "inferred_type").collect()
+        return self.records.withColumns({name: _READERS[kind](name) for name, kind in inferred})
+
+
+def profile_files(spark: SparkSession, path: str, layout: Layout, date_fields: Collection[str] = ()) -> Profile:
     """Profile delimited files without assuming any types. Records with too many fields are skipped."""
     records = read_records(spark, path, layout).where(F.col("field_count") <= len(layout.fields))
     records = records.select("file_name", "row_num", *layout.fields)
-    first = records.orderBy("file_name", "row_num").limit(preview)
-    return Profile(first, infer_types(records, layout.fields, date_fields))
+    return Profile(records, infer_types(records, layout.fields, date_fields))
 
 
 def infer_types(records: DataFrame, fields: Sequence[str], date_fields: Collection[str] = ()) -> DataFrame:
@@ -86,7 +92,7 @@ def estimate_cardinalities(rows: DataFrame, column_sets: Sequence[Sequence[str]]
     """
     partial, merged = [], []
     for number, columns in enumerate(column_sets):
-        complete = F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+        complete = all_present(*columns)
         partial.append(F.count_if(complete).alias(f"rows_{number}"))
         partial.append(distinct_sketch(F.when(complete, F.xxhash64(*columns))).alias(f"sketch_{number}"))
         merged.append(

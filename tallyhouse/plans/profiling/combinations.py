@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import all_present
 from tallyhouse.operators.numbering import number_rows, top_rows
 
 
@@ -18,11 +19,11 @@ def in_order_of_appearance(records: DataFrame, columns: Sequence[str]) -> DataFr
 
 def most_frequent(rows: DataFrame, columns: Sequence[str], count: int = 20) -> DataFrame:
     """The most frequent combinations without a null. Ties go by the values."""
-    counted = rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("frequency"))
+    counted = rows.where(all_present(*columns)).groupBy(*columns).agg(F.count("*").alias("frequency"))
     return top_rows(counted, [-F.col("frequency"), *columns], count)
 
 
 def most_ambiguous_keys(rows: DataFrame, key: str, attribute: str, count: int = 20) -> DataFrame:
     """The non-null keys with the most distinct non-null ``values`` of an attribute. Ties go by the key."""
-    counted = rows.dropna(subset=key).groupBy(key).agg(F.count_distinct(attribute).alias("values"))
+    counted = rows.where(all_present(key)).groupBy(key).agg(F.count_distinct(attribute).alias("values"))
     return top_rows(counted, [-F.col("values"), key], count)

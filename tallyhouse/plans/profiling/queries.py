@@ -9,6 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import all_present
 from tallyhouse.operators.frames import constant_table, union_all
 from tallyhouse.operators.sketches import heavy_hitters
 from tallyhouse.plans.intake.exports import SALES_LAYOUT, unpack_exports
@@ -62,14 +63,14 @@ def _per_customer_key(
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log a preview of the export files and return each column's inferred type and count of values."""
     profile = _profile(spark, data_dir)
-    for record in profile.preview.collect():
+    for record in profile.preview().collect():
         log.info("Preview: %s", record.asDict())
     return profile.columns
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of the export files, in file order."""
-    return _profile(spark, data_dir).preview
+    return _profile(spark, data_dir).preview()
 
 
 def distinct_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +113,6 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of customer and product in at least 0.1 % of the records, found without counting all pairs."""
-    pairs = read_input(spark, data_dir, "order_lines").select("customer_id", "product_id").dropna()
-    return heavy_hitters(pairs, pairs.columns, DOMINANT_SHARE).withColumnRenamed("frequency", "approx_frequency")
+    pair = ("customer_id", "product_id")
+    records = read_input(spark, data_dir, "order_lines").where(all_present(*pair))
+    return heavy_hitters(records, pair, DOMINANT_SHARE).withColumnRenamed("frequency", "approx_frequency")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import all_present
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import insert_absent
 from tallyhouse.operators.winners import first_per_key
@@ -15,13 +16,13 @@ from tallyhouse.sources.layer import Layer
 
 def customer_ids(hub: DataFrame) -> DataFrame:
     """The hub id of each known customer; the lowest, should another source have registered one twice."""
-    return hub.dropna(subset=CUSTOMER.key).groupBy(*CUSTOMER.key).agg(F.min(CUSTOMER.id).alias(CUSTOMER.id))
+    return hub.where(all_present(*CUSTOMER.key)).groupBy(*CUSTOMER.key).agg(F.min(CUSTOMER.id).alias(CUSTOMER.id))
 
 
 def merge_hub(vault: Layer, records: DataFrame, source_system: str) -> None:
     """Give unseen customers the next ids, in order of their first delivery. Stored rows stay as they are."""
     name = CUSTOMER.table.name
-    unseen = new_hub_rows(CUSTOMER, records.dropna(subset=CUSTOMER.key), vault[name], by_arrival=True)
+    unseen = new_hub_rows(CUSTOMER, records.where(all_present(*CUSTOMER.key)), vault[name], by_arrival=True)
     vault.draft().append({name: unseen.withColumn("source_system", F.lit(source_system))}).publish()
 
 

@@ -6,23 +6,26 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
-from uuid import uuid4
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.files import TemporaryFolder
 from tallyhouse.sources.schema import Field, Model, Table
+from tallyhouse.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
 BATCH_ROWS = 5000
 _ATTEMPTS_PER_TABLE = 3
 
-# No log file in the working folder, indexes that stay cached, and writers that wait for each other's locks.
+# No log file in the working folder, no waiting for the disk, cached indexes, and writers that wait for locks.
 _DERBY_SETTINGS = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
-    "derby.storage.pageCacheSize": "20000",
+    "derby.system.durability": "test",
+    "derby.storage.pageCacheSize": "10000",
     "derby.locks.waitTimeout": "-1",
 }
 
@@ -138,15 +141,18 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("An embedded database needs a local session; give Database the URL of a real one.")
-    url = f"jdbc:derby:memory:{uuid4().hex}"
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    place = urlparse(folder.path)
+    url = f"jdbc:derby:{'directory' if place.scheme in ('', 'file') else 'memory'}:{place.path}/database"
     with _system_properties(spark, _DERBY_SETTINGS):
         Database(spark, f"{url};create=true").execute()
         try:
             yield Database(spark, url)
         finally:
-            # Derby confirms that it has dropped a database by raising.
+            # Derby confirms a shutdown by raising.
             with suppress(Py4JJavaError):
-                Database(spark, f"{url};drop=true").execute()
+                Database(spark, f"{url};shutdown=true").execute()
+            folder.remove()
 
 
 @contextmanager

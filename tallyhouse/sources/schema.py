@@ -73,7 +73,7 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows. Spark drops joins against it from a plan."""
         nulls = [f"CAST(NULL AS {declared.type}) AS `{declared.name}`" for declared in self.fields]
-        return self.conform(spark.range(0).selectExpr(*nulls).limit(0))
+        return self.conform(spark.sql(f"SELECT {', '.join(nulls)} WHERE false"))
 
 
 @dataclass(frozen=True, eq=False)

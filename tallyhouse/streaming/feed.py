@@ -41,7 +41,10 @@ def start_feed(stream: DataFrame, layer: Layer, job: BatchJob, every: str | None
 
 def apply_once(layer: Layer, job: BatchJob, batch: DataFrame, number: int) -> None:
     """Publish a batch's changes together with its number, and skip a batch that Spark repeats after a stop."""
-    if number > layer.marks.get("batch", -1):
+    published = layer.marks.get("batch", -1)
+    if number < published:
+        raise RuntimeError(f"{layer.path} holds batch {published}, but its stream has started over at {number}.")
+    if number > published:
         draft = layer.draft()
         with scratch_scope(layer.spark):
             job(draft, batch)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from itertools import count
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.session import build_session
 from tallyhouse.sources.layer import Layer
 from tests import made_up
+from tests.running import AS_IF_LARGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -35,30 +37,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
-    previous = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Make small tables take the paths of large ones: no broadcasts, several partitions, files in many splits."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.files.maxPartitionBytes": "16k",
-            "spark.sql.files.openCostInBytes": "1k",
-        }
-    )
+    """Make small tables take the paths of large ones."""
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import gzip
+from datetime import date
+from decimal import Decimal
 from itertools import product
 from random import Random
 
@@ -11,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import constant_table
+from tallyhouse.plans.profiling.columns import profile_files
 from tallyhouse.sources.delimited import Layout, read_records, split_fields, write_lines
 from tests.comparing import rows_of
 
@@ -67,6 +70,19 @@ def test_a_compressed_file_without_a_header(spark, tmp_path):
     assert rows_of(records, "row_num", "a", "b") == [(1, "1", "ä"), (2, "2", "ö")]
 
 
+def test_a_file_of_any_layout_reads_in_its_inferred_types(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("id;price;day;note;spare\n1;2;3.2.2022;7;\nNA;1,5;soon;x;\n3;4;5;6;7;8\n")
+
+    profile = profile_files(spark, str(tmp_path), Layout(("id", "price", "day", "note", "spare")), ["day"])
+
+    kinds = [kind for _, kind in rows_of(profile.columns, "position", "inferred_type")]
+    assert kinds == ["integer", "decimal", "date", "text", "text"]
+    assert rows_of(profile.typed_records().drop("file_name")) == [
+        (2, 1, 2, date(2022, 2, 3), "7", None),
+        (3, None, Decimal("1.5"), None, "x", None),
+    ]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_one_large_file_is_written_by_several_tasks_and_reads_back_in_order(spark, tmp_path):
     lines = spark.range(1, 5001).selectExpr("'big.csv' AS file_name", "id AS line_no", "id || ';x' AS line_text")

@@ -53,6 +53,14 @@ def test_a_correction_takes_its_line_out_of_the_old_month(spark):
     assert seen == [[(2, 1, 90)], [(1, 1, 90)], [(1, 1, 90)]]
 
 
+def test_a_stream_that_has_lost_its_offsets_is_refused_and_not_skipped(spark):
+    layer = Layer.scratch(spark, revenue.LIVE_REVENUE)
+    layer.draft().publish(batch=5)
+
+    with pytest.raises(RuntimeError, match="started over"):
+        apply_once(layer, revenue.book_batch, order_lines(spark, {}), 0)
+
+
 def test_a_customer_keeps_their_id_when_an_earlier_record_comes_last(spark):
     layer = Layer.scratch(spark, customers.LIVE_CUSTOMERS)
     batches = [

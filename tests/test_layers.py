@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ConstraintError, audit, enforce_keys, rows_beyond_limits
 from tallyhouse.operators.frames import constant_table
+from tallyhouse.operators.joins import absent_from
 from tallyhouse.operators.merge import insert_absent, key_ranges, upsert
 from tallyhouse.plans.quality.queries import layer_constraint_audit, layer_reset
 from tallyhouse.plans.warehouse.sql import FROM_FILES
@@ -17,7 +18,7 @@ from tallyhouse.session import together
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.schema import Field, Model, Table
 from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.comparing import rows_of, run_sql
+from tests.comparing import physical_plan, rows_of, run_sql
 
 SHOPS = Table(
     "shops",
@@ -76,6 +77,10 @@ def test_stored_rows_win_over_offered_ones(spark, reopen):
     assert rows_of(reopen()["shops"]) == [(1, "a"), (2, "c")]
 
 
+def test_a_first_load_joins_nothing(spark, reopen):
+    assert "Join" not in physical_plan(absent_from(spark.range(5), reopen()["shops"], ["id"]))
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, reopen):
     def highest(both):
         return both.groupBy(*STOCK.key).agg(F.max("pieces").alias("pieces"))

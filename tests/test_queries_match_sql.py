@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from importlib import import_module
+from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparing import assert_matches_sql, physical_plan, run_sql
+from tests.running import AS_IF_LARGE, configured, run_selected
 
 # Joins without a key, Python per row, and windows without a partition.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\((spec|\S+ (ASC|DESC))")
@@ -33,34 +36,55 @@ def _queries_with_sql():
         queries, sql = (import_module(f"tallyhouse.{package}.{module}") for module in ("queries", "sql"))
         for name, query in vars(queries).items():
             if getattr(query, "__module__", None) == queries.__name__ and hasattr(sql, name.upper()):
-                yield pytest.param(query, getattr(sql, name.upper()), id=name)
+                yield name, (query, getattr(sql, name.upper()))
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+QUERIES = dict(_queries_with_sql())
 
 
-@pytest.fixture
-def written(monkeypatch) -> list[DataFrame]:
-    """Every frame that a query writes on the way to its result."""
-    frames, write = [], DataFrameWriter.__init__
+def compare(spark, data_dir, name):
+    query, sql = QUERIES[name]
+    assert run_sql(data_dir, sql)[1], "the tables should give every query something to find"
+    assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
-    def recording(writer: DataFrameWriter, frame: DataFrame) -> None:
-        frames.append(frame)
-        write(writer, frame)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
-    return frames
+@pytest.fixture(scope="class")
+def on_sample_data(request, spark, sample_dir):
+    return run_selected(request, partial(compare, spark, sample_dir))
 
 
-def test_on_sample_data(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+@pytest.fixture(scope="class")
+def on_hostile_data(request, spark, hostile_dir):
+    """The comparisons, and the plan of every frame that was written or collected on the way."""
+    plans, write, collect = [], DataFrame.write.fget, DataFrame.collect
 
+    def recorded(frame):
+        plans.append(physical_plan(frame))
+        return frame
 
-@pytest.mark.usefixtures("as_if_large")
-def test_on_hostile_data_with_plans_that_scale(spark, hostile_dir, written, query, sql):
-    result = query(spark, hostile_dir)
+    with configured(spark, AS_IF_LARGE), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(lambda frame: write(recorded(frame))))
+        patch.setattr(DataFrame, "collect", lambda frame: collect(recorded(frame)))
+        return SimpleNamespace(comparisons=run_selected(request, partial(compare, spark, hostile_dir)), plans=plans)
 
-    assert run_sql(hostile_dir, sql)[1], "the made-up rows should give every query something to find"
-    assert_matches_sql(result, hostile_dir, sql)
-    for frame in [*written, result]:
-        assert not UNSCALABLE.search(physical_plan(frame))
+
+class TestOnSampleData:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_matches_its_sql(self, on_sample_data, name):
+        on_sample_data[name].result()
+
+
+class TestOnHostileData:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_matches_its_sql(self, on_hostile_data, name):
+        on_hostile_data.comparisons[name].result()
+
+    def test_no_plan_has_a_step_that_cannot_scale(self, on_hostile_data):
+        assert not [plan for plan in on_hostile_data.plans if UNSCALABLE.search(plan)]
+
+
+def test_steps_that_cannot_scale_would_be_noticed(spark):
+    numbers = spark.range(5)
+
+    for frame in (numbers.join(numbers.toDF("other")), numbers.selectExpr("row_number() OVER (ORDER BY id)")):
+        assert UNSCALABLE.search(physical_plan(frame))

@@ -10,9 +10,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.catalogue import all_queries
 from tallyhouse.operators.frames import constant_table, row_counts
 from tallyhouse.plans.clinical import load as clinical
 from tallyhouse.plans.clinical.records import read_practice_files
+from tallyhouse.plans.history.line_store import LINE_STORE, apply_batch
 from tallyhouse.plans.intake.exports import SALES_LAYOUT
 from tallyhouse.plans.mart import refresh, reports
 from tallyhouse.plans.mart.model import MART
@@ -25,6 +27,7 @@ from tallyhouse.plans.warehouse import load as warehouse_load
 from tallyhouse.plans.warehouse.model import LOAD_COUNTS, WAREHOUSE
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.inputs import read_like
 from tallyhouse.sources.layer import Layer
 from tallyhouse.streaming import customers, revenue, validation, warehouse
 from tallyhouse.streaming.feed import arriving_files, start_feed
@@ -68,6 +71,21 @@ def load_vault(spark: SparkSession, source: str, root: str, load_date: date, res
     return vault_load.tier_summary(vault_load.control_totals(vault))
 
 
+def merge_facts(spark: SparkSession, source: str, root: str) -> None:
+    """Add the facts of text records in Parquet to the warehouse, where their keys are not stored yet."""
+    warehouse_load.merge_facts(Layer(spark, root, WAREHOUSE), read_like(spark, source, "export_records"))
+
+
+def append_vault(spark: SparkSession, source: str, root: str, source_system: str) -> None:
+    """Add typed records in Parquet to the Data Vault, each under its own load date."""
+    vault_load.load_records(Layer(spark, root, VAULT), read_like(spark, source, "order_lines"), source_system)
+
+
+def upsert_lines(spark: SparkSession, source: str, root: str) -> None:
+    """Apply a batch of typed records in Parquet to the table of current order lines."""
+    apply_batch(Layer(spark, root, LINE_STORE), read_like(spark, source, "order_lines"))
+
+
 def refresh_mart(spark: SparkSession, root: str) -> None:
     """Rebuild the star mart from the vault."""
     mart = Layer(spark, root, MART)
@@ -80,9 +98,9 @@ def run(spark: SparkSession, source: str, root: str, load_date: date) -> DataFra
     return refresh.run_chain(spark, source, root, load_date)
 
 
-def report(spark: SparkSession, root: str, name: str) -> DataFrame:
+def report(spark: SparkSession, root: str, report_name: str) -> DataFrame:
     """Show a standard report on the mart."""
-    return REPORTS[name](Layer(spark, root, MART))
+    return REPORTS[report_name](Layer(spark, root, MART))
 
 
 def sql(spark: SparkSession, root: str, statement: str) -> DataFrame:
@@ -132,16 +150,25 @@ def load_practices(spark: SparkSession, source: str, root: str) -> DataFrame:
     return row_counts(layer)
 
 
+def query(spark: SparkSession, query_name: str, data_dir: str, output: str | None) -> DataFrame | None:
+    """Run a query on the input tables of a data folder, and print its result or write it to a new folder."""
+    result = all_queries()[query_name](spark, data_dir)
+    if output is None:
+        return result
+    result.write.parquet(output)
+    return None
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each command's arguments are passed to its function by name."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Build and query a sales warehouse on Spark.")
     parser.add_argument("--rows", type=int, default=200, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
+    choices = {"layer": layers.MODELS, "report_name": REPORTS, "feed": FEEDS, "query_name": sorted(all_queries())}
 
     def command(job: Callable, *positional: str) -> argparse.ArgumentParser:
         added = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
-        choices = {"layer": layers.MODELS, "name": REPORTS, "feed": FEEDS}
         for name in positional:
             added.add_argument(name, choices=choices.get(name))
         return added
@@ -150,10 +177,13 @@ def build_parser() -> argparse.ArgumentParser:
     command(load_warehouse, "source", "root")
     vault = command(load_vault, "source", "root")
     vault.add_argument("--reset", action="store_true", help="drop the vault first")
+    command(merge_facts, "source", "root")
+    command(append_vault, "source", "root", "source_system")
+    command(upsert_lines, "source", "root")
     command(refresh_mart, "root")
     for dated in (vault, command(run, "source", "root")):
         dated.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd, or today")
-    command(report, "root", "name")
+    command(report, "root", "report_name")
     command(sql, "root", "statement")
     command(audit, "root")
     command(reset, "root", "layer")
@@ -161,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(export, "root", "layer", "url").add_argument("--user", help=f"with a password in ${PASSWORD_VARIABLE}")
     command(stream, "feed", "source", "root").add_argument("--every", help="such as '5 minutes'; else stop when done")
     command(load_practices, "source", "root")
+    command(query, "query_name", "data_dir").add_argument("--output", help="a new folder for the result as Parquet")
     return parser
 
 

@@ -75,3 +75,8 @@ def composite_key(head: ColumnOrName, tail: ColumnOrName, missing_head: str | No
     """The text ``head-tail``. It is null if a part is, unless ``missing_head`` stands in for the first."""
     head_text = F.coalesce(as_column(head).cast("string"), F.lit(missing_head))
     return F.concat(head_text, F.lit("-"), as_column(tail).cast("string"))
+
+
+def content_digest(*columns: str) -> Column:
+    """32 bytes that stand for the columns' whole values in a shuffle. JSON keeps nulls and neighbours apart."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import codes
 from tallyhouse.functions.numbers import exceeds
-from tallyhouse.functions.text import is_blank, trimmed
+from tallyhouse.functions.text import content_digest, is_blank, trimmed
 from tallyhouse.operators.constraints import duplicate_keys
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
@@ -74,8 +74,8 @@ def scorecard(records: DataFrame) -> DataFrame:
     every other content that a delivery is the first to hold is a correction; the rest are repeats.
     """
 
-    def first_seen(columns: list[str], name: str) -> DataFrame:
-        firsts = records.where(has_line_key()).groupBy(*columns).agg(F.min("load_date").alias("load_date"))
+    def first_seen(name: str, *content: Column) -> DataFrame:
+        firsts = records.where(has_line_key()).groupBy(*LINE_KEY, *content).agg(F.min("load_date").alias("load_date"))
         return firsts.groupBy("load_date").agg(F.count("*").alias(name))
 
     ordered = F.col("order_date")
@@ -86,8 +86,8 @@ def scorecard(records: DataFrame) -> DataFrame:
         F.count_if(ordered > F.col("load_date")).alias("future"),
     )
     return (
-        deliveries.join(first_seen(list(LINE_KEY), "new_lines"), "load_date", "left")
-        .join(first_seen(list(SALES_FIELDS), "new_contents"), "load_date", "left")
+        deliveries.join(first_seen("new_lines"), "load_date", "left")
+        .join(first_seen("new_contents", content_digest(*SALES_FIELDS)), "load_date", "left")
         .fillna(0)
         .select(
             "load_date",

@@ -14,7 +14,7 @@ from tallyhouse.operators.merge import insert_absent
 from tallyhouse.plans.intake.exports import DELIVERY_ORDER, FILE_ORDER, SALES_LAYOUT
 from tallyhouse.plans.warehouse import tables
 from tallyhouse.plans.warehouse.error_report import write_error_report
-from tallyhouse.plans.warehouse.model import DIMENSIONS, LOAD_COUNTS
+from tallyhouse.plans.warehouse.model import DIMENSIONS, FACT_SALES, LOAD_COUNTS, REFUSED_FACTS
 from tallyhouse.plans.warehouse.validation import clean, error_log, validate
 from tallyhouse.session import together
 from tallyhouse.sources.delimited import read_records
@@ -69,12 +69,19 @@ def merge_facts(warehouse: Layer, records: DataFrame) -> MergeCounts:
         offers = stage_offers(records)
         offered, refused = offers.agg(F.count("order_item"), F.count("refusal")).first()
         insert_absent(warehouse.draft(), _fact_offers(offers, DELIVERY_ORDER)).publish()
-    inserted = warehouse.added_since(before, "FactSales").count()
+    inserted = warehouse.added_since(before, FACT_SALES.name).count()
     counts = MergeCounts(inserted, offered - refused - inserted, refused)
     log.info("Merged facts into %s: %s", warehouse.path, counts)
     return counts
 
 
+def account_for_rejects(warehouse: Layer, records: DataFrame, stored_facts: DataFrame) -> DataFrame:
+    """Quarantine the records whose fact does not fit, and list all that a merge into ``stored_facts`` leaves out."""
+    offers = stage_offers(records)
+    insert_absent(warehouse.draft(), {REFUSED_FACTS.name: tables.refused_facts(offers, DELIVERY_ORDER)}).publish()
+    return tables.rejects(offers, stored_facts, DELIVERY_ORDER)
+
+
 def stage_offers(records: DataFrame) -> DataFrame:
     """Clean text records once for jobs on facts and orders. Only refused records keep their raw fields."""
     cleaned = clean(records).drop("cust_descr", "city", "country", "prod_descr", "prod_cat", "cat_descr", "division")
@@ -94,4 +101,4 @@ def _validate_for_storage(records: DataFrame) -> DataFrame:
 
 
 def _fact_offers(cleaned: DataFrame, order: tuple[str, str]) -> dict[str, DataFrame]:
-    return {"FactSales": tables.facts(cleaned, order), "RefusedFacts": tables.refused_facts(cleaned, order)}
+    return {FACT_SALES.name: tables.facts(cleaned, order), REFUSED_FACTS.name: tables.refused_facts(cleaned, order)}

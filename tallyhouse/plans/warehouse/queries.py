@@ -8,7 +8,7 @@ from tallyhouse.plans.intake.exports import DELIVERY_ORDER, FILE_ORDER, read_tex
 from tallyhouse.plans.warehouse import load, model, tables
 from tallyhouse.plans.warehouse.error_report import write_error_report
 from tallyhouse.plans.warehouse.validation import clean, error_log, validate
-from tallyhouse.sources.inputs import SALES_FIELDS, read_input
+from tallyhouse.sources.inputs import SALES_FIELDS, read_input, read_inputs
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.scratch import materialize, scratch_path
 
@@ -55,9 +55,8 @@ def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say why each delivered record that does not become a fact is left out, and quarantine the unfit ones."""
-    offers = load.stage_offers(read_input(spark, data_dir, "export_records"))
-    Layer.scratch(spark, model.WAREHOUSE, RefusedFacts=tables.refused_facts(offers, DELIVERY_ORDER))
-    return tables.rejects(offers, read_input(spark, data_dir, "stored_facts"), DELIVERY_ORDER)
+    records, stored_facts = read_inputs(spark, data_dir, "export_records", "stored_facts")
+    return load.account_for_rejects(Layer.scratch(spark, model.WAREHOUSE), records, stored_facts)
 
 
 def warehouse_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

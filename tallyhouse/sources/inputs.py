@@ -57,9 +57,14 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_like(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files with the declared schema of an input table, so that no job is spent on inferring one."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema, so that no job is spent on inferring one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """An input table of a data folder."""
+    return read_like(spark, input_path(data_dir, name), name)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

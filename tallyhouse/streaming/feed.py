@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.inputs import SCHEMAS, input_path, read_input
+from tallyhouse.sources.inputs import SCHEMAS, input_path, read_input, read_like
 from tallyhouse.sources.layer import Draft, Layer
 from tallyhouse.sources.schema import Model
 from tallyhouse.sources.scratch import scratch_path, scratch_scope
@@ -62,5 +62,5 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     if len(rows.inputFiles()) < batches:
         path = scratch_path(spark, "replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-        rows = spark.read.schema(rows.schema).parquet(path)
+        rows = read_like(spark, path, table)
     return arriving_files(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))

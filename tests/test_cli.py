@@ -9,11 +9,14 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.plans.clinical.load import CLINICAL
 from tallyhouse.plans.clinical.records import read_catalogue_file
+from tallyhouse.plans.history.line_store import LINE_STORE
+from tallyhouse.plans.vault.model import VAULT
+from tallyhouse.plans.warehouse.model import WAREHOUSE
 from tallyhouse.sources.database import embedded_database
 from tallyhouse.sources.layer import Layer
 from tallyhouse.streaming.revenue import LIVE_REVENUE
 from tests.comparing import contents, rows_of
-from tests.made_up import export_line, order_lines, write_export
+from tests.made_up import export_line, export_records, order_lines, write_export
 
 
 @pytest.fixture
@@ -47,6 +50,30 @@ def test_from_export_files_to_reports_and_a_database(spark, tallyhouse, tmp_path
     assert "mart/FactSales/" in tallyhouse("unused", root, "mart")
 
 
+@pytest.mark.parametrize(
+    ("command", "records", "model", "table"),
+    [
+        (["merge-facts"], export_records, WAREHOUSE, "FactSales"),
+        (["append-vault", "web_shop"], order_lines, VAULT, "linkfactsales"),
+        (["upsert-lines"], order_lines, LINE_STORE, "current_lines"),
+    ],
+    ids=["merge-facts", "append-vault", "upsert-lines"],
+)
+def test_loads_from_parquet(spark, tallyhouse, tmp_path, command, records, model, table):
+    records(spark, {}, {}).write.parquet(str(tmp_path / "batch"))
+
+    tallyhouse(command[0], tmp_path / "batch", tmp_path, *command[1:])
+
+    assert Layer(spark, str(tmp_path), model)[table].count() == 1
+
+
+def test_a_query_prints_or_writes_its_result(spark, tallyhouse, hostile_dir, tmp_path):
+    assert "|diagnosis_groups|44|1|" in tallyhouse("query", "check_foreign_keys", hostile_dir)
+
+    tallyhouse("query", "divisions_per_product", hostile_dir, "--output", tmp_path / "result")
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 20
+
+
 def test_a_mistyped_root_does_not_empty_the_database(tallyhouse, tmp_path):
     with pytest.raises(SystemExit, match="Nothing has been published"):
         tallyhouse("export", tmp_path, "vault", "jdbc:postgresql://example.invalid/sales")

@@ -5,41 +5,27 @@ from __future__ import annotations
 import re
 from functools import partial
 from importlib import import_module
+from importlib.util import find_spec
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from tallyhouse.catalogue import all_queries
 from tests.comparing import assert_matches_sql, physical_plan, run_sql
 from tests.running import AS_IF_LARGE, configured, run_selected
 
 # Joins without a key, Python per row, and windows without a partition.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\((spec|\S+ (ASC|DESC))")
 
-PACKAGES = (
-    "plans.intake",
-    "plans.warehouse",
-    "plans.vault",
-    "plans.mart",
-    "plans.quality",
-    "plans.profiling",
-    "plans.history",
-    "plans.analytics",
-    "plans.clinical",
-    "streaming",
-)
-
-
-def _queries_with_sql():
+
+def _sql_of(query) -> str | None:
     """A query's SQL is the constant of the same name in the ``sql`` module beside it."""
-    for package in PACKAGES:
-        queries, sql = (import_module(f"tallyhouse.{package}.{module}") for module in ("queries", "sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(sql, name.upper()):
-                yield name, (query, getattr(sql, name.upper()))
+    module = query.__module__.replace(".queries", ".sql")
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
 
-QUERIES = dict(_queries_with_sql())
+QUERIES = {name: (query, _sql_of(query)) for name, query in all_queries().items() if _sql_of(query)}
 
 
 def compare(spark, data_dir, name):

@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import all_present
+from tallyhouse.functions.text import ColumnOrName, all_present, as_column
 from tallyhouse.operators.skew import HotKeys
 
+# A table this many times the size of the rows that ask for it is thinned out before it is shuffled.
+_LOPSIDED = 100
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which goes by the files that it is read from."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table, going by the files it is read from, is within the session's broadcast threshold."""
+    """Whether the table is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(table) <= threshold
 
 
 def lookup(
@@ -33,14 +41,21 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return HotKeys.of(rows if skew_from is None else skew_from, keys).join(rows, table, how)
+    return HotKeys.of(rows if skew_from is None else skew_from, keys).join(rows, _asked_for(table, rows, keys), how)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of ``rows``, which are unique by ``keys``, whose key is not stored. Null equals null."""
-    stored_keys = stored.selectExpr(*(f"`{key}` AS `_stored_{key}`" for key in keys))
-    same_key = " AND ".join(f"`{key}` <=> `_stored_{key}`" for key in keys)
-    return rows.join(stored_keys, F.expr(same_key), "left_anti")
+    return rows.join(_as_other(_asked_for(stored, rows, keys), keys), _same_key(keys), "left_anti")
+
+
+def within_range(key: ColumnOrName, batch: DataFrame) -> Column:
+    """Whether a stored key is null or lies between the batch's lowest and highest, so that it might match.
+
+    For a key that rises from load to load, this keeps most of a large table out of a join with the batch.
+    """
+    key = as_column(key)
+    return key.isNull() | ((key >= batch.agg(F.min(key)).scalar()) & (key <= batch.agg(F.max(key)).scalar()))
 
 
 def as_of_lookup(
@@ -73,3 +88,18 @@ def as_of_lookup(
         .select(*keys, on_day, "_version.*")
     )
     return lookup(rows, answers, [*keys, on_day], skew_from=asking)
+
+
+def _asked_for(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table, cut down to the keys of ``rows`` where these are so few that it can be done without a shuffle."""
+    if fits_broadcast(table) or not fits_broadcast(rows) or estimated_bytes(table) < _LOPSIDED * estimated_bytes(rows):
+        return table
+    return table.join(F.broadcast(_as_other(rows, keys)), _same_key(keys), "left_semi")
+
+
+def _as_other(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*(f"`{key}` AS `_other_{key}`" for key in keys))
+
+
+def _same_key(keys: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import absent_from
+from tallyhouse.operators.joins import absent_from, within_range
 from tallyhouse.operators.skew import key_bucket, shuffle_width
 from tallyhouse.sources.layer import Draft
 
@@ -24,7 +24,8 @@ def insert_absent(draft: Draft, offers: Mapping[str, DataFrame]) -> Draft:
     absent = {}
     for name, rows in offers.items():
         table = draft.model[name]
-        absent[name] = absent_from(table.conform(rows), draft[name], table.key or table.columns)
+        stored = draft[name].where(within_range(table.key[0], rows)) if table.rising_key else draft[name]
+        absent[name] = absent_from(table.conform(rows), stored, table.key or table.columns)
     return draft.append(absent)
 
 

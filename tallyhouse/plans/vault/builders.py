@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import country_name, normalized_country, normalized_currency
 from tallyhouse.functions.dates import date_key, date_parts
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import absent_from, lookup
+from tallyhouse.operators.joins import absent_from, lookup, within_range
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.winners import first_per_key
 from tallyhouse.plans.intake.lines import LINE_KEY, has_line_key
@@ -42,6 +42,11 @@ def key_text(hub: Hub) -> Column:
     return F.when(~lacks_key(hub), text)
 
 
+def within_reach(hub: Hub, stored: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The stored hub rows that the records might refer to. Old orders, most of the largest hub, drop out."""
+    return stored.where(within_range("order_number", keyed)) if hub is ORDER_LINE else stored
+
+
 def new_hub_rows(
     hub: Hub, keyed: DataFrame, stored: DataFrame | None = None, *, by_arrival: bool = False
 ) -> DataFrame:
@@ -53,7 +58,7 @@ def new_hub_rows(
     keys = keyed.groupBy(*hub.key).agg(F.min("load_date").alias("load_date"))
     highest = 0
     if stored is not None:
-        keys = absent_from(keys, stored, hub.key)
+        keys = absent_from(keys, within_reach(hub, stored, keyed), hub.key)
         highest = max(stored.agg(F.max(hub.id)).first()[0] or 0, 0)
     order = ["load_date", key_text(hub)] if by_arrival else [key_text(hub)]
     numbered = number_rows(keys, order, hub.id, after=highest, skip=lacks_key(hub))

@@ -31,6 +31,7 @@ ORDER = Table(
     (Field("order_number", "bigint"), *_text("sales_org_id", "currency"), *fields_of(AMOUNT, "revenue", "discount")),
     key=("order_number",),
     references={"sales_org_id": "SalesOrg"},
+    rising_key=True,
     comment="Revenue and discount are those of the order's first record, not sums over its lines",
 )
 PRODUCT_CATEGORY = Table("ProductCategory", _text("prod_cat_id", "cat_descr"), key=("prod_cat_id",))
@@ -51,6 +52,7 @@ FACT_SALES = Table(
     ),
     key=("line_key",),
     references={"product_id": "Product", "customer_id": "Customer", "order_number": "Order", "date_id": "Date"},
+    rising_key=True,
 )
 
 REFUSED_FACTS = Table(

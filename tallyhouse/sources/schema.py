@@ -31,8 +31,9 @@ class Field:
 class Table:
     """A table.
 
-    ``references`` maps a column to the table whose key it holds. ``partition`` is a SQL expression over the
-    key that gives a non-null integer from a bounded range; an upsert rewrites only the partitions it touches.
+    ``references`` maps a column to the table whose key it holds. ``rising_key`` says that later loads mostly
+    bring higher keys. ``partition`` is a SQL expression over the key that gives a non-null integer from a
+    bounded range; an upsert rewrites only the partitions it touches.
     """
 
     name: str
@@ -40,6 +41,7 @@ class Table:
     key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     references: Mapping[str, str] = field(default_factory=dict)
+    rising_key: bool = False
     partition: str | None = None
     comment: str = ""
 

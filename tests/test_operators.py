@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import constant_table
 from tallyhouse.operators.itemsets import frequent_itemsets
-from tallyhouse.operators.joins import absent_from, as_of_lookup, lookup
+from tallyhouse.operators.joins import absent_from, as_of_lookup, lookup, within_range
 from tallyhouse.operators.numbering import accumulate_rows, lower_medians, number_rows, top_rows
 from tallyhouse.operators.sketches import heavy_hitters
 from tallyhouse.operators.skew import HotKeys
@@ -55,6 +55,24 @@ def test_lookup_broadcasts_only_within_the_threshold(spark, configure, skewed):
     assert "BroadcastHashJoin" not in physical_plan(lookup(skewed, spark.range(1000).toDF("key"), ["key"]))
 
 
+def test_a_few_rows_thin_out_a_large_table_before_it_is_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    large = spark.range(50_000).selectExpr("nullif(id, 0) AS key", "id AS partner")
+    few = constant_table(spark, [(5,), (-1,), (None,)], "key bigint")
+
+    found, absent = lookup(few, large, ["key"]), absent_from(few, large, ["key"])
+
+    assert "LeftSemi, BuildRight" in physical_plan(found) and "LeftSemi, BuildRight" in physical_plan(absent)
+    assert rows_of(found) == [(None, None), (-1, None), (5, 5)] and rows_of(absent) == [(-1,)]
+
+
+def test_only_null_keys_and_those_in_the_batchs_range_might_match(spark):
+    stored = spark.range(10).selectExpr("nullif(id, 0) AS id")
+
+    assert rows_of(stored.where(within_range("id", spark.range(6, 9, 2)))) == [(None,), (6,), (7,), (8,)]
+    assert rows_of(stored.where(within_range("id", spark.range(0)))) == [(None,)]
+
+
 def test_evenly_spread_keys_are_not_salted(skewed):
     assert not HotKeys.of(skewed, ["id"])
     assert not HotKeys.of(skewed.limit(0), ["key"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -90,20 +92,20 @@ def rules() -> list[Rule]:
 
 
 def validate(records: DataFrame) -> DataFrame:
-    """Clean every record and add ``flagged`` and ``findings``, the kind and message of each rule that applies.
+    """Clean every record and add ``flagged``; flagged ones get ``findings``, each broken rule's kind and message.
 
     A record read from a file knows its ``field_count``. If that is short, the one finding says so: complaints
     about the absent fields would only be noise.
     """
     checks = rules()
-    flagged = F.greatest(*(rule.applies for rule in checks))
+    flagged = reduce(or_, (rule.applies for rule in checks))
     findings = F.array_compact(F.array(*(F.when(rule.applies, _finding(rule)) for rule in checks)))
     if "field_count" in records.columns:
         message = F.format_string(SHORT_RECORD, "field_count", F.lit(FIELD_COUNT))
         short = Rule("short_record", F.col("field_count") < FIELD_COUNT, message)
         flagged = short.applies | flagged
         findings = F.when(short.applies, F.array(_finding(short))).otherwise(findings)
-    return clean(records).withColumns({"flagged": flagged, "findings": findings})
+    return clean(records).withColumn("flagged", flagged).withColumn("findings", F.when(F.col("flagged"), findings))
 
 
 def error_log(validated: DataFrame, order: tuple[str, ...]) -> DataFrame:

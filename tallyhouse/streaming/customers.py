@@ -23,7 +23,7 @@ HUB = CUSTOMER.table
 SATELLITE = replace(
     CUSTOMER.satellite,
     fields=(*CUSTOMER.satellite.fields, Field("row_num", "bigint")),
-    partition="year(load_date)",
+    partition="unix_date(load_date)",
 )
 LIVE_CUSTOMERS = Model("live_customers", (HUB, SATELLITE))
 

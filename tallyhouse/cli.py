@@ -27,6 +27,7 @@ from tallyhouse.plans.warehouse import load as warehouse_load
 from tallyhouse.plans.warehouse.model import LOAD_COUNTS, WAREHOUSE
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.delimited import layout_from_header
 from tallyhouse.sources.inputs import read_like
 from tallyhouse.sources.layer import Layer
 from tallyhouse.streaming import customers, revenue, validation, warehouse
@@ -50,9 +51,10 @@ FEEDS = {
 }
 
 
-def profile(spark: SparkSession, source: str) -> DataFrame:
-    """Preview export files and infer the type of each column."""
-    found = profile_files(spark, source, SALES_LAYOUT, ["order_date"])
+def profile(spark: SparkSession, source: str, any_layout: bool, date_field: list[str]) -> DataFrame:
+    """Preview export files, or any other semicolon files, and infer the type of each column."""
+    layout = layout_from_header(spark, source) if any_layout else SALES_LAYOUT
+    found = profile_files(spark, source, layout, ["order_date", *date_field])
     found.preview().show(truncate=False)
     return found.columns.orderBy("position")
 
@@ -173,7 +175,9 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(name, choices=choices.get(name))
         return added
 
-    command(profile, "source")
+    profiling = command(profile, "source")
+    profiling.add_argument("--any-layout", action="store_true", help="take the columns from the header")
+    profiling.add_argument("--date-field", action="append", default=[], help="a further column to read as dates")
     command(load_warehouse, "source", "root")
     vault = command(load_vault, "source", "root")
     vault.add_argument("--reset", action="store_true", help="drop the vault first")

@@ -40,7 +40,8 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], count: str = "count") -
 def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """``missing_key`` and ``child_rows`` for each non-null child value that no parent row has."""
     used = child.groupBy(F.col(column).alias("missing_key")).agg(F.count("*").alias("child_rows"))
-    return used.dropna().join(parent.select(F.col(parent_column).alias("missing_key")), "missing_key", "left_anti")
+    known = parent.select(F.col(parent_column).alias("missing_key")).distinct()
+    return used.where(F.isnotnull("missing_key")).join(known, "missing_key", "left_anti")
 
 
 def with_dependants(parent: DataFrame, **children: DataFrame) -> DataFrame:
@@ -86,7 +87,10 @@ def audit(model: Model, tables: Mapping[str, DataFrame], *, limits: bool = True)
 
 
 def enforce_keys(model: Model, tables: Mapping[str, DataFrame], *, limits: bool = False) -> list[Row]:
-    """Raise if a key or reference is broken. With ``limits``, return the column limits that are exceeded."""
+    """Raise if a key or reference is broken. With ``limits``, return the column limits that are exceeded.
+
+    At most one row per declared constraint is collected.
+    """
     findings = audit(model, tables, limits=limits).where("violations > 0").collect()
     broken = [finding for finding in findings if finding.kind in KEY_KINDS]
     if broken:

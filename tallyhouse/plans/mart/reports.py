@@ -35,12 +35,13 @@ def table_sizes(mart: Mapping[str, DataFrame]) -> DataFrame:
 def totals(sales: DataFrame) -> DataFrame:
     """One row of grand totals. The mean margin is unweighted and skips facts without a margin."""
     margins = F.count("gross_profit_margin")
+    mean_margin = F.when(margins > 0, ratio_to_hundredths(_margin_sum(), margins))
     return sales.agg(
         F.count("*").alias("total_transactions"),
         F.sum("sales_quantity").alias("total_quantity"),
         money_sum("net_revenue_usd").alias("total_net_revenue_usd"),
         money_sum("gross_profit").alias("total_gross_profit"),
-        F.when(margins > 0, ratio_to_hundredths(_margin_sum(), margins)).cast(MARGIN).alias("avg_gross_profit_margin"),
+        mean_margin.cast(MARGIN).alias("avg_gross_profit_margin"),
     )
 
 

@@ -22,7 +22,9 @@ def customer_ids(hub: DataFrame) -> DataFrame:
 def merge_hub(vault: Layer, records: DataFrame, source_system: str) -> None:
     """Give unseen customers the next ids, in order of their first delivery. Stored rows stay as they are."""
     name = CUSTOMER.table.name
-    unseen = new_hub_rows(CUSTOMER, records.where(all_present(*CUSTOMER.key)), vault[name], by_arrival=True)
+    # Other sources may have stored one key many times over, above all the missing one.
+    stored = vault[name].groupBy(*CUSTOMER.key).agg(F.max(CUSTOMER.id).alias(CUSTOMER.id))
+    unseen = new_hub_rows(CUSTOMER, records.where(all_present(*CUSTOMER.key)), stored, by_arrival=True)
     vault.draft().append({name: unseen.withColumn("source_system", F.lit(source_system))}).publish()
 
 

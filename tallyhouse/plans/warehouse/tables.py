@@ -88,15 +88,15 @@ def refused_facts(cleaned: DataFrame, order: tuple[str, str]) -> DataFrame:
 
 def rejects(cleaned: DataFrame, stored_facts: DataFrame, order: tuple[str, str]) -> DataFrame:
     """Every record that a merge would not insert, with the reason and the record that wins instead."""
-    unfit = cleaned.select(
-        "row_num", "line_key", F.when(F.isnull("order_item"), "no_item").otherwise(F.col("refusal")).alias("reason")
-    )
+    obstacle = F.when(F.isnull("order_item"), "no_item").otherwise(F.col("refusal"))
+    unfit = cleaned.select("row_num", "line_key", obstacle.alias("reason"))
+
     # Stored keys join the contest without a place of arrival, so they sort first and leave no winner.
     offers = acceptable(cleaned).select("line_key", *order, F.col("row_num").alias("winner_row_num"))
-    contest = share_first(union_all([offers, stored_facts.select("line_key")]), ["line_key"], order, ["winner_row_num"])
-    lost_to = F.when(F.isnull("winner_row_num"), "already_stored").when(
-        F.col("winner_row_num") != F.col("row_num"), "repeated_key"
-    )
+    contestants = union_all([offers, stored_facts.select("line_key")])
+    contest = share_first(contestants, ["line_key"], order, ["winner_row_num"])
+    winner = F.col("winner_row_num")
+    lost_to = F.when(winner.isNull(), "already_stored").when(winner != F.col("row_num"), "repeated_key")
     beaten = contest.select("row_num", "line_key", lost_to.alias("reason"), "winner_row_num")
     return union_all([unfit, beaten]).dropna(subset=["row_num", "reason"])
 

@@ -8,8 +8,10 @@ in splits of any size, and cut into fields by built-in functions. A record never
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from tallyhouse.sources.scratch import materialize
 
 # A file too large for one writer is a folder of consecutive parts, named after the file in hexadecimal.
 _PARTS_OF = "parts_of"
+_RECORD_COLUMNS = ("file_name", "row_num", "field_count", "line_text")
 _SCAN_COLUMNS = ("_path", "_offset", "_task", "_line_id", "_record_id")
 
 
@@ -52,6 +55,18 @@ def split_fields(line: Column, separator: str = ";") -> Column:
     return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, cut, -1))
 
 
+def layout_from_header(spark: SparkSession, path: str, separator: str = ";") -> Layout:
+    """The layout that the header of the first file states, with its names made usable as column names."""
+    files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    if not files:
+        raise ValueError(f"There is no file with a header under {path}.")
+    headings = spark.read.text(unquote(min(files))).select(split_fields(F.col("value"), separator)).first()[0]
+    names = [re.sub(r"\W+", "_", heading.lower()).strip("_") or "column" for heading in headings]
+    taken = Counter([*names, *_RECORD_COLUMNS])
+    unique = (name if taken[name] == 1 else f"{name}_{place}" for place, name in enumerate(names, start=1))
+    return Layout(tuple(unique), separator)
+
+
 def with_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add ``field_count`` and one text column per field of ``line_text``. Empty and absent fields are null."""
     fields = {name: empty_to_null(F.get("_fields", place)) for place, name in enumerate(layout.fields)}

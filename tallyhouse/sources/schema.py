@@ -12,7 +12,10 @@ from pyspark.sql.types import StructField, StructType
 
 @dataclass(frozen=True)
 class Field:
-    """A column. Values are stored whole in ``type``; the other rules are limits that an audit reports on."""
+    """A column, whose values are stored whole in ``type``.
+
+    ``required``, ``max_length`` and ``fits``, a narrower SQL type, are limits that an audit reports on.
+    """
 
     name: str
     type: str

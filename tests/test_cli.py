@@ -67,6 +67,16 @@ def test_loads_from_parquet(spark, tallyhouse, tmp_path, command, records, model
     assert Layer(spark, str(tmp_path), model)[table].count() == 1
 
 
+def test_profiling_a_file_by_its_own_header(tallyhouse, tmp_path):
+    text = 'Id;"Price; net";Seen on;id;;Row num\n1;2,5;3.2.2022;x;;7\n'
+    (tmp_path / "a b+c.csv").write_bytes(text.encode("utf-8-sig"))
+
+    printed = tallyhouse("profile", tmp_path, "--any-layout", "--date-field", "seen_on")
+
+    columns = ("id_1|integer", "price_net|decimal", "seen_on|date", "id_4|text", "column|text", "row_num_6|integer")
+    assert all(f"|{column}|" in printed for column in columns)
+
+
 def test_a_query_prints_or_writes_its_result(spark, tallyhouse, hostile_dir, tmp_path):
     assert "|diagnosis_groups|44|1|" in tallyhouse("query", "check_foreign_keys", hostile_dir)
 

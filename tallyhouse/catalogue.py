@@ -9,14 +9,18 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tallyhouse
+from tallyhouse import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query of the library."""
-    names = [found.name for found in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse.")]
+    """Every query of the warehouse's batch and streaming jobs."""
+    names = [
+        found.name
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
         for module in names

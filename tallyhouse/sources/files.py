@@ -30,7 +30,7 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
         target = self._hadoop_path(self._root, name)
         if self._files.exists(target):
@@ -38,7 +38,7 @@ class Folder:
         pending = self._hadoop_path(self._root, f"{name}.{uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(pending, target):

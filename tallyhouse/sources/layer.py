@@ -122,7 +122,7 @@ class Layer(Snapshot):
             "marks": marks,
             "comments": {table.name: table.comment for table in self.model.tables if table.comment},
         }
-        self._manifests.create_text(f"{self.version + 1:012d}.json", json.dumps(manifest, indent=1))
+        self._manifests.create(f"{self.version + 1:012d}.json", json.dumps(manifest, indent=1).encode())
         self.version, self.folders, self.marks = self.version + 1, dict(folders), dict(marks)
 
 

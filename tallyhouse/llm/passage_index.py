@@ -29,10 +29,10 @@ class MatchRule:
     fewer than ``min_chars`` has none, since clean texts would contain it by chance.
     """
 
-    window: int = 100
-    stride: int = 10
+    window: int = 64
+    stride: int = 8
     error_rate: float = 0.1
-    q: int = 8
+    q: int = 7
     min_chars: int = 24
 
     def __post_init__(self):

@@ -52,9 +52,9 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, block_chars):
         1: (f"{prose(random, 20)} {short} {prose(random, 20)}", 1),
         2: (usual.upper().replace(" ", "\n  "), 2),
         3: (prose(random, 9) + edited(random, usual, 15), 2),
-        4: (f"{prose(random, 100_000)} {long[450:570]}", None),
+        4: (f"{prose(random, 100_000)} {long[470:542]}", None),
     }
-    clean = [*odd_documents(), (5, f"{usual[:60]} {prose(random, 20)} {usual[-60:]}")]
+    clean = [*odd_documents(), (5, f"{usual[:45]} {prose(random, 20)} {usual[-45:]}")]
     docs = documents(spark, [*clean, *((doc_id, text) for doc_id, (text, _) in leaks.items()), (1, leaks[1][0])])
     benchmark = benchmark_of(spark, items)
 

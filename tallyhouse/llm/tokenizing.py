@@ -19,11 +19,13 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import offsets, text_slices
 
 # Bytes of text that a task tokenizes at once.
-TEXT_AT_ONCE = 1 << 22
+TEXT_AT_ONCE = 1 << 23
 
 _ID_LISTS = pa.list_(pa.uint32())
 _TEXTS_PER_CALL = 1024
-_REMEMBERED_WORDS = 1_200_000
+_REMEMBERED_WORDS = 2_000_000
+_WORDS_PER_TEXT = 256
+_DIVIDER = " \x01 "
 _PROBE = "It's  a\tTest,\n\n12 ÄÖ é\r\ńx (ΟΔΟΣ) \x0b\x0c 's 漢字 "
 
 
@@ -144,6 +146,7 @@ class _WordMemo:
         self._encode = encoder.encode
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
         self._last_seen, self._calls = np.empty(0, np.int32), 0
+        self._divider = encoder.encode(pa.array([_DIVIDER])).flatten().to_numpy()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -161,12 +164,23 @@ class _WordMemo:
         unknown = np.flatnonzero(slots < 0)
         slots[unknown] = len(self._words) + np.arange(len(unknown))
         self._words = pa.concat_arrays([self._words, words.take(unknown)])
-        self._ids = pa.concat_arrays([self._ids, self._encode(words.take(unknown))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(unknown))])
         self._calls += 1
         self._last_seen = np.pad(self._last_seen, (0, len(unknown)))
         self._last_seen[slots] = self._calls
         return slots
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Many words as one text cost half as much as each on its own. A rare token tells where each ends."""
+        texts = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words)).astype(np.int32)
+        divided = pa.ListArray.from_arrays(texts, pc.binary_join_element_wise(words, "", _DIVIDER))
+        ids = self._encode(pc.binary_join(divided, "")).flatten().to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._divider))
+        if len(self._divider) != 1 or len(ends) != len(words):
+            return self._encode(words)
+        starts = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, np.delete(ids, ends))
+
     def _forget(self) -> None:
         if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
             short = np.flatnonzero(pc.binary_length(self._words).to_numpy() <= 32)

@@ -21,7 +21,7 @@ from tallyhouse.llm.tokenizing import Vocabulary
 from tests.comparing import in_order, rows_of
 from tests.llm.made_up import documents, odd_documents, prose
 
-AWKWARD = (" ", "   ", "\n", "́", "e", "İ", "😀", "\U0001f9ff", "'s", "'", "<|endoftext|>", "</s>", "=====", "12", "▁")
+AWKWARD = (" ", "   ", "\n", "́", "e", "İ", "😀", "\U0001f9ff", "'s", "'", "<|endoftext|>", "</s>", "=====", "\x01", "▁")
 
 
 def awkward_text(random, parts):

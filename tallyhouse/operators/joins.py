@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ColumnOrName, all_present, as_column
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.sources.scratch import materialize
 
 # A table this many times the size of the rows that ask for it is thinned out before it is shuffled.
 _LOPSIDED = 100
@@ -32,21 +33,26 @@ def lookup(
     how: str = "left",
     *,
     skew_from: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join to a table with few rows per key, however skewed ``rows`` are.
 
     A table of checked size is broadcast. A larger one is shuffled, with the hot keys of ``rows`` salted.
     Finding those takes a pass over the key columns; where ``rows`` are costly to compute, ``skew_from`` names
-    a cheaper frame with the same keys in about the same proportions.
+    a cheaper frame with the same keys in about the same proportions. ``salt_by`` may name columns that tell the
+    rows of a key apart, so that the others need not be read for the salt.
+
+    The size of a join or an aggregate is not known until it has run, so store such a table first.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return HotKeys.of(rows if skew_from is None else skew_from, keys).join(rows, _asked_for(table, rows, keys), how)
+    hot = HotKeys.of(rows if skew_from is None else skew_from, keys)
+    return hot.join(rows, asked_for(table, rows, keys), how, salt_by)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of ``rows``, which are unique by ``keys``, whose key is not stored. Null equals null."""
-    return rows.join(_as_other(_asked_for(stored, rows, keys), keys), _same_key(keys), "left_anti")
+    return rows.join(_as_other(asked_for(stored, rows, keys), keys), _same_key(keys), "left_anti")
 
 
 def within_range(key: ColumnOrName, batch: DataFrame) -> Column:
@@ -58,26 +64,17 @@ def within_range(key: ColumnOrName, batch: DataFrame) -> Column:
     return key.isNull() | ((key >= batch.agg(F.min(key)).scalar()) & (key <= batch.agg(F.max(key)).scalar()))
 
 
-def as_of_lookup(
-    rows: DataFrame,
-    versions: DataFrame,
-    keys: Sequence[str],
-    on_day: str,
-    valid_from: str,
-    *,
-    days_from: DataFrame | None = None,
-) -> DataFrame:
+def as_of_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], on_day: str, valid_from: str) -> DataFrame:
     """Give each row the whole latest version of its key that is valid from its day or earlier, else nulls.
 
     Rows are never compared with every version of their key. The distinct days asked about are merged with the
     versions into one timeline per key, which the calendar bounds, and the rows then equi-join on key and day.
-    ``days_from`` may name a frame that is cheaper than ``rows`` and holds at least their keys and days.
+    ``rows`` are scanned more than once, so they should be stored.
     """
-    asking = rows if days_from is None else days_from
     version = F.struct(*(name for name in versions.columns if name not in keys))
     timeline = (
         versions.select(*keys, F.col(valid_from).alias(on_day), version.alias("_version"))
-        .unionByName(asking.select(*keys, on_day).distinct(), allowMissingColumns=True)
+        .unionByName(rows.select(*keys, on_day).distinct(), allowMissingColumns=True)
         .where(all_present(*keys, on_day))
         .withColumn("_asked", F.isnull("_version"))
     )
@@ -87,10 +84,10 @@ def as_of_lookup(
         .where(F.col("_asked") & F.isnotnull("_version"))
         .select(*keys, on_day, "_version.*")
     )
-    return lookup(rows, answers, [*keys, on_day], skew_from=asking)
+    return lookup(rows, materialize(answers), [*keys, on_day])
 
 
-def _asked_for(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def asked_for(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table, cut down to the keys of ``rows`` where these are so few that it can be done without a shuffle."""
     if fits_broadcast(table) or not fits_broadcast(rows) or estimated_bytes(table) < _LOPSIDED * estimated_bytes(rows):
         return table

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -50,10 +50,13 @@ class HotKeys:
         """Count all rows. What is collected grows with the shuffle width, never with the data."""
         tasks = shuffle_width(rows)
         buckets = tasks * _BUCKETS_PER_TASK
-        sizes = dict(bucket_sizes(rows, keys, buckets).collect())
-        piece = math.ceil(sum(sizes.values()) / (tasks * _PIECES_PER_TASK))
-        pieces = {bucket: math.ceil(size / piece) for bucket, size in sizes.items() if size > piece}
-        return cls({key: rows.schema[key].dataType for key in keys}, buckets, pieces)
+        counted = Observation()
+        sizes = bucket_sizes(rows, keys, buckets).observe(counted, F.sum("count").alias("rows"))
+        # No more buckets than there are pieces can be larger than one.
+        heaviest = sizes.orderBy(F.desc("count")).limit(tasks * _PIECES_PER_TASK).collect()
+        piece = math.ceil(counted.get["rows"] / (tasks * _PIECES_PER_TASK)) if heaviest else 0
+        pieces = {bucket: math.ceil(size / piece) for bucket, size in heaviest if size > piece}
+        return cls({key: rows.schema.toNullable()[key].dataType for key in keys}, buckets, pieces)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -62,19 +65,19 @@ class HotKeys:
         """Whether a row's key lies in an overloaded bucket."""
         return self._pieces_of_row() > 1
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    def join(self, rows: DataFrame, table: DataFrame, how: str, salt_by: Sequence[str] = ()) -> DataFrame:
         """Join on the key, with hot rows dealt out over their pieces and their partners copied to each piece.
 
-        A row's piece is a hash of its columns and not a random number, so a retried task sends every row where
-        the lost one did. Floating-point columns are left out, as their last bits can differ on a retry. Rows
-        that may be exact copies should carry their row number.
+        A row's piece is a hash of the columns ``salt_by`` and not a random number, so a retried task sends every
+        row where the lost one did. They should tell the rows of a key apart. By default they are all columns but
+        the floating-point ones, whose last bits can differ on a retry; then none of them is pruned from the scan.
         """
         keys = list(self.key_types)
         if not self:
             return rows.join(table, keys, how)
         pieces = self._pieces_of_row()
         exact = [name for name, sql_type in rows.dtypes if "double" not in sql_type and "float" not in sql_type]
-        dealt = rows.withColumn(_SALT, F.pmod(F.hash(*keys, *exact), pieces))
+        dealt = rows.withColumn(_SALT, F.pmod(F.hash(*keys, *(salt_by or exact)), pieces))
         copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 

@@ -11,7 +11,9 @@ from tallyhouse.operators.versions import with_previous
 from tallyhouse.plans.intake.lines import LINE_KEY, current_lines, line_versions
 from tallyhouse.plans.vault.customers import customer_ids
 from tallyhouse.plans.vault.model import CUSTOMER
+from tallyhouse.session import together
 from tallyhouse.sources.inputs import SALES_FIELDS
+from tallyhouse.sources.scratch import materialize
 
 
 def corrections(records: DataFrame) -> DataFrame:
@@ -64,10 +66,11 @@ def restatements(records: DataFrame) -> DataFrame:
 
 def lines_with_customer_then(records: DataFrame, hub: DataFrame, satellite: DataFrame) -> DataFrame:
     """Every current line with its customer as the vault knew them on the order date."""
-    ids = customer_ids(hub)
+    narrow = current_lines(records, "order_date", *CUSTOMER.key)
+    lines, ids = together(records.sparkSession, lambda: materialize(narrow), lambda: materialize(customer_ids(hub)))
     versions = satellite.join(ids, CUSTOMER.id).select(
         *CUSTOMER.key, F.col("load_date").alias("version_date"), *CUSTOMER.attributes
     )
-    lines = lookup(current_lines(records, "order_date", *CUSTOMER.key), ids, CUSTOMER.key, skew_from=records)
-    described = as_of_lookup(lines, versions, CUSTOMER.key, "order_date", "version_date", days_from=records)
-    return described.select(*LINE_KEY, "order_date", CUSTOMER.id, "version_date", *CUSTOMER.attributes)
+    described = as_of_lookup(lines, versions, CUSTOMER.key, "order_date", "version_date")
+    identified = lookup(described, ids, CUSTOMER.key, skew_from=lines, salt_by=LINE_KEY)
+    return identified.select(*LINE_KEY, "order_date", CUSTOMER.id, "version_date", *CUSTOMER.attributes)

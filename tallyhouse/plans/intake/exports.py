@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import to_short_year_date
 from tallyhouse.functions.numbers import to_amount, to_integer
 from tallyhouse.functions.text import marker_to_null
-from tallyhouse.sources.delimited import Layout, read_records, split_fields, write_lines
+from tallyhouse.sources.delimited import Layout, read_by_header, read_records, split_fields
 from tallyhouse.sources.inputs import SALES_FIELDS, read_input
+from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.schema import Field, Model, Table, fields_of
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import scratch_path, scratch_scope
+from tallyhouse.sources.text_files import write_lines
+
+# The usual header of an export file.
+HEADER = (
+    "OrderNumber;OrderItem;Date;Customer;CustDescr;City;SalesOrg;Country;Product;ProdDescr;ProdCat;CatDescr;"
+    "Division;SalesQuantity;UnitOfMeasure;Revenue;Currency;Discount;RevenueUSD;DiscountUSD;CostsUSD"
+)
+HEADINGS = dict(zip(SALES_FIELDS, HEADER.split(";"), strict=True))
 
-SALES_LAYOUT = Layout(tuple(SALES_FIELDS))
+SALES_LAYOUT = Layout(tuple(SALES_FIELDS), headings=tuple(HEADINGS.values()))
+SALES_LAYOUT_BY_NAME = replace(SALES_LAYOUT, by_name=True)
 FIELD_COUNT = len(SALES_FIELDS)
 INTEGER_FIELDS = ("order_number", "order_item", "customer_id", "sales_quantity")
 AMOUNT_FIELDS = ("revenue", "discount", "revenue_usd", "discount_usd", "costs_usd")
@@ -32,7 +44,17 @@ MALFORMED_RECORDS = Table(
     ),
     key=("file_name", "line_no"),
 )
-INTAKE = Model("intake", (MALFORMED_RECORDS,))
+RECORDS = Table(
+    "records",
+    (Field("file_name", "string"), Field("row_num", "bigint"), *fields_of("string", "header_status", *SALES_FIELDS)),
+    key=FILE_ORDER,
+)
+UNUSUAL_HEADERS = Table(
+    "unusual_headers",
+    (*fields_of("string", "file_name", "header_status"), *fields_of("array<string>", "missing", "unknown", "moved")),
+    key=("file_name",),
+)
+INTAKE = Model("intake", (RECORDS, UNUSUAL_HEADERS, MALFORMED_RECORDS))
 
 
 def converted(field: str) -> Column:
@@ -59,15 +81,26 @@ def read_text_records(spark: SparkSession, path: str) -> DataFrame:
     return read_records(spark, path, SALES_LAYOUT)
 
 
-def read_typed_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def read_typed_records(spark: SparkSession, path: str, layout: Layout = SALES_LAYOUT) -> tuple[DataFrame, DataFrame]:
     """The typed records, short ones padded with nulls, and separately the overlong lines that were skipped."""
-    records = read_records(spark, path, SALES_LAYOUT, with_types)
+    records = read_records(spark, path, layout, with_types)
     return (
         records.where(~is_overlong()).select(*FILE_ORDER, *SALES_FIELDS),
         records.where(is_overlong()).select(*FILE_ORDER, "field_count", "line_text"),
     )
 
 
+def load_by_header(intake: Layer, path: str) -> None:
+    """Store the records of export files whose columns differ from file to file, and a report on their headers.
+
+    Each file's own header says where its fields are. Both tables replace those of an earlier load, at once.
+    """
+    with scratch_scope(intake.spark):
+        records, headers = read_by_header(intake.spark, path, SALES_LAYOUT_BY_NAME)
+        unusual = headers.where("header_status != 'usual'")
+        intake.draft().replace({RECORDS.name: records, UNUSUAL_HEADERS.name: unusual}).publish()
+
+
 def malformed_records(lines: DataFrame) -> DataFrame:
     """The archived lines that are records with too few or too many fields."""
     headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))

@@ -14,6 +14,8 @@ from tallyhouse.functions.text import all_present, marker_to_null
 from tallyhouse.operators.frames import constant_table
 from tallyhouse.operators.sketches import distinct_sketch, estimate
 from tallyhouse.sources.delimited import Layout, read_records
+from tallyhouse.sources.layer import Layer
+from tallyhouse.sources.schema import Field, Model, Table
 
 _READERS = {"integer": to_integer, "decimal": to_amount, "date": to_loose_date, "text": marker_to_null}
 _SKETCH_MERGERS = 256
@@ -29,6 +31,14 @@ class Profile(NamedTuple):
         """The first records in file order."""
         return self.records.orderBy("file_name", "row_num").limit(count)
 
+    def store(self, root: str) -> Layer:
+        """Publish the tables ``columns`` and ``preview`` as the layer ``profile`` under ``root``."""
+        tables = {"columns": self.columns, "preview": self.preview()}
+        declared = (Table(name, tuple(Field(*column) for column in rows.dtypes)) for name, rows in tables.items())
+        layer = Layer(self.records.sparkSession, root, Model("profile", tuple(declared)))
+        layer.draft().replace(tables).publish()
+        return layer
+
     def typed_records(self) -> DataFrame:
         """The records with every column in the type that was inferred for it."""
         inferred = self.columns.select("column_name", "inferred_type").collect()

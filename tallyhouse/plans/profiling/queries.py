@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
@@ -16,9 +15,9 @@ from tallyhouse.plans.intake.exports import SALES_LAYOUT, unpack_exports
 from tallyhouse.plans.intake.lines import LINE_KEY
 from tallyhouse.plans.profiling import columns, combinations, dependencies
 from tallyhouse.session import concurrently
+from tallyhouse.sources.delimited import first_records
 from tallyhouse.sources.inputs import SALES_FIELDS, read_input
-
-log = logging.getLogger(__name__)
+from tallyhouse.sources.scratch import scratch_path
 
 # The column sets that might identify a customer.
 CUSTOMER_KEYS = {
@@ -48,10 +47,6 @@ STRUCTURAL_COLUMNS = (
 DOMINANT_SHARE = Fraction(1, 1000)
 
 
-def _profile(spark: SparkSession, data_dir: str) -> columns.Profile:
-    return columns.profile_files(spark, unpack_exports(spark, data_dir), SALES_LAYOUT, ["order_date"])
-
-
 def _per_customer_key(
     records: DataFrame, listing: Callable[[DataFrame, Sequence[str]], DataFrame], *figures: str
 ) -> DataFrame:
@@ -60,17 +55,15 @@ def _per_customer_key(
     return combined.select("combination", "position", "customer_id", "cust_descr", "city", "sales_org", *figures)
 
 
-def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log a preview of the export files and return each column's inferred type and count of values."""
-    profile = _profile(spark, data_dir)
-    for record in profile.preview().collect():
-        log.info("Preview: %s", record.asDict())
-    return profile.columns
+def source_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each column's inferred type and count of values. They are stored under ``root`` with a preview of the files."""
+    profile = columns.profile_files(spark, unpack_exports(spark, data_dir), SALES_LAYOUT, ["order_date"])
+    return profile.store(root or scratch_path(spark, "profile"))["columns"]
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of the export files, in file order."""
-    return _profile(spark, data_dir).preview()
+    return first_records(spark, unpack_exports(spark, data_dir), SALES_LAYOUT, 5)
 
 
 def distinct_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,37 +2,48 @@
 
 Spark's CSV reader tells neither where a record stood nor how many fields it had, and loads need both: the
 first record of a key wins, and short and long records are treated differently. So files are scanned as lines,
-in splits of any size, and cut into fields by built-in functions. A record never spans lines.
+in splits of any size, and cut into fields by built-in functions.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import empty_to_null
+from tallyhouse.operators.frames import constant_table
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.quoted_lines import QUOTED_BODY, read_record_texts
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.text_files import SPLIT, scan_lines, split_order, with_file_name
+
+log = logging.getLogger(__name__)
 
-# A file too large for one writer is a folder of consecutive parts, named after the file in hexadecimal.
-_PARTS_OF = "parts_of"
 _RECORD_COLUMNS = ("file_name", "row_num", "field_count", "line_text")
-_SCAN_COLUMNS = ("_path", "_offset", "_task", "_line_id", "_record_id")
+_SCAN_COLUMNS = (*SPLIT, "_task", "_line_id", "_record_id", "_is_usual_header")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The shape of a delimited file. Fields go by position, whatever the header calls them."""
+    """The shape of a delimited file. ``headings`` are what its header usually calls the ``fields``.
+
+    Fields go by position and a record is one line, unless ``by_name`` is set. Then each file's own header says where
+    its fields are, and a quoted field may hold line breaks.
+    """
 
     fields: tuple[str, ...]
     separator: str = ";"
     header: bool = True
+    headings: tuple[str, ...] = ()
+    by_name: bool = False
 
 
 def split_fields(line: Column, separator: str = ";") -> Column:
@@ -42,13 +53,12 @@ def split_fields(line: Column, separator: str = ";") -> Column:
     and writes a quote as two. Any other quote is plain text.
     """
     cut = re.escape(separator)
-    quoted_body = '(?:[^"]++|"")*+'
     written = F.regexp_extract_all(
-        F.concat(F.lit(separator), line), F.lit(f'{cut}((?:"{quoted_body})?[^{cut}]*+)')
+        F.concat(F.lit(separator), line), F.lit(f'{cut}((?:"{QUOTED_BODY})?[^{cut}]*+)')
     )
 
     def unquoted(field: Column) -> Column:
-        body, rest = (F.regexp_extract(field, f'(?s)^"({quoted_body})"?(.*)', group) for group in (1, 2))
+        body, rest = (F.regexp_extract(field, f'(?s)^"({QUOTED_BODY})"?(.*)', group) for group in (1, 2))
         content = F.concat(F.replace(body, F.lit('""'), F.lit('"')), rest)
         return F.when(field.startswith('"'), content).otherwise(field)
 
@@ -86,17 +96,26 @@ def read_records(
     """The records of a file or a folder of files.
 
     Each has ``file_name``, ``row_num``, ``field_count`` and the layout's fields; a record with too few or too
-    many fields also keeps its ``line_text``. The header is number 1, and empty lines take no number.
+    many fields also keeps its ``line_text``. The header is number 1, and empty lines take no number. Reading by
+    position logs a warning if a header differs from the layout's headings.
 
     The files are read once, into a scratch table, because Spark may split them differently on a second scan.
     ``convert`` adds or changes columns before that, so that every later job finds them ready-made. It must
     keep all rows and the columns it does not know.
     """
-    malformed = F.col("field_count") != len(layout.fields)
-    lines = with_fields(_scan_lines(spark, path), layout)
-    lines = materialize(convert(lines.withColumn("line_text", F.when(malformed, F.col("line_text")))))
+    if layout.by_name:
+        return materialize(convert(read_by_header(spark, path, layout)[0].drop("header_status")))
+    lines = with_fields(scan_lines(spark, path), layout)
+    is_usual_header = F.array(*layout.fields) == F.lit(list(layout.headings)) if layout.headings else F.lit(True)
+    added = {
+        # Within a task this counts the non-empty lines.
+        "_record_id": F.when(F.col("line_text") != "", F.monotonically_increasing_id()),
+        "_is_usual_header": is_usual_header,
+        "line_text": _text_if_malformed(layout),
+    }
+    lines = materialize(convert(lines.withColumns(added)))
     return (
-        lookup(lines.drop("_path", "_offset"), materialize(_number_splits(lines, layout)), ["_task"], "inner")
+        lookup(lines.drop(*SPLIT), _number_splits(lines, path, layout), ["_task"], "inner", salt_by=["_line_id"])
         .where(F.col("_record_id").between(F.col("_first_id"), F.col("_last_id")))
         .withColumn("row_num", F.col("_record_id") - F.col("_first_id") + F.col("_first_row_num"))
         .where(F.col("row_num") > int(layout.header))
@@ -104,57 +123,91 @@ def read_records(
     )
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Lay out rows of ``file_name``, ``line_no`` and ``line_text`` as files that :func:`read_records` reads."""
-    (
-        lines.withColumn(_PARTS_OF, F.concat(F.lit("x"), F.hex("file_name")))
-        .repartitionByRange(_PARTS_OF, "line_no")
-        .sortWithinPartitions(_PARTS_OF, "line_no")
-        .select(_PARTS_OF, "line_text")
-        .write.partitionBy(_PARTS_OF)
-        .text(path)
-    )
+def read_by_header(spark: SparkSession, path: str, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """The records as :func:`read_records` gives them, with fields matched by their exact heading, and the headers.
 
+    A field that a file lacks is null, a column with an unknown heading is ignored, and of two with the same heading
+    the first counts. ``field_count`` differs from the layout's by as much as a record differs from its own header.
 
-def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its split. Within a task ``_line_id`` counts all lines, ``_record_id`` the non-empty ones."""
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-        F.spark_partition_id().alias("_task"),
-        F.monotonically_increasing_id().alias("_line_id"),
-        F.when(F.col("value") != "", F.monotonically_increasing_id()).alias("_record_id"),
-        F.col("value").alias("line_text"),
+    Each header has its ``missing``, ``unknown`` and ``moved`` headings, and the first of these that it has gives it
+    and its records the ``header_status`` ``missing``, ``extra`` or ``reordered``; else that is ``usual``.
+    """
+    texts = materialize(read_record_texts(spark, path, layout.separator))
+    split = texts.withColumn("_fields", split_fields(F.col("line_text"), layout.separator))
+    usual, found = F.lit(list(layout.headings)), F.col("_fields")
+    known = F.filter(found, lambda heading: F.array_contains(usual, heading))
+    displaced = F.zip_with(known, F.array_intersect(usual, found), lambda own, due: F.when(~own.eqNullSafe(due), own))
+    status = (
+        F.when(F.size("missing") > 0, "missing")
+        .when(F.size("unknown") > 0, "extra")
+        .when(F.size("moved") > 0, "reordered")
+        .otherwise("usual")
+    )
+    headers = split.where("row_num = 1").select(
+        "file_name",
+        F.array_except(usual, found).alias("missing"),
+        F.array_except(found, usual).alias("unknown"),
+        F.array_compact(displaced).alias("moved"),
+        F.transform(usual, lambda heading: F.array_position(found, heading).cast("int") - 1).alias("_places"),
+        (F.size(found) - len(layout.fields)).alias("_surplus"),
     )
+    headers = materialize(headers.withColumn("header_status", status))
+    fields = [empty_to_null(F.get(found, F.col("_places")[at])).alias(name) for at, name in enumerate(layout.fields)]
+    records = (
+        lookup(split.where("row_num > 1"), headers, ["file_name"], "inner", salt_by=["row_num"])
+        .withColumn("field_count", F.size(found) - F.col("_surplus"))
+        .withColumn("line_text", _text_if_malformed(layout))
+        .select("file_name", "row_num", "header_status", "line_text", "field_count", *fields)
+    )
+    return records, headers.drop("_places", "_surplus")
+
 
+def first_records(spark: SparkSession, path: str, layout: Layout, count: int) -> DataFrame:
+    """The first records in file order, by position, passing over those with too many fields. Nothing is stored.
 
-def _number_splits(lines: DataFrame, layout: Layout) -> DataFrame:
-    """One row per split: its file's name, its range of record ids, and the number of its first record."""
-    splits = (
-        lines.groupBy("_path", "_offset", "_task")
-        .agg(
-            F.count("_record_id").alias("records"),
-            F.min("_record_id").alias("_first_id"),
-            F.max("_record_id").alias("_last_id"),
-            F.min_by(F.isnull("_record_id"), "_line_id").alias("starts_empty"),
-        )
-        .withColumn("file", F.regexp_replace("_path", rf"(/{_PARTS_OF}=x\p{{XDigit}}*)/[^/]*$", "$1"))
+    One scan keeps the first few lines. Only if these hold too few records is it repeated for more.
+    """
+    lines, wanted = with_file_name(scan_lines(spark, path), path), 64 * count
+    while True:
+        leading = with_fields(lines.orderBy("file_name", *split_order(), "_line_id").limit(wanted), layout).collect()
+        records = []
+        for file_name, own in groupby(leading, lambda line: line.file_name):
+            numbered = (line for place, line in enumerate(own) if line.line_text and place >= layout.header)
+            records += [
+                (file_name, row_num, *(line[field] for field in layout.fields))
+                for row_num, line in enumerate(numbered, start=1 + layout.header)
+                if line.field_count <= len(layout.fields)
+            ]
+        if len(records) >= count or len(leading) < wanted:
+            columns = ", ".join(f"`{field}` string" for field in layout.fields)
+            return constant_table(spark, records[:count], f"file_name string, row_num bigint, {columns}")
+        wanted *= 16
+
+
+def _text_if_malformed(layout: Layout) -> Column:
+    return F.when(F.col("field_count") != len(layout.fields), F.col("line_text"))
+
+
+def _number_splits(lines: DataFrame, path: str, layout: Layout) -> DataFrame:
+    """One stored row per split: its file's name, its range of record ids, and the number of its first record."""
+    splits = lines.groupBy(*SPLIT, "_task").agg(
+        F.count("_record_id").alias("records"),
+        F.min("_record_id").alias("_first_id"),
+        F.max("_record_id").alias("_last_id"),
+        F.min_by(F.isnull("_record_id"), "_line_id").alias("starts_empty"),
+        F.min_by("_is_usual_header", "_line_id").alias("starts_as_usual"),
     )
-    so_far = Window.partitionBy("file").orderBy(F.length("_path"), "_path", "_offset")
+    so_far = Window.partitionBy("file_name").orderBy(*split_order())
     empty_header = F.first("starts_empty").over(so_far) & F.lit(layout.header)
     earlier = F.sum("records").over(so_far) - F.col("records") + empty_header.cast("int")
-    return splits.select(
-        "_task",
-        "_first_id",
-        "_last_id",
-        (earlier + 1).alias("_first_row_num"),
-        _file_name(F.col("file")).alias("file_name"),
+    unusual = F.when((F.row_number().over(so_far) == 1) & ~F.col("starts_as_usual"), F.col("file_name"))
+    headers = Observation()
+    numbered = materialize(
+        with_file_name(splits, path)
+        .withColumns({"_first_row_num": earlier + 1, "unusual": unusual})
+        .observe(headers, F.count("unusual").alias("files"), F.min("unusual").alias("first"))
+        .select("_task", "_first_id", "_last_id", "_first_row_num", "file_name")
     )
-
-
-def _file_name(uri: Column) -> Column:
-    """The name of the file, or of the file in parts, that a URI points at."""
-    last = F.substring_index(uri, "/", -1)
-    in_parts = F.unhex(F.substring_index(last, "=x", -1)).cast("string")
-    plain = F.url_decode(F.replace(last, F.lit("+"), F.lit("%2B")))
-    return F.when(last.startswith(f"{_PARTS_OF}=x"), in_parts).otherwise(plain)
+    if headers.get["files"]:
+        log.warning("Read by position despite an unusual header: %(first)s (%(files)d such files)", headers.get)
+    return numbered

@@ -12,10 +12,37 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._root, name))
+
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._files.makeQualified(self._root).depth()
+
+    def nearest_folder(self) -> Folder:
+        """The folder itself or, if the path is that of a file or a pattern, the closest real folder above it."""
+        path = self._files.makeQualified(self._root)
+        while not (path.isRoot() or self._files.isDirectory(path)):
+            path = path.getParent()
+        return Folder(self._spark, path.toString())
+
+    def hidden(self) -> list[str]:
+        """The files and folders at any depth that have content, but that Spark's readers pass over for their name."""
+        found, level = [], self.path
+        while self._files.globStatus(self._hadoop_path(f"{level}/*")):
+            for entry in self._files.globStatus(self._hadoop_path(f"{level}/[_.]*")):
+                path = entry.getPath()
+                name = path.getName()
+                if (name.startswith(".") or "=" not in name) and self._files.getContentSummary(path).getLength():
+                    found.append(path.toString())
+            level += "/*"
+        return found
+
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted."""
         if not self._files.exists(self._root):

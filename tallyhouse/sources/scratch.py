@@ -9,7 +9,8 @@ from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import TemporaryFolder
 
@@ -59,6 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_noting(rows: DataFrame, value: Column) -> tuple[DataFrame, set]:
+    """Materialize the rows, and in the same pass collect the distinct values of a column of bounded range."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.collect_set(value).alias("values")))
+    return stored, set(seen.get["values"])
+
+
 def _run_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)

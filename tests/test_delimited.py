@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import constant_table
 from tallyhouse.plans.profiling.columns import profile_files
-from tallyhouse.sources.delimited import Layout, read_records, split_fields, write_lines
-from tests.comparing import rows_of
+from tallyhouse.sources.delimited import Layout, first_records, read_by_header, read_records, split_fields
+from tallyhouse.sources.text_files import write_lines
+from tests.comparing import in_order, rows_of
 
 PAIRS = Layout(("a", "b"))
+HEADED = Layout(("a", "b"), headings=("A", "B"))
 
 
 @pytest.mark.parametrize("separator", [";", "|"])
@@ -92,3 +94,87 @@ def test_one_large_file_is_written_by_several_tasks_and_reads_back_in_order(spar
     assert len(list(tmp_path.glob("out/*/part-*"))) > 1
     records = read_records(spark, str(tmp_path / "out"), PAIRS)
     assert rows_of(records, "file_name", "row_num", "a") == [("big.csv", n, str(n)) for n in range(2, 5001)]
+
+
+def test_a_file_name_may_have_any_length(spark, tmp_path):
+    names = ["ü" * 125 + "x.csv", "y" * 1000, "_hidden/../=.csv"]
+    lines = [(name, number, "1;2") for name in names for number in (1, 2)]
+
+    write_lines(constant_table(spark, lines, "file_name string, line_no int, line_text string"), f"{tmp_path}/out")
+    (tmp_path / "out" / ("z" * 251 + ".csv")).write_text("a;b\n1;2\n")
+
+    assert rows_of(read_records(spark, f"{tmp_path}/out", PAIRS), "file_name") == in_order(
+        (name,) for name in [*names, "z" * 251 + ".csv"]
+    )
+
+
+@pytest.mark.parametrize("name", ["_late.csv", ".late.csv", "march/_late.csv", "_march/late.csv"])
+def test_a_file_that_spark_would_pass_over_is_refused_by_name(spark, tmp_path, name):
+    for harmless in ("export.csv", "_SUCCESS", ".other.csv.crc"):
+        (tmp_path / harmless).write_text("a;b\n1;2\n")
+    assert first_records(spark, str(tmp_path), PAIRS, 5).count() == 1
+
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("a;b\n3;4\n")
+
+    with pytest.raises(ValueError, match=name.removesuffix("/late.csv")):
+        read_records(spark, str(tmp_path), PAIRS)
+
+
+def test_equal_names_in_two_subfolders_are_told_apart(spark, tmp_path):
+    for month in ("02", "01"):
+        (tmp_path / "a b" / month).mkdir(parents=True)
+        (tmp_path / "a b" / month / "export.csv").write_text(f"a;b\n{month};x\n")
+
+    for path in (f"{tmp_path}/a b", f"{tmp_path}/a b/0*"):
+        assert rows_of(read_records(spark, path, PAIRS), "file_name", "row_num", "a") == [
+            ("01/export.csv", 2, "01"),
+            ("02/export.csv", 2, "02"),
+        ]
+
+
+def test_the_preview_passes_over_any_number_of_unusable_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a;b\n" + "1;2;3\n\n" * 100 + "x\n")
+    (tmp_path / "b.csv").write_text("\ny;z\nlast;one\n")
+
+    assert rows_of(first_records(spark, str(tmp_path), PAIRS, 2)) == [("a.csv", 102, "x", None), ("b.csv", 2, "y", "z")]
+
+
+def test_an_unusual_header_is_reported_and_can_be_followed(spark, tmp_path, caplog):
+    files = {"usual": '"A";B\n1;2', "reordered": "B;A\n2;1", "extra": "C;A;B\n0;1;2", "missing": "B;C\n2;0;9"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
+
+    read_records(spark, str(tmp_path), HEADED)
+    records, headers = read_by_header(spark, str(tmp_path), HEADED)
+
+    assert "unusual header: extra (3 such files)" in caplog.text
+    assert rows_of(records, "file_name", "header_status", "field_count", "a", "b") == [
+        ("extra", "extra", 2, "1", "2"),
+        ("missing", "missing", 3, None, "2"),
+        ("reordered", "reordered", 2, "1", "2"),
+        ("usual", "usual", 2, "1", "2"),
+    ]
+    assert rows_of(headers, "file_name", "missing", "unknown", "moved") == [
+        ("extra", [], ["C"], []),
+        ("missing", ["A"], ["C"], []),
+        ("reordered", [], [], ["B", "A"]),
+        ("usual", [], [], []),
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", ["61", "128m"])
+def test_quoted_line_breaks_read_as_in_the_csv_module_however_files_are_split(spark, configure, tmp_path, split_bytes):
+    random, expected = Random(8), []
+    for name in ("first.csv", "second.csv"):
+        jumble = random.choices(["x", "yy", ";", '"', ';"', "\n", "\n"], k=1200)
+        text = "".join(["A;B\n", *jumble, '\n"', "z\n" * 90, "z"])
+        (tmp_path / name).write_bytes(text.replace("\n", "\r\n").encode())
+        records = [record for record in csv.reader(text.splitlines(keepends=True), delimiter=";") if record][1:]
+        for number, record in enumerate(records, start=2):
+            expected.append((name, number, len(record), *(field or None for field in [*record, ""][:2])))
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"})
+
+    records, _ = read_by_header(spark, str(tmp_path), HEADED)
+
+    assert rows_of(records, "file_name", "row_num", "field_count", "a", "b") == expected

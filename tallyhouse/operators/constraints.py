@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import constant_table, union_all
@@ -59,7 +59,13 @@ def with_dependants(parent: DataFrame, **children: DataFrame) -> DataFrame:
 
 def rows_beyond_limits(rows: DataFrame, table: Table) -> DataFrame:
     """The rows with a value that is missing, too long or too large for its declared column."""
-    return rows.where(" OR ".join(_limits(table).values()) or "false")
+    return rows.where(first_broken_limit(table).isNotNull())
+
+
+def first_broken_limit(table: Table) -> Column:
+    """The first limit of the table's columns that a row breaks, in words; null if there is none."""
+    broken = (F.when(F.expr(sql), f"{limit.kind} on {limit.columns[0]}") for limit, sql in _limits(table).items())
+    return F.coalesce(*broken, F.lit(None).cast("string"))
 
 
 def audit(model: Model, tables: Mapping[str, DataFrame], *, limits: bool = True) -> DataFrame:

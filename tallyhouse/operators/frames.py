@@ -18,9 +18,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "name", count: str = "row_count") -> DataFrame:
     """One row per table, also for an empty one: its name and its number of rows."""
-    return union_all(
-        rows.agg(F.lit(name).alias(label), F.count("*").alias(count)) for name, rows in tables.items()
-    )
+    ones = union_all(rows.select(F.lit(name).alias("name"), F.lit(1).alias("one")) for name, rows in tables.items())
+    return totals_by_name(ones, tables).toDF(label, count)
+
+
+def totals_by_name(amounts: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The sum for each of a few names, in their order and 0 if it has no rows. ``amounts`` are a name and a number."""
+    names = list(names)
+    zeros = constant_table(amounts.sparkSession, [(name, 0) for name in names], "name string, amount bigint")
+    totals = zeros.union(amounts).groupBy("name").agg(F.sum("amount").alias("amount"))
+    return totals.orderBy(F.array_position(F.lit(names), F.col("name"))).limit(len(names))
 
 
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

@@ -1,22 +1,18 @@
 """Frequent item sets, grown by one item per pass.
 
 MLlib's FP-growth builds one tree in memory from all the baskets of an item, and that tree grows with the data.
-Here the baskets stay where they are. Each task adds up, per frequent set, the baskets that hold it as vectors,
-and only those sums are shuffled. A sum tells at once how often every other item comes with the set.
+Here a row is a frequent set with those later items of one basket that extend it to another frequent set. A pass
+counts only the extensions that such rows hold, and stores the rows that can still grow.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import constant_table, union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import shuffle_width
 from tallyhouse.sources.scratch import materialize
 
 
@@ -27,44 +23,29 @@ def frequent_itemsets(contents: DataFrame, least: int) -> DataFrame:
     """
     contents = contents.toDF("basket", "item")
     popular = materialize(contents.groupBy("item").count().where(F.col("count") >= least).select("item"))
-    # With a threshold that is a share of the baskets, there are at most (mean basket size / share) of these.
-    vocabulary = sorted(item for (item,) in popular.collect())
-    if not vocabulary:
-        return constant_table(contents.sparkSession, [], "items array<string>, baskets bigint")
-
-    baskets = materialize(
-        lookup(contents, popular, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("content"))
-        .where(F.size("content") > 1)
+    # A basket's work is far larger than its size, so small partitions must not be merged.
+    spread = lookup(contents, popular, ["item"], "left_semi").repartition(shuffle_width(contents), "basket")
+    holders = spread.groupBy("basket").agg(
+        F.array().cast("array<string>").alias("items"), F.sort_array(F.collect_list("item")).alias("later")
     )
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "content", "vector").transform(baskets)
-    holders = vectors.withColumn("item", F.explode("content")).withColumn("items", F.array("item")).drop("item")
-    names = F.from_json(F.lit(json.dumps(vocabulary)), "array<string>")
-    found = [materialize(_extensions(holders, names, least))]
-    while not found[-1].isEmpty():
-        holders = _extend(holders, found[-1])
-        found.append(materialize(_extensions(holders, names, least)))
-    return union_all(found).select(F.array_append("items", F.col("item")).alias("items"), "baskets")
-
-
-def _extensions(holders: DataFrame, names: Column, least: int) -> DataFrame:
-    """Each set with every later item that enough of its baskets hold too."""
-    counts = vector_to_array(Summarizer.numNonZeros(F.col("vector"))).cast("array<bigint>")
-    return (
-        holders.groupBy("items")
-        .agg(counts.alias("baskets"))
-        .select("items", F.inline(F.arrays_zip(names.alias("item"), "baskets")))
-        .where((F.col("baskets") >= least) & (F.col("item") > F.element_at("items", -1)))
-    )
-
-
-def _extend(holders: DataFrame, extensions: DataFrame) -> DataFrame:
-    """One row per extended set and basket that holds it."""
-    onward = extensions.groupBy("items").agg(F.collect_list("item").alias("onward"))
-    return (
-        lookup(holders, onward, ["items"], "inner")
-        .withColumn("item", F.explode(F.array_intersect("onward", "content")))
-        .withColumn("items", F.array_append("items", F.col("item")))
-        .drop("item", "onward")
+    found = []
+    while True:
+        grown = _grown(materialize(holders.where(F.size("later") > 1)))
+        counts = grown.select("items", F.explode("later").alias("item")).groupBy("items", "item").count()
+        found.append(materialize(counts.where(F.col("count") >= least)))
+        if found[-1].isEmpty():
+            break
+        onward = materialize(found[-1].groupBy("items").agg(F.collect_list("item").alias("onward")))
+        extensible = lookup(grown, onward.where(F.size("onward") > 1), ["items"], "inner", salt_by=["basket"])
+        holders = extensible.select("basket", "items", F.array_intersect("later", "onward").alias("later"))
+    return union_all(found).select(F.array_append("items", F.col("item")), "count").toDF("items", "baskets")
+
+
+def _grown(holders: DataFrame) -> DataFrame:
+    """Each set extended by each of its later items but the last, with the items after that one."""
+    places = holders.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("later") - 1)))
+    return places.select(
+        "basket",
+        F.array_append("items", F.element_at("later", F.col("place"))).alias("items"),
+        F.slice("later", F.col("place") + 1, F.size("later")).alias("later"),
     )

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import absent_from, within_range
-from tallyhouse.operators.skew import key_bucket, shuffle_width
+from tallyhouse.operators.joins import absent_from, asked_for, within_range
 from tallyhouse.sources.layer import Draft
+from tallyhouse.sources.schema import Table
+from tallyhouse.sources.scratch import materialize_noting
 
-# Each task of an upsert writes a file into every partition. Beyond this many, regrouping is worth a shuffle.
+RANGE_WIDTH = 4096
+
+# Each task writes a file into every partition that it has rows for. Beyond this many, regrouping is worth a shuffle.
 _FILES_PER_TASK = 4
 
 
+class Changes(NamedTuple):
+    """The rows that a merge took out of a table, and those that it put in."""
+
+    removed: DataFrame
+    added: DataFrame
+
+
 def insert_absent(draft: Draft, offers: Mapping[str, DataFrame]) -> Draft:
     """Append to each table the offered rows, one per key, whose key it lacks. Stored rows win.
 
@@ -29,24 +39,41 @@ def insert_absent(draft: Draft, offers: Mapping[str, DataFrame]) -> Draft:
     return draft.append(absent)
 
 
-def key_ranges(column: str, width: int = 1_000_000, partitions: int = 65_536) -> str:
-    """A partition expression for a numeric key that rises over time, so that a batch touches few partitions."""
+def key_ranges(column: str, width: int = RANGE_WIDTH, partitions: int = 65_536) -> str:
+    """A partition expression for a numeric key that rises over time, so that a batch touches few partitions.
+
+    A late correction rewrites one range of ``width`` keys or, once the ranges wrap around, one of the ``partitions``.
+    """
     return f"pmod(coalesce(`{column}` div {width}, -1), {partitions})"
 
 
-def upsert(draft: Draft, name: str, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[int]:
-    """Let new rows compete with the stored ones of a partitioned table, and return the partitions touched.
+def in_few_files(rows: DataFrame, table: Table, partitions: int) -> DataFrame:
+    """Rows for that many partitions of a table, regrouped if they would otherwise make many small files."""
+    if partitions <= _FILES_PER_TASK:
+        return rows
+    return rows.withColumn("_partition", F.expr(table.partition)).hint("rebalance", "_partition").drop("_partition")
+
+
+def upsert(draft: Draft, name: str, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> Changes:
+    """Let new rows with non-null keys compete with the stored ones of a partitioned table.
 
     ``resolve`` reduces rows to one per key. It sees stored and new rows alike, so the order in which batches
-    arrive does not matter. Partitions without a new row are neither read nor rewritten.
+    arrive does not matter. Only the stored rows with the batch's keys take part. A partition is rewritten only if
+    one of its rows loses; one that just gains keys is appended to, and a repeated batch writes nothing.
     """
-    table = draft.model[name]
-    rows = table.conform(rows)
-    touched = {partition for (partition,) in rows.selectExpr(table.partition).distinct().collect()}
-    merged = resolve(draft.read(name, touched).unionByName(rows))
-    if len(touched) > _FILES_PER_TASK:
-        writers = math.ceil(_FILES_PER_TASK * shuffle_width(merged) / len(touched))
-        files = {"_partition": F.expr(table.partition), "_writer": key_bucket(table.key, writers)}
-        merged = merged.withColumns(files).hint("rebalance", *files)
-    draft.replace({name: merged}, touched)
-    return touched
+    table, partition = draft.model[name], F.expr(draft.model[name].partition)
+    batch, touched = materialize_noting(table.conform(resolve(table.conform(rows))), partition)
+    stored = draft.read(name, touched).where(within_range(table.key[0], batch))
+    rivals = stored.select(*table.key, F.struct(*table.columns).alias("old"))
+    contest, contested = materialize_noting(batch.join(asked_for(rivals, batch, table.key), list(table.key)), partition)
+
+    winners = table.conform(resolve(contest.select(*table.columns).union(contest.select("old.*"))))
+    winners = winners.join(contest.select(*table.key, "old"), list(table.key))
+    updates, rewritten = winners.where(F.struct(*table.columns) != F.col("old")), set()
+    if contested:
+        updates, rewritten = materialize_noting(updates, partition)
+    added = absent_from(batch, contest, table.key).unionByName(updates.drop("old")) if contested else batch
+    kept = absent_from(draft.read(name, rewritten), updates, table.key)
+    if rewritten or not added.isEmpty():
+        draft.replace({name: in_few_files(kept.unionByName(added), table, len(touched))}, rewritten)
+    return Changes(updates.select("old.*"), added)

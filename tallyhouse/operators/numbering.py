@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ColumnOrName
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_path
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -23,11 +23,15 @@ _PLACE = "_place"
 _PLACE_MASK = (1 << 33) - 1
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """The rows with the number of their slice and their place in it, from 1."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK) + 1
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
+    return ordered.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
+
+
+def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    return materialize(_sliced(rows, order))
 
 
 def _carried_over(subtotals: Mapping[int, object], sql_type: str) -> tuple[Column, Column]:
@@ -61,6 +65,30 @@ def number_rows(
     return slices.withColumns(added).drop(_SLICE, _PLACE)
 
 
+def number_groups(
+    rows: DataFrame, group: str, groups: int, order: Sequence[ColumnOrName], name: str
+) -> list[DataFrame]:
+    """Number the rows of each of a few groups from 1, all in one sort, and return each group as a table of its own.
+
+    The column ``group`` holds the numbers from 0 to ``groups - 1``.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "table")
+    sliced = _sliced(rows, [group, *order])
+    sliced.write.partitionBy(group).parquet(path)
+    extents = spark.read.schema(sliced.schema).parquet(path).groupBy(group, _SLICE).agg(F.count("*"), F.min(_PLACE))
+    extents, schema, numbered = sorted(extents.collect()), sliced.drop(group).schema, []
+    for number in range(groups):
+        own = [extent[1:] for extent in extents if extent[0] == number]
+        # Read from its own folder, a small group is known to be small when a join is planned.
+        stored = spark.read.schema(schema).parquet(*([f"{path}/{group}={number}"] if own else []))
+        before, _ = _carried_over({part: size for part, size, _ in own}, "bigint")
+        # Only a group's first slice can begin with rows of other groups.
+        first_slice, _, first_place = own[0] if own else (0, 0, 1)
+        others = F.when(F.col(_SLICE) == first_slice, first_place - 1).otherwise(0)
+        numbered.append(stored.withColumn(name, before + F.col(_PLACE) - others).drop(_SLICE, _PLACE))
+    return numbered
+
+
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows in ascending ``order``, with their ``position``. No task passes on more than that."""
     entry = F.struct(F.struct(*order).alias("rank"), F.struct(*rows.columns).alias("row"))

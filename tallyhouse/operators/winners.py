@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ColumnOrName
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.sources.scratch import materialize
 
 
 def latest(day: ColumnOrName) -> Column:
@@ -49,3 +51,26 @@ def share_first(
     crowded = rows.where(hot.holds_row())
     rejoined = hot.join(crowded.drop(*columns), first_per_key(crowded, keys, order, columns), "inner")
     return rows.where(~hot.holds_row()).withColumns(shared).unionByName(rejoined)
+
+
+def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``is_first``, true for exactly one row per key, and ``differs``: whether ``columns`` differ from that row's.
+
+    Null is a key like any other. As in :func:`share_first`, hot keys stay out of the window.
+    """
+    keyed, content = rows.withColumn("_key", F.struct(*keys)), F.struct(*columns)
+    hot = HotKeys.of(keyed, ["_key"])
+    from_start = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    marks = {"is_first": F.row_number().over(from_start) == 1, "differs": F.first(content).over(from_start) != content}
+    if not hot:
+        return rows.withColumns(marks)
+    crowded = keyed.where(hot.holds_row())
+    firsts = materialize(first_per_key(crowded, ["_key"], order, [F.struct(*rows.columns).alias("_winner")]))
+    winner_place, winner_content = (F.struct(*(F.col("_winner")[name] for name in names)) for names in (order, columns))
+    later = hot.join(crowded, firsts, "inner", order).where(F.struct(*order) != winner_place)
+    parts = (
+        keyed.where(~hot.holds_row()).withColumns(marks),
+        firsts.select("_winner.*").withColumns({"is_first": F.lit(True), "differs": F.lit(False)}),
+        later.withColumns({"is_first": F.lit(False), "differs": content != winner_content}),
+    )
+    return union_all(part.select(*rows.columns, *marks) for part in parts)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.merge import insert_absent, key_ranges, upsert
 from tallyhouse.operators.winners import first_per_key
 from tallyhouse.plans.intake.lines import LINE_KEY, has_line_key, newest_first
+from tallyhouse.session import together
 from tallyhouse.sources.inputs import SALES_FIELDS
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.schema import Field, Model, Table
+from tallyhouse.sources.scratch import scratch_scope
 
 _ARRIVAL = (Field("row_num", "bigint"), Field("load_date", "date"))
 _CONTENT = ("order_date", "customer_id", "product_id", "sales_quantity", "revenue_usd", "discount_usd", "costs_usd")
@@ -37,8 +39,12 @@ def apply_batch(store: Layer, records: DataFrame) -> None:
     """
     draft = store.draft()
     versions = records.where(has_line_key()).withColumn("first_load_date", F.col("load_date"))
-    upsert(draft, CURRENT_LINES.name, versions, _newest_versions)
-    insert_absent(draft, {KEYLESS_RECORDS.name: records.where(~has_line_key())})
+    with scratch_scope(store.spark):
+        together(
+            store.spark,
+            lambda: upsert(draft, CURRENT_LINES.name, versions, _newest_versions),
+            lambda: insert_absent(draft, {KEYLESS_RECORDS.name: records.where(~has_line_key())}),
+        )
     draft.publish()
 
 

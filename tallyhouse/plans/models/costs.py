@@ -17,6 +17,7 @@ from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sketches import centre_and_spread
 from tallyhouse.plans.intake.lines import LINE_KEY, current_lines
+from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 
 _FEATURES = ("load_date", "product_id", "prod_cat", "sales_quantity", "revenue_usd")
@@ -43,10 +44,11 @@ def _estimate(training: DataFrame, lines: DataFrame) -> DataFrame:
     )
     drift = F.col("years") * _yearly_drift(logs)
     share = centre_and_spread("log_share", **_LOG_GRID)
-    products = logs.groupBy("product_id").agg(
+    by_product = logs.groupBy("product_id").agg(
         centre_and_spread(F.col("log_unit") - drift, **_LOG_GRID).alias("unit"), share.alias("share")
     )
-    categories = logs.groupBy("prod_cat").agg(share["centre"].alias("category_share"))
+    by_category = logs.groupBy("prod_cat").agg(share["centre"].alias("category_share"))
+    products, categories = concurrently(lines.sparkSession, materialize, [by_product, by_category]).values()
     overall_share = logs.agg(share["centre"]).scalar()
 
     unit_is_steadier = F.coalesce(F.col("unit.spread") <= F.col("share.spread"), F.lit(True))

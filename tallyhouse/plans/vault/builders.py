@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,11 @@ from tallyhouse.functions.codes import country_name, normalized_country, normali
 from tallyhouse.functions.dates import date_key, date_parts
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import absent_from, lookup, within_range
-from tallyhouse.operators.numbering import number_rows
-from tallyhouse.operators.winners import first_per_key
+from tallyhouse.operators.numbering import number_groups, number_rows
+from tallyhouse.operators.winners import first_per_key, mark_first
 from tallyhouse.plans.intake.lines import LINE_KEY, has_line_key
-from tallyhouse.plans.vault.model import HUBS, LINKS, ORDER_LINE, UNKNOWN_ID, Hub, Link
-from tallyhouse.session import concurrently
+from tallyhouse.plans.vault.model import HUBS, LINKS, ORDER_LINE, SATELLITE_VARIANTS, UNKNOWN_ID, Hub, Link
+from tallyhouse.session import together
 from tallyhouse.sources.scratch import materialize
 
 
@@ -68,9 +69,44 @@ def new_hub_rows(
 def build_hubs(
     keyed: DataFrame, hubs: Sequence[Hub] = HUBS, stored: Mapping[str, DataFrame] | None = None
 ) -> dict[Hub, DataFrame]:
-    """The new rows of several hubs. Each scans only its own key columns, and they run side by side."""
-    stored = stored or {}
-    return concurrently(keyed.sparkSession, lambda hub: new_hub_rows(hub, keyed, stored.get(hub.table.name)), hubs)
+    """The new rows of several hubs. The order lines are numbered on their own, and beside them all others together."""
+    stored, masters = stored or {}, [hub for hub in hubs if hub is not ORDER_LINE]
+    jobs = [lambda: _new_master_rows(masters, keyed, stored)] if masters else []
+    if ORDER_LINE in hubs:
+        jobs.append(lambda: {ORDER_LINE: new_hub_rows(ORDER_LINE, keyed, stored.get(ORDER_LINE.table.name))})
+    built = ChainMap(*together(keyed.sparkSession, *jobs))
+    return {hub: built[hub] for hub in hubs}
+
+
+def _new_master_rows(hubs: list[Hub], keyed: DataFrame, stored: Mapping[str, DataFrame]) -> dict[Hub, DataFrame]:
+    """What :func:`new_hub_rows` gives for hubs whose key is one column, from one scan and one sort."""
+
+    def entry(hub: Hub) -> Column:
+        return F.struct(F.lit(hubs.index(hub)).alias("hub"), F.col(hub.key[0]).cast("string").alias("key"))
+
+    def typed(hub: Hub) -> Column:
+        return F.col("key").try_cast(hub.key_fields[0].type)
+
+    keys = keyed.select(F.inline(F.array(*map(entry, hubs))), "load_date")
+    keys, highest = keys.groupBy("hub", "key").agg(F.min("load_date").alias("load_date")), {}
+    if known := [hub for hub in hubs if hub.table.name in stored]:
+        rows = union_all(stored[hub.table.name].select(entry(hub), hub.id).toDF("entry", "id") for hub in known)
+        keys = absent_from(keys, rows.select("entry.*"), ["hub", "key"])
+        highest = dict(rows.groupBy("entry.hub").agg(F.greatest(F.max("id"), F.lit(0))).collect())
+    padded = (
+        F.when(F.col("hub") == hubs.index(hub), F.format_string(hub.key_format, typed(hub)))
+        for hub in hubs
+        if hub.key_format
+    )
+    numbered = number_groups(keys, "hub", len(hubs), [F.isnull("key"), F.coalesce(*padded, "key")], "number")
+    return {
+        hub: rows.select(
+            F.when(F.isnull("key"), UNKNOWN_ID).otherwise(F.col("number") + highest.get(number, 0)).alias(hub.id),
+            "load_date",
+            typed(hub).alias(hub.key[0]),
+        )
+        for number, (hub, rows) in enumerate(zip(hubs, numbered))
+    }
 
 
 def resolve(rows: DataFrame, hubs: Mapping[Hub, DataFrame], skew_from: DataFrame | None = None) -> DataFrame:
@@ -91,16 +127,20 @@ def resolve_distinct(keyed: DataFrame, hubs: Mapping[Hub, DataFrame], *columns:
 
 
 def resolve_records(keyed: DataFrame, hubs: Mapping[Hub, DataFrame], order: Sequence[str]) -> DataFrame:
-    """The records with their hub ids, attributes and place of arrival, stored so that keys are looked up once.
+    """The records with their hub ids, attributes and place of arrival. Store them, so that keys are looked up once.
 
-    Without the order line, records mostly repeat each other, and only the first of each kind is kept.
+    With the order line, one shuffle marks each line's first record of a load and those that differ from it. Its
+    satellite and its variants are then mere filters. Without the order line, records mostly repeat each other, and
+    only the first of each kind is kept.
     """
     delivery, place = order
     columns = dict.fromkeys(["load_date", delivery, *(name for hub in hubs for name in (*hub.key, *hub.attributes))])
     rows = keyed.select(*columns, place)
-    if ORDER_LINE not in hubs:
+    if ORDER_LINE in hubs:
+        rows = mark_first(rows, [*ORDER_LINE.key, "load_date"], order, ORDER_LINE.attributes)
+    else:
         rows = rows.groupBy(*columns).agg(F.min(place).alias(place))
-    return materialize(resolve(rows, hubs, skew_from=keyed))
+    return resolve(rows, hubs, skew_from=keyed)
 
 
 def link_rows(link: Link, resolved: DataFrame) -> DataFrame:
@@ -112,32 +152,33 @@ def satellite_rows(hub: Hub, resolved: DataFrame, order: Sequence[str]) -> DataF
     """One version per hub id and load: the attributes of the first record."""
     if hub.derived:
         return resolved.select(*hub.satellite.columns).distinct()
+    if hub is ORDER_LINE:
+        return resolved.where("is_first").select(*hub.satellite.columns)
     return first_per_key(resolved, hub.satellite.key, order, hub.attributes)
 
 
 def losing_variants(hub: Hub, resolved: DataFrame, satellite: DataFrame) -> DataFrame:
-    """The descriptions in the records that differ from what the satellite holds for their key and load."""
-    offered = hub.satellite.conform(resolved).withColumn("stored", F.lit(False))
-    return (
-        union_all([offered, satellite.withColumn("stored", F.lit(True))])
-        .groupBy(*hub.satellite.columns)
-        .agg(F.max("stored").alias("stored"), F.count("*").alias("records"))
-        .where(~F.col("stored"))
-        .select(
-            F.lit(hub.satellite.name).alias("satellite"),
-            "load_date",
-            F.col(hub.id).alias("hub_id"),
-            F.to_json(F.struct(*hub.attributes)).alias("attributes"),
-            "records",
-        )
-    )
+    """The descriptions in the records that differ from what the satellite holds for their key and load.
+
+    For the order line, ``satellite`` need only hold the versions that were stored before these records.
+    """
+    key = list(hub.satellite.key)
+    content = F.struct(*(F.col(field.name).cast(field.type).alias(field.name) for field in hub.attribute_fields))
+    held = satellite.select(*key, content.alias("held"))
+    if hub is ORDER_LINE:
+        compared = lookup(resolved.select(*key, *hub.attributes, "differs", "row_num"), held, key)
+        lost = compared.where(F.coalesce(content != F.col("held"), "differs")).groupBy(*hub.satellite.columns).count()
+    else:
+        lost = resolved.groupBy(*hub.satellite.columns).count().join(held, key).where(content != F.col("held"))
+    described = lost.select(F.lit(hub.satellite.name), "load_date", hub.id, F.to_json(content), "count")
+    return described.toDF(*SATELLITE_VARIANTS.columns)
 
 
 def build_vault(records: DataFrame, order: Sequence[str], hubs: Sequence[Hub] = HUBS) -> dict[str, DataFrame]:
     """The tables of a new vault, or those around some of its hubs, by name and without storing them."""
     keyed = with_business_keys(records)
     built = build_hubs(keyed, hubs)
-    resolved = resolve_records(keyed, built, order)
+    resolved = materialize(resolve_records(keyed, built, order))
     return (
         {hub.table.name: rows for hub, rows in built.items()}
         | {link.table.name: link_rows(link, resolved) for link in LINKS if set(link.hubs) <= set(hubs)}

@@ -10,6 +10,7 @@ from tallyhouse.sources.schema import Field, Model, Table, fields_of
 
 # The id of the one hub row that stands for a missing business key.
 UNKNOWN_ID = 0
+LOAD_DAY = "unix_date(load_date)"
 
 
 def _text(*names: str, required: bool = False) -> tuple[Field, ...]:
@@ -26,6 +27,7 @@ class Hub:
 
     ``derived`` attributes follow from the key, so that records cannot disagree about them. Ids follow the
     key's order as text, so 10000 comes before 2000; ``key_format`` is for a key that is written with padding.
+    A satellite that is ``dated`` has a partition per load date; the others are too small for a file per day.
     """
 
     name: str
@@ -34,6 +36,7 @@ class Hub:
     attribute_fields: tuple[Field, ...] = ()
     derived: bool = False
     key_format: str | None = None
+    dated: bool = False
 
     @property
     def key(self) -> list[str]:
@@ -58,6 +61,7 @@ class Hub:
             (Field(self.id, "bigint"), _LOAD_DATE, *self.attribute_fields),
             key=(self.id, "load_date"),
             references={self.id: self.table.name},
+            partition=LOAD_DAY if self.dated else None,
         )
 
 
@@ -104,6 +108,7 @@ ORDER_LINE = Hub(
         *fields_of(AMOUNT, "revenue_usd", "discount_usd", "costs_usd", "revenue", "discount"),
         *_text("currency"),
     ),
+    dated=True,
 )
 PRODUCT = Hub("product", "hub_product_id", _text("product_id"), _text("prod_descr", "division"))
 CATEGORY = Hub("productcategory", "hub_product_category_id", _text("prod_cat"), _text("cat_descr", required=True))

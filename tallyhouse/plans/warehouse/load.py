@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from uuid import uuid4
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import row_counts
+from tallyhouse.operators.frames import constant_table, row_counts, totals_by_name
 from tallyhouse.operators.merge import insert_absent
 from tallyhouse.plans.intake.exports import DELIVERY_ORDER, FILE_ORDER, SALES_LAYOUT
 from tallyhouse.plans.warehouse import tables
 from tallyhouse.plans.warehouse.error_report import write_error_report
-from tallyhouse.plans.warehouse.model import DIMENSIONS, FACT_SALES, LOAD_COUNTS, REFUSED_FACTS
+from tallyhouse.plans.warehouse.model import (
+    DIMENSIONS,
+    ERROR_REPORTS,
+    FACT_SALES,
+    LOAD_COUNTS,
+    MERGE_COUNTS,
+    REFUSED_FACTS,
+)
 from tallyhouse.plans.warehouse.validation import clean, error_log, validate
 from tallyhouse.session import together
-from tallyhouse.sources.delimited import read_records
+from tallyhouse.sources.delimited import Layout, read_records
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
@@ -26,9 +32,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """How many records a load flagged, and where its report lies if there were any."""
+    """How many records a load flagged and how many facts it refused, and where its report on them lies, if any."""
 
     flagged: int
+    refused: int
     error_report: str | None
 
 
@@ -41,36 +48,43 @@ class MergeCounts:
     refused: int
 
 
-def load_exports(warehouse: Layer, path: str) -> LoadResult:
-    """Validate the export files under ``path``, store their dimensions and facts, and report their errors."""
+def load_exports(warehouse: Layer, path: str, layout: Layout = SALES_LAYOUT) -> LoadResult:
+    """Validate the export files under ``path``, store their dimensions and facts, and report their errors.
+
+    Tables, counts and report are published as one version.
+    """
     spark, draft = warehouse.spark, warehouse.draft()
-    report = f"{warehouse.path}/error_reports/{warehouse.version + 1:06d}-{uuid4().hex}"
     with scratch_scope(spark):
-        validated = read_records(spark, path, SALES_LAYOUT, _validate_for_storage)
-        errors = error_log(validated, FILE_ORDER)
-        offers = tables.dimensions(validated, FILE_ORDER) | _fact_offers(validated, FILE_ORDER)
-        flagged, _ = together(
-            spark,
-            lambda: write_error_report(errors, "file_name", FILE_ORDER, report),
-            lambda: insert_absent(draft, offers),
-        )
-        draft.replace({LOAD_COUNTS.name: row_counts({**draft, "Errors": errors})})
-    draft.publish(table.name for table in DIMENSIONS)
-    draft.publish()
-    result = LoadResult(flagged, report if flagged else None)
+        validated = read_records(spark, path, layout, _validate_for_storage)
+
+        def write_tables() -> None:
+            insert_absent(draft, tables.dimensions(validated, FILE_ORDER))
+            insert_absent(draft, _fact_offers(validated, FILE_ORDER))
+
+        def write_report() -> LoadResult:
+            flagged, refused = validated.agg(F.count_if("flagged"), F.count("refusal")).first()
+            if not flagged and not refused:
+                return LoadResult(0, 0, None)
+            report = draft.add_report(ERROR_REPORTS)
+            write_error_report(error_log(validated, FILE_ORDER, with_refused=True), "file_name", FILE_ORDER, report)
+            return LoadResult(flagged, refused, report)
+
+        _, result = together(spark, write_tables, write_report)
+        left_out = constant_table(spark, [("Errors", result.flagged), ("Refused", result.refused)], LOAD_COUNTS.ddl)
+        draft.replace({LOAD_COUNTS.name: row_counts(draft).union(left_out)}).publish()
     log.info("Loaded %s into %s: %s", path, warehouse.path, result)
     return result
 
 
 def merge_facts(warehouse: Layer, records: DataFrame) -> MergeCounts:
     """Add the facts of delivered text records. Stored rows win, and after them the earliest record."""
-    before = warehouse.snapshot()
     with scratch_scope(warehouse.spark):
         offers = stage_offers(records)
         offered, refused = offers.agg(F.count("order_item"), F.count("refusal")).first()
-        insert_absent(warehouse.draft(), _fact_offers(offers, DELIVERY_ORDER)).publish()
-    inserted = warehouse.added_since(before, FACT_SALES.name).count()
+        draft = insert_absent(warehouse.draft(), _fact_offers(offers, DELIVERY_ORDER))
+    inserted = draft.added_since(warehouse, FACT_SALES.name).count()
     counts = MergeCounts(inserted, offered - refused - inserted, refused)
+    draft.replace({MERGE_COUNTS.name: constant_table(warehouse.spark, [astuple(counts)], MERGE_COUNTS.ddl)}).publish()
     log.info("Merged facts into %s: %s", warehouse.path, counts)
     return counts
 
@@ -90,9 +104,14 @@ def stage_offers(records: DataFrame) -> DataFrame:
 
 def load_summary(records: DataFrame) -> DataFrame:
     """What a load of delivered text records would build, before any is matched with stored rows."""
-    validated = validate(records)
-    built = tables.dimensions(validated, DELIVERY_ORDER)
-    return row_counts(built | {"FactSales": tables.offering_facts(validated), "Errors": validated.where("flagged")})
+    named = tables.with_warehouse_names(validate(records))
+    # A dimension counts its distinct keys. Facts and errors have one key, and count its rows.
+    keys = {table.name: F.col(table.key[0]).cast("string") for table in DIMENSIONS}
+    rows = {FACT_SALES.name: F.when(F.isnotnull("order_item"), ""), "Errors": F.when(F.col("flagged"), "")}
+    counting = named.select(*(value.alias(name) for name, value in (keys | rows).items()))
+    weight = F.when(F.isnull("key"), 0).when(F.col("name").isin(*rows), F.col("count")).otherwise(1)
+    counted = counting.unpivot([], None, "name", "key").groupBy("name", "key").count().select("name", weight)
+    return totals_by_name(counted, keys | rows).toDF(*LOAD_COUNTS.columns)
 
 
 def _validate_for_storage(records: DataFrame) -> DataFrame:

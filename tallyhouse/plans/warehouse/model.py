@@ -34,7 +34,7 @@ ORDER = Table(
     rising_key=True,
     comment="Revenue and discount are those of the order's first record, not sums over its lines",
 )
-PRODUCT_CATEGORY = Table("ProductCategory", _text("prod_cat_id", "cat_descr"), key=("prod_cat_id",))
+PRODUCT_CATEGORY = Table("ProductCategory", _text("cat_descr", "prod_cat_id"), key=("prod_cat_id",))
 PRODUCT = Table(
     "Product",
     _text("product_id", "prod_cat_id", "prod_descr", "division_code"),
@@ -63,8 +63,16 @@ REFUSED_FACTS = Table(
 LOAD_COUNTS = Table(
     "LoadCounts",
     (Field("name", "string"), Field("row_count", "bigint")),
-    comment="Rows per table after the latest load, and the number of records it flagged",
+    comment="Rows per table after the latest load, and the records that it flagged and refused",
 )
+MERGE_COUNTS = Table(
+    "MergeCounts",
+    fields_of("bigint", "inserted", "skipped", "refused"),
+    comment="What became of the facts that the latest merge was offered",
+)
+ERROR_REPORTS = "error_reports"
 
 DIMENSIONS = (COUNTRY, SALES_ORG, CUSTOMER, DATE, ORDER, PRODUCT_CATEGORY, PRODUCT)
-WAREHOUSE = Model("warehouse", (*DIMENSIONS, FACT_SALES), logs=(REFUSED_FACTS, LOAD_COUNTS))
+WAREHOUSE = Model(
+    "warehouse", (*DIMENSIONS, FACT_SALES), logs=(REFUSED_FACTS, LOAD_COUNTS, MERGE_COUNTS), reports=(ERROR_REPORTS,)
+)

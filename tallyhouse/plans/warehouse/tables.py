@@ -16,6 +16,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.winners import first_per_key, share_first
 from tallyhouse.plans.warehouse import model
 from tallyhouse.sources.schema import Table
+from tallyhouse.sources.scratch import materialize
 
 _RENAMED = {
     "country": "country_code",
@@ -110,6 +111,7 @@ def products_with_category(tables: Mapping[str, DataFrame]) -> DataFrame:
 def facts_with_dimensions(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each fact with the attributes of its order, customer, product and category."""
     stored = tables["FactSales"]
-    wide = lookup(stored, tables["Order"], ["order_number"])
-    wide = lookup(wide, tables["Customer"], ["customer_id"], skew_from=stored)
-    return lookup(wide, products_with_category(tables), ["product_id"], skew_from=stored)
+    wide = lookup(stored, tables["Order"], ["order_number"], salt_by=["line_key"])
+    wide = lookup(wide, tables["Customer"], ["customer_id"], skew_from=stored, salt_by=["line_key"])
+    products = materialize(products_with_category(tables))
+    return lookup(wide, products, ["product_id"], skew_from=stored, salt_by=["line_key"])

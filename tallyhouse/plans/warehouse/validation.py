@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import codes
 from tallyhouse.functions.numbers import exceeds
 from tallyhouse.functions.text import blank_to_null, composite_key, is_blank, is_empty, trimmed
-from tallyhouse.plans.intake.exports import AMOUNT_FIELDS, FIELD_COUNT, converted
+from tallyhouse.plans.intake.exports import AMOUNT_FIELDS, FIELD_COUNT, HEADINGS, converted
 from tallyhouse.plans.warehouse.model import FACT_SALES, TEXT_LENGTH
 from tallyhouse.sources.inputs import SALES_FIELDS
 
-# The messages of the error report, whose readers work in German.
+# The messages of the error report, whose readers work in German. They call a field by its heading.
 ROW_PREFIX = "Zeile %d: "
 CURRENCY_REPAIRED = "Währung '%s' automatisch zu '%s' korrigiert"
 COUNTRY_REPAIRED = "Ländercode '%s' automatisch zu '%s' korrigiert"
@@ -27,20 +27,7 @@ BAD_NUMBER = "{field} hat ungültigen Wert '%s'"
 BAD_CURRENCY = "Ungültige Währung '%s' (sollte 3-stelliger Code sein)"
 BAD_COUNTRY = "Ungültiger Ländercode '%s' (sollte 2-stellig sein)"
 SHORT_RECORD = "Unerwarteter Fehler: nur %d von %d Feldern"
-
-# Messages call a field what the header of an export file calls it.
-HEADINGS = {
-    "order_number": "OrderNumber",
-    "order_item": "OrderItem",
-    "customer_id": "Customer",
-    "country": "Country",
-    "sales_quantity": "SalesQuantity",
-    "revenue": "Revenue",
-    "discount": "Discount",
-    "revenue_usd": "RevenueUSD",
-    "discount_usd": "DiscountUSD",
-    "costs_usd": "CostsUSD",
-}
+REFUSED = "FactSales nicht eingefügt: %s"
 
 _REPAIRS = {"currency": codes.CURRENCY_REPAIRS, "country": codes.COUNTRY_REPAIRS}
 _REQUIRED_TEXT = ("order_number", "order_item", "country")
@@ -108,8 +95,16 @@ def validate(records: DataFrame) -> DataFrame:
     return clean(records).withColumn("flagged", flagged).withColumn("findings", F.when(F.col("flagged"), findings))
 
 
-def error_log(validated: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """The flagged records: their place, their numbered messages as ``errors``, and their repaired ``fields``."""
+def error_log(validated: DataFrame, order: tuple[str, ...], *, with_refused: bool = False) -> DataFrame:
+    """The flagged records: their place, their numbered messages as ``errors``, and their repaired ``fields``.
+
+    ``with_refused`` adds the records whose fact the fact table cannot hold, with the reason as their last message.
+    """
+    if with_refused:
+        refused = Rule("refused", F.isnotnull("refusal"), F.format_string(REFUSED, "refusal"))
+        findings = F.array_append(F.coalesce("findings", F.array()), F.when(refused.applies, _finding(refused)))
+        added = {"flagged": F.col("flagged") | refused.applies, "findings": F.array_compact(findings)}
+        validated = validated.withColumns(added)
     prefix = F.format_string(ROW_PREFIX, "row_num")
     fields = F.col("raw")
     for field, repairs in _REPAIRS.items():

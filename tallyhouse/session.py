@@ -23,6 +23,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # A load runs a few hundred distinct stages; the default of 100 would compile them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Up to this many partitions of a table are listed directly, which is quicker than a job that lists them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

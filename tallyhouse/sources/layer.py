@@ -11,7 +11,7 @@ was published is ever overwritten or deleted. A layer has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Container, Iterator, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schema import Model
+from tallyhouse.sources.schema import Model, Table
 from tallyhouse.sources.scratch import scratch_path
 
 _PARTITION = "part"
 
 
-def _in_partitions(folder: str, partitions: Collection[int] | None) -> bool:
-    return partitions is None or int(folder.rpartition("=")[2]) in partitions
+def _in_partitions(folder: str, partitions: Container[int] | None) -> bool:
+    return partitions is None or "=" not in folder or int(folder.rpartition("=")[2]) in partitions
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -37,6 +41,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self.path = path
         self.model = model
         self.folders = dict(folders)
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
@@ -47,9 +52,14 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.model.tables)
 
-    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, name: str, partitions: Container[int] | None = None, *, internal: bool = False) -> DataFrame:
         """A table, or only some of its partitions. A table that was never written is empty."""
-        return self._scan(name, [f for f in self.folders.get(name, []) if _in_partitions(f, partitions)])
+        table = self.model[name].as_stored if internal else self.model[name]
+        return self._scan(table, [f for f in self.folders.get(name, []) if _in_partitions(f, partitions)])
+
+    def report_paths(self, name: str) -> list[str]:
+        """The folders of a text report, the oldest first."""
+        return [f"{self.path}/{folder}" for folder in self.folders.get(name, [])]
 
     def snapshot(self) -> Snapshot:
         """The tables as they are now, unaffected by later changes."""
@@ -58,30 +68,42 @@ class Snapshot(Mapping[str, DataFrame]):
     def added_since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows written to a table after ``earlier``."""
         known = set(earlier.folders.get(name, []))
-        return self._scan(name, [f for f in self.folders.get(name, []) if f not in known])
+        return self._scan(self.model[name], [f for f in self.folders.get(name, []) if f not in known])
+
+    def grew_from(self, earlier: Snapshot) -> bool:
+        """Whether the tables still hold all rows of ``earlier``."""
+        return all(set(earlier.folders.get(name, [])) <= set(self.folders.get(name, [])) for name in self)
 
     def with_inserted_flag(self, earlier: Snapshot, name: str) -> DataFrame:
         """A table that has only grown since ``earlier``, with ``inserted`` true on the rows it gained."""
         gained = self.added_since(earlier, name).withColumn("inserted", F.lit(True))
         return earlier[name].withColumn("inserted", F.lit(False)).unionByName(gained)
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        table = self.model[name]
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        return self.spark.read.schema(table.ddl).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        # Written folders never change, so their files need listing only once.
+        if (scan := (table.ddl, *folders)) not in self._scans:
+            self._scans[scan] = self.spark.read.schema(table.ddl).parquet(*(f"{self.path}/{f}" for f in folders))
+        return self._scans[scan]
 
 
 class Layer(Snapshot):
-    """The published tables of a model under ``root``. ``marks`` are notes that jobs publish with their data."""
+    """The published tables of a model under ``root``: the latest version, or an earlier one.
+
+    ``marks`` are notes that jobs publish with their data. A layer keeps the partitioning that it began with.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, model: Model):
-        path = f"{root.rstrip('/')}/{model.name}"
+    def __init__(self, spark: SparkSession, root: str, model: Model, version: int | None = None):
+        self.root, path = root, f"{root.rstrip('/')}/{model.name}"
         self._manifests = Folder(spark, f"{path}/_published")
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        manifest = json.loads(self._manifests.read_text(published[-1])) if published else {}
-        super().__init__(spark, path, model, manifest.get("folders", {}))
-        self.version: int = manifest.get("version", 0)
+        if version is None:
+            published = (name.removesuffix(".json") for name in self._manifests.names() if name.endswith(".json"))
+            version = max(map(int, published), default=0)
+        manifest = json.loads(self._manifests.read_text(_manifest_name(version))) if version else {}
+        as_begun = model.with_partitions(manifest.get("partitions", {}))
+        super().__init__(spark, path, as_begun, manifest.get("folders", {}))
+        self.version = version
         self.marks: dict = manifest.get("marks", {})
 
     @classmethod
@@ -98,14 +120,14 @@ class Layer(Snapshot):
 
     def reset(self) -> None:
         """Drop every table, log and mark, and recreate the tables typed and empty."""
-        draft = self.draft().replace({table.name: table.empty(self.spark) for table in self.model.tables})
+        draft = self.draft().replace({table.name: table.as_stored.empty(self.spark) for table in self.model.tables})
         self.publish({name: draft.folders[name] for name in self}, marks={})
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and of unpublished drafts, for a retention job to remove."""
         used = {folder for folders in self.folders.values() for folder in folders}
         partly_used = {folder.rpartition("/")[0] for folder in used}
-        unused, pending = [], [table.name for table in self.model.tables + self.model.logs]
+        unused, pending = [], [*(table.name for table in self.model.tables + self.model.logs), *self.model.reports]
         for parent in pending:
             for name in Folder(self.spark, f"{self.path}/{parent}").names():
                 if (folder := f"{parent}/{name}") in partly_used:
@@ -120,9 +142,10 @@ class Layer(Snapshot):
             "version": self.version + 1,
             "folders": folders,
             "marks": marks,
+            "partitions": {table.name: table.partition for table in self.model.tables if table.partition},
             "comments": {table.name: table.comment for table in self.model.tables if table.comment},
         }
-        self._manifests.create(f"{self.version + 1:012d}.json", json.dumps(manifest, indent=1).encode())
+        self._manifests.create(_manifest_name(self.version + 1), json.dumps(manifest, indent=1).encode())
         self.version, self.folders, self.marks = self.version + 1, dict(folders), dict(marks)
 
 
@@ -133,7 +156,6 @@ class Draft(Snapshot):
         super().__init__(layer.spark, layer.path, layer.model, layer.folders)
         self._layer = layer
         self._based_on = layer.version
-        self._written: set[str] = set()
 
     def append(self, tables: Mapping[str, DataFrame]) -> Draft:
         """Add rows to tables."""
@@ -141,29 +163,30 @@ class Draft(Snapshot):
             self.folders[name] = self.folders.get(name, []) + written
         return self
 
-    def replace(self, tables: Mapping[str, DataFrame], partitions: Collection[int] | None = None) -> Draft:
+    def replace(self, tables: Mapping[str, DataFrame], partitions: Container[int] | None = None) -> Draft:
         """Put rows in the place of whole tables, or only of the given partitions."""
         for name, written in self._write_all(tables).items():
             kept = [f for f in self.folders.get(name, []) if not _in_partitions(f, partitions)]
             self.folders[name] = kept + written
         return self
 
-    def publish(self, tables: Iterable[str] | None = None, **marks) -> None:
-        """Show the changes, or those to some tables, to every reader at once, and set the given marks."""
+    def add_report(self, name: str) -> str:
+        """List a new folder among those of a text report, and return its path for the caller to write."""
+        self.folders[name] = [*self.folders.get(name, []), f"{name}/{uuid4().hex}"]
+        return self.report_paths(name)[-1]
+
+    def publish(self, **marks) -> None:
+        """Show all changes to every reader at once, and set the given marks."""
         if self._layer.version != self._based_on:
             raise RuntimeError(f"{self.path} has changed since this draft was started.")
-        chosen = self._written if tables is None else self._written.intersection(tables)
-        changed = {name: self.folders[name] for name in sorted(chosen)}
-        self._layer.publish({**self._layer.folders, **changed}, {**self._layer.marks, **marks})
+        self._layer.publish(self.folders, {**self._layer.marks, **marks})
         self._based_on = self._layer.version
 
     def _write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, list[str]]:
-        written = concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
-        self._written.update(written)
-        return written
+        return concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
-        table = self.model[name]
+        table = self.model[name].as_stored
         folder = f"{name}/{uuid4().hex}"
         path = f"{self.path}/{folder}"
         rows = table.conform(rows)

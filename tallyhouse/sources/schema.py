@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,9 @@ class Table:
     """A table.
 
     ``references`` maps a column to the table whose key it holds. ``rising_key`` says that later loads mostly
-    bring higher keys. ``partition`` is a SQL expression over the key that gives a non-null integer from a
-    bounded range; an upsert rewrites only the partitions it touches.
+    bring higher keys. ``partition`` is a SQL expression over the stored columns that gives a non-null integer
+    from a bounded range; readers and upserts touch only the partitions they need. ``internal`` columns are stored
+    for the jobs that maintain the table, and readers do not see them.
     """
 
     name: str
@@ -46,6 +47,7 @@ class Table:
     references: Mapping[str, str] = field(default_factory=dict)
     rising_key: bool = False
     partition: str | None = None
+    internal: tuple[Field, ...] = ()
     comment: str = ""
 
     def __getitem__(self, column: str) -> Field:
@@ -66,6 +68,11 @@ class Table:
         """The schema as text, for Spark's readers."""
         return ", ".join(declared.ddl for declared in self.fields)
 
+    @property
+    def as_stored(self) -> Table:
+        """The table with its internal columns among the others."""
+        return replace(self, fields=self.fields + self.internal, internal=())
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns, with their types and comments. A value that does not fit is an error."""
         schema = StructType.fromDDL(self.ddl)
@@ -83,15 +90,24 @@ class Table:
 
 @dataclass(frozen=True, eq=False)
 class Model:
-    """The tables of one layer, parents before children, and the quarantines and logs kept beside them."""
+    """The tables of one layer, parents before children, and the quarantines, logs and text reports beside them."""
 
     name: str
     tables: tuple[Table, ...]
     logs: tuple[Table, ...] = ()
+    reports: tuple[str, ...] = ()
 
     def __getitem__(self, name: str) -> Table:
         return {table.name: table for table in self.tables + self.logs}[name]
 
+    def with_partitions(self, partitions: Mapping[str, str | None]) -> Model:
+        """The model with other partition expressions for the named tables."""
+
+        def changed(tables: tuple[Table, ...]) -> tuple[Table, ...]:
+            return tuple(replace(table, partition=partitions.get(table.name, table.partition)) for table in tables)
+
+        return replace(self, tables=changed(self.tables), logs=changed(self.logs))
+
 
 def fields_of(sql_type: str, *names: str, **limits) -> tuple[Field, ...]:
     """Several columns with the same type and limits."""

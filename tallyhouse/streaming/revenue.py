@@ -41,14 +41,9 @@ LIVE_REVENUE = Model("live_revenue", (COUNTED_LINES, MONTHLY_REVENUE))
 
 
 def book_batch(draft: Draft, records: DataFrame) -> None:
-    """Upsert the batch's lines, and move the summary by the difference in the partitions that they touched."""
-    before = draft.snapshot()
-    touched = upsert(draft, COUNTED_LINES.name, with_reporting_columns(records.where(has_line_key())), _newest)
-    entries = (
-        draft[MONTHLY_REVENUE.name],
-        _entries(draft.read(COUNTED_LINES.name, touched), 1),
-        _entries(before.read(COUNTED_LINES.name, touched), -1),
-    )
+    """Upsert the batch's lines, and move the summary by the lines that changed."""
+    changes = upsert(draft, COUNTED_LINES.name, with_reporting_columns(records.where(has_line_key())), _newest)
+    entries = draft[MONTHLY_REVENUE.name], _entries(changes.added, 1), _entries(changes.removed, -1)
     sums = [F.sum(figure).alias(figure) for figure in MONTHLY_REVENUE.attributes]
     summary = union_all(entries).groupBy(*MONTHLY_REVENUE.key).agg(*sums).where("transactions > 0")
     draft.replace({MONTHLY_REVENUE.name: summary})

@@ -51,10 +51,8 @@ def test_a_draft_is_invisible_until_it_is_published(spark, reopen):
 
     assert rows_of(draft["shops"]) == [(1, "a")] and rows_of(reopen()["shops"]) == []
 
-    draft.publish(["shops"])
-    assert rows_of(reopen()["shops"]) == [(1, "a")] and rows_of(reopen()["stock"]) == []
-
     draft.publish(batch=4)
+    assert rows_of(reopen()["shops"]) == [(1, "a")]
     assert rows_of(reopen()["stock"]) == [(1, 1, 5)] and reopen().marks == {"batch": 4}
 
 
@@ -81,7 +79,7 @@ def test_a_first_load_joins_nothing(spark, reopen):
     assert "Join" not in physical_plan(absent_from(spark.range(5), reopen()["shops"], ["id"]))
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, reopen):
+def test_an_upsert_rewrites_only_the_partitions_in_which_a_row_loses(spark, reopen):
     def highest(both):
         return both.groupBy(*STOCK.key).agg(F.max("pieces").alias("pieces"))
 
@@ -92,12 +90,21 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, reopen):
         return set(draft.folders["stock"])
 
     before = apply(*((item, 1, 5) for item in range(0, 80, 5)))
-    after = apply((15, 1, 9), (16, 1, 2))
+    after = apply((15, 1, 9), (16, 1, 2), (25, 1, 4), (35, 1, 5))
 
     assert len(before) == 8 and len(before - after) == len(after - before) == 1
     assert rows_of(reopen().read("stock", {1})) == [(10, 1, 5), (15, 1, 9), (16, 1, 2)]
     assert reopen()["stock"].count() == 17
     assert reopen().unused_folders() == [f"{reopen().path}/{folder}" for folder in before - after]
+    assert apply((15, 1, 9), (16, 1, 2)) == after
+    assert apply((17, 1, 1)) > after and reopen()["stock"].count() == 18
+
+
+def test_a_layer_keeps_the_partitioning_that_it_began_with(spark, reopen, tmp_path):
+    wide = MODEL.with_partitions({"stock": key_ranges("item", width=100)})
+    Layer(spark, str(tmp_path), wide).draft().append({"stock": table(spark, STOCK, (150, 1, 5))}).publish()
+
+    assert reopen().model["stock"].partition == wide["stock"].partition != STOCK.partition
 
 
 def test_a_reset_leaves_typed_empty_tables_and_deletes_no_file(spark, reopen, tmp_path):

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,9 +39,10 @@ def test_a_stopped_append_is_finished_by_a_rerun_and_keeps_every_stored_id(spark
         return contents(vault)
 
     before = load(first)
-    stop_before_publish(3)
+    stop_before_publish(1)
     with pytest.raises(InterruptedError):
         load(later)
+    assert contents(Layer(spark, str(tmp_path), VAULT)) == before
     after = load(later)
 
     assert all(set(before[name]) <= set(rows) and len(set(rows)) == len(rows) for name, rows in after.items())
@@ -63,7 +68,7 @@ def test_a_stopped_append_is_finished_by_a_rerun_and_keeps_every_stored_id(spark
 
 def test_export_files_load_once_and_a_reset_starts_afresh(spark, tmp_path):
     overlong = export_line(customer_id="8") + ";extra"
-    lines = export_line(country="deu", currency="Euro"), export_line(city="Ulm"), overlong
+    lines = export_line(country="deu", currency="Euro"), export_line(city="Ulm", revenue="1"), overlong
     source = write_export(tmp_path, "export.csv", *lines)
     earlier = input_table(spark, "stored_customer_hub", {"hub_customer_id": 5, "customer_id": 99})
     vault = Layer.scratch(spark, VAULT, hubcustomer=earlier)
@@ -75,18 +80,34 @@ def test_export_files_load_once_and_a_reset_starts_afresh(spark, tmp_path):
     assert stored["hubcustomer"] == [(1, MARCH, "sales_export", 7)]
     assert stored["satcountry"] == [(1, MARCH, "Germany")] and stored["satfactsales"][0][-1] == "EUR"
     assert stored["skipped_records"] == [(MARCH, "export.csv", 4, 22, overlong)]
-    assert len(stored["satellite_variants"]) == 1
+    assert [variant[0] for variant in stored["satellite_variants"]] == ["satcustomer", "satfactsales"]
     assert contents(vault) == stored
 
 
-def test_a_load_that_would_break_a_key_publishes_nothing(spark):
+def test_a_load_that_would_break_a_key_writes_nothing(spark):
     twins = input_table(spark, "stored_customer_hub", *({"hub_customer_id": 1, "customer_id": n} for n in (7, 8)))
     vault = Layer.scratch(spark, VAULT, hubcustomer=twins)
+    files = set(Path(vault.path).rglob("*"))
 
     with pytest.raises(ConstraintError, match="hubcustomer"):
         load_records(vault, order_lines(spark, {}), "shop")
 
-    assert list(vault.folders) == ["hubcustomer"]
+    assert list(vault.folders) == ["hubcustomer"] and set(Path(vault.path).rglob("*")) == files != set()
+
+
+def test_an_append_does_not_read_the_line_versions_of_other_loads(spark):
+    vault = Layer.scratch(spark, VAULT)
+    load_records(vault, order_lines(spark, {}, {"load_date": APRIL}), "shop")
+    march, april = ((day - date(1970, 1, 1)).days for day in (MARCH, APRIL))
+    # The earlier load's files are corrupted on purpose, so that opening them would fail.
+    for file in vault.read("satfactsales", {march}).inputFiles():
+        Path(urlparse(file).path).write_bytes(b"unreadable")
+
+    load_records(vault, order_lines(spark, *({"load_date": day, "costs_usd": "1"} for day in (APRIL, MAY))), "shop")
+
+    since_april = vault.read("satfactsales", range(april, april + 365))
+    assert rows_of(since_april, "load_date", "costs_usd") == [(APRIL, 60), (MAY, 1)]
+    assert rows_of(vault["satellite_variants"], "satellite", "load_date") == [("satfactsales", APRIL)]
 
 
 def test_merging_the_hub_by_delivery_at_once_or_twice_gives_the_same_ids(spark):

@@ -79,17 +79,23 @@ def test_a_stopped_load_is_finished_by_a_rerun_and_a_third_run_changes_nothing(s
         warehouse = Layer(spark, str(tmp_path), WAREHOUSE)
         return load_exports(warehouse, source), contents(warehouse)
 
-    stop_before_publish(2)
+    stop_before_publish(1)
     with pytest.raises(InterruptedError):
         load()
+    assert Layer(spark, str(tmp_path), WAREHOUSE).folders == {}
     result, stored = load()
 
     assert [fact[0] for fact in stored["FactSales"]] == ["1-10", "2-10", "None-010"]
     assert stored["Customer"] == [(0, "DE", "Velo KG", None), (7, "DE", "Velo KG", "Bonn")]
     assert stored["Order"] == [(1, "DN00", "EUR", Decimal(10), Decimal(9)), (2, None, None, None, None)]
     assert [refused[:3] for refused in stored["RefusedFacts"]] == [("export.csv", 2, "out_of_range")]
-    assert {("FactSales", 3), ("Errors", 2)} <= set(stored["LoadCounts"])
+    assert {("FactSales", 3), ("Errors", 2), ("Refused", 1)} <= set(stored["LoadCounts"])
     assert "Zeile 5: Unerwarteter Fehler: nur 3 von 21 Feldern" in report_text(result.error_report)
+    assert "Zeile 2: FactSales nicht eingefügt: out_of_range" in report_text(result.error_report)
+    assert (result.flagged, result.refused) == (2, 1)
+    published = Layer(spark, str(tmp_path), WAREHOUSE)
+    assert published.version == 1 and published.report_paths("error_reports") == [result.error_report]
+    assert sum("/error_reports/" in folder for folder in published.unused_folders()) == 1
     assert load()[1] == stored
 
 
@@ -110,4 +116,4 @@ def test_merging_by_delivery_at_once_or_twice_gives_the_same_facts(spark):
         merge_facts(one_by_one, records.where(F.col("load_date") == delivery))
 
     assert rows_of(at_once["FactSales"], "line_key", "revenue_usd") == [("1-10", 3), ("1-20", 100)]
-    assert contents(one_by_one) == contents(at_once)
+    assert contents(one_by_one) | {"MergeCounts": [(0, 3, 1)]} == contents(at_once)

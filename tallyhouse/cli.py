@@ -5,19 +5,24 @@ from __future__ import annotations
 import argparse
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.catalogue import all_queries
 from tallyhouse.operators.frames import constant_table, row_counts
+from tallyhouse.operators.merge import RANGE_WIDTH, key_ranges
 from tallyhouse.plans.clinical import load as clinical
 from tallyhouse.plans.clinical.records import read_practice_files
 from tallyhouse.plans.history.line_store import LINE_STORE, apply_batch
-from tallyhouse.plans.intake.exports import SALES_LAYOUT
+from tallyhouse.plans.intake.exports import INTAKE, SALES_LAYOUT, SALES_LAYOUT_BY_NAME, UNUSUAL_HEADERS, load_by_header
 from tallyhouse.plans.mart import refresh, reports
-from tallyhouse.plans.mart.model import MART
+from tallyhouse.plans.mart.increments import update_mart
+from tallyhouse.plans.mart.model import MART, TOTALS
+from tallyhouse.plans.mart.periods import Period, facts_in
 from tallyhouse.plans.mart.views import create_views
 from tallyhouse.plans.profiling.columns import profile_files
 from tallyhouse.plans.quality import layers
@@ -26,22 +31,24 @@ from tallyhouse.plans.vault.model import VAULT
 from tallyhouse.plans.warehouse import load as warehouse_load
 from tallyhouse.plans.warehouse.model import LOAD_COUNTS, WAREHOUSE
 from tallyhouse.session import build_session
-from tallyhouse.sources.database import Database
-from tallyhouse.sources.delimited import layout_from_header
+from tallyhouse.sources.database import Database, Naming, compact_name, stored_name
+from tallyhouse.sources.database_merge import merge_into
+from tallyhouse.sources.delimited import Layout, layout_from_header
 from tallyhouse.sources.inputs import read_like
 from tallyhouse.sources.layer import Layer
+from tallyhouse.sources.schema import Model
 from tallyhouse.streaming import customers, revenue, validation, warehouse
 from tallyhouse.streaming.feed import arriving_files, start_feed
 
 PASSWORD_VARIABLE = "TALLYHOUSE_DB_PASSWORD"
 
+# Each report on the facts, with the dimensions that it needs.
 REPORTS = {
-    "by-year-country": lambda mart: reports.by_year_and_country(reports.star_join(mart, "DimDate", "DimCountry")),
-    "by-year": lambda mart: reports.by_year(reports.star_join(mart, "DimDate")),
-    "by-month": lambda mart: reports.by_month(reports.star_join(mart, "DimDate")),
-    "top-products": lambda mart: reports.best_sellers(reports.star_join(mart, "DimProduct")),
-    "totals": lambda mart: reports.totals(mart["FactSales"]),
-    "row-counts": reports.table_sizes,
+    "by-year-country": (reports.by_year_and_country, "DimDate", "DimCountry"),
+    "by-year": (reports.by_year, "DimDate"),
+    "by-month": (reports.by_month, "DimDate"),
+    "top-products": (reports.best_sellers, "DimProduct"),
+    "totals": (reports.totals,),
 }
 FEEDS = {
     "validation": validation.FEED,
@@ -49,6 +56,8 @@ FEEDS = {
     "customers": customers.FEED,
     "revenue": revenue.FEED,
 }
+_OTHER_MODELS = (INTAKE, LINE_STORE, clinical.CLINICAL, *(feed.model for feed in FEEDS.values()))
+STORES = layers.MODELS | {model.name: model for model in _OTHER_MODELS}
 
 
 def profile(spark: SparkSession, source: str, any_layout: bool, date_field: list[str]) -> DataFrame:
@@ -59,17 +68,24 @@ def profile(spark: SparkSession, source: str, any_layout: bool, date_field: list
     return found.columns.orderBy("position")
 
 
-def load_warehouse(spark: SparkSession, source: str, root: str) -> DataFrame:
+def load_records(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Store the records of export files by their header names, and list the unusual headers."""
+    intake = Layer(spark, root, INTAKE)
+    load_by_header(intake, source)
+    return intake[UNUSUAL_HEADERS.name]
+
+
+def load_warehouse(spark: SparkSession, source: str, root: str, layout: Layout) -> DataFrame:
     """Validate export files and add them to the normalized warehouse."""
     layer = Layer(spark, root, WAREHOUSE)
-    warehouse_load.load_exports(layer, source)
+    warehouse_load.load_exports(layer, source, layout)
     return layer[LOAD_COUNTS.name]
 
 
-def load_vault(spark: SparkSession, source: str, root: str, load_date: date, reset: bool) -> DataFrame:
+def load_vault(spark: SparkSession, source: str, root: str, load_date: date, layout: Layout, reset: bool) -> DataFrame:
     """Add export files to the Data Vault."""
     vault = Layer(spark, root, VAULT)
-    vault_load.load_exports(vault, source, load_date, reset=reset)
+    vault_load.load_exports(vault, source, load_date, layout=layout, reset=reset)
     return vault_load.tier_summary(vault_load.control_totals(vault))
 
 
@@ -83,26 +99,31 @@ def append_vault(spark: SparkSession, source: str, root: str, source_system: str
     vault_load.load_records(Layer(spark, root, VAULT), read_like(spark, source, "order_lines"), source_system)
 
 
-def upsert_lines(spark: SparkSession, source: str, root: str) -> None:
+def upsert_lines(spark: SparkSession, source: str, root: str, range_width: int) -> None:
     """Apply a batch of typed records in Parquet to the table of current order lines."""
-    apply_batch(Layer(spark, root, LINE_STORE), read_like(spark, source, "order_lines"))
+    apply_batch(Layer(spark, root, _in_ranges(LINE_STORE, range_width)), read_like(spark, source, "order_lines"))
 
 
-def refresh_mart(spark: SparkSession, root: str) -> None:
-    """Rebuild the star mart from the vault."""
+def refresh_mart(spark: SparkSession, root: str, incremental: bool) -> DataFrame:
+    """Rebuild the star mart from the vault, or bring it up to date."""
     mart = Layer(spark, root, MART)
-    refresh.refresh_from_layer(mart, Layer(spark, root, VAULT))
-    refresh.summarize_mart(mart)
+    (update_mart if incremental else refresh.refresh_from_layer)(mart, Layer(spark, root, VAULT))
+    return mart[TOTALS.name]
 
 
-def run(spark: SparkSession, source: str, root: str, load_date: date) -> DataFrame:
+def run(spark: SparkSession, source: str, root: str, load_date: date, layout: Layout) -> DataFrame:
     """Take export files through vault and mart to a report, skipping the layers that are finished."""
-    return refresh.run_chain(spark, source, root, load_date)
+    return refresh.run_chain(spark, source, root, load_date, layout)
 
 
-def report(spark: SparkSession, root: str, report_name: str) -> DataFrame:
+def report(spark: SparkSession, root: str, report_name: str, period: list[date] | None = None) -> DataFrame:
     """Show a standard report on the mart."""
-    return REPORTS[report_name](Layer(spark, root, MART))
+    mart = Layer(spark, root, MART)
+    facts = facts_in(mart, period and Period(*period))
+    if report_name == "row-counts":
+        return reports.table_sizes({**mart, "FactSales": facts})
+    summarize, *dimensions = REPORTS[report_name]
+    return summarize(reports.star_join(mart, *dimensions, facts=facts))
 
 
 def sql(spark: SparkSession, root: str, statement: str) -> DataFrame:
@@ -123,25 +144,34 @@ def reset(spark: SparkSession, root: str, layer: str) -> None:
 
 def unused(spark: SparkSession, root: str, layer: str) -> None:
     """Print the folders of a layer that its current version does not need."""
-    for folder in Layer(spark, root, layers.MODELS[layer]).unused_folders():
+    for folder in Layer(spark, root, STORES[layer]).unused_folders():
         print(folder)
 
 
-def export(spark: SparkSession, root: str, layer: str, url: str, user: str | None) -> DataFrame:
+def export(spark: SparkSession, root: str, layer: str, url: str, user: str | None, column_name: Naming) -> DataFrame:
     """Replace a layer's tables in a relational database."""
-    stored = Layer(spark, root, layers.MODELS[layer])
-    if not stored.version:
-        raise SystemExit(f"Nothing has been published in {stored.path}; the database is left as it is.")
-    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    counts = Database(spark, url, {name: value for name, value in login.items() if value}).export(stored.model, stored)
+    stored = _published(spark, root, layer)
+    counts = Database(spark, url, _login(user), column_name=column_name).export(stored.model, stored)
     return constant_table(spark, list(counts.items()), "name string, row_count bigint")
 
 
-def stream(spark: SparkSession, feed: str, source: str, root: str, every: str | None) -> None:
+def merge_database(
+    spark: SparkSession, root: str, layer: str, url: str, report_folder: str, user: str | None, column_name: Naming
+) -> DataFrame:
+    """Add a layer's rows to a relational database where it lacks their keys, and report the refused ones."""
+    stored, database = _published(spark, root, layer), Database(spark, url, _login(user), column_name=column_name)
+    tables = {name: rows.withColumn("row_key", F.struct(*stored.model[name].key)) for name, rows in stored.items()}
+    outcomes = merge_into(database, stored.model, tables, "row_key", report_folder)
+    counts = [(name, *outcome) for name, outcome in outcomes.items()]
+    return constant_table(spark, counts, "name string, inserted bigint, skipped bigint, refused bigint")
+
+
+def stream(spark: SparkSession, feed: str, source: str, root: str, every: str | None, range_width: int) -> None:
     """Load Parquet files of sales records as they arrive in a folder."""
     chosen = FEEDS[feed]
     records = arriving_files(spark, source, chosen.input_table)
-    start_feed(records, Layer(spark, root, chosen.model), chosen.job, every).awaitTermination()
+    layer = Layer(spark, root, _in_ranges(chosen.model, range_width))
+    start_feed(records, layer, chosen.job, every).awaitTermination()
 
 
 def load_practices(spark: SparkSession, source: str, root: str) -> DataFrame:
@@ -152,13 +182,9 @@ def load_practices(spark: SparkSession, source: str, root: str) -> DataFrame:
     return row_counts(layer)
 
 
-def query(spark: SparkSession, query_name: str, data_dir: str, output: str | None) -> DataFrame | None:
-    """Run a query on the input tables of a data folder, and print its result or write it to a new folder."""
-    result = all_queries()[query_name](spark, data_dir)
-    if output is None:
-        return result
-    result.write.parquet(output)
-    return None
+def query(spark: SparkSession, query_name: str, data_dir: str) -> DataFrame:
+    """Run a query on the input tables of a data folder."""
+    return all_queries()[query_name](spark, data_dir)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -166,45 +192,78 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Build and query a sales warehouse on Spark.")
     parser.add_argument("--rows", type=int, default=200, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
-    choices = {"layer": layers.MODELS, "report_name": REPORTS, "feed": FEEDS, "query_name": sorted(all_queries())}
+    day = date.fromisoformat
 
-    def command(job: Callable, *positional: str) -> argparse.ArgumentParser:
+    def command(job: Callable, *positional: str, **choices: Collection[str]) -> argparse.ArgumentParser:
         added = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
         for name in positional:
             added.add_argument(name, choices=choices.get(name))
+        if get_type_hints(job)["return"] is DataFrame:
+            added.add_argument("--output", help="a new folder for the whole result as Parquet, instead of printing")
         return added
 
     profiling = command(profile, "source")
     profiling.add_argument("--any-layout", action="store_true", help="take the columns from the header")
     profiling.add_argument("--date-field", action="append", default=[], help="a further column to read as dates")
-    command(load_warehouse, "source", "root")
-    vault = command(load_vault, "source", "root")
-    vault.add_argument("--reset", action="store_true", help="drop the vault first")
+    command(load_records, "source", "root")
+    into_warehouse, into_vault, chain = (command(job, "source", "root") for job in (load_warehouse, load_vault, run))
+    into_vault.add_argument("--reset", action="store_true", help="drop the vault first")
+    for dated in (into_vault, chain):
+        dated.add_argument("--load-date", type=day, default=date.today(), help="yyyy-mm-dd, or today")
+    for load in (into_warehouse, into_vault, chain):
+        by_name = {"dest": "layout", "action": "store_const", "const": SALES_LAYOUT_BY_NAME, "default": SALES_LAYOUT}
+        load.add_argument("--by-header", **by_name, help="match fields by their heading and allow quoted line breaks")
     command(merge_facts, "source", "root")
     command(append_vault, "source", "root", "source_system")
-    command(upsert_lines, "source", "root")
-    command(refresh_mart, "root")
-    for dated in (vault, command(run, "source", "root")):
-        dated.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd, or today")
-    command(report, "root", "report_name")
+    streaming = command(stream, "feed", "source", "root", feed=FEEDS)
+    streaming.add_argument("--every", help="such as '5 minutes'; else stop when done")
+    for upserting in (command(upsert_lines, "source", "root"), streaming):
+        upserting.add_argument("--range-width", type=int, default=RANGE_WIDTH, help="orders per partition, if new")
+    command(refresh_mart, "root").add_argument("--incremental", action="store_true", help="keep the sales keys")
+    reporting = command(report, "root", "report_name", report_name=[*REPORTS, "row-counts"])
+    reporting.add_argument("--period", nargs=2, type=day, metavar=("FIRST", "LAST"), help="only these days")
     command(sql, "root", "statement")
     command(audit, "root")
-    command(reset, "root", "layer")
-    command(unused, "root", "layer")
-    command(export, "root", "layer", "url").add_argument("--user", help=f"with a password in ${PASSWORD_VARIABLE}")
-    command(stream, "feed", "source", "root").add_argument("--every", help="such as '5 minutes'; else stop when done")
+    command(reset, "root", "layer", layer=layers.MODELS)
+    command(unused, "root", "layer", layer=STORES)
+    for sending in (
+        command(export, "root", "layer", "url", layer=layers.MODELS),
+        command(merge_database, "root", "layer", "url", "report_folder", layer=layers.MODELS),
+    ):
+        compact = {"dest": "column_name", "action": "store_const", "const": compact_name, "default": stored_name}
+        sending.add_argument("--compact-names", **compact, help="column names such as hubcustomerid and custdescr")
+        sending.add_argument("--user", help=f"with a password in ${PASSWORD_VARIABLE}")
     command(load_practices, "source", "root")
-    command(query, "query_name", "data_dir").add_argument("--output", help="a new folder for the result as Parquet")
+    command(query, "query_name", "data_dir", query_name=sorted(all_queries()))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print its result."""
+    """Run one command, and write its whole result or print the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, rows = options.pop("job"), options.pop("rows")
+    job, rows, output = options.pop("job"), options.pop("rows"), options.pop("output", None)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     result = job(build_session(), **options)
-    if result is not None:
+    if output is not None:
+        result.write.parquet(output)
+    elif result is not None:
         result.show(rows, truncate=False)
+
+
+def _in_ranges(model: Model, width: int) -> Model:
+    ranged = (table.name for table in model.tables if table.partition == key_ranges("order_number"))
+    return model.with_partitions(dict.fromkeys(ranged, key_ranges("order_number", width)))
+
+
+def _published(spark: SparkSession, root: str, layer: str) -> Layer:
+    stored = Layer(spark, root, layers.MODELS[layer])
+    if not stored.version:
+        raise SystemExit(f"Nothing has been published in {stored.path}; the database is left as it is.")
+    return stored
+
+
+def _login(user: str | None) -> dict[str, str]:
+    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return {name: value for name, value in login.items() if value}

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
+from tallyhouse.functions.dates import date_from_key
 from tallyhouse.operators.frames import fill_defaults
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.plans.intake.exports import AMOUNT_FIELDS
 from tallyhouse.plans.intake.lines import LINE_KEY
-from tallyhouse.plans.mart.dimensions import Tables, described
+from tallyhouse.plans.mart.dimensions import Tables, described, members
 from tallyhouse.plans.mart.model import FACT_SALES, REJECTED_FACTS
 from tallyhouse.plans.vault import model as vault_model
 
@@ -26,6 +27,8 @@ _DIMENSION_KEYS = {
     vault_model.SALES_ORG.id: "sales_org_key",
     vault_model.COUNTRY.id: "country_key",
 }
+# A sale that was booked under two categories is two facts, which only their category tells apart.
+FACT_IDENTITY = [*LINE_KEY, *_DIMENSION_KEYS.values(), "category_key"]
 
 
 def rejection(missing_key: Column, no_country: Column, profit: Column, net: Column) -> Column:
@@ -50,27 +53,28 @@ def candidate_facts(vault: Tables) -> DataFrame:
     )
     measured = lookup(sales, described(vault, vault_model.ORDER_LINE), [vault_model.ORDER_LINE.id])
     placed = lookup(measured, countries, [vault_model.SALES_ORG.id], skew_from=sales)
+    days = members(vault, vault_model.DATE).select(vault_model.DATE.id, date_from_key("date_id").alias("order_date"))
+    dated = lookup(placed, days, [vault_model.DATE.id], skew_from=sales)
     reason = rejection(
         missing_key=F.array_contains(F.array(*vault_model.SALES.ids), vault_model.UNKNOWN_ID),
         no_country=F.isnull(vault_model.COUNTRY.id),
         profit=measures.gross_profit(),
         net=measures.net_revenue_usd(),
     )
-    return placed.withColumn("reason", reason).withColumnsRenamed(_DIMENSION_KEYS)
+    keys = _DIMENSION_KEYS | {vault_model.CATEGORY.id: "category_key"}
+    named = dated.withColumn("reason", reason).withColumnsRenamed(keys)
+    return named.select(*FACT_IDENTITY, "order_date", *vault_model.ORDER_LINE.attributes, "reason")
 
 
-def fact_tables(vault: Tables) -> dict[str, DataFrame]:
-    """The fact table, numbered from 1 in order of order number and item, and its quarantine.
+def with_measures(candidates: DataFrame) -> DataFrame:
+    """Add defaults and measures, from unrounded amounts. Everything is rounded once, when it takes a table's types."""
+    measured = fill_defaults(candidates, DEFAULTS).withColumns(measures.net_measures())
+    margin = measures.storable_margin(F.col("gross_profit"), F.col("net_revenue_usd"))
+    return measured.withColumn("gross_profit_margin", margin)
 
-    Measures are derived from unrounded amounts. Everything is rounded once, when it takes the table's types.
-    """
-    order = [*LINE_KEY, *_DIMENSION_KEYS.values()]
+
+def fact_tables(vault: Tables) -> dict[str, DataFrame]:
+    """The fact table, numbered from 1 in order of order number and item, and its quarantine."""
     rejected = F.isnotnull("reason")
-    candidates = candidate_facts(vault).select(*order, *vault_model.ORDER_LINE.attributes, "reason")
-    numbered = number_rows(candidates, order, "sales_key", skip=rejected)
-    measured = fill_defaults(numbered, DEFAULTS).withColumns(measures.net_measures())
-    margin = measures.storable_margin(F.col("gross_profit"), F.col("net_revenue_usd"))
-    return {
-        FACT_SALES.name: measured.where(~rejected).withColumn("gross_profit_margin", margin),
-        REJECTED_FACTS.name: measured.where(rejected),
-    }
+    facts = with_measures(number_rows(candidate_facts(vault), FACT_IDENTITY, "sales_key", skip=rejected))
+    return {FACT_SALES.name: facts.where(~rejected), REJECTED_FACTS.name: facts.where(rejected)}

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from tallyhouse.functions.measures import CENTS, MARGIN
+from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.sources.schema import Field, Model, Table, fields_of
 
 
@@ -92,6 +95,8 @@ FACT_SALES = Table(
     ),
     key=("sales_key",),
     references={dimension.key[0]: dimension.name for dimension in DIMENSIONS},
+    partition="coalesce(year(order_date) * 100 + month(order_date), 0)",
+    internal=(Field("order_date", "date"), Field("category_key", "bigint")),
     comment="One row per sale and country of its organisation, with the newest amounts of its order line",
 )
 
@@ -116,4 +121,25 @@ EXCEEDED_LIMITS = Table(
     comment="Columns with values beyond their declared length or range, which are stored whole all the same",
 )
 
-MART = Model("mart", (*DIMENSIONS, FACT_SALES), logs=(REJECTED_FACTS, AMBIGUOUS_PRODUCTS, EXCEEDED_LIMITS))
+# The figures by which a refresh is signed off.
+ROW_COUNTS = Table("RowCounts", (Field("dimension", "string"), Field("record_count", "bigint")))
+TOTALS = Table(
+    "Totals",
+    (
+        *fields_of("bigint", "total_transactions", "total_quantity"),
+        *fields_of(MONEY_TOTAL, "total_net_revenue_usd", "total_gross_profit"),
+        Field("avg_gross_profit_margin", MARGIN),
+    ),
+)
+YEARLY_SUMMARY = Table(
+    "YearlySummary",
+    (Field("year", "int"), Field("transactions", "bigint"), *fields_of(MONEY_TOTAL, "net_revenue_usd", "gross_profit")),
+)
+SUMMARIES = (ROW_COUNTS, TOTALS, YEARLY_SUMMARY)
+
+MART = Model("mart", (*DIMENSIONS, FACT_SALES), logs=(REJECTED_FACTS, AMBIGUOUS_PRODUCTS, EXCEEDED_LIMITS, *SUMMARIES))
+
+
+def month_partition(day: date) -> int:
+    """The partition of the fact table that holds a day. Facts without a day are in partition 0."""
+    return day.year * 100 + day.month

@@ -10,15 +10,26 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.intake.exports import DELIVERY_ORDER, unpack_exports
 from tallyhouse.plans.mart import dimensions, direct, reports
+from tallyhouse.plans.mart.increments import fact_changes, update_mart
 from tallyhouse.plans.mart.model import FACT_SALES, MART
-from tallyhouse.plans.mart.refresh import refresh_mart, run_chain, summarize_mart
+from tallyhouse.plans.mart.periods import Period, adopt_facts, period_sales
+from tallyhouse.plans.mart.refresh import refresh_mart, run_chain
 from tallyhouse.plans.vault.builders import build_vault
 from tallyhouse.plans.vault.load import load_records
 from tallyhouse.plans.vault.model import CATEGORY, COUNTRY, DATE, HUBS, PRODUCT, SALES_ORG, VAULT, Hub
-from tallyhouse.sources.inputs import read_input, read_inputs
+from tallyhouse.sources.inputs import read_input, read_inputs, read_layer_table
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.scratch import scratch_path
 
+# Deliveries from this day on reach the mart by an update and not by a rebuild.
+FIRST_UPDATE = date(2023, 7, 1)
+REPORTED_PERIODS = {
+    "year": Period(date(2022, 1, 1), date(2022, 12, 31)),
+    "winter": Period(date(2019, 11, 15), date(2020, 2, 29)),
+    "week": Period(date(2023, 6, 5), date(2023, 6, 11)),
+    "all": None,
+}
+
 
 def _vault_around(spark: SparkSession, data_dir: str, *hubs: Hub) -> dimensions.Tables:
     return build_vault(read_input(spark, data_dir, "order_lines"), DELIVERY_ORDER, hubs)
@@ -30,13 +41,36 @@ def _refreshed_mart(spark: SparkSession, vault: dimensions.Tables) -> Layer:
     return mart
 
 
+def _in_declared_types(facts: DataFrame) -> DataFrame:
+    narrow = (field for field in FACT_SALES.fields if field.fits and field.name in facts.columns)
+    return facts.withColumns({field.name: F.col(field.name).cast(field.fits) for field in narrow})
+
+
 def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the vault, rebuild the mart from it, and read the fact table back in its declared types."""
     vault = Layer.scratch(spark, VAULT)
     load_records(vault, read_input(spark, data_dir, "order_lines"), "order_lines")
     mart = _refreshed_mart(spark, vault)
-    summarize_mart(mart)
-    return mart["FactSales"].select(*(F.col(field.name).cast(field.fits or field.type) for field in FACT_SALES.fields))
+    return _in_declared_types(mart["FactSales"])
+
+
+def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build vault and mart from the earlier deliveries, add the later ones, and say what happened to every fact."""
+    records = read_input(spark, data_dir, "order_lines")
+    vault, mart, versions = Layer.scratch(spark, VAULT), Layer.scratch(spark, MART), []
+    earlier = F.col("load_date") < F.lit(FIRST_UPDATE)
+    for deliveries in (earlier, ~earlier):
+        load_records(vault, records.where(deliveries), "order_lines")
+        update_mart(mart, vault)
+        versions.append(mart.snapshot())
+    return _in_declared_types(fact_changes(*versions, vault))
+
+
+def mart_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store another site's facts by month, and report some periods' sales by product, customer and country."""
+    mart = Layer.scratch(spark, MART)
+    adopt_facts(mart, *(read_layer_table(spark, data_dir, "stored_mart", name) for name in ("FactSales", "DimDate")))
+    return period_sales(mart, REPORTED_PERIODS)
 
 
 def export_to_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,11 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.mart.model import MART
 
 
-def star_join(mart: Mapping[str, DataFrame], *dimensions: str) -> DataFrame:
-    """The stored facts with the attributes of the named dimensions."""
-    facts = sales = mart["FactSales"]
+def star_join(mart: Mapping[str, DataFrame], *dimensions: str, facts: DataFrame | None = None) -> DataFrame:
+    """The stored facts, or the given ones, with the attributes of the named dimensions."""
+    sales = facts = mart["FactSales"] if facts is None else facts
     for name in dimensions:
-        sales = lookup(sales, mart[name], MART[name].key, "inner", skew_from=facts)
+        sales = lookup(sales, mart[name], MART[name].key, "inner", skew_from=facts, salt_by=["sales_key"])
     return sales
 
 

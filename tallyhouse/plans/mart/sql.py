@@ -147,3 +147,37 @@ FROM stored_customer_hub LEFT JOIN stored_customer_sat s USING (hub_customer_id)
 WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY hub_customer_id ORDER BY s.load_date DESC) = 1
 """
+
+_BEFORE_THE_UPDATE = _mart("(FROM order_lines WHERE load_date < '2023-07-01')", "load_date DESC, row_num")
+
+# What an update does to every fact. Sales keys are left out, since new facts may get theirs in any order.
+FACT_CHANGES = f"""
+SELECT {", ".join(_SALE)}, country_code AS country,
+       CASE WHEN old.net IS NULL THEN 'inserted' WHEN new.net IS NULL THEN 'deleted'
+            WHEN (old.net, old.profit) != (new.net, new.profit) THEN 'updated' ELSE 'kept' END AS change,
+       new.net AS net_revenue_usd, new.profit AS gross_profit
+FROM ({_BEFORE_THE_UPDATE} FROM facts) AS old FULL JOIN ({FROM_ORDER_LINES} FROM facts) AS new
+USING ({", ".join(_SALE)}, country_code)
+"""
+
+MART_PERIOD_SALES = """
+WITH days AS (
+    SELECT date_key, first(calendar_date ORDER BY row_id) AS fact_day
+    FROM stored_mart WHERE table_name = 'DimDate' GROUP BY date_key
+),
+facts AS (
+    SELECT *, unnest([if(year(fact_day) = 2022, 'year', NULL),
+                      if(fact_day BETWEEN '2019-11-15' AND '2020-02-29', 'winter', NULL),
+                      if(fact_day BETWEEN '2023-06-05' AND '2023-06-11', 'week', NULL), 'all']) AS period
+    FROM stored_mart LEFT JOIN days USING (date_key) WHERE table_name = 'FactSales'
+),
+members AS (
+    SELECT *, unnest(['product', 'customer', 'country']) AS dimension,
+           unnest([product_key, customer_key, country_key]) AS member_key
+    FROM facts WHERE period IS NOT NULL
+)
+SELECT period, dimension, member_key, count(*) AS transactions,
+       sum(coalesce(sales_quantity, 0))::BIGINT AS sales_quantity,
+       sum(coalesce(net_revenue_usd, 0)) AS net_revenue_usd, sum(coalesce(gross_profit, 0)) AS gross_profit
+FROM members GROUP BY period, dimension, member_key
+"""

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.frames import constant_table
 from tallyhouse.plans.intake.exports import DELIVERY_ORDER, FILE_ORDER, read_text_records, unpack_exports
 from tallyhouse.plans.warehouse import load, model, tables
 from tallyhouse.plans.warehouse.error_report import write_error_report
 from tallyhouse.plans.warehouse.validation import clean, error_log, validate
-from tallyhouse.sources.inputs import SALES_FIELDS, read_input, read_inputs
+from tallyhouse.sources.database import compact_name, embedded_database
+from tallyhouse.sources.database_merge import merge_into
+from tallyhouse.sources.inputs import SALES_FIELDS, read_input, read_inputs, read_layer_table
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.scratch import materialize, scratch_path
 
@@ -53,6 +56,26 @@ def warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.with_inserted_flag(before, "FactSales")
 
 
+def warehouse_database_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge another site's warehouse twice into a database inside this process, and say what each run did and left."""
+    layer = model.WAREHOUSE
+    rows = {table.name: read_layer_table(spark, data_dir, "stored_warehouse", table.name) for table in layer.tables}
+    results = []
+    with embedded_database(spark, compact_name) as database:
+        for run in (1, 2):
+            outcomes = merge_into(database, layer, rows, "row_id", scratch_path(spark, "refused-rows"))
+            for table in layer.tables:
+                revenue = database.total(table, "revenue_usd") if "revenue_usd" in table.columns else None
+                held = database.count(table), database.columns(table), revenue
+                results.append((run, table.name, *outcomes[table.name], *held))
+    return constant_table(
+        spark,
+        results,
+        "run int, table_name string, inserted bigint, skipped bigint, refused bigint, "
+        "row_count bigint, column_names array<string>, revenue_usd decimal(38,6)",
+    )
+
+
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say why each delivered record that does not become a fact is left out, and quarantine the unfit ones."""
     records, stored_facts = read_inputs(spark, data_dir, "export_records", "stored_facts")

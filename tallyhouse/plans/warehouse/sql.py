@@ -13,6 +13,8 @@ from tallyhouse.plans.intake.sql import (
     strict_date,
     trim,
 )
+from tallyhouse.plans.warehouse.model import WAREHOUSE
+from tallyhouse.sources.schema import Table
 
 _CLEAN_FIELDS = (
     {name: present(name) for name in FIELDS}
@@ -168,3 +170,36 @@ FROM products p LEFT JOIN categories g ON g.prod_cat = p.prod_cat
 """
 
 WH_FACT_SALES = f"{FROM_DELIVERIES} SELECT {_FACT_COLUMNS} FROM facts"
+
+
+def _sent(table: Table) -> str:
+    """A table's rows, with whether each keeps its limits and has its parents, and the first of its key that does."""
+    (key,) = table.key
+    short = (f"coalesce(length({field.name}), 0) <= {field.max_length}" for field in table.fields if field.max_length)
+    found = (
+        f"({column} IS NULL OR {column} IN (SELECT {column} FROM sent_{parent} WHERE row_id = winner))"
+        for column, parent in table.references.items()
+    )
+    return f"""sent_{table.name} AS (
+    SELECT *, min(row_id) FILTER (fits AND has_parents) OVER (PARTITION BY {key}) AS winner
+    FROM (SELECT *, {" AND ".join([f"{key} IS NOT NULL", *short])} AS fits,
+                 {" AND ".join(["true", *found])} AS has_parents
+          FROM stored_warehouse WHERE table_name = '{table.name}')
+)"""
+
+
+def _outcome(table: Table, run: int) -> str:
+    names = ["orderitem" if column == "line_key" else column.replace("_", "") for column in table.columns]
+    revenue = "revenue_usd" if "revenue_usd" in table.columns else "NULL::DECIMAL(19, 6)"
+    return f"""
+SELECT {run} AS run, '{table.name}' AS table_name, count(*) FILTER ({run} = 1 AND row_id = winner) AS inserted,
+       count(winner) FILTER (fits AND ({run} = 2 OR row_id > winner)) AS skipped,
+       count(*) - inserted - skipped AS refused, count(*) FILTER (row_id = winner) AS row_count,
+       {names} AS column_names, sum({revenue}) FILTER (row_id = winner) AS revenue_usd
+FROM sent_{table.name}
+"""
+
+
+WAREHOUSE_DATABASE_MERGE = f"WITH {', '.join(map(_sent, WAREHOUSE.tables))}" + "UNION ALL".join(
+    _outcome(table, run) for run in (1, 2) for table in WAREHOUSE.tables
+)

@@ -3,23 +3,37 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from decimal import Decimal
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import absent_from
 from tallyhouse.sources.files import TemporaryFolder
 from tallyhouse.sources.schema import Field, Model, Table
-from tallyhouse.sources.scratch import shared_folder
+from tallyhouse.sources.scratch import materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
 BATCH_ROWS = 5000
 _ATTEMPTS_PER_TABLE = 3
+_LENGTH = " length"
+
+Naming = Callable[[str, str], str]
+
+# The columns whose compact name does not follow from the stored one.
+_COMPACT_NAMES = {
+    ("FactSales", "line_key"): "orderitem",
+    ("hubdate", "date_id"): "date",
+    ("hubproductcategory", "prod_cat"): "productcatid",
+    ("satproduct", "division"): "divisioncode",
+    ("DimDate", "calendar_date"): "date",
+}
 
 # No log file in the working folder, no waiting for the disk, cached indexes, and writers that wait for locks.
 _DERBY_SETTINGS = {
@@ -34,41 +48,86 @@ def _quoted(*names: str) -> str:
     return ", ".join(f'"{name.lower()}"' for name in names)
 
 
+def stored_name(table: str, column: str) -> str:
+    """A column's name as the layers store it."""
+    return column
+
+
+def compact_name(table: str, column: str) -> str:
+    """A column's name in the databases that users already query: mostly the stored one without its underscores."""
+    return _COMPACT_NAMES.get((table, column), column.replace("_", ""))
+
+
 @dataclass(frozen=True)
 class Database:
     """A database whose JDBC library is on Spark's class path.
 
-    ``properties`` hold such things as user and password. ``connections`` limits the writers of one table.
+    ``properties`` hold such things as user and password. ``connections`` limits the readers and writers of one
+    table. ``column_name`` gives the database's name for a column, from the names of its table and its own.
     """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    column_name: Naming = stored_name
 
     def export(self, model: Model, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Drop and recreate the model's tables, fill them parents first, and return the database's row counts."""
-        self.recreate(model)
+        self.execute(*(f"DROP TABLE {_quoted(table.name)}" for table in reversed(model.tables) if self._has(table)))
+        self.create_absent(model)
         for table in model.tables:
-            self._fill(table, tables[table.name])
+            self.insert(table, tables[table.name])
         return {table.name: self.count(table) for table in model.tables}
 
-    def recreate(self, model: Model) -> None:
-        """Replace the model's tables by empty ones with their primary, unique and foreign keys."""
-        drops = [f"DROP TABLE {_quoted(table.name)}" for table in reversed(model.tables) if self._has(table)]
-        self.execute(*drops, *map(self.create_statement, model.tables))
+    def create_absent(self, model: Model) -> None:
+        """Create those of the model's tables that the database lacks, with their primary, unique and foreign keys."""
+        self.execute(*(self.create_statement(table) for table in model.tables if not self._has(table)))
 
     def create_statement(self, table: Table) -> str:
         """The ``CREATE TABLE`` statement. Only keys are constrained, so attributes arrive whole, null or long."""
-        parts = [f"{_quoted(column.name)} {self._column_type(table, column)}" for column in table.fields]
-        parts.append(f"PRIMARY KEY ({_quoted(*table.key)})")
-        parts += [f"UNIQUE ({_quoted(column)})" for column in table.unique]
+        names, measured = self._names(table), self._measured(table)
+
+        def key(*columns: str) -> str:
+            lengths = (names[column] + _LENGTH for column in columns if column in measured)
+            return _quoted(*(names[column] for column in columns), *lengths)
+
+        def declared(column: str, sql_type: str, suffix: str = "") -> str:
+            return f"{_quoted(names[column] + suffix)} {sql_type}" + (" NOT NULL" if column in table.key else "")
+
+        parts = [declared(column.name, self._column_type(table, column)) for column in table.fields]
+        parts += [
+            declared(column, f"INT GENERATED ALWAYS AS (LENGTH({_quoted(names[column])}))", _LENGTH)
+            for column in measured
+        ]
+        parts.append(f"PRIMARY KEY ({key(*table.key)})")
+        parts += [f"UNIQUE ({key(column)})" for column in table.unique]
         parts += [
-            f"FOREIGN KEY ({_quoted(column)}) REFERENCES {_quoted(parent)} ON DELETE RESTRICT ON UPDATE RESTRICT"
+            f"FOREIGN KEY ({key(column)}) REFERENCES {_quoted(parent)} ON DELETE RESTRICT ON UPDATE RESTRICT"
             for column, parent in table.references.items()
         ]
         return f"CREATE TABLE {_quoted(table.name)} ({', '.join(parts)})"
 
+    def insert(self, table: Table, rows: DataFrame) -> None:
+        """Insert rows whose keys are distinct and not stored yet, in batches.
+
+        A task that commits and is then lost collides with its own retry. The rows that are still absent are then
+        sent again.
+        """
+        absent = rows = table.conform(rows)
+        for attempt in range(1, _ATTEMPTS_PER_TABLE + 1):
+            try:
+                for part in self._insertable(table, absent):
+                    writer = part.withColumnsRenamed(self._names(table)).write
+                    writer = writer.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
+                    writer.jdbc(self.url, _quoted(table.name), "append", dict(self.properties))
+                return
+            except Py4JJavaError:
+                if attempt == _ATTEMPTS_PER_TABLE:
+                    raise
+                log.warning("Writing %s failed; sending the rows that have not arrived again", table.name)
+                absent = materialize(absent_from(rows, self.read(table), table.key))
+
     def execute(self, *statements: str) -> None:
         """Run statements that return no rows."""
         with self._connect() as connection:
@@ -77,40 +136,49 @@ class Database:
 
     def count(self, table: Table) -> int:
         """The number of rows of a table, counted by the database."""
+        return self._value(f"SELECT COUNT(*) FROM {_quoted(table.name)}")
+
+    def total(self, table: Table, column: str) -> Decimal | None:
+        """The sum of a column, added up by the database; null without values."""
+        return self._value(f"SELECT SUM({_quoted(self._names(table)[column])}) FROM {_quoted(table.name)}")
+
+    def columns(self, table: Table) -> list[str]:
+        """The names of a table's columns as the database lists them, without those that it computes itself."""
         with self._connect() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {_quoted(table.name)}")
-            result.next()
-            return result.getLong(1)
+            listed = connection.getMetaData().getColumns(None, connection.getSchema(), table.name.lower(), None)
+            names = []
+            while listed.next():
+                if listed.getString("IS_GENERATEDCOLUMN") != "YES":
+                    names.append(listed.getString("COLUMN_NAME"))
+            return names
 
     def read(self, table: Table) -> DataFrame:
-        """A table as the database holds it."""
-        return self.spark.read.jdbc(self.url, _quoted(table.name), properties=dict(self.properties))
+        """A table as the database holds it, under the model's names. A numeric key is read in ranges, side by side."""
+        names, reader = self._names(table), self.spark.read.option("fetchsize", BATCH_ROWS)
+        numeric = [column for column in (*table.key, *table.references) if table[column].type in ("int", "bigint")]
+        if numeric:
+            column, source = _quoted(names[numeric[0]]), _quoted(table.name)
+            low, high = (self._value(f"SELECT {end}({column}) FROM {source}") or 0 for end in ("MIN", "MAX"))
+            reader.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections)
+        rows = reader.jdbc(self.url, _quoted(table.name), properties=dict(self.properties))
+        return rows.select(*(F.col(names[column]).alias(column) for column in table.columns))
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    def _names(self, table: Table) -> dict[str, str]:
+        return {column: self.column_name(table.name, column) for column in table.columns}
+
+    def _measured(self, table: Table) -> list[str]:
+        """Derby ignores trailing blanks when it compares text, so there a text key comes with its length."""
+        indexed = dict.fromkeys((*table.key, *table.unique, *table.references))
+        return [column for column in indexed if self._is_derby and table[column].type == "string"]
+
     def _column_type(self, table: Table, column: Field) -> str:
-        sql_type = column.type.upper()
-        if column.type == "string":
-            indexed = column.name in (*table.key, *table.unique, *table.references)
-            sql_type = ("VARCHAR(32672)" if indexed else "CLOB") if self._is_derby else "TEXT"
-        return f"{sql_type} NOT NULL" if column.name in table.key else sql_type
-
-    def _fill(self, table: Table, rows: DataFrame) -> None:
-        """Insert the rows. A task that commits and is then lost collides with its own retry, so start over."""
-        for attempt in range(1, _ATTEMPTS_PER_TABLE + 1):
-            try:
-                for part in self._insertable(table, table.conform(rows)):
-                    part.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections).jdbc(
-                        self.url, _quoted(table.name), "append", dict(self.properties)
-                    )
-                return
-            except Py4JJavaError:
-                if attempt == _ATTEMPTS_PER_TABLE:
-                    raise
-                log.warning("Writing %s failed; emptying it for another attempt", table.name)
-                self.execute(f"DELETE FROM {_quoted(table.name)}")
+        if column.type != "string":
+            return column.type.upper()
+        return ("VARCHAR(32672)" if column.name in self._measured(table) else "CLOB") if self._is_derby else "TEXT"
 
     def _insertable(self, table: Table, rows: DataFrame) -> list[DataFrame]:
         """Spark sends Derby null text as a CLOB, which a key column refuses; such rows leave the column out."""
@@ -121,6 +189,12 @@ class Database:
                 parts = [half for part in parts for half in (part.where(~absent), part.where(absent).drop(column))]
         return parts
 
+    def _value(self, query: str) -> object:
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return result.getObject(1)
+
     def _has(self, table: Table) -> bool:
         with self._connect() as connection:
             return connection.getMetaData().getTables(None, connection.getSchema(), table.name.lower(), None).next()
@@ -134,7 +208,7 @@ class Database:
 
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
+def embedded_database(spark: SparkSession, column_name: Naming = stored_name) -> Iterator[Database]:
     """A throwaway Derby database inside this process, for rehearsing an export. It opens no port.
 
     Other processes cannot see it, so it needs a local session. On a cluster, export to a real database.
@@ -147,7 +221,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     with _system_properties(spark, _DERBY_SETTINGS):
         Database(spark, f"{url};create=true").execute()
         try:
-            yield Database(spark, url)
+            yield Database(spark, url, column_name=column_name)
         finally:
             # Derby confirms a shutdown by raising.
             with suppress(Py4JJavaError):

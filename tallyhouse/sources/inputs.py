@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The fields of a sales record in export order, with the types they have once they are converted.
 SALES_FIELDS = {
@@ -49,6 +50,23 @@ SCHEMAS = {
     ),
     "diagnosis_groups": "code_from string, code_to string, chapter bigint, title string",
     "diagnosis_chapters": "chapter bigint, title string",
+    # Whole layers that another site loaded: the rows of all their tables, each under its table's name.
+    "stored_warehouse": (
+        "row_id bigint, table_name string, country_code string, country_name string, sales_org_id string, "
+        "sales_org_code string, customer_id bigint, cust_descr string, city string, date_id int, date date, "
+        "year int, month int, day int, order_number bigint, currency string, revenue decimal(19,6), "
+        "discount decimal(19,6), cat_descr string, prod_cat_id string, product_id string, prod_descr string, "
+        "division_code string, line_key string, sales_quantity int, unit_of_measure string, "
+        "revenue_usd decimal(19,6), discount_usd decimal(19,6), costs_usd decimal(19,6)"
+    ),
+    "stored_mart": (
+        "row_id bigint, table_name string, date_key bigint, calendar_date date, sales_key bigint, "
+        "customer_key bigint, product_key bigint, sales_org_key bigint, country_key bigint, order_number bigint, "
+        "order_item int, sales_quantity int, unit_of_measure string, revenue decimal(15,2), discount decimal(15,2), "
+        "revenue_usd decimal(15,2), discount_usd decimal(15,2), costs_usd decimal(15,2), currency string, "
+        "net_revenue decimal(15,2), net_revenue_usd decimal(15,2), gross_profit decimal(15,2), "
+        "gross_profit_margin decimal(5,2)"
+    ),
 }
 
 
@@ -70,3 +88,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_input(spark, data_dir, name) for name in names]
+
+
+def read_layer_table(spark: SparkSession, data_dir: str, layer: str, table: str) -> DataFrame:
+    """The rows of one table of an input that holds a whole layer."""
+    return read_input(spark, data_dir, layer).where(F.col("table_name") == table)

@@ -6,11 +6,14 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.catalogue import Query
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import SCHEMAS, input_path
 from tallyhouse.sources.layer import Snapshot
+from tests.result_types import RESULT_TYPES
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -43,6 +46,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest task holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash(*rows.columns))).collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets. Only floating-point numbers have any tolerance."""
     actual, expected = in_order(actual), in_order(expected)
@@ -51,6 +60,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def typed_result(query: Query, spark: SparkSession, data_dir: str) -> DataFrame:
+    """A query's result, which must have the columns and types that are declared for it, if any are."""
+    result = query(spark, data_dir)
+    if query.__name__ in RESULT_TYPES:
+        assert ", ".join(f"{name} {sql_type}" for name, sql_type in result.dtypes) == RESULT_TYPES[query.__name__]
+    return result
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """The frame has the columns and rows of the DuckDB query."""
     columns, expected = run_sql(data_dir, sql)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -12,12 +12,9 @@ import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.intake.exports import HEADER
 from tallyhouse.sources.inputs import SALES_FIELDS, SCHEMAS, input_path
 
-HEADER = (
-    "OrderNumber;OrderItem;Date;Customer;CustDescr;City;SalesOrg;Country;Product;ProdDescr;ProdCat;CatDescr;"
-    "Division;SalesQuantity;UnitOfMeasure;Revenue;Currency;Discount;RevenueUSD;DiscountUSD;CostsUSD"
-)
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 MARCH, APRIL, MAY = date(2021, 3, 3), date(2021, 4, 3), date(2021, 5, 3)
 
@@ -32,7 +29,9 @@ _ARROW_TYPES = {
     "double": pyarrow.float64(),
     "date": pyarrow.date32(),
     "string": pyarrow.string(),
+    "decimal(5,2)": pyarrow.decimal128(5, 2),
     "decimal(13,2)": pyarrow.decimal128(13, 2),
+    "decimal(15,2)": pyarrow.decimal128(15, 2),
     "decimal(19,6)": pyarrow.decimal128(19, 6),
 }
 
@@ -72,7 +71,7 @@ def export_line(**change: str) -> str:
 
 def write_export(folder: Path, name: str, *lines: str) -> str:
     """Write an export file and return its folder."""
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_text("\n".join([HEADER, *lines]) + "\n", encoding="utf-8")
     return str(folder)
 
@@ -130,6 +129,8 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
             for first, last, chapter in [("I10", "I15", 9), ("E70", "E90", 4), ("E00", "E78", 44), ("H40", "H25", 7)]
         ],
         "diagnosis_chapters": [{"chapter": 9, "title": "Heart"}, {"chapter": 4, "title": "Metabolism"}],
+        "stored_warehouse": _stored_warehouse(random),
+        "stored_mart": _stored_mart(random),
     }
 
 
@@ -219,6 +220,7 @@ def _export_lines(random: Random) -> list[dict]:
         "a 100%+ü=.csv": [HEADER, "", *(line() for _ in range(200))],
         "_empty header.csv": ["", *(line() for _ in range(20))],
         "header only.csv": [HEADER],
+        "z" * 251 + ".csv": [HEADER, export_line()],
     }
     rows = [
         {"file_name": name, "line_no": 5 + 3 * place, "line_text": text}
@@ -252,3 +254,39 @@ def _practice_rows(random: Random, kind: str) -> list[dict]:
         for _ in range(300)
     ]
     return rows + random.choices(rows, k=60)
+
+
+def _stored_warehouse(random: Random) -> list[dict]:
+    """Few keys, which come again, go missing, or differ only by case and padding."""
+    tables = ["Country", "SalesOrg", "Customer", "Date", "Order", "ProductCategory", "Product", "FactSales", "country"]
+    keys = ["A", "A", "A ", "a", " A", "B", "C", "", " ", None, "x" * 254, "\N{BICYCLE}" * 254, "x" * 255]
+    text_keys = ("country_code", "sales_org_id", "prod_cat_id", "product_id", "line_key")
+    return [
+        {
+            "row_id": row_id,
+            "table_name": random.choice(tables),
+            **{column: random.choice(keys) for column in text_keys},
+            **{column: random.choice([None, *range(12)]) for column in ("customer_id", "date_id", "order_number")},
+            **{column: _mostly(random, "text", _ODD_TEXT) for column in ("city", "cat_descr", "unit_of_measure")},
+            "revenue_usd": random.choice([None, "1.000001", "-20.5"]),
+        }
+        for row_id in random.sample(range(-100, 1000), 250)
+    ]
+
+
+def _stored_mart(random: Random) -> list[dict]:
+    """Days on both sides of the reported periods' ends, under keys that repeat or are missing."""
+    ends = [date(2022, 1, 1), date(2022, 12, 31), date(2019, 11, 15), date(2020, 2, 29), date(2023, 6, 11)]
+    days = [None, *(end + timedelta(days=step) for end in ends for step in (-1, 0, 1))]
+    return [
+        {
+            "row_id": row_id,
+            "table_name": random.choice(["DimDate", "FactSales", "FactSales", "FactSales", "factsales"]),
+            "date_key": random.choice([None, *range(60)]),
+            "calendar_date": random.choice(days),
+            **{key: _hot(random, [1, 2, 3, None]) for key in ("sales_key", "customer_key", "product_key")},
+            "sales_quantity": random.choice([None, 2, 2**31 - 1]),
+            "net_revenue_usd": random.choice([None, "9.99", "-0.01"]),
+        }
+        for row_id in random.sample(range(1000), 500)
+    ]

@@ -10,13 +10,14 @@ from tallyhouse.cli import main
 from tallyhouse.plans.clinical.load import CLINICAL
 from tallyhouse.plans.clinical.records import read_catalogue_file
 from tallyhouse.plans.history.line_store import LINE_STORE
+from tallyhouse.plans.intake.exports import HEADER
 from tallyhouse.plans.vault.model import VAULT
 from tallyhouse.plans.warehouse.model import WAREHOUSE
 from tallyhouse.sources.database import embedded_database
 from tallyhouse.sources.layer import Layer
 from tallyhouse.streaming.revenue import LIVE_REVENUE
 from tests.comparing import contents, rows_of
-from tests.made_up import export_line, export_records, order_lines, write_export
+from tests.made_up import APRIL, export_line, export_records, order_lines, write_export
 
 
 @pytest.fixture
@@ -42,7 +43,12 @@ def test_from_export_files_to_reports_and_a_database(spark, tallyhouse, tmp_path
     assert "|Bell|" in tallyhouse("sql", root, "SELECT ProductName FROM DimProduct WHERE ProductCategoryID = 'ACC'")
     assert "|mart|DimCustomer|length|city|1|" in tallyhouse("audit", root)
     with embedded_database(spark) as database:
-        assert "|FactSales|2|" in tallyhouse("export", root, "mart", database.url)
+        assert "|FactSales|2|" in tallyhouse("export", root, "mart", database.url, "--compact-names")
+        merged = tallyhouse("merge-database", root, "mart", database.url, tmp_path / "refused", "--compact-names")
+        assert "|FactSales|0|2|0|" in merged
+    for command, rows in {("sql", "SELECT * FROM range(300)"): 300, ("report", "row-counts"): 6, ("audit",): 1}.items():
+        tallyhouse(command[0], root, *command[1:], "--output", tmp_path / command[0])
+        assert spark.read.parquet(str(tmp_path / command[0])).count() == rows
 
     assert tallyhouse("unused", root, "mart") == ""
     tallyhouse("reset", root, "mart")
@@ -67,6 +73,18 @@ def test_loads_from_parquet(spark, tallyhouse, tmp_path, command, records, model
     assert Layer(spark, str(tmp_path), model)[table].count() == 1
 
 
+def test_a_file_with_swapped_columns_loads_by_its_header(spark, tallyhouse, tmp_path):
+    header = HEADER.replace("Revenue;Currency;Discount", "Discount;Currency;Revenue")
+    (tmp_path / "export.csv").write_text("\n".join([header, export_line(revenue="9", discount="90", city='"A\nB"')]))
+
+    assert "|reordered|[]|[]|[Discount,Revenue]|" in tallyhouse("load-records", tmp_path / "export.csv", tmp_path)
+    tallyhouse("load-warehouse", tmp_path / "export.csv", tmp_path, "--by-header")
+
+    warehouse = Layer(spark, str(tmp_path), WAREHOUSE)
+    assert rows_of(warehouse["Order"], "revenue", "discount") == [(90, 9)]
+    assert rows_of(warehouse["Customer"], "city") == [("A\nB",)]
+
+
 def test_profiling_a_file_by_its_own_header(tallyhouse, tmp_path):
     text = 'Id;"Price; net";Seen on;id;;Row num\n1;2,5;3.2.2022;x;;7\n'
     (tmp_path / "a b+c.csv").write_bytes(text.encode("utf-8-sig"))
@@ -90,10 +108,11 @@ def test_a_mistyped_root_does_not_empty_the_database(tallyhouse, tmp_path):
 
 
 def test_a_stream_picks_up_files_that_arrived_since_its_last_run(spark, tallyhouse, tmp_path):
-    for item in (10, 20):
-        order_lines(spark, {"order_item": item}).write.mode("append").parquet(str(tmp_path / "inbox"))
-        tallyhouse("stream", "revenue", tmp_path / "inbox", tmp_path)
+    for batch in ([{}], [{"order_item": 20}, {"load_date": APRIL}]):
+        order_lines(spark, *batch).write.mode("append").parquet(str(tmp_path / "inbox"))
+        tallyhouse("stream", "revenue", tmp_path / "inbox", tmp_path, "--range-width", 1)
 
+    assert tallyhouse("unused", tmp_path, "live_revenue").count("/counted_lines/") == 1
     assert rows_of(Layer(spark, str(tmp_path), LIVE_REVENUE)["monthly_revenue"]) == [(2021, 2, "DN00", 2, 180, 60)]
 
 

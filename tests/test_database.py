@@ -6,12 +6,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.operators.frames import constant_table
 from tallyhouse.plans.intake.exports import DELIVERY_ORDER
 from tallyhouse.plans.vault.model import CUSTOMER
 from tallyhouse.plans.warehouse import tables
 from tallyhouse.plans.warehouse.model import COUNTRY, WAREHOUSE
 from tallyhouse.plans.warehouse.validation import clean
-from tallyhouse.sources.database import Database, embedded_database
+from tallyhouse.sources.database import Database, compact_name, embedded_database
+from tallyhouse.sources.database_merge import Outcome, merge_into
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.schema import Model
 from tests.comparing import rows_of
@@ -39,7 +41,7 @@ def test_rows_arrive_whole_once_and_under_enforced_keys(spark, warehouse):
                 database.execute(forbidden)
 
 
-def test_a_write_that_collides_with_its_own_first_attempt_starts_over(spark, warehouse, monkeypatch):
+def test_a_write_that_collides_with_its_own_first_attempt_sends_only_the_rest(spark, warehouse, monkeypatch):
     write = DataFrameWriter.jdbc
 
     def committed_then_retried(*arguments):
@@ -52,6 +54,32 @@ def test_a_write_that_collides_with_its_own_first_attempt_starts_over(spark, war
         assert database.export(Model("countries", (COUNTRY,)), warehouse) == {"Country": 1}
 
 
+def test_an_export_can_use_the_names_that_users_already_query(spark, warehouse):
+    with embedded_database(spark, compact_name) as database:
+        database.export(WAREHOUSE, warehouse)
+
+        assert database.columns(WAREHOUSE["Customer"]) == ["customerid", "countrycode", "custdescr", "city"]
+        assert database.columns(WAREHOUSE["FactSales"])[0] == "orderitem"
+        assert rows_of(database.read(WAREHOUSE["FactSales"])) == rows_of(warehouse["FactSales"])
+
+
+def test_a_merge_changes_no_stored_row_and_reports_the_refused_ones(spark, tmp_path):
+    def countries(*rows):
+        return {"Country": constant_table(spark, rows, f"row_id int, {COUNTRY.ddl}")}
+
+    model = Model("countries", (COUNTRY,))
+    with embedded_database(spark) as database:
+        merge_into(database, model, countries((1, "DE", "stored")), "row_id", f"{tmp_path}/first")
+        offered = countries((1, "DE", "other"), (2, "DE ", "x" * 255), (3, "DE ", "padded"), (4, None, "keyless"))
+        outcomes = merge_into(database, model, offered, "row_id", f"{tmp_path}/second")
+
+        assert outcomes == {"Country": Outcome(inserted=1, skipped=1, refused=2)}
+        assert rows_of(database.read(COUNTRY)) == [("DE", "stored"), ("DE ", "padded")]
+    report = "".join(part.read_text() for part in sorted(tmp_path.glob("second/part-*"))).splitlines()
+    assert report[0] == "Refused rows: 2" and report[1].startswith("Country\tlength on country_name\t")
+    assert report[2] == 'Country\tnot_null on country_code\t{"country_code":null,"country_name":"keyless"}'
+
+
 def test_other_databases_get_standard_types(spark):
     statement = Database(spark, "jdbc:postgresql://example.invalid/sales").create_statement(CUSTOMER.satellite)
 

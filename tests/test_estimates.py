@@ -15,7 +15,7 @@ from tallyhouse.plans.analytics.queries import approx_active_customers, approx_m
 from tallyhouse.plans.intake.sql import CURRENT_LINES, MARGIN
 from tallyhouse.plans.profiling.dependencies import discover
 from tallyhouse.plans.profiling.queries import STRUCTURAL_COLUMNS, approx_column_cardinality, dependency_discovery
-from tests.comparing import in_order, rows_of, run_sql
+from tests.comparing import in_order, rows_of, run_sql, typed_result
 
 
 @pytest.fixture(params=["sample_dir", "hostile_dir", "empty_dir"])
@@ -46,7 +46,7 @@ def minimal_dependencies(columns, rows, tolerance):
 
 
 def test_cardinalities(spark, data_dir):
-    estimates = approx_column_cardinality(spark, data_dir).collect()
+    estimates = typed_result(approx_column_cardinality, spark, data_dir).collect()
 
     assert len({row.column_set for row in estimates}) == 24
     for columns, non_null, estimate in estimates:
@@ -61,7 +61,7 @@ def test_active_customers(spark, data_dir):
                 WHERE sales_org IS NOT NULL AND order_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL"""
     buyers = {(organisation, month): ids for organisation, month, ids in run_sql(data_dir, bought)[1]}
 
-    estimates = approx_active_customers(spark, data_dir).collect()
+    estimates = typed_result(approx_active_customers, spark, data_dir).collect()
 
     assert len(estimates) == len(buyers)
     for organisation, first_day, in_month, in_year in estimates:
@@ -74,7 +74,7 @@ def test_margin_quantiles(spark, data_dir):
     exact = f"SELECT prod_cat, list_sort(list({MARGIN})) FROM {CURRENT_LINES} WHERE net > 0 GROUP BY prod_cat"
     margins = dict(run_sql(data_dir, exact)[1])
 
-    estimates = approx_margin_quantiles(spark, data_dir).collect()
+    estimates = typed_result(approx_margin_quantiles, spark, data_dir).collect()
 
     assert {row.prod_cat: row.line_count for row in estimates} == {key: len(found) for key, found in margins.items()}
     for category, count, *quantiles in estimates:
@@ -89,7 +89,7 @@ def test_dependencies_of_the_sales_records(spark, data_dir):
 
     expected = minimal_dependencies(columns, rows, Fraction(2, 100))
 
-    assert rows_of(dependency_discovery(spark, data_dir)) == in_order(
+    assert rows_of(typed_result(dependency_discovery, spark, data_dir)) == in_order(
         (",".join(determinant), dependent, violations) for (determinant, dependent), violations in expected.items()
     )
 

@@ -6,13 +6,14 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.history.line_store import LINE_STORE, apply_batch
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.layer import Layer
 from tallyhouse.streaming import customers, queries, revenue, sql, validation, warehouse
 from tallyhouse.streaming.feed import apply_once, arriving_files, start_feed
-from tests.comparing import assert_matches_sql, contents, rows_of
+from tests.comparing import assert_matches_sql, contents, rows_of, typed_result
 from tests.made_up import APRIL, MARCH, MAY, order_lines
 
 
@@ -77,7 +78,7 @@ def test_a_customer_keeps_their_id_when_an_earlier_record_comes_last(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_streamed_customers_get_dense_ids_and_their_first_versions(spark, hostile_dir):
-    result = queries.stream_vault_customers(spark, hostile_dir)
+    result = typed_result(queries.stream_vault_customers, spark, hostile_dir)
 
     assert_matches_sql(result.drop("hub_customer_id"), hostile_dir, sql.CUSTOMER_VERSIONS)
     ids, known = zip(*rows_of(result.select("hub_customer_id", "customer_id").distinct()))
@@ -101,3 +102,16 @@ def test_a_backfill_a_stop_and_a_repeat_leave_the_newest_versions(spark, stop_be
     shown = ("order_number", "load_date", "first_load_date", "costs_usd")
     assert rows_of(store["current_lines"], *shown) == [(1, MAY, MARCH, None), (5_000_000, MARCH, MARCH, 60)]
     assert rows_of(store["keyless_records"], "load_date", "row_num") == [(MARCH, 3)]
+
+
+def test_one_correction_rewrites_a_small_part_of_a_large_table(spark, data_root):
+    records, store = read_input(spark, f"{data_root}/sf0.1", "order_lines"), Layer.scratch(spark, LINE_STORE)
+    correction = records.dropna().orderBy("row_num").limit(1).withColumn("load_date", F.lit(date(2030, 1, 1)))
+    written = []
+
+    for batch in (records, correction, correction):
+        before = store.snapshot()
+        apply_batch(store, batch)
+        written.append(store.added_since(before, "current_lines").count())
+
+    assert 0 < written[1] < written[0] / 10 and written[2] == 0

@@ -7,18 +7,20 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.cli import REPORTS
+from tallyhouse import cli
 from tallyhouse.plans.intake.exports import DELIVERY_ORDER
 from tallyhouse.plans.mart import queries, sql
+from tallyhouse.plans.mart.increments import fact_changes, update_mart
 from tallyhouse.plans.mart.model import MART
 from tallyhouse.plans.mart.refresh import refresh_mart, run_chain
 from tallyhouse.plans.mart.views import create_views
 from tallyhouse.plans.vault.builders import build_vault
+from tallyhouse.plans.vault.load import load_records
 from tallyhouse.plans.vault.model import VAULT
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.layer import Layer
-from tests.comparing import assert_matches_sql, contents, physical_plan, rows_of, run_sql
-from tests.made_up import APRIL, MARCH, export_line, order_lines, write_export
+from tests.comparing import assert_matches_sql, contents, physical_plan, rows_of, run_sql, typed_result
+from tests.made_up import APRIL, MARCH, MAY, export_line, order_lines, write_export
 
 AMOUNTS = ("revenue", "discount", "revenue_usd", "discount_usd", "costs_usd")
 
@@ -75,23 +77,86 @@ def test_measures_defaults_rejects_and_a_second_refresh(spark):
     assert contents(mart) == stored
 
 
-def test_the_chain_resumes_after_the_vault_and_takes_a_later_delivery(spark, tmp_path, stop_before_publish):
+def test_a_chain_stopped_at_any_publish_shows_old_or_new_totals_and_resumes(spark, tmp_path, stop_before_publish):
     march = write_export(tmp_path / "march", "export.csv", export_line(), export_line(order_item="20"))
-    april = write_export(tmp_path / "april", "export.csv", export_line(revenue_usd="110,005"))
     root = str(tmp_path / "out")
 
-    def versions():
-        return Layer(spark, root, VAULT).version, Layer(spark, root, MART).version
-
-    stop_before_publish(4)
+    def state():
+        vault, mart = Layer(spark, root, VAULT), Layer(spark, root, MART)
+        sales = [vault[name].count() for name in ("linkfactsales", "satfactsales")]
+        return vault.version, mart.version, *sales, rows_of(mart["Totals"], "total_net_revenue_usd")
+
+    for nth, expected in [(1, (0, 0, 0, 0, [])), (2, (1, 0, 2, 2, []))]:
+        stop_before_publish(nth)
+        with pytest.raises(InterruptedError):
+            run_chain(spark, march, root, MARCH)
+        assert state() == expected
+    for another_day in (APRIL, MAY):
+        assert rows_of(run_chain(spark, march, root, another_day)) == [(2021, "DE", 2, 180, 60)]
+        assert state() == (1, 1, 2, 2, [(180,)])
+
+    write_export(tmp_path / "march", "added later.csv", export_line(revenue_usd="110,005"))
+    assert rows_of(run_chain(spark, march, root, APRIL)) == [(2021, "DE", 2, Decimal("190.01"), Decimal("70.01"))]
+
+
+def test_an_update_keeps_keys_and_unchanged_months_and_ends_like_a_rebuild(spark, stop_before_publish):
+    def order(number, **change):
+        return {"order_number": number, "order_date": date(2020, number, 1), **change}
+
+    overflowing = {"revenue_usd": "1", "discount_usd": "0"}
+    first = [order(1), order(2), order(3), order(4, sales_org="XX00", country=None), order(5, **overflowing), order(6)]
+    later = [order(2), order(3, costs_usd="50", city="Ulm"), order(5), order(6, **overflowing)]
+    later.append(order(7, sales_org="XX00"))
+    vault, mart, rebuilt = Layer.scratch(spark, VAULT), Layer.scratch(spark, MART), Layer.scratch(spark, MART)
+    load_records(vault, order_lines(spark, *first), "shop")
+    update_mart(mart, vault)
+    before = mart.snapshot()
+    load_records(vault, order_lines(spark, *({**record, "load_date": APRIL} for record in later)), "shop")
+
+    stop_before_publish(1)
     with pytest.raises(InterruptedError):
-        run_chain(spark, march, root, MARCH)
-    assert versions() == (3, 0) and Layer(spark, root, MART)["FactSales"].isEmpty()
-
+        update_mart(mart, vault)
     for _ in range(2):
-        assert rows_of(run_chain(spark, march, root, MARCH)) == [(2021, "DE", 2, 180, 60)]
-        assert versions() == (3, 1)
-    assert rows_of(run_chain(spark, april, root, APRIL)) == [(2021, "DE", 2, Decimal("190.01"), Decimal("70.01"))]
+        update_mart(mart, vault)
+    refresh_mart(rebuilt, vault)
+
+    assert mart.version == 2
+    assert rows_of(fact_changes(before, mart, vault), "order_number", "sales_key", "change", "gross_profit") == [
+        (1, 1, "kept", 30),
+        (2, 2, "kept", 30),
+        (3, 3, "updated", 40),
+        (4, 5, "inserted", 30),
+        (5, 6, "inserted", 30),
+        (6, 4, "deleted", None),
+        (7, 7, "inserted", 30),
+    ]
+    untouched = set(before.folders["FactSales"]) & set(mart.folders["FactSales"])
+    assert sorted(folder.rpartition("=")[2] for folder in untouched) == ["202001", "202002"]
+    assert rows_of(mart["FactSales"].drop("sales_key")) == rows_of(rebuilt["FactSales"].drop("sales_key"))
+    assert contents(mart) | {"FactSales": None} == contents(rebuilt) | {"FactSales": None}
+
+
+def test_an_update_of_the_sample_changes_the_facts_that_sql_says(spark, sample_dir):
+    result = typed_result(queries.mart_incremental_refresh, spark, sample_dir)
+
+    assert_matches_sql(result.drop("sales_key"), sample_dir, sql.FACT_CHANGES)
+    keys, inserted = zip(*rows_of(result.selectExpr("sales_key", "change = 'inserted' AS inserted")))
+    assert list(keys) == list(range(1, len(keys) + 1)) and list(inserted) == sorted(inserted)
+
+
+def test_a_period_reads_only_its_own_months(spark, stored_mart, hostile_dir):
+    year = cli.report(spark, stored_mart.root, "by-year", [date(2021, 1, 1), date(2021, 12, 31)])
+
+    assert_matches_sql(year, hostile_dir, f"FROM ({sql.YEARLY_SUMMARY}) WHERE year = 2021")
+    months = {file.split("part=")[1][:6] for file in year.inputFiles() if "/FactSales/" in file}
+    assert months == {"202101", "202102", "202112"}
+
+
+def test_the_stored_summaries_are_those_of_the_facts(stored_mart, hostile_dir):
+    expected = {"RowCounts": sql.MART_ROW_COUNTS, "Totals": sql.FACT_TOTALS, "YearlySummary": sql.YEARLY_SUMMARY}
+
+    for name, statement in expected.items():
+        assert_matches_sql(stored_mart[name], hostile_dir, statement)
 
 
 @pytest.mark.parametrize(
@@ -104,8 +169,8 @@ def test_the_chain_resumes_after_the_vault_and_takes_a_later_delivery(spark, tmp
     ],
     ids=["by-year-country", "by-year", "by-month", "top-products"],
 )
-def test_a_stored_mart_reports_what_the_records_give_directly(stored_mart, hostile_dir, report, expected):
-    result = REPORTS[report](stored_mart)
+def test_a_stored_mart_reports_what_the_records_give_directly(spark, stored_mart, hostile_dir, report, expected):
+    result = cli.report(spark, stored_mart.root, report)
 
     assert_matches_sql(result, hostile_dir, expected)
     assert [row[:2] for row in result.collect()] == [row[:2] for row in run_sql(hostile_dir, expected)[1]]

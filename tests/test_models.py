@@ -18,7 +18,7 @@ from tallyhouse.plans.models.costs import impute_costs
 from tallyhouse.plans.models.forecast import forecast_year
 from tallyhouse.plans.models.segments import segment_customers
 from tallyhouse.sources.inputs import read_input
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql, typed_result
 from tests.made_up import input_table, order_lines
 
 NEW_YEAR = date(2023, 1, 1)
@@ -62,7 +62,7 @@ def forecast_of(spark, sales):
 def test_every_row_gets_a_finite_prediction(spark, request, data, query, exact_part):
     data_dir = request.getfixturevalue(data)
 
-    rows = query(spark, data_dir).collect()
+    rows = typed_result(query, spark, data_dir).collect()
 
     assert_same_rows([row[:-1] for row in rows], run_sql(data_dir, exact_part)[1])
     assert all(math.isfinite(row[-1]) for row in rows)
@@ -75,6 +75,14 @@ def test_the_forecast_beats_last_years_figures(spark, sample_dir):
     assert error < 0.9 * float(sum(abs(row.baseline_usd - row.actual_usd) for row in rows))
 
 
+@pytest.mark.parametrize("year", [2020, 2021, 2022])
+def test_the_forecast_also_wins_in_earlier_years_on_larger_tables(spark, data_root, year):
+    rows = forecast_year(read_input(spark, f"{data_root}/sf0.1", "order_lines"), queries.FIRST_YEAR, year).collect()
+
+    error = sum(abs(row.forecast_usd - float(row.actual_usd)) for row in rows)
+    assert error < float(sum(abs(row.baseline_usd - row.actual_usd) for row in rows))
+
+
 def test_the_forecast_follows_a_categorys_own_trend_and_season_and_ignores_the_year_itself(spark):
     sales = [("summer", year, 7, 1000) for year in range(2016, 2023)]
     sales += [("winter", year, 1, 100 + 10 * (year - 2016)) for year in range(2016, 2023)] + [("winter", 2023, 3, 5000)]
@@ -144,7 +152,7 @@ def test_customers_who_are_all_alike_share_a_segment(spark, customers):
 
 
 def test_suggested_diagnoses_beat_the_most_frequent_one(spark, sample_dir):
-    labelled = eye_diagnosis_classifier(spark, sample_dir).dropna(subset="label").collect()
+    labelled = typed_result(eye_diagnosis_classifier, spark, sample_dir).dropna(subset="label").collect()
 
     [(_, most_frequent)] = Counter(row.label for row in labelled).most_common(1)
     assert sum(row.label != row.predicted for row in labelled) <= 0.25 * (len(labelled) - most_frequent)

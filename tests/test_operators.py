@@ -17,11 +17,11 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import constant_table
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.joins import absent_from, as_of_lookup, lookup, within_range
-from tallyhouse.operators.numbering import accumulate_rows, lower_medians, number_rows, top_rows
+from tallyhouse.operators.numbering import accumulate_rows, lower_medians, number_groups, number_rows, top_rows
 from tallyhouse.operators.sketches import heavy_hitters
 from tallyhouse.operators.skew import HotKeys
-from tallyhouse.operators.winners import first_per_key, share_first
-from tests.comparing import in_order, physical_plan, rows_of
+from tallyhouse.operators.winners import first_per_key, mark_first, share_first
+from tests.comparing import in_order, largest_share, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -33,11 +33,6 @@ def skewed(spark, configure):
     return spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 2 THEN id END AS key")
 
 
-def largest_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash(*rows.columns))).collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_gives_the_plain_join_without_its_overloaded_task(spark, skewed, how):
     table = spark.range(20_000).selectExpr("CAST(id div 2 AS int) AS key", "id AS partner")
@@ -85,6 +80,16 @@ def test_share_first_spreads_a_hot_key(skewed):
     assert largest_share(shared) < 0.2
 
 
+def test_one_row_of_every_key_is_marked_first_even_of_a_hot_or_null_one(skewed):
+    rows = skewed.union(skewed.where("id < 3")).withColumn("value", F.expr("nullif(id % 2, 0)"))
+
+    marked = mark_first(rows, ["key"], ["id"], ["value"])
+
+    assert rows_of(marked.where("is_first"), "id") == [(n,) for n in range(30_000) if n < 2 or n % 3 == 2]
+    assert rows_of(marked.where("differs"), "id") == [(n,) for n in range(30_000) if n % 3 == 1 - n % 2]
+    assert largest_share(marked) < 0.2
+
+
 def test_the_first_row_wins_whole(spark):
     rows = constant_table(spark, [(1, 2, "late"), (1, 1, None), (None, 5, "x")], "key int, place int, city string")
 
@@ -110,6 +115,17 @@ def test_numbers_are_dense_and_sorted_on_any_number_of_tasks(spark, configure, t
     assert rows_of(numbered) == [(None, None, 5000), *((key, n, 5000) for n, key in enumerate(texts, start=101))]
 
 
+@pytest.mark.parametrize("tasks", ["1", "7"])
+def test_groups_are_numbered_each_from_one_in_a_single_sort(spark, configure, tasks):
+    configure({"spark.sql.shuffle.partitions": tasks})
+    sizes = [3, 0, 2000, 1, 500, 0]
+    rows = [(group, -place) for group, size in enumerate(sizes) for place in range(size)]
+
+    numbered = number_groups(constant_table(spark, rows, "kind int, key int"), "kind", len(sizes), ["key"], "number")
+
+    assert list(map(rows_of, numbered)) == [[(n - size, n) for n in range(1, size + 1)] for size in sizes]
+
+
 def test_running_totals_carry_over_slices(spark):
     amounts = [Decimal(cents).scaleb(-2) for cents in Random(1).choices(range(-500, 10**12), k=700)]
     rows = constant_table(spark, list(enumerate(amounts)), "place int, amount decimal(15,2)")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhouse.catalogue import all_queries
-from tests.comparing import assert_matches_sql, physical_plan, run_sql
+from tests.comparing import assert_matches_sql, physical_plan, run_sql, typed_result
 from tests.running import AS_IF_LARGE, configured, run_selected
 
 # Joins without a key, Python per row, and windows without a partition.
@@ -31,7 +31,7 @@ QUERIES = {name: (query, _sql_of(query)) for name, query in all_queries().items(
 def compare(spark, data_dir, name):
     query, sql = QUERIES[name]
     assert run_sql(data_dir, sql)[1], "the tables should give every query something to find"
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+    assert_matches_sql(typed_result(query, spark, data_dir), data_dir, sql)
 
 
 @pytest.fixture(scope="class")

@@ -26,10 +26,10 @@ def offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in ascending order."""
+def at_most(times: int, values: np.ndarray) -> np.ndarray:
+    """The values in ascending order, none more often than that."""
     values = np.sort(values)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+    return np.concatenate([values[:times], values[times:][values[times:] != values[:-times]]])
 
 
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:

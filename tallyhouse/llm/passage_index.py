@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyhouse.llm.arrays import STRETCH, Tape, distinct, gram_buckets, offsets, ranges
+from tallyhouse.llm.arrays import STRETCH, Tape, at_most, gram_buckets, offsets, ranges
 
 _HITS_AT_ONCE = 1 << 20
 _CELLS_AT_ONCE = 1 << 20
@@ -119,7 +119,7 @@ class PassageIndex:
         first, last = first[last - first <= span], last[last - first <= span]
         lowest = np.searchsorted(self._stops, (last & _LOW_HALF) + self._rule.q)
         counts = np.maximum(np.searchsorted(self._starts, first & _LOW_HALF, side="right") - lowest, 0)
-        return distinct(np.repeat(first & ~_LOW_HALF, counts) | ranges(lowest, counts))
+        return at_most(1, np.repeat(first & ~_LOW_HALF, counts) | ranges(lowest, counts))
 
     def _verified(self, codes: np.ndarray, bands: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The windows that align within their band and budget, their edits, and the middle of each copy."""

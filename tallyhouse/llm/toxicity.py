@@ -1,8 +1,8 @@
 """Toxicity scores from a linear classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-After Wang and Manning, "Baselines and Bigrams" (2012). A feature is whether a text has an n-gram, times the log of
-how much likelier that n-gram is in toxic texts than in clean ones. Logistic regression then learns how far to trust
-each ratio. Character n-grams also catch inflected and misspelt forms of a word.
+After Wang and Manning, "Baselines and Bigrams" (2012). A feature is how often a text has an n-gram, up to three
+times, multiplied by the log of how much likelier that n-gram is in toxic texts than in clean ones. Logistic regression
+then learns how far to trust each ratio. Character n-grams also catch inflected and misspelt forms of a word.
 """
 
 from __future__ import annotations
@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import STRETCH, Tape, distinct, fold, gram_buckets, offsets, text_slices
+from tallyhouse.llm.arrays import STRETCH, Tape, at_most, fold, gram_buckets, offsets, text_slices
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.execution import Batches, batch_function, map_batches, may_be_among, store
 from tallyhouse.llm.logistic import fit_logistic, sigmoid
 
 _BITS = 22
-# The likelihood-ratio statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
+# A repeat is further evidence, but no single n-gram should decide the score of a long text.
+_MAX_REPEATS = 3
+# The likelihood-ratio statistic that chance exceeds about once in 100,000 times.
+_SIGNIFICANT = 20
 # Imagined occurrences of every n-gram, shared between the classes by their sizes.
 _SMOOTHING = 2.0
 
@@ -37,19 +39,19 @@ class Features:
     buckets: np.ndarray | None = None
 
     def of(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Slices of the texts, each with its distinct pairs of a text's place in the slice and a feature."""
+        """Slices of the texts, each with the place in it and the feature of every occurrence that counts."""
         longest = max(self.gram_lengths)
         for part in text_slices(texts):
             tape, pairs = Tape([f" {text} " for text in fold(texts[part]).to_pylist()], longest), np.empty(0, np.int64)
             for start in range(0, len(tape), 2 * STRETCH):
                 codes = tape.codes(start, start + 2 * STRETCH + longest)
                 found = [self._pairs(tape, start, codes, length) for length in self.gram_lengths]
-                pairs = distinct(np.concatenate([pairs, *found]))
+                pairs = at_most(_MAX_REPEATS, np.concatenate([pairs, *found]))
             yield part, pairs >> _BITS, pairs & ((1 << _BITS) - 1)
 
     def _pairs(self, tape: Tape, start: int, codes: np.ndarray, length: int) -> np.ndarray:
-        buckets, in_text = gram_buckets(codes, length, _BITS), ~tape.is_gap(codes)
-        counts = in_text[: len(buckets)] & in_text[length - 1 :]
+        buckets, in_text = gram_buckets(codes, length, _BITS)[: 2 * STRETCH], ~tape.is_gap(codes)
+        counts = in_text[: len(buckets)] & in_text[length - 1 :][: len(buckets)]
         if self.buckets is None:
             places = np.flatnonzero(counts)
             return tape.text_at(start + places) << _BITS | buckets[places]
@@ -65,7 +67,7 @@ class Features:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained classifier. A feature adds its ratio times its weight to the log-odds of a text that has it."""
+    """A trained classifier. Each counted occurrence of a feature adds its ratio times its weight to the log-odds."""
 
     features: Features
     ratios: np.ndarray
@@ -153,7 +155,7 @@ def _log_count_ratios(examples: DataFrame, every_gram: Features, max_features: i
 
 
 def _count_grams(every_gram: Features, batches: Batches) -> Batches:
-    """In how many clean and toxic texts of the task each bucket occurs."""
+    """How often each bucket counts in the clean and in the toxic texts of the task."""
     counts = np.zeros(2 << _BITS, np.int32)
     for batch in batches:
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)

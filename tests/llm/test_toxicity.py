@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -38,15 +39,15 @@ def model(spark, examples):
     return toxicity.train(constant_table(spark, examples, "text string, toxic int").repartition(3), max_fit_rows=200)
 
 
-def test_features_are_a_texts_own_distinct_grams(monkeypatch):
+def test_features_are_a_texts_own_grams_up_to_three_times(monkeypatch):
     monkeypatch.setattr(toxicity, "STRETCH", 8)
-    texts = ["abab ABAB\n abab", "", "x", prose(Random(0), 30)]
+    texts = ["abab ABAB\n abab ababab", "", "x", prose(Random(0), 30)]
     padded = [f" {' '.join(text.lower().split())} " for text in texts]
-    grams = [{text[at : at + size] for size in (3, 5) for at in range(len(text) - size + 1)} for text in padded]
+    grams = [Counter(text[at : at + size] for size in (3, 5) for at in range(len(text) - size + 1)) for text in padded]
 
     ((_, rows, _),) = toxicity.Features((3, 5)).of(pa.array(texts))
 
-    assert np.bincount(rows, minlength=4).tolist() == list(map(len, grams))
+    assert np.bincount(rows, minlength=4).tolist() == [sum(min(count, 3) for count in own.values()) for own in grams]
 
 
 def test_ratios_are_counted_over_all_examples(model, examples):
@@ -102,5 +103,5 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     outcomes = rows_of(scores, "toxic", "predicted")
 
     caught = outcomes.count((1, 1))
-    assert caught / (caught + outcomes.count((1, 0))) > 0.85
+    assert caught / (caught + outcomes.count((1, 0))) > 0.9
     assert caught / (caught + outcomes.count((0, 1))) > 0.95

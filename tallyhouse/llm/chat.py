@@ -33,7 +33,7 @@ _PART_SEPARATOR = "\n"
 def content_part(kind: str, **fields: ColumnOrName) -> Column:
     """A part of the type ``text``, ``image``, ``audio`` or ``document``. Fields that are not given are null."""
     given = {"type": F.lit(kind)} | {name: as_column(value) for name, value in fields.items()}
-    return F.struct(*(given.get(name, F.lit(None)).cast(sql_type).alias(name) for name, sql_type in PART_FIELDS.items()))
+    return F.struct(*(given.get(name, F.lit(None)).cast(PART_FIELDS[name]).alias(name) for name in PART_FIELDS))
 
 
 @dataclass(frozen=True)

@@ -55,7 +55,7 @@ def fingerprint(
     """
     carried = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name.lower() not in ("text", "fingerprint")))
     rows = docs.select(carried.alias("row"), F.xxhash64(whole_text()).alias("text_hash"), "text")
-    keyed = rows.select("*", F.xxhash64("row.doc_id").alias("key"), F.xxhash64(F.to_json("row"), "text_hash").alias("tie"))
+    keyed = rows.withColumns({"key": F.xxhash64("row.doc_id"), "tie": F.xxhash64(F.to_json("row"), "text_hash")})
     terms = keyed.select("key", "tie", "row", "text_hash", F.posexplode_outer(_terms()).alias("index", "term"))
     # Only a text's first term carries its row, so the other columns are sorted and shuffled once and not per term.
     head = F.when(F.coalesce("index", F.lit(0)) == 0, F.struct("row", "text_hash"))

@@ -75,7 +75,9 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: range | None = Non
     return map_batches(blocks, decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def _plain_blocks(vocabulary: Vocabulary, end_id: int, block_tokens: int, id_type: np.dtype, batches: Batches) -> Batches:
+def _plain_blocks(
+    vocabulary: Vocabulary, end_id: int, block_tokens: int, id_type: np.dtype, batches: Batches
+) -> Batches:
     """Uncompressed blocks, whose ``start`` counts from the beginning of their shard."""
     encoder, shard, start = vocabulary.encoder(), TaskContext.get().partitionId(), 0
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], TEXT_AT_ONCE)):

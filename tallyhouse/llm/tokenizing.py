@@ -185,4 +185,5 @@ class _WordMemo:
         if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
             short = np.flatnonzero(pc.binary_length(self._words).to_numpy() <= 32)
             kept = np.sort(short[np.argsort(-self._last_seen[short], kind="stable")[: _REMEMBERED_WORDS * 3 // 4]])
-            self._words, self._ids, self._last_seen = self._words.take(kept), self._ids.take(kept), self._last_seen[kept]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._last_seen = self._last_seen[kept]

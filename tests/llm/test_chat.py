@@ -36,7 +36,12 @@ def test_attachments_become_ordered_placeholders(spark):
         part("audio", uri="b.wav", seconds=2.5),
         part("document", uri="c.pdf", pages=3),
     ]
-    answer = [part("text", text="a <|image|>"), part("image"), part("audio", seconds=float("nan")), part("text", text="b")]
+    answer = [
+        part("text", text="a <|image|>"),
+        part("image"),
+        part("audio", seconds=float("nan")),
+        part("text", text="b"),
+    ]
 
     formatted = format_conversations(turns_of(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)]))
     (row,) = formatted.collect()
@@ -62,8 +67,8 @@ def test_control_strings_in_texts_come_back_unchanged(spark):
     random = Random(11)
     pieces = [*TEMPLATE.controls, "<", "[", "\\", "/s>", "INST]", "|im_end|>", "<\\/s>", "[\\\\INST]", "$1", "\n", "😀"]
     said = [
-        (random.choice(["user", "assistant", "</s><|im_sep|>"]), "".join(random.choices(pieces, k=random.randint(0, 9))))
-        for _ in range(400)
+        (role, "".join(random.choices(pieces, k=random.randint(0, 9))))
+        for role in random.choices(["user", "assistant", "</s><|im_sep|>"], k=400)
     ] + [("assistant", "<" + "\\" * 300_000 + "s> end")] * 10
     rows = [(at // 10, at % 10, role, [part("text", text=text)]) for at, (role, text) in enumerate(said)]
 

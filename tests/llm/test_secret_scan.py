@@ -56,8 +56,8 @@ def test_spans_are_those_of_the_patterns(spark, as_if_large, tmp_path):
 
 
 def test_ownership_separates_examples_from_live_credentials(spark):
-    copied, forked, own, opaque = "9f86d081884c7d65", "3c59dc048e885024", "b6d767d2f8ed5d21", "zQ8xW2vN5mK7jH3gF6dS9aP4oI1u"
-    templated, identifier = "1ff1de774005f8da", "AbstractHttp2ConnectionHandlerBuilder"
+    copied, forked, own, templated = "9f86d081884c7d65", "3c59dc048e885024", "b6d767d2f8ed5d21", "1ff1de774005f8da"
+    opaque, identifier = "zQ8xW2vN5mK7jH3gF6dS9aP4oI1u", "AbstractHttp2ConnectionHandlerBuilder"
     sightings = [
         *((copied, owner, "docs") for owner in ("a", "b", None)),
         *((forked, owner, "app") for owner in "ab"),

@@ -34,7 +34,7 @@ _GAP = np.uint64(1)
 
 
 def dedup_lines(docs: DataFrame, *, max_edits: int = 1) -> DataFrame:
-    """``doc_id``, ``text`` without its repeated lines, ``n_lines`` before, and ``n_removed``, for every row.
+    """``doc_id``, ``text`` without its repeated lines, and their number ``n_removed``, for every row.
 
     A line ends at a line feed. It is removed if any earlier line, removed or not, is within ``max_edits`` inserted,
     deleted or replaced characters of it; earlier means in a document with a lower id, or further up in the same.
@@ -44,9 +44,7 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 1) -> DataFrame:
     A line that nearly repeats another has about ``length ** max_edits`` variants, so bounds above 1 suit only short
     lines.
     """
-    cleaned = _cleaned(docs, max_edits)
-    n_lines = F.when(F.col("row.text") != "", F.size(F.split("row.text", "\n"))).otherwise(0)
-    return cleaned.select("row.doc_id", "text", n_lines.alias("n_lines"), "n_removed")
+    return _cleaned(docs, max_edits).select("row.doc_id", "text", "n_removed")
 
 
 def drop_repeated_lines(docs: DataFrame, *, max_edits: int = 1) -> DataFrame:
@@ -72,7 +70,7 @@ def repeated_lines(docs: DataFrame, max_edits: int) -> DataFrame:
     keys = {f"key_{index}": _segment_key(*cut, max_edits) for index, cut in enumerate(cuts)}
     # The segments that are cut by the line's own length cover it, so their keys identify its text.
     own = [name for name, (shorter, _, shift) in zip(keys, cuts) if shorter == shift == 0]
-    measured = _lines(docs.select(*identity(), whole_text().alias("text"))).where(F.col("line").rlike(_NOT_BLANK))
+    measured = _lines(docs.select(*identity(), "text")).where(F.col("line").rlike(_NOT_BLANK))
     lines = store(measured.withColumn("length", F.length("line")).withColumns(keys).drop("line"))
     occurrences = lines.groupBy(*keys, "length").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("count"))
     originals = store(occurrences)
@@ -117,7 +115,7 @@ def _cleaned(docs: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    return texts.select(*IDENTITY, F.posexplode(F.split(whole_text(), "\n")).alias("number", "line"))
 
 
 def _cuts(max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -152,12 +150,10 @@ def _candidates(docs: DataFrame, originals: DataFrame, cuts: dict[str, tuple], m
     segments = originals.select("first.*", F.inline(F.array(*cut_out)))
     shared = store(segments.groupBy("key").count().where("count > 1").select("key"))
     sharing = lookup(store(segments.where(may_be_among(shared, "key"))), shared, ["key"], "left_semi")
-    spot = F.xxhash64(*_PLACE)
-    places = sharing.groupBy(*_PLACE).agg(F.max("start").alias("fixed_start"), F.min("stop").alias("fixed_stop"))
-    places = store(places.withColumn("spot", spot))
-    texts = docs.select(*identity(), whole_text().alias("text"))
-    lines = _lines(texts).withColumn("spot", spot).where(may_be_among(places, "spot"))
-    return store(lines.join(places, [*_PLACE, "spot"]).dropDuplicates([*_PLACE, "spot"]).drop("spot"))
+    fixed = F.max("start").alias("fixed_start"), F.min("stop").alias("fixed_stop")
+    places = store(sharing.groupBy(*_PLACE).agg(*fixed))
+    texts = docs.select(*identity(), "text").where(may_be_among(places, "digest"))
+    return store(_lines(texts).join(places, _PLACE).dropDuplicates(_PLACE))
 
 
 def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:

@@ -23,7 +23,7 @@ def by_all_pairs(rows, max_edits):
             if not line.strip() or all(levenshtein(line, other) > max_edits for other in near):
                 kept.append(line)
             seen |= {line} if line.strip() else set()
-        cleaned.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
+        cleaned.append((doc_id, "\n".join(kept), len(lines) - len(kept)))
     return cleaned
 
 

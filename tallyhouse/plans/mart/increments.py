@@ -39,7 +39,8 @@ def update_mart(mart: Layer, vault: Layer) -> list[Row]:
     shown = mart.marks.get("vault_version")
     if shown == vault.version:
         return []
-    if shown is None or not vault.grew_from(earlier := Layer(vault.spark, vault.root, vault.model, shown)):
+    earlier = Layer(vault.spark, vault.root, vault.model, shown) if shown in range(vault.version) else None
+    if earlier is None or not vault.grew_from(earlier):
         return refresh_from_layer(mart, vault)
     draft = mart.draft()
     highest = max(mart.marks.get("highest_sales_key", 0), mart[FACT_SALES.name].agg(F.max("sales_key")).first()[0] or 0)

@@ -50,7 +50,7 @@ def sign_off(draft: Draft, **marks) -> list[Row]:
     summaries = {
         ROW_COUNTS.name: reports.table_sizes(draft),
         TOTALS.name: reports.totals(facts),
-        YEARLY_SUMMARY.name: reports.by_year(facts.withColumn("year", F.year("order_date"))).repartition(1),
+        YEARLY_SUMMARY.name: reports.by_year(facts.withColumn("year", F.year("order_date"))).limit(date.max.year),
     }
     findings, _ = together(spark, lambda: enforce_keys(MART, draft, limits=True), lambda: draft.replace(summaries))
     for finding in findings:

@@ -27,6 +27,7 @@ from tallyhouse.sources.text_files import SPLIT, scan_lines, split_order, with_f
 
 log = logging.getLogger(__name__)
 
+_LINES_PER_PREVIEWED_RECORD = 64
 _RECORD_COLUMNS = ("file_name", "row_num", "field_count", "line_text")
 _SCAN_COLUMNS = (*SPLIT, "_task", "_line_id", "_record_id", "_is_usual_header")
 
@@ -163,25 +164,25 @@ def read_by_header(spark: SparkSession, path: str, layout: Layout) -> tuple[Data
 
 
 def first_records(spark: SparkSession, path: str, layout: Layout, count: int) -> DataFrame:
-    """The first records in file order, by position, passing over those with too many fields. Nothing is stored.
+    """The first records in file order, by position, passing over those with too many fields.
 
-    One scan keeps the first few lines. Only if these hold too few records is it repeated for more.
+    One scan keeps the first few lines and stores nothing. Only if these hold too few records are all numbered.
     """
-    lines, wanted = with_file_name(scan_lines(spark, path), path), 64 * count
-    while True:
-        leading = with_fields(lines.orderBy("file_name", *split_order(), "_line_id").limit(wanted), layout).collect()
-        records = []
-        for file_name, own in groupby(leading, lambda line: line.file_name):
-            numbered = (line for place, line in enumerate(own) if line.line_text and place >= layout.header)
-            records += [
-                (file_name, row_num, *(line[field] for field in layout.fields))
-                for row_num, line in enumerate(numbered, start=1 + layout.header)
-                if line.field_count <= len(layout.fields)
-            ]
-        if len(records) >= count or len(leading) < wanted:
-            columns = ", ".join(f"`{field}` string" for field in layout.fields)
-            return constant_table(spark, records[:count], f"file_name string, row_num bigint, {columns}")
-        wanted *= 16
+    lines, wanted = with_file_name(scan_lines(spark, path), path), _LINES_PER_PREVIEWED_RECORD * count
+    leading = with_fields(lines.orderBy("file_name", *split_order(), "_line_id").limit(wanted), layout).collect()
+    records = []
+    for file_name, own in groupby(leading, lambda line: line.file_name):
+        numbered = (line for place, line in enumerate(own) if line.line_text and place >= layout.header)
+        records += [
+            (file_name, row_num, *(line[field] for field in layout.fields))
+            for row_num, line in enumerate(numbered, start=1 + layout.header)
+            if line.field_count <= len(layout.fields)
+        ]
+    if len(records) < count and len(leading) == wanted:
+        usable = read_records(spark, path, layout).where(F.col("field_count") <= len(layout.fields))
+        return usable.select("file_name", "row_num", *layout.fields).orderBy("file_name", "row_num").limit(count)
+    columns = ", ".join(f"`{field}` string" for field in layout.fields)
+    return constant_table(spark, records[:count], f"file_name string, row_num bigint, {columns}")
 
 
 def _text_if_malformed(layout: Layout) -> Column:

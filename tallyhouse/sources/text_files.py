@@ -17,8 +17,8 @@ SPLIT = ("_path", "_offset")
 # name, which may be of any length, and a table beside the folders gives the names back.
 _PARTS_OF = "parts_of"
 _NAMES = "_file_names"
-# Hidden files that hold no records: that table, checksums, and what committers and desktops leave behind.
-_MARKER = re.compile(rf"{_NAMES}|\..*\.crc|_SUCCESS|\.DS_Store")
+# Hidden files that hold no records: checksums, and what committers and desktops leave behind.
+_MARKER = re.compile(r"\..*\.crc|_SUCCESS|\.DS_Store")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -39,7 +39,9 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Spark passes over files whose names begin with ``_`` or ``.``. Rather than lose their records, this refuses them.
     """
-    hidden = [name for name in Folder(spark, path).hidden() if not _MARKER.fullmatch(name.rpartition("/")[2])]
+    folder = Folder(spark, path)
+    names = f"{folder.nearest_folder().path}/{_NAMES}"
+    hidden = [file for file in folder.hidden() if file != names and not _MARKER.fullmatch(file.rpartition("/")[2])]
     if hidden:
         raise ValueError(f"Spark cannot read names that begin with '_' or '.'. Rename or move: {', '.join(hidden)}")
     return spark.read.text(path, recursiveFileLookup=True).select(

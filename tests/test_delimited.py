@@ -83,6 +83,9 @@ def test_a_file_of_any_layout_reads_in_its_inferred_types(spark, tmp_path):
         (2, 1, 2, date(2022, 2, 3), "7", None),
         (3, None, Decimal("1.5"), None, "x", None),
     ]
+    stored = profile.store(str(tmp_path / "out"))
+    assert rows_of(stored["preview"], "row_num", "id", "price") == [(2, "1", "2"), (3, "NA", "1,5")]
+    assert rows_of(stored["columns"]) == rows_of(profile.columns)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -112,7 +115,8 @@ def test_a_file_name_may_have_any_length(spark, tmp_path):
 def test_a_file_that_spark_would_pass_over_is_refused_by_name(spark, tmp_path, name):
     for harmless in ("export.csv", "_SUCCESS", ".other.csv.crc"):
         (tmp_path / harmless).write_text("a;b\n1;2\n")
-    assert first_records(spark, str(tmp_path), PAIRS, 5).count() == 1
+    preview = first_records(spark, str(tmp_path), PAIRS, 5)
+    assert preview.count() == 1 and preview.inputFiles() == []
 
     (tmp_path / name).parent.mkdir(exist_ok=True)
     (tmp_path / name).write_text("a;b\n3;4\n")

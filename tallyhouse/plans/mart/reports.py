@@ -33,12 +33,15 @@ def table_sizes(mart: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def totals(sales: DataFrame) -> DataFrame:
-    """One row of grand totals. The mean margin is unweighted and skips facts without a margin."""
+    """One row of grand totals. The mean margin is unweighted and skips facts without a margin.
+
+    A file may hold absurd quantities. If they add up to more than 64 bits, their total is null.
+    """
     margins = F.count("gross_profit_margin")
     mean_margin = F.when(margins > 0, ratio_to_hundredths(_margin_sum(), margins))
     return sales.agg(
         F.count("*").alias("total_transactions"),
-        F.sum("sales_quantity").alias("total_quantity"),
+        F.sum(F.col("sales_quantity").cast("decimal(28,0)")).try_cast("bigint").alias("total_quantity"),
         money_sum("net_revenue_usd").alias("total_net_revenue_usd"),
         money_sum("gross_profit").alias("total_gross_profit"),
         mean_margin.cast(MARGIN).alias("avg_gross_profit_margin"),

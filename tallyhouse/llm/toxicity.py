@@ -28,6 +28,7 @@ _MAX_REPEATS = 3
 _SIGNIFICANT = 20
 # Imagined occurrences of every n-gram, shared between the classes by their sizes.
 _SMOOTHING = 2.0
+_DRAWS = 1 << 48
 
 
 @dataclass(frozen=True)
@@ -178,5 +179,6 @@ def _fit_sample(examples: DataFrame, features: Features, max_rows: int, max_valu
 
     present = batch_function(examples.sparkSession, describe, "array<int>")("text")
     described = store(examples.select(F.xxhash64("text").alias("draw"), "toxic", present.alias("features")).distinct())
-    mean_values = described.agg(F.avg(F.size("features"))).first()[0] or 1
-    return described.orderBy("draw", "toxic").limit(min(max_rows, max(1, int(max_values / mean_values)))).toArrow()
+    rows, values = described.agg(F.count("*"), F.sum(F.size("features"))).first()
+    share = min(1, max_rows / (rows or 1), max_values / (values or 1))
+    return described.where(F.pmod("draw", _DRAWS) < share * _DRAWS).orderBy("draw", "toxic").limit(max_rows).toArrow()

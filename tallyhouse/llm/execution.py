@@ -20,6 +20,7 @@ from tallyhouse.sources.scratch import scratch_path, shared_folder
 Batches = Iterator[pa.RecordBatch]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SIEVE_BITS = 1 << 26
 
 _shipped: set[str] = set()
@@ -28,13 +29,13 @@ _shipping = Lock()
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each task's rows through a generator of Arrow batches."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def batch_function(spark: SparkSession, function: Callable, result_type: str) -> Callable[..., Column]:
     """A column function that works on Arrow arrays, or on an iterator of them, as its type hints say."""
-    _ship_library(spark)
+    _prepare(spark)
     return F.arrow_udf(function, result_type)
 
 
@@ -75,6 +76,13 @@ def may_be_among(table: DataFrame, key: str) -> Column:
     return batch_function(spark, is_set, "boolean")(slot)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep batches small: each exists several times, all outside the JVM's heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 << 20)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it already came to them as an archive."""
     package = Path(tallyhouse.__file__).parent

@@ -19,11 +19,11 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import offsets, text_slices
 
 # Bytes of text that a task tokenizes at once.
-TEXT_AT_ONCE = 1 << 23
+TEXT_AT_ONCE = 10 << 20
 
 _ID_LISTS = pa.list_(pa.uint32())
 _TEXTS_PER_CALL = 1024
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_WORDS = 1_600_000
 _WORDS_PER_TEXT = 256
 _DIVIDER = " \x01 "
 _PROBE = "It's  a\tTest,\n\n12 ÄÖ é\r\ńx (ΟΔΟΣ) \x0b\x0c 's 漢字 "
@@ -72,6 +72,8 @@ class Vocabulary:
 def encode_documents(encoder: Encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each text's followed by ``end_id``, and how many belong to each."""
     encoded = encoder.encode(texts)
+    # Arrow would keep all it has freed, and a worker lives on to run other jobs that cannot use that memory.
+    pa.default_memory_pool().release_unused()
     lengths = encoded.value_lengths().to_numpy().astype(np.int64)
     return np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id), lengths + 1
 

@@ -62,14 +62,15 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], colum
     hot = HotKeys.of(keyed, ["_key"])
     from_start = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     marks = {"is_first": F.row_number().over(from_start) == 1, "differs": F.first(content).over(from_start) != content}
+    # Shuffling first keeps the window's copy of the columns out of the shuffle.
     if not hot:
-        return rows.withColumns(marks)
+        return rows.repartition(*keys).withColumns(marks)
     crowded = keyed.where(hot.holds_row())
     firsts = materialize(first_per_key(crowded, ["_key"], order, [F.struct(*rows.columns).alias("_winner")]))
     winner_place, winner_content = (F.struct(*(F.col("_winner")[name] for name in names)) for names in (order, columns))
     later = hot.join(crowded, firsts, "inner", order).where(F.struct(*order) != winner_place)
     parts = (
-        keyed.where(~hot.holds_row()).withColumns(marks),
+        keyed.where(~hot.holds_row()).repartition(*keys).withColumns(marks),
         firsts.select("_winner.*").withColumns({"is_first": F.lit(True), "differs": F.lit(False)}),
         later.withColumns({"is_first": F.lit(False), "differs": content != winner_content}),
     )

@@ -72,8 +72,8 @@ def repeated_lines(docs: DataFrame, max_edits: int) -> DataFrame:
     own = [name for name, (shorter, _, shift) in zip(keys, cuts) if shorter == shift == 0]
     measured = _lines(docs.select(*identity(), "text")).where(F.col("line").rlike(_NOT_BLANK))
     lines = store(measured.withColumn("length", F.length("line")).withColumns(keys).drop("line"))
-    occurrences = lines.groupBy(*keys, "length").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("count"))
-    originals = store(occurrences)
+    occurrences = F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("count")
+    originals = store(lines.groupBy(*keys, "length").agg(*occurrences))
     repeats = originals.where("count > 1").select(*own, "first")
     repeating = lines.select(*own, *_PLACE).where(may_be_among(repeats, own[-1]))
     exact = lookup(repeating, repeats, own, "inner").where(F.col("first") != F.struct(*_PLACE)).select(*_PLACE)

@@ -52,9 +52,10 @@ def write_token_files(
         texts = docs.select(*identity(), F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         ordered = texts.repartitionByRange(*IDENTITY).sortWithinPartitions(*IDENTITY).drop(*IDENTITY)
         tokenize = partial(_plain_blocks, vocabulary, end_id, block_tokens, id_type)
-        plain = store(map_batches(ordered, tokenize, _BLOCKS), **_LARGE_ROWS)
-        table = FrequencyTable.of_counts(_id_counts(plain, id_count, id_type))
-        blocks = map_batches(plain, partial(_compress, table, _shard_starts(plain), id_type), _BLOCKS)
+        plain = store(map_batches(ordered, tokenize, f"{_BLOCKS}, id_counts binary"), **_LARGE_ROWS)
+        table = FrequencyTable.of_counts(_id_counts(plain, id_count))
+        compress = partial(_compress, table, _shard_starts(plain), id_type)
+        blocks = map_batches(plain.drop("id_counts"), compress, _BLOCKS)
         writer = blocks.sortWithinPartitions("shard", "start").write.options(compression="none", **_LARGE_ROWS)
         writer.partitionBy("shard").parquet(f"{path}/blocks")
     frequencies = pa.table({"id": np.arange(id_count, dtype=np.int32), "frequency": table.frequencies.astype(np.int64)})
@@ -78,7 +79,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: range | None = Non
 def _plain_blocks(
     vocabulary: Vocabulary, end_id: int, block_tokens: int, id_type: np.dtype, batches: Batches
 ) -> Batches:
-    """Uncompressed blocks, whose ``start`` counts from the beginning of their shard."""
+    """Uncompressed blocks with the count of each id. Their ``start`` counts from the beginning of their shard."""
     encoder, shard, start = vocabulary.encoder(), TaskContext.get().partitionId(), 0
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], TEXT_AT_ONCE)):
         ids, lengths = encode_documents(encoder, rows["text"], end_id)
@@ -95,21 +96,23 @@ def _plain_blocks(
                 "lengths": [lengths[part]],
                 "payload": [own.astype(id_type).tobytes()],
                 "shard": pa.array([shard], pa.int32()),
+                "id_counts": [np.bincount(own).astype("<u4").tobytes()],
             }
             yield pa.record_batch(block)
             start += len(own)
 
 
-def _id_counts(plain: DataFrame, id_count: int, id_type: np.dtype) -> np.ndarray:
+def _id_counts(plain: DataFrame, id_count: int) -> np.ndarray:
     """How often each id occurs in the whole corpus. Each task sends one count per id."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(id_count, np.int64)
-        for payload in (payload for batch in batches for payload in batch["payload"]):
-            counts += np.bincount(np.frombuffer(payload.as_buffer(), id_type), minlength=id_count)
+        for own in (np.frombuffer(block.as_buffer(), "<u4") for batch in batches for block in batch["id_counts"]):
+            counts[: len(own)] += own
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    totals = map_batches(plain.select("payload"), count, "id bigint, count bigint").groupBy("id").sum("count").toArrow()
+    per_task = map_batches(plain.select("id_counts"), count, "id bigint, count bigint")
+    totals = per_task.groupBy("id").sum("count").toArrow()
     counts = np.zeros(id_count, np.int64)
     counts[totals.column(0).to_numpy()] = totals.column(1).to_numpy()
     return counts

@@ -70,23 +70,10 @@ def first_broken_limit(table: Table) -> Column:
 
 def audit(model: Model, tables: Mapping[str, DataFrame], *, limits: bool = True) -> DataFrame:
     """One row per declared constraint: ``table_name``, ``kind``, ``columns`` and its number of ``violations``."""
-    tables = {table.name: tables[table.name] for table in model.tables}
-    by_type = defaultdict(list)
-    for family in _key_families(model):
-        owner = family[0]
-        by_type[tuple(model[owner.table_name][name].type for name in owner.columns)].append(family)
-    checked_limits = {table.name: _limits(table) for table in model.tables if limits}
-
-    declared = [use for families in by_type.values() for family in families for use in family]
-    declared += [constraint for broken in checked_limits.values() for constraint in broken]
-    ids = {constraint: number for number, constraint in enumerate(declared)}
-
-    found = [_key_violations(families, tables, ids) for families in by_type.values()]
-    found += [_limit_violations(tables[name], broken, ids) for name, broken in checked_limits.items() if broken]
-    totals = union_all(found).groupBy("id").agg(F.sum("violations").alias("violations"))
+    names, totals = _violations(model, tables, limits)
     listed = constant_table(
         totals.sparkSession,
-        [(number, use.table_name, use.kind, ",".join(use.columns)) for use, number in ids.items()],
+        [(number, *name) for number, name in names.items()],
         "id int, table_name string, kind string, columns string",
     )
     return listed.join(totals, "id", "left").fillna({"violations": 0}).drop("id")
@@ -95,9 +82,11 @@ def audit(model: Model, tables: Mapping[str, DataFrame], *, limits: bool = True)
 def enforce_keys(model: Model, tables: Mapping[str, DataFrame], *, limits: bool = False) -> list[Row]:
     """Raise if a key or reference is broken. With ``limits``, return the column limits that are exceeded.
 
-    At most one row per declared constraint is collected.
+    At most one row per declared constraint is collected, and their order is the same in every run.
     """
-    findings = audit(model, tables, limits=limits).where("violations > 0").collect()
+    names, totals = _violations(model, tables, limits)
+    as_finding = Row("table_name", "kind", "columns", "violations")
+    findings = [as_finding(*names[number], count) for number, count in sorted(totals.collect()) if count]
     broken = [finding for finding in findings if finding.kind in KEY_KINDS]
     if broken:
         raise ConstraintError("; ".join(describe(finding) for finding in broken))
@@ -109,6 +98,27 @@ def describe(finding: Row) -> str:
     return f"{finding.violations} rows of {finding.table_name} break {finding.kind} on {finding.columns}"
 
 
+def _violations(
+    model: Model, tables: Mapping[str, DataFrame], limits: bool
+) -> tuple[dict[int, tuple[str, str, str]], DataFrame]:
+    """Table, kind and columns of each constraint by its id, and ``id`` and ``violations`` of all that may be broken."""
+    tables = {table.name: tables[table.name] for table in model.tables}
+    by_type = defaultdict(list)
+    for family in _key_families(model):
+        owner = family[0]
+        by_type[tuple(model[owner.table_name][name].type for name in owner.columns)].append(family)
+    checked_limits = {table.name: _limits(table) for table in model.tables if limits}
+
+    declared = [use for families in by_type.values() for family in families for use in family]
+    declared += [constraint for broken in checked_limits.values() for constraint in broken]
+    ids = {constraint: number for number, constraint in enumerate(declared)}
+
+    found = [_key_violations(families, tables, ids) for families in by_type.values()]
+    found += [_limit_violations(tables[name], broken, ids) for name, broken in checked_limits.items() if broken]
+    names = {number: (use.table_name, use.kind, ",".join(use.columns)) for use, number in ids.items()}
+    return names, union_all(found).groupBy("id").agg(F.sum("violations").alias("violations"))
+
+
 def _limits(table: Table) -> dict[Constraint, str]:
     """Each limit of a table with the SQL condition that breaks it."""
     broken = {}
@@ -127,7 +137,8 @@ def _limit_violations(
     rows: DataFrame, broken: Mapping[Constraint, str], ids: Mapping[Constraint, int]
 ) -> DataFrame:
     cases = ", ".join(f"IF({sql}, {ids[constraint]}, NULL)" for constraint, sql in broken.items())
-    return rows.where(" OR ".join(broken.values())).selectExpr(f"explode(array({cases})) AS id", "1L AS violations")
+    faulty = rows.where(" OR ".join(broken.values()))
+    return faulty.selectExpr(f"explode(array({cases})) AS id", "1L AS violations").where("id IS NOT NULL")
 
 
 def _key_families(model: Model) -> Iterator[list[Constraint]]:

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.winners import mark_first
 from tallyhouse.plans.clinical.load import with_patient_key
 from tallyhouse.plans.history.queries import sales_as_of_customer_version
+from tallyhouse.plans.intake.exports import DELIVERY_ORDER
 from tallyhouse.plans.mart import reports
+from tallyhouse.plans.mart.facts import candidate_facts
 from tallyhouse.plans.models.queries import cost_imputation
+from tallyhouse.plans.vault import builders
+from tallyhouse.plans.vault.model import CUSTOMER, DATE, ORDER_LINE, PRODUCT
 from tallyhouse.plans.warehouse.queries import warehouse_load, warehouse_load_summary
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import materialize
 from tests.comparing import largest_share, physical_plan
 
@@ -22,6 +29,45 @@ def test_a_patient_whose_exams_differ_only_in_measures_overloads_no_task(spark,
     assert largest_share(with_patient_key(exams, keys)) < 0.2
 
 
+@pytest.fixture
+def with_hot_key(spark, configure, as_if_large, sample_dir):
+    """The sample records, with every third one moved to the same delivery and the same values of some columns."""
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.files.maxPartitionBytes": "256k"})
+    records = read_input(spark, sample_dir, "order_lines")
+    hot, is_moved = records.dropna().first(), F.pmod(F.hash("row_num"), 3) == 0
+
+    def moved(*columns):
+        changed = {name: F.when(is_moved, hot[name]).otherwise(F.col(name)) for name in ("load_date", *columns)}
+        return records.withColumns(changed)
+
+    return moved
+
+
+@pytest.mark.parametrize("hub", [ORDER_LINE, CUSTOMER, PRODUCT, DATE], ids=lambda hub: hub.table.name)
+def test_a_hot_business_key_overloads_no_task_while_it_is_resolved(with_hot_key, hub):
+    keyed = builders.with_business_keys(with_hot_key(*(["order_date"] if hub is DATE else hub.key)))
+
+    resolved = builders.resolve(keyed, builders.build_hubs(keyed, [hub]))
+
+    assert largest_share(resolved.where(F.isnotnull(hub.id))) < 0.2
+    assert resolved.where(F.isnotnull(hub.id)).count() == keyed.count()
+
+
+def test_a_line_that_is_delivered_over_and_over_overloads_no_task(with_hot_key):
+    records, key = with_hot_key(*ORDER_LINE.key), [*ORDER_LINE.key, "load_date"]
+
+    marked = mark_first(records, key, DELIVERY_ORDER, ORDER_LINE.attributes)
+
+    assert largest_share(marked) < 0.2
+    assert marked.where("is_first").count() == records.select(*key).distinct().count()
+
+
+def test_a_day_with_a_third_of_the_sales_overloads_no_task_of_the_facts(with_hot_key):
+    vault = builders.build_vault(with_hot_key("order_date", "sales_org"), DELIVERY_ORDER)
+
+    assert largest_share(candidate_facts(vault).where("order_date IS NOT NULL OR reason IS NOT NULL")) < 0.2
+
+
 @pytest.mark.parametrize("query", [warehouse_load, cost_imputation])
 def test_facts_are_not_shuffled_to_meet_products_or_categories(spark, configure, sample_dir, query):
     configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})

@@ -8,13 +8,19 @@ distinct lexicon terms, so it ignores order, repeats, stop words and typing erro
 it, so each further signature hashes the terms of a random subset of the lexicon. The subsets shrink geometrically:
 whatever a text's length, some hold only a few of its terms and survive even large edits.
 
+The lexicon says too little about a text of mostly common or rare terms, such as one whose copies are so many that they
+make all its terms common. Such a text also signs its other terms, the secondary lexicon: in the main signature, and in
+every subset of which it has no lexicon term. An edit that brings in lexicon terms so changes only their subsets.
+
 A fingerprint is the signatures joined by ``-``. The main one has 16 hexadecimal digits. Each other one is empty if
 the text has no term of the subset, else one digit for the number of terms (at most 15) and seven for their hash.
+A signature with secondary terms has a ``+`` in front.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +34,7 @@ _CODES = 1 << 31
 _SHRINKAGE = 0.9
 _SUBSETS_PER_PASS = 8
 _BROADCAST_ROW_BYTES = 64
+_SECONDARY = "+"
 
 
 def build_lexicon(docs: DataFrame, *, idf_band: tuple[float, float] = (2.3, 8.0), seed: int = 0) -> DataFrame:
@@ -40,39 +47,55 @@ def build_lexicon(docs: DataFrame, *, idf_band: tuple[float, float] = (2.3, 8.0)
     documents = docs.count()
     fewest, most = (documents * math.exp(-idf) for idf in reversed(idf_band))
     frequencies = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
-    code = F.pmod(F.xxhash64(F.lit(seed), "term"), _CODES).cast("int")
-    return store(frequencies.where(F.col("count").between(fewest, most)).select("term", code.alias("code")))
+    return store(frequencies.where(F.col("count").between(fewest, most)).select("term", _code(seed).alias("code")))
 
 
 def fingerprint(
-    docs: DataFrame, lexicon: DataFrame, *, subsets: int = 48, max_broadcast_bytes: int = 32 << 20
+    docs: DataFrame,
+    lexicon: DataFrame,
+    *,
+    subsets: int = 48,
+    min_coverage: float = 0.4,
+    seed: int = 0,
+    partitioned_by: Sequence[str] = (),
+    max_broadcast_bytes: int = 32 << 20,
 ) -> DataFrame:
     """The rows with a ``fingerprint`` in place of their ``text`` and of any earlier fingerprint.
 
-    Equal texts have equal fingerprints, and a null text counts as empty. A text without lexicon terms has a hash of
-    all of it as its only signature, so it matches just its exact copies. Rows that are equal in all columns give one
-    row; the id may be null. A lexicon beyond ``max_broadcast_bytes`` is joined by a shuffle.
+    Equal texts have equal fingerprints, and a null text counts as empty. A text with less than ``min_coverage`` of its
+    distinct terms in the lexicon also signs the others, which ``seed`` deals into subsets as in ``build_lexicon``. A
+    text without any letter or digit has no terms, and a hash of all of it is its only signature. Rows that are equal
+    in all columns give one row; the id may be null.
+
+    A lexicon beyond ``max_broadcast_bytes`` is joined by a shuffle. With a smaller one nothing is shuffled if
+    ``partitioned_by`` names the columns that the rows are already partitioned by.
     """
     carried = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name.lower() not in ("text", "fingerprint")))
-    rows = docs.select(carried.alias("row"), F.xxhash64(whole_text()).alias("text_hash"), "text")
+    places = [f"place_{number}" for number in range(len(partitioned_by))]
+    placed = (docs[f"`{name}`"].alias(place) for name, place in zip(partitioned_by, places))
+    rows = docs.select(carried.alias("row"), F.xxhash64(whole_text()).alias("text_hash"), "text", *placed)
     keyed = rows.withColumns({"key": F.xxhash64("row.doc_id"), "tie": F.xxhash64(F.to_json("row"), "text_hash")})
-    terms = keyed.select("key", "tie", "row", "text_hash", F.posexplode_outer(_terms()).alias("index", "term"))
+    keys = ["tie", "key", *places]
+    terms = keyed.select(*keys, "row", "text_hash", F.posexplode_outer(_terms()).alias("index", "term"))
     # Only a text's first term carries its row, so the other columns are sorted and shuffled once and not per term.
     head = F.when(F.coalesce("index", F.lit(0)) == 0, F.struct("row", "text_hash"))
-    terms = terms.select("key", "tie", head.alias("head"), "term")
+    terms = terms.select(*keys, head.alias("head"), "term")
 
     size = lexicon.agg(F.sum(F.octet_length("term") + _BROADCAST_ROW_BYTES)).first()[0] or 0
     if size <= max_broadcast_bytes:
         coded = terms.join(F.broadcast(lexicon), "term", "left")
     else:
         coded = lookup(terms, lexicon, ["term"])
-    gathered = (
-        coded.where(F.isnotnull("code") | F.isnotnull("head"))
-        .groupBy("tie", "key")
-        .agg(F.first("head", ignorenulls=True).alias("head"), F.collect_list("code").alias("codes"))
+    other = F.when(F.isnull("code") & F.isnotnull("term"), _code(seed))
+    gathered = coded.withColumn("other", other).groupBy(*keys).agg(
+        F.first("head", ignorenulls=True).alias("head"),
+        F.collect_list("code").alias("codes"),
+        F.collect_list("other").alias("others"),
     )
+    is_covered = F.size("codes") >= min_coverage * (F.size("codes") + F.size("others"))
+    chosen = {"primary": F.col("codes"), "secondary": F.when(is_covered, F.array()).otherwise(F.col("others"))}
     # Passing the codes through a one-element array has them sorted once and not once per signature.
-    in_order = F.array(F.sort_array(F.array_distinct("codes")))
+    in_order = F.array(F.struct(*(F.sort_array(F.array_distinct(codes)).alias(name) for name, codes in chosen.items())))
     signed = F.transform(in_order, lambda codes: _signatures(codes, F.col("head.text_hash"), subsets))[0]
     return gathered.select("head.row.*", signed.alias("fingerprint"))
 
@@ -81,9 +104,11 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
     """How alike two fingerprints of one lexicon are, from 0 to 1; exactly 1 if they are equal.
 
     It is the weighted share of agreeing subsets among those that either text has a term of. A subset with many terms
-    disagrees after almost any edit and so says little; it weighs the inverse square of their number.
+    disagrees after almost any edit and so says little; it weighs the inverse square of their number. Secondary terms
+    count only if both texts signed theirs.
     """
     left, right = as_column(left), as_column(right)
+    both_secondary = left.startswith(_SECONDARY) & right.startswith(_SECONDARY)
 
     def compared(one: Column, other: Column) -> Column:
         terms = F.instr(F.lit("123456789abcdef"), F.greatest(F.substring(one, 1, 1), F.substring(other, 1, 1)))
@@ -94,7 +119,9 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
         return F.struct(*((total[name] + subset[name]).alias(name) for name in ("agreeing", "all")))
 
     def subsets(fingerprint: Column) -> Column:
-        return F.filter(F.split(fingerprint, "-"), lambda _, index: index > 0)
+        primary = F.regexp_replace(fingerprint, rf"\Q{_SECONDARY}\E\w+", "")
+        comparable = F.when(both_secondary, F.replace(fingerprint, F.lit(_SECONDARY))).otherwise(primary)
+        return F.filter(F.split(comparable, "-"), lambda _, index: index > 0)
 
     share = F.aggregate(
         F.zip_with(subsets(left), subsets(right), compared),
@@ -109,7 +136,27 @@ def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
+def _code(seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "term"), _CODES).cast("int")
+
+
 def _signatures(codes: Column, text_hash: Column, subsets: int) -> Column:
+    primary, secondary = codes["primary"], codes["secondary"]
+    has_secondary = F.size(secondary) > 0
+    main = (
+        F.when(has_secondary, F.format_string(f"{_SECONDARY}%016x", F.xxhash64(primary, secondary)))
+        .when(F.size(primary) > 0, F.format_string("%016x", F.xxhash64(primary)))
+        .otherwise(F.format_string("%016x", text_hash))
+    )
+
+    def filled(own: Column, spare: Column) -> Column:
+        return F.when((own == "") & (spare != ""), F.concat(F.lit(_SECONDARY), spare)).otherwise(own)
+
+    spares = F.when(has_secondary, _subset_signatures(secondary, subsets)).otherwise(F.array())
+    return F.concat_ws("-", main, F.zip_with(_subset_signatures(primary, subsets), spares, filled))
+
+
+def _subset_signatures(codes: Column, subsets: int) -> Column:
     """Codes are random, so a range of them is a random subset of the lexicon."""
     edges = [round((_CODES - 1) * _SHRINKAGE**subset) for subset in range(subsets + 1)]
 
@@ -129,6 +176,5 @@ def _signatures(codes: Column, text_hash: Column, subsets: int) -> Column:
 
         return F.transform(between(codes, own[-1], own[0]), each)[0]
 
-    main = F.format_string("%016x", F.when(F.size(codes) > 0, F.xxhash64(codes)).otherwise(text_hash))
     passes = (edges[first : first + _SUBSETS_PER_PASS + 1] for first in range(0, subsets, _SUBSETS_PER_PASS))
-    return F.concat_ws("-", main, *map(of_neighbours, passes))
+    return F.concat(F.array().cast("array<string>"), *map(of_neighbours, passes))

@@ -11,7 +11,7 @@ import regex
 
 from tallyhouse.llm.imatch import build_lexicon, fingerprint, likeness
 from tallyhouse.operators.frames import constant_table
-from tests.comparing import in_order, rows_of
+from tests.comparing import in_order, physical_plan, rows_of
 from tests.llm.made_up import CLASHING, documents, odd_documents, prose
 
 BAND = (0.5, 4.0)
@@ -74,6 +74,47 @@ def test_likeness_tells_edited_texts_from_other_ones(spark, prints):
     assert values["other"][-4] < 0.2 < values["edited"][3] <= values["edited"][-1] < 1
 
 
+def test_near_copies_are_alike_when_their_group_is_a_third_of_the_rows(spark):
+    random = Random(11)
+    words = prose(random, 200).split()
+    # Made up: copies of one text with small and large changes, among unrelated texts.
+    kinds = {
+        "same": [" ".join(words)] * 10 + [" ".join(words).upper(), " \n".join(words)],
+        "one word": [" ".join([*words[:place], prose(random, 1), *words[place + 1 :]]) for place in range(20)],
+        "a quarter": [" ".join([*words[:150], prose(random, 50)]) for _ in range(8)],
+        "other": [prose(random, 200) for _ in range(80)],
+    }
+    kind_of, texts = zip(*((kind, text) for kind, own in kinds.items() for text in own))
+    docs = documents(spark, enumerate(texts))
+    signed = rows_of(fingerprint(docs, build_lexicon(docs)), "doc_id", "fingerprint")
+    pairs = [(kind_of[doc_id], signed[0][1], own) for doc_id, own in signed]
+    table = constant_table(spark, pairs, "kind string, one string, other string")
+
+    found = table.select("kind", likeness("one", "other")).collect()
+
+    values = {kind: [value for own, value in found if own == kind] for kind in kinds}
+    assert values["same"] == [1.0] * 12 and min(values["one word"]) > 0.8
+    assert max(values["other"]) < 0.1 and 0.3 < min(values["a quarter"]) <= max(values["a quarter"]) < 1
+
+
+def test_short_texts_outside_the_band_are_compared_by_their_terms(spark, lexicon):
+    texts = ["red green blue cyan", "Cyan,  blue, GREEN red", "red green blue pink", "north south east west"]
+    signed = rows_of(fingerprint(documents(spark, enumerate(texts)), lexicon), "doc_id", "fingerprint")
+    table = constant_table(spark, [(*row, signed[0][1]) for row in signed], "doc_id bigint, one string, other string")
+
+    found = rows_of(table.select("doc_id", likeness("one", "other").alias("likeness")))
+
+    _, reordered, changed, other = (value for _, value in found)
+    assert 0 == other < changed < reordered == 1
+
+
+def test_partitioned_rows_are_not_shuffled_again(spark, rows, lexicon, prints):
+    signed = fingerprint(documents(spark, rows).repartition(4, "doc_id"), lexicon, partitioned_by=["doc_id"])
+
+    assert physical_plan(signed).count("Exchange hashpartitioning") == 1
+    assert in_order(signed.collect()) == in_order(prints)
+
+
 def test_odd_rows_keep_their_columns(rows, prints):
     assert in_order([row.doc_id] for row in prints) == in_order([doc_id] for doc_id, _ in set(rows))
     assert {row[1:-1] for row in prints} == {("kept",) * (len(CLASHING) - 1)}

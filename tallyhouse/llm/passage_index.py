@@ -26,11 +26,12 @@ class MatchRule:
 
     A text holds a copy if it has a stretch within the edit budget of any window of a passage. Windows have ``window``
     characters and begin every ``stride``, with one more at the passage's end. A shorter passage is one window. One of
-    fewer than ``min_chars`` has none, since clean texts would contain it by chance.
+    fewer than ``min_chars`` has none, since clean texts would contain it by chance. A stride above 1 saves
+    alignments but can miss an edited excerpt of fewer than ``window + stride - 1`` characters.
     """
 
     window: int = 64
-    stride: int = 8
+    stride: int = 1
     error_rate: float = 0.1
     q: int = 7
     min_chars: int = 24
@@ -47,11 +48,11 @@ class MatchRule:
         """The q-grams of a window that every copy within the budget keeps."""
         return length + 1 - self.q * (self.budget(length) + 1)
 
-    def windows(self, length: int) -> list[tuple[int, int]]:
-        """Start and end of the windows of a passage."""
+    def windows(self, length: int) -> np.ndarray:
+        """Start and end of the windows of a passage, one row for each."""
         last = max(length - self.window, 0)
-        starts = [*range(0, last, self.stride), last] if length >= self.min_chars else []
-        return [(start, min(start + self.window, length)) for start in starts]
+        starts = np.append(np.arange(0, last, self.stride), last) if length >= self.min_chars else np.arange(0)
+        return np.column_stack([starts, np.minimum(starts + self.window, length)])
 
 
 class PassageIndex:
@@ -63,11 +64,13 @@ class PassageIndex:
         tape = Tape(passages, gap=rule.window)
         self._codes, self._passage_starts = tape.codes(), tape.starts
 
-        windows = [(number, *bounds) for number, text in enumerate(passages) for bounds in rule.windows(len(text))]
-        self._passage, starts, stops = np.array(windows, np.int64).reshape(-1, 3).T
+        windows = [rule.windows(len(text)) for text in passages]
+        self._passage = np.repeat(np.arange(len(passages)), np.array([len(own) for own in windows], np.int64))
+        starts, stops = np.concatenate([np.empty((0, 2), np.int64), *windows]).T
         self._starts, self._stops = starts + tape.starts[self._passage], stops + tape.starts[self._passage]
-        self._budgets = np.array([rule.budget(length) for length in (stops - starts).tolist()], np.int64)
-        needed = [rule.shared_grams(min(len(text), rule.window)) for text in passages]
+        lengths = [min(len(text), rule.window) for text in passages]
+        self._budgets = np.array([rule.budget(length) for length in lengths], np.int32)[self._passage]
+        needed = [rule.shared_grams(length) for length in lengths]
         self._needed = np.array(needed, np.int32)[tape.text_at(np.arange(len(tape)))]
         self._least_needed = min(needed, default=1)
 
@@ -129,12 +132,13 @@ class PassageIndex:
         text = np.where((places >= 0) & (places < len(codes)), codes.take(places, mode="clip"), np.uint32(_LOW_HALF))
         passage = self._codes[self._starts[windows] + np.arange(lengths.max())[:, None]]
         # One row per diagonal and one column per region. A copy may begin on any diagonal at no cost.
-        costs, final = np.zeros((2, width, len(windows)), np.int32)
-        ramp = np.arange(width, dtype=np.int32)[:, None]
+        costs, final = np.zeros((2, width, len(windows)), np.min_scalar_type(self._rule.window + 1))
         for done, characters in enumerate(passage):
             following = costs + (text[done : done + width] != characters)
             np.minimum(following[:-1], costs[1:] + 1, out=following[:-1])
-            costs = np.minimum.accumulate(following - ramp) + ramp
+            costs = following
+            for before, diagonal in zip(costs, costs[1:]):
+                np.minimum(diagonal, before + 1, out=diagonal)
             np.copyto(final, costs, where=lengths == done + 1)
         edits, middles = final.min(axis=0), origins + final.argmin(axis=0) + lengths // 2
         within = edits <= self._budgets[windows]

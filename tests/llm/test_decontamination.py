@@ -43,6 +43,17 @@ def test_the_filter_loses_no_copy_and_the_alignment_adds_none(seed, monkeypatch)
     assert max(expected.values()) == rule.budget(rule.window)
 
 
+def test_an_excerpt_with_all_allowed_edits_is_found_wherever_it_begins():
+    item = prose(Random(3), 40)
+    # Made up: every excerpt of 64 characters, with six of them corrupted.
+    excerpts = [item[start : start + 64] for start in range(len(item) - 63)]
+    texts = ["".join("#" if place % 10 == 7 else own for place, own in enumerate(text)) for text in excerpts]
+
+    copies = {tuple(copy) for copy in PassageIndex([item], MatchRule()).copies(texts)}
+
+    assert copies >= {(start, 0, 6, start, start + 64) for start in range(len(texts))}
+
+
 @pytest.mark.parametrize("block_chars", [1 << 20, 500])
 def test_leaks_are_found_and_clean_documents_left_alone(spark, block_chars):
     random = Random(2)

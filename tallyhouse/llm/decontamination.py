@@ -1,7 +1,7 @@
 """Finding and dropping documents that contain passages of a benchmark, verbatim or edited.
 
 The benchmark is indexed in blocks of bounded size, and all documents are searched for each block where they lie
-(see ``passage_index``). With a benchmark of one block nothing is shuffled at all.
+(see ``passage_index``). With a benchmark of one block no document is shuffled.
 """
 
 from __future__ import annotations
@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import fold, text_slices
 from tallyhouse.llm.corpus import IDENTITY, identity, whole_text, wrapped
-from tallyhouse.llm.execution import batch_function, store
+from tallyhouse.llm.execution import Batches, batch_function, map_batches, store
 from tallyhouse.llm.passage_index import MatchRule, PassageIndex
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.numbering import accumulate_rows
 
 BLOCK_CHARS = 1 << 21
 
 _MATCH = pa.struct({"edits": pa.int32(), "item_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()})
 _MATCHES = "array<struct<edits: int, item_id: bigint, start: int, stop: int>>"
+_PASSAGE = pa.struct({"item_id": pa.int64(), "offset": pa.int32(), "text": pa.string()})
 
 
 class _Passage(NamedTuple):
@@ -70,21 +72,34 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_
 
 
 def _blocks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[list[_Passage]]:
-    """At least one block. A long item is cut into passages that together have exactly its windows."""
+    """At least one block. Tasks prepare and store them all, and only one finished block is fetched at a time.
+
+    With the passages laid end to end, a block has those that begin within the same ``block_chars`` characters.
+    """
+    passages = store(_passages(benchmark, rule, block_chars)).withColumn("size", F.length("text") + rule.window)
+    placed = accumulate_rows(passages, ["item_id", "offset", F.xxhash64("text")], "size")
+    block = F.expr(f"(running_total - size) DIV {block_chars}").alias("block")
+    numbered = store(placed.select(block, *_Passage._fields))
+    for number in sorted(row.block for row in numbered.select("block").distinct().collect()) or [0]:
+        yield [_Passage(*row) for row in numbered.where(F.col("block") == number).drop("block").collect()]
+
+
+def _passages(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
+    """The folded items. A long one is cut into passages that together have exactly its windows."""
     step = max(block_chars // rule.stride, 1) * rule.stride
-    block, size = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("bigint"), whole_text()).toLocalIterator():
-        folded = fold(pa.array([text]))[0].as_py()
-        if len(folded) < rule.min_chars:
-            continue
-        for offset in range(0, max(len(folded) - rule.window, 1), step):
-            passage = _Passage(item_id, offset, folded[offset : offset + step + rule.window])
-            if block and size + len(passage.text) > block_chars:
-                yield block
-                block, size = [], 0
-            block.append(passage)
-            size += len(passage.text) + rule.window
-    yield block
+
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
+            passages = [
+                (item_id, offset, folded[offset : offset + step + rule.window])
+                for item_id, folded in zip(batch["item_id"].to_pylist(), fold(batch["text"]).to_pylist())
+                if len(folded) >= rule.min_chars
+                for offset in range(0, max(len(folded) - rule.window, 1), step)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(passages, _PASSAGE))
+
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text"))
+    return map_batches(items, cut, "item_id bigint, offset int, text string")
 
 
 def _search(spark: SparkSession, block: Broadcast, rule: MatchRule) -> Column:

@@ -78,6 +78,32 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, block_chars):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == in_order(clean)
 
 
+def test_only_finished_blocks_are_fetched_and_one_at_a_time(spark, monkeypatch):
+    random = Random(4)
+    texts = [prose(random, 20) for _ in range(12)]
+    benchmark = benchmark_of(spark, [(number, text.upper().replace(" ", " " * 9)) for number, text in enumerate(texts)])
+    docs, fetched = documents(spark, enumerate(texts)), []
+
+    def recorded(fetch):
+        def fetch_and_record(table):
+            rows = list(fetch(table))
+            fetched.append([value for row in rows for value in row if isinstance(value, str)])
+            return rows
+
+        return fetch_and_record
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toLocalIterator"):
+            patch.setattr(type(docs), name, recorded(getattr(type(docs), name)))
+        found = find_contamination(docs, benchmark, block_chars=1000)
+
+    assert sorted(text for own in fetched for text in own) == sorted(texts)
+    assert max(len("".join(own)) for own in fetched) < 1000 + max(map(len, texts))
+    assert sorted((row.doc_id, *match) for row in found.collect() for match in row.matches) == [
+        (number, 0, number, 0, len(text)) for number, text in enumerate(texts)
+    ]
+
+
 def test_one_block_needs_no_shuffle_and_one_search(spark):
     docs = constant_table(spark, [(1, "text")], "doc_id bigint, text string")
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ColumnOrName, as_column
+from tallyhouse.llm.conversations import SEGMENT, SEGMENT_TURNS, in_segments, per_conversation
 from tallyhouse.llm.corpus import whole_text
 
 PART_FIELDS = {
@@ -25,7 +26,6 @@ PART_FIELDS = {
     "seconds": "double",
     "pages": "int",
 }
-SEGMENT_TURNS = 256
 
 _PART_SEPARATOR = "\n"
 
@@ -36,6 +36,11 @@ def content_part(kind: str, **fields: ColumnOrName) -> Column:
     return F.struct(*(given.get(name, F.lit(None)).cast(PART_FIELDS[name]).alias(name) for name in PART_FIELDS))
 
 
+def with_text_part(turns: DataFrame) -> DataFrame:
+    """Rows that have a plain ``text``, with that as the only one of their ``parts``."""
+    return turns.withColumn("parts", F.array(content_part("text", text="text")))
+
+
 @dataclass(frozen=True)
 class Template:
     """The control strings of a chat format.
@@ -146,11 +151,6 @@ class Flattener(PartVisitor):
         return F.struct(text, kind, uri, tokens).cast("struct<text: string, type: string, uri: string, tokens: bigint>")
 
 
-def segment_of(segment_turns: int = SEGMENT_TURNS) -> Column:
-    """The segment that a row's ``turn`` belongs to; null if it has no turn."""
-    return F.expr(f"(turn - pmod(turn, {segment_turns})) DIV {segment_turns}")
-
-
 def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
@@ -159,33 +159,33 @@ def format_conversations(
     trained_role: str = "assistant",
     segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (see ``content_part``), with one shuffle.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (see ``content_part``).
 
-    One row per ``conv_id`` and ``segment`` of ``segment_turns`` turn numbers, so that an endless conversation
-    overloads no task. It has ``n_turns``, the formatted ``text``, the ``loss_spans`` (``start``, ``stop``) of the
-    trained role's text parts, the ``attachments`` (``start``, ``turn``, ``type``, ``uri``, ``tokens``) in the order
-    of their placeholders, and their sum ``attachment_tokens``. Positions count code points from 0.
+    Each conversation becomes one text. So that an endless one overloads no task, that text is stored in ``segments``
+    of ``segment_turns`` turns: joined by ``segment``, they are the same whatever their size and whatever the turns'
+    numbers. A row has ``n_turns``, its piece of the ``text``, the ``loss_spans`` (``start``, ``stop``) of the trained
+    role's text parts, the ``attachments`` (``start``, ``turn``, ``type``, ``uri``, ``tokens``) in the order of their
+    placeholders, and their sum ``attachment_tokens``. Positions count the code points of the piece from 0.
 
-    A turn's parts are joined by line feeds. Null roles, texts and part lists are empty. Rows with the same turn
-    number, repeated ones included, all stay, in the order of role and content. Rows without a turn number form the
-    null segment, which follows the others, and rows without a ``conv_id`` form one conversation.
+    A turn's parts are joined by line feeds, and none is cut, however long. Null roles, texts and part lists are
+    empty. Rows without a turn number come last. Rows that tie, repeated ones included, all stay, in the order of role
+    and content. Rows without a ``conv_id`` form one conversation, and no rows give no rows.
     """
     flattened = turns.select(
         "conv_id",
-        segment_of(segment_turns).alias("segment"),
         "turn",
         whole_text("role").alias("role"),
         F.coalesce(F.transform("parts", Flattener(template, costs).visit), F.array()).alias("parts"),
     )
+    order = [F.asc_nulls_last("turn"), "role", "parts"]
+    begin = F.when(F.col("segment") == 0, template.begin).otherwise("")
+    end = F.when(F.col("segment") == F.col("segments") - 1, template.end).otherwise("")
     opening = F.concat(F.lit(template.turn_begin), template.escape(F.col("role")), F.lit(template.role_end))
     content = F.array_join("parts.text", _PART_SEPARATOR)
     length = F.length(opening) + F.length(content) + len(template.turn_end)
-    so_far = (
-        Window.partitionBy("conv_id", "segment")
-        .orderBy("turn", "role", "parts")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    placed = flattened.withColumn("start", len(template.begin) + F.sum(length).over(so_far) - length)
+    so_far = Window.partitionBy(*SEGMENT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    start = F.length(begin) + F.sum(length).over(so_far) - length
+    placed = in_segments(flattened, order, segment_turns).withColumn("start", start)
 
     def located(part: Column, index: Column) -> Column:
         start = F.aggregate(
@@ -210,20 +210,38 @@ def format_conversations(
     )
     segments = (
         placed.withColumn("parts", F.transform("parts", located))
-        .groupBy("conv_id", "segment")
+        .groupBy(*SEGMENT)
         .agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list(turn)).alias("turns"))
     )
     formatted = segments.select(
-        "conv_id",
-        "segment",
+        *SEGMENT,
         "n_turns",
-        F.concat(F.lit(template.begin), F.array_join("turns.text", ""), F.lit(template.end)).alias("text"),
+        F.concat(begin, F.array_join("turns.text", ""), end).alias("text"),
         F.flatten("turns.loss_spans").alias("loss_spans"),
         F.flatten("turns.attachments").alias("attachments"),
     )
     return formatted.withColumn("attachment_tokens", F.expr("aggregate(attachments.tokens, 0L, (sum, n) -> sum + n)"))
 
 
+def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
+    """What the formatted texts and their loss spans alone say of each conversation, for checking them against a source.
+
+    ``turns_sha256`` is the digest of role, line feed, content and line feed of its ``n_turns`` turns. ``loss_chars``
+    and ``loss_sha256`` are of all that lies under the loss mask, unescaped, and ``formatted_chars`` of the whole text.
+    """
+    turns = parse_turns("text", template)
+    transcript = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["content"], F.lit("\n")))
+    segments = formatted.select(
+        *SEGMENT,
+        F.size(turns).cast("bigint").alias("n_turns"),
+        F.array_join(transcript, "").alias("turns"),
+        F.array_join(trained_texts("text", "loss_spans", template), "").alias("loss"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
+    ).withColumn("loss_chars", F.length("loss").cast("bigint"))
+    totals = per_conversation(segments, sums=["n_turns", "loss_chars", "formatted_chars"], digests=["turns", "loss"])
+    return totals.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+
 def parse_turns(text: ColumnOrName, template: Template = Template()) -> Column:
     """The ``role`` and ``content`` of each turn of a formatted text, unescaped. Placeholders stay in the content."""
 

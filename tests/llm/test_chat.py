@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import chat, conversations
 from tallyhouse.llm.chat import PART_FIELDS, Template, format_conversations, parse_turns, trained_texts
 from tallyhouse.operators.frames import constant_table
-from tests.comparing import in_order, physical_plan, rows_of
+from tests.comparing import in_order, largest_share, physical_plan, rows_of
 
 PART = ", ".join(f"{name}: {sql_type}" for name, sql_type in PART_FIELDS.items())
 TEMPLATE = Template()
@@ -24,6 +26,10 @@ def turns_of(spark, rows):
     return turns.withColumns(dict.fromkeys(["start", "segment", "text", "turns"], F.lit("clashing")))
 
 
+def plain_turns(spark, rows):
+    return chat.with_text_part(constant_table(spark, rows, "conv_id bigint, turn bigint, role string, text string"))
+
+
 def read_back(formatted):
     parsed = formatted.select("conv_id", "segment", parse_turns("text"), trained_texts("text", "loss_spans"))
     return in_order(parsed.collect())
@@ -74,10 +80,10 @@ def test_control_strings_in_texts_come_back_unchanged(spark):
 
     formatted = format_conversations(turns_of(spark, rows).repartition(3))
 
-    conversations = [said[start : start + 10] for start in range(0, len(said), 10)]
+    dialogues = [said[start : start + 10] for start in range(0, len(said), 10)]
     assert read_back(formatted) == [
         (conv_id, 0, turns, [text for role, text in turns if role == "assistant"])
-        for conv_id, turns in enumerate(conversations)
+        for conv_id, turns in enumerate(dialogues)
     ]
     assert {tuple(map(text.count, TEMPLATE.controls)) for (text,) in rows_of(formatted, "text")} == {
         (1, 10, 10, 10, 1, 0, 0, 0, 0, 0, 0)
@@ -100,13 +106,63 @@ def test_nulls_ties_and_long_conversations(spark):
     ]
 
     assert read_back(format_conversations(turns_of(spark, rows), segment_turns=2)) == [
-        (None, -1, [("assistant", "c")], ["c"]),
-        (1, None, [("user", "")], []),
-        (1, 0, [("user", "a"), ("user", "a"), ("user", "b"), ("", "")], []),
-        (1, 1, [("assistant", ""), ("assistant", "\ncaption")], ["", "", "caption"]),
+        (None, 0, [("assistant", "c")], ["c"]),
+        (1, 0, [("user", "a"), ("user", "a")], []),
+        (1, 1, [("user", "b"), ("", "")], []),
+        (1, 2, [("assistant", ""), ("assistant", "\ncaption")], ["", "", "caption"]),
+        (1, 3, [("user", "")], []),
     ]
 
 
+@pytest.mark.parametrize("segment_turns", [1, 3, 256])
+def test_the_segments_join_to_one_text_however_the_turns_are_numbered(spark, segment_turns):
+    said = [("system", "s"), ("user", "q"), ("assistant", "a"), ("user", "r")]
+    numberings = [(0, 1, 2, 3), (254, 255, 256, 257), (-7, 1000, 2000, None)]
+    rows = [(conv_id, turn, *own) for conv_id, turns in enumerate(numberings) for turn, own in zip(turns, said)]
+
+    pieces = rows_of(format_conversations(plain_turns(spark, rows), segment_turns=segment_turns))
+
+    whole = "<s>" + "".join(f"<|im_start|>{role}<|im_sep|>{text}<|im_end|>" for role, text in said) + "</s>"
+    assert ["".join(piece[4] for piece in pieces if piece[0] == conv_id) for conv_id in range(3)] == [whole] * 3
+
+
+@pytest.mark.parametrize(("turn", "text"), [("NULL", "STRING(id)"), ("5", "'the same'")], ids=["no turn", "one row"])
+def test_a_third_of_the_rows_under_one_turn_overloads_no_task(spark, configure, as_if_large, turn, text):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, -1, id DIV 9) AS conv_id", f"BIGINT({turn}) AS turn", "'user' AS role", f"{text} AS text"
+    )
+
+    formatted = format_conversations(chat.with_text_part(rows), segment_turns=64)
+
+    assert tuple(formatted.agg(F.max("n_turns"), F.sum("n_turns")).first()) == (64, 30_000)
+    assert largest_share(formatted.select(F.explode(parse_turns("text")))) < 0.15
+
+
+@pytest.mark.parametrize(("max_bytes", "streamed"), [(1 << 20, []), (100, [None, 3])])
+def test_only_conversations_too_large_to_join_are_digested_in_python(spark, monkeypatch, max_bytes, streamed):
+    lengths, entered, map_batches = {None: 30, 1: 2, 2: 3, 3: 40}, [], conversations.map_batches
+    said = [(["user", "assistant"][turn % 2], f"é</s>{turn}") for turn in range(40)]
+    rows = [(conv_id, turn, *said[turn]) for conv_id, length in lengths.items() for turn in range(length)]
+
+    def recorded(segments, *arguments):
+        entered.extend(conv_id for (conv_id,) in rows_of(segments.select("conversation.conv_id").distinct()))
+        return map_batches(segments, *arguments)
+
+    def expected(conv_id, own):
+        transcript, loss = "".join(f"{role}\n{text}\n" for role, text in own), "".join(text for _, text in own[1::2])
+        chars = 7 + sum(len(role + text) + 33 for role, text in own)
+        digests = [sha256(text.encode()).hexdigest() for text in (transcript, loss)]
+        return conv_id, len(own), digests[0], len(loss), digests[1], chars
+
+    monkeypatch.setattr(conversations, "map_batches", recorded)
+    monkeypatch.setattr(conversations, "_MAX_JOINED_BYTES", max_bytes)
+    digested = chat.read_back(format_conversations(plain_turns(spark, rows), segment_turns=2))
+
+    assert rows_of(digested) == [expected(conv_id, said[:length]) for conv_id, length in lengths.items()]
+    assert entered == streamed
+
+
 def test_control_strings_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="overlap"):
         Template(reserved=("<<SYS>>",))

@@ -9,12 +9,12 @@ it, so each further signature hashes the terms of a random subset of the lexicon
 whatever a text's length, some hold only a few of its terms and survive even large edits.
 
 The lexicon says too little about a text of mostly common or rare terms, such as one whose copies are so many that they
-make all its terms common. Such a text also signs its other terms, the secondary lexicon: in the main signature, and in
-every subset of which it has no lexicon term. An edit that brings in lexicon terms so changes only their subsets.
+make all its terms common. So every text also signs its other terms, the secondary lexicon, in the same way but in
+fields of their own. No term outside the band ever changes a signature of the lexicon.
 
-A fingerprint is the signatures joined by ``-``. The main one has 16 hexadecimal digits. Each other one is empty if
-the text has no term of the subset, else one digit for the number of terms (at most 15) and seven for their hash.
-A signature with secondary terms has a ``+`` in front.
+A fingerprint is the lexicon's signatures joined by ``-``, then ``+`` and the secondary ones. A signature is empty if
+the text has no term for it. Else a main one has 16 hexadecimal digits, and a subset's has one digit for the number of
+terms (at most 15) and seven for their hash.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ColumnOrName, as_column
-from tallyhouse.llm.corpus import whole_text
+from tallyhouse.llm.corpus import IDENTITY, whole_text
 from tallyhouse.llm.execution import store
+from tallyhouse.llm.neighbours import with_next
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranges import Ranges
 
 _CODES = 1 << 31
 _SHRINKAGE = 0.9
@@ -55,17 +57,16 @@ def fingerprint(
     lexicon: DataFrame,
     *,
     subsets: int = 48,
-    min_coverage: float = 0.4,
     seed: int = 0,
     partitioned_by: Sequence[str] = (),
     max_broadcast_bytes: int = 32 << 20,
 ) -> DataFrame:
     """The rows with a ``fingerprint`` in place of their ``text`` and of any earlier fingerprint.
 
-    Equal texts have equal fingerprints, and a null text counts as empty. A text with less than ``min_coverage`` of its
-    distinct terms in the lexicon also signs the others, which ``seed`` deals into subsets as in ``build_lexicon``. A
-    text without any letter or digit has no terms, and a hash of all of it is its only signature. Rows that are equal
-    in all columns give one row; the id may be null.
+    Equal texts have equal fingerprints. A null text counts as empty, and a very long one is read whole. ``seed`` deals
+    the secondary terms into subsets as in ``build_lexicon``. A text without any letter or digit has no terms, and a
+    hash of all of it is its secondary main signature. Rows that are equal in all columns give one row, the id may be
+    null, and no rows give no rows.
 
     A lexicon beyond ``max_broadcast_bytes`` is joined by a shuffle. With a smaller one nothing is shuffled if
     ``partitioned_by`` names the columns that the rows are already partitioned by.
@@ -92,10 +93,8 @@ def fingerprint(
         F.collect_list("code").alias("codes"),
         F.collect_list("other").alias("others"),
     )
-    is_covered = F.size("codes") >= min_coverage * (F.size("codes") + F.size("others"))
-    chosen = {"primary": F.col("codes"), "secondary": F.when(is_covered, F.array()).otherwise(F.col("others"))}
     # Passing the codes through a one-element array has them sorted once and not once per signature.
-    in_order = F.array(F.struct(*(F.sort_array(F.array_distinct(codes)).alias(name) for name, codes in chosen.items())))
+    in_order = F.array(F.struct(*(F.sort_array(F.array_distinct(name)).alias(name) for name in ("codes", "others"))))
     signed = F.transform(in_order, lambda codes: _signatures(codes, F.col("head.text_hash"), subsets))[0]
     return gathered.select("head.row.*", signed.alias("fingerprint"))
 
@@ -104,32 +103,65 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
     """How alike two fingerprints of one lexicon are, from 0 to 1; exactly 1 if they are equal.
 
     It is the weighted share of agreeing subsets among those that either text has a term of. A subset with many terms
-    disagrees after almost any edit and so says little; it weighs the inverse square of their number. Secondary terms
-    count only if both texts signed theirs.
+    disagrees after almost any edit and so says little; it weighs the inverse square of their number. The secondary
+    subsets' share is blended in as their terms outnumber the lexicon's: not at all up to one half of all terms, and
+    steadily more until it is everything for two texts without lexicon terms.
     """
-    left, right = as_column(left), as_column(right)
-    both_secondary = left.startswith(_SECONDARY) & right.startswith(_SECONDARY)
+    left, right, sums = as_column(left), as_column(right), ("agreeing", "all", "terms")
 
     def compared(one: Column, other: Column) -> Column:
-        terms = F.instr(F.lit("123456789abcdef"), F.greatest(F.substring(one, 1, 1), F.substring(other, 1, 1)))
-        weight = F.when(F.concat(one, other) != "", 1.0 / (terms * terms)).otherwise(0.0)
-        return F.struct(F.when(one == other, weight).otherwise(0.0).alias("agreeing"), weight.alias("all"))
-
-    def added(total: Column, subset: Column) -> Column:
-        return F.struct(*((total[name] + subset[name]).alias(name) for name in ("agreeing", "all")))
-
-    def subsets(fingerprint: Column) -> Column:
-        primary = F.regexp_replace(fingerprint, rf"\Q{_SECONDARY}\E\w+", "")
-        comparable = F.when(both_secondary, F.replace(fingerprint, F.lit(_SECONDARY))).otherwise(primary)
-        return F.filter(F.split(comparable, "-"), lambda _, index: index > 0)
-
-    share = F.aggregate(
-        F.zip_with(subsets(left), subsets(right), compared),
-        F.struct(F.lit(0.0).alias("agreeing"), F.lit(0.0).alias("all")),
-        added,
-        lambda total: F.coalesce(F.try_divide(total["agreeing"], total["all"]), F.lit(0.0)),
+        own, others = (F.instr(F.lit("123456789abcdef"), F.rpad(signature, 1, "0")) for signature in (one, other))
+        weight = F.when(F.concat(one, other) != "", F.pow(F.greatest(own, others), -2)).otherwise(0.0)
+        values = F.when(one == other, weight).otherwise(0.0), weight, own + others
+        return F.struct(*(value.alias(name) for name, value in zip(sums, values)))
+
+    def summed(one: Column, other: Column) -> Column:
+        subsets = (F.filter(F.split(signatures, "-"), lambda _, index: index > 0) for signatures in (one, other))
+        return F.aggregate(
+            F.zip_with(*subsets, compared),
+            F.struct(*(F.lit(0.0).alias(name) for name in sums)),
+            lambda total, subset: F.struct(*((total[name] + subset[name]).alias(name) for name in sums)),
+        )
+
+    def blended(lexicons: Column) -> Column:
+        primary, secondary = (F.zeroifnull(F.try_divide(lexicons[n]["agreeing"], lexicons[n]["all"])) for n in (0, 1))
+        inside, outside = lexicons[0]["terms"], lexicons[1]["terms"]
+        weight = F.greatest(F.try_divide(outside - inside, outside + inside), F.lit(0.0))
+        return primary + weight * (secondary - primary)
+
+    halves = (F.split(signed, rf"\{_SECONDARY}") for signed in (left, right))
+    return F.when(left == right, 1.0).otherwise(F.transform(F.array(F.zip_with(*halves, summed)), blended)[0])
+
+
+def compare_edits(docs: DataFrame, lexicon: DataFrame, *, partitioned_by: Sequence[str] = ()) -> DataFrame:
+    """Fingerprint each document's ``text`` and its ``edited`` text, and give their likeness as ``near_edited``.
+
+    ``docs`` carry their identity, and so does the result, which has one row for each. It also has the text's
+    ``n_chars`` and the ``edited_sha256``. Null texts are empty. ``partitioned_by`` is as for ``fingerprint``.
+    """
+    document = ["doc_id", *IDENTITY, "n_chars"]
+    texts = docs.withColumns({name: whole_text(name) for name in ("text", "edited")})
+    versions = texts.withColumn("n_chars", F.length("text").cast("bigint")).selectExpr(
+        *document,
+        *partitioned_by,
+        "stack(2, CAST(NULL AS STRING), text, sha2(edited, 256), edited) AS (edited_sha256, text)",
+    )
+    prints = store(fingerprint(versions, lexicon, partitioned_by=partitioned_by), compression="zstd")
+    both = prints.groupBy(*document).agg(
+        F.max("edited_sha256").alias("edited_sha256"),
+        F.max(F.when(F.isnull("edited_sha256"), F.col("fingerprint"))).alias("fingerprint"),
+        F.max(F.when(F.isnotnull("edited_sha256"), F.col("fingerprint"))).alias("edited_fingerprint"),
     )
-    return F.when(left == right, 1.0).otherwise(share)
+    return both.withColumn("near_edited", likeness("fingerprint", "edited_fingerprint"))
+
+
+def compare_neighbours(prints: DataFrame, ranges: Ranges) -> DataFrame:
+    """Put ``near_next``, the likeness of each document's ``fingerprint`` to the next one's, in place of its identity.
+
+    ``ranges`` are those of the documents, and ``with_next`` says which one is the next.
+    """
+    compared = with_next(prints, "fingerprint", ranges).withColumn("near_next", likeness("fingerprint", "next"))
+    return compared.drop(*IDENTITY, "range", "next")
 
 
 def _terms() -> Column:
@@ -140,20 +172,13 @@ def _code(seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "term"), _CODES).cast("int")
 
 
-def _signatures(codes: Column, text_hash: Column, subsets: int) -> Column:
-    primary, secondary = codes["primary"], codes["secondary"]
-    has_secondary = F.size(secondary) > 0
-    main = (
-        F.when(has_secondary, F.format_string(f"{_SECONDARY}%016x", F.xxhash64(primary, secondary)))
-        .when(F.size(primary) > 0, F.format_string("%016x", F.xxhash64(primary)))
-        .otherwise(F.format_string("%016x", text_hash))
-    )
-
-    def filled(own: Column, spare: Column) -> Column:
-        return F.when((own == "") & (spare != ""), F.concat(F.lit(_SECONDARY), spare)).otherwise(own)
+def _signatures(terms: Column, text_hash: Column, subsets: int) -> Column:
+    def signed(codes: Column, instead: Column) -> Column:
+        main = F.when(F.size(codes) > 0, F.format_string("%016x", F.xxhash64(codes))).otherwise(instead)
+        return F.concat_ws("-", main, _subset_signatures(codes, subsets))
 
-    spares = F.when(has_secondary, _subset_signatures(secondary, subsets)).otherwise(F.array())
-    return F.concat_ws("-", main, F.zip_with(_subset_signatures(primary, subsets), spares, filled))
+    of_whole_text = F.when(F.size(terms["codes"]) == 0, F.format_string("%016x", text_hash)).otherwise("")
+    return F.concat_ws(_SECONDARY, signed(terms["codes"], F.lit("")), signed(terms["others"], of_whole_text))
 
 
 def _subset_signatures(codes: Column, subsets: int) -> Column:

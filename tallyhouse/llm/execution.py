@@ -21,7 +21,8 @@ Batches = Iterator[pa.RecordBatch]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SIEVE_BITS = 1 << 26
+_SIEVE_WORDS_PER_KEY = 4
+_MAX_SIEVE_WORDS = 1 << 24
 
 _shipped: set[str] = set()
 _shipping = Lock()
@@ -39,14 +40,15 @@ def batch_function(spark: SparkSession, function: Callable, result_type: str) ->
     return F.arrow_udf(function, result_type)
 
 
-def store(rows: DataFrame, **options: str) -> DataFrame:
-    """Write the rows to a table in the shared checkpoint folder and return them read back.
+def store(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
+    """Write the rows to a new table, by default in the shared checkpoint folder, and return them read back.
 
     The table outlives any executor, so the shuffle files that led to it are released at once and not whenever the
-    garbage collector gets to them. A job's disk use is then that of its largest step and not the sum of all.
+    garbage collector gets to them. That is a setting of the session: while the write runs, it also holds for queries
+    of other threads. The table itself lasts as long as the enclosing ``scratch_scope``, or else the application.
     """
     spark = rows.sparkSession
-    path, previous = scratch_path(spark, "table"), spark.conf.get(_RELEASE_SHUFFLES)
+    path, previous = path or scratch_path(spark, "table"), spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         rows.write.options(**options).parquet(path)
@@ -56,16 +58,19 @@ def store(rows: DataFrame, **options: str) -> DataFrame:
 
 
 def may_be_among(table: DataFrame, key: str) -> Column:
-    """A test of another frame's column ``key``: true for all values that the table has, and for few others.
+    """A test of another frame's column ``key``: true for all values that the stored table has, and for few others.
 
-    Applied before a join, it keeps rows without a partner out of the shuffle. It is a bitmap of 8 MB however large
-    the table is; with hundreds of millions of keys it fills up and merely stops helping.
+    Applied before a join, it keeps rows without a partner out of the shuffle. It is a bitmap of 32 bytes per row of
+    the table, up to 128 MB. That still stops nine tenths of the other values with a hundred million keys, and a third
+    with a billion. With more it would not pay, and every value passes.
     """
-    spark = table.sparkSession
-    slot = F.pmod(F.xxhash64(F.col(key).cast(table.schema[key].dataType)), _SIEVE_BITS)
+    spark, keys = table.sparkSession, table.count()
+    if keys > 64 * _MAX_SIEVE_WORDS:
+        return F.lit(True)
+    bitmap = np.zeros(min(_SIEVE_WORDS_PER_KEY * keys + 1, _MAX_SIEVE_WORDS), np.int64)
+    slot = F.pmod(F.xxhash64(F.col(key).cast(table.schema[key].dataType)), 64 * len(bitmap))
     words = table.select(slot.alias("slot")).groupBy(F.expr("slot DIV 64").alias("word"))
     filled = words.agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT))) AS bits")).toArrow()
-    bitmap = np.zeros(_SIEVE_BITS // 64, np.int64)
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     shared = spark.sparkContext.broadcast(bitmap)
 

@@ -1,50 +1,69 @@
 """Finding and dropping documents that contain passages of a benchmark, verbatim or edited.
 
-The benchmark is indexed in blocks of bounded size, and all documents are searched for each block where they lie
-(see ``passage_index``). With a benchmark of one block no document is shuffled.
+The benchmark is indexed in blocks of bounded size (see ``passage_index``). If it is one block, the documents are
+searched where they lie and none is shuffled. Otherwise one pass over the corpus sets aside the documents that share
+enough q-grams with the benchmark as a whole, and only these are searched for each block. Both ways find the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.llm.arrays import fold, text_slices
+from tallyhouse.llm.arrays import fold, gram_buckets, text_slices
 from tallyhouse.llm.corpus import IDENTITY, identity, whole_text, wrapped
-from tallyhouse.llm.execution import Batches, batch_function, map_batches, store
-from tallyhouse.llm.passage_index import MatchRule, PassageIndex
+from tallyhouse.llm.execution import Batches, batch_function, map_batches, may_be_among, store
+from tallyhouse.llm.passage_index import SIEVE_BITS, GramSieve, MatchRule, PassageIndex
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import accumulate_rows
 
 BLOCK_CHARS = 1 << 21
 
-_MATCH = pa.struct({"edits": pa.int32(), "item_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()})
-_MATCHES = "array<struct<edits: int, item_id: bigint, start: int, stop: int>>"
-_PASSAGE = pa.struct({"item_id": pa.int64(), "offset": pa.int32(), "text": pa.string()})
+_ITEM = {"item_id": pa.int64(), "item_hash": pa.int64()}
+_EXTENT = {"start": pa.int32(), "stop": pa.int32()}
+_PASSAGE = pa.struct({**_ITEM, "offset": pa.int32(), "text": pa.string()})
+_SPANS = pa.list_(pa.struct({**_ITEM, **_EXTENT, "edits": pa.int32()}))
+_MATCHES = pa.list_(pa.struct({"edits": pa.int32(), "item_id": pa.int64(), **_EXTENT, "matched_chars": pa.int32()}))
 
 
 class _Passage(NamedTuple):
     item_id: int | None
+    item_hash: int
     offset: int
     text: str
 
 
+class _Span(NamedTuple):
+    item_id: int | None
+    item_hash: int
+    start: int
+    stop: int
+    edits: int
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), *, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """``doc_id``, ``contaminated`` and ``matches`` for every row, from a search of its whole text.
+    """``doc_id``, ``contaminated`` and ``matches`` for every row, from a search of its whole text, however long.
 
-    ``benchmark`` has ``item_id`` and ``text``. A match names an item, the fewest ``edits`` of any of its windows, and
-    where in the folded item the matching windows ``start`` and ``stop``. The closest match comes first, and ties go
-    by item. An item that is spread over several blocks can match once in each.
+    ``benchmark`` has ``item_id`` and ``text``. A match names an item, the fewest ``edits`` of any of its windows, where
+    in the folded item the first matching window ``start``s and the last one ``stop``s, and how many of its characters
+    they cover, ``matched_chars``. Matches go by fewest edits, then most characters, then item.
 
-    Null and empty texts are clean, and null and empty items match nothing. Repeated rows and rows without an id are
-    searched like any other. Items without an id count as one item.
+    Every item that is not blank is searched, so one as short as "yes" matches many clean texts. ``matched_chars``
+    tells such matches from others.
+
+    Null and empty texts are clean, and so is every text if there are no items. Repeated rows and rows without an id
+    are searched like any other, and no rows give no rows. A repeated item counts once, and its id may be null.
     """
     found = _with_matches(docs, benchmark, rule, block_chars)
     return found.select("row.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
@@ -58,30 +77,37 @@ def drop_contaminated(
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
-    spark = docs.sparkSession
-    blocks = map(spark.sparkContext.broadcast, _blocks(benchmark, rule, block_chars))
-    rows, further = wrapped(docs, *identity(), _search(spark, next(blocks), rule).alias("matches")), []
-    for block in blocks:
-        further.append(store(docs.select(*identity(), F.explode(_search(spark, block, rule)).alias("match"))))
+    spark, passages = docs.sparkSession, _in_blocks(benchmark, rule, block_chars)
+    numbers = sorted(row.block for row in passages.select("block").distinct().collect())
+
+    def fetched(number: int) -> Broadcast:
+        block = passages.where(F.col("block") == number).drop("block")
+        return spark.sparkContext.broadcast([_Passage(*row) for row in block.collect()])
+
+    if len(numbers) <= 1:
+        return wrapped(docs, _search(spark, fetched(0), rule, _matches, _MATCHES).alias("matches"))
+
+    suspects, spans = store(docs.select(*identity(), "text").where(_may_hold_a_copy(passages, rule))), []
+    for block in map(fetched, numbers):
+        spans.append(store(suspects.select(*IDENTITY, F.explode(_search(spark, block, rule, list, _SPANS)))))
         block.destroy()
-    matches = F.col("matches")
-    if further:
-        gathered = union_all(further).groupBy(*IDENTITY).agg(F.collect_set("match").alias("further"))
-        rows, matches = rows.join(store(gathered), IDENTITY, "left"), F.nvl(F.array_union(matches, "further"), matches)
-    return rows.select("row", F.sort_array(matches).alias("matches"))
 
+    def summed_up(found: pa.Array) -> pa.Array:
+        return pa.array([_matches(_Span(**span) for span in own) for own in found.to_pylist()], _MATCHES)
 
-def _blocks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[list[_Passage]]:
-    """At least one block. Tasks prepare and store them all, and only one finished block is fetched at a time.
+    matches = batch_function(spark, summed_up, _sql_type(_MATCHES))("spans").alias("matches")
+    gathered = union_all(spans).groupBy(*IDENTITY).agg(F.collect_set("col").alias("spans"))
+    leaks = store(gathered.select(*IDENTITY, matches))
+    rows, may_leak = wrapped(docs, *identity()), may_be_among(leaks, "digest")
+    every = union_all([lookup(rows.where(may_leak), leaks, IDENTITY, skew_from=suspects), rows.where(~may_leak)])
+    return every.select("row", F.coalesce("matches", F.array()).alias("matches"))
 
-    With the passages laid end to end, a block has those that begin within the same ``block_chars`` characters.
-    """
+
+def _in_blocks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
+    """The passages, stored. Laid end to end, those that begin within the same ``block_chars`` form a ``block``."""
     passages = store(_passages(benchmark, rule, block_chars)).withColumn("size", F.length("text") + rule.window)
-    placed = accumulate_rows(passages, ["item_id", "offset", F.xxhash64("text")], "size")
-    block = F.expr(f"(running_total - size) DIV {block_chars}").alias("block")
-    numbered = store(placed.select(block, *_Passage._fields))
-    for number in sorted(row.block for row in numbered.select("block").distinct().collect()) or [0]:
-        yield [_Passage(*row) for row in numbered.where(F.col("block") == number).drop("block").collect()]
+    placed = accumulate_rows(passages, ["item_id", "item_hash", "offset"], "size")
+    return store(placed.select(F.expr(f"(running_total - size) DIV {block_chars} AS block"), *_Passage._fields))
 
 
 def _passages(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
@@ -90,29 +116,76 @@ def _passages(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFr
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
+            items = (column.to_pylist() for column in (batch["item_id"], batch["item_hash"], fold(batch["text"])))
             passages = [
-                (item_id, offset, folded[offset : offset + step + rule.window])
-                for item_id, folded in zip(batch["item_id"].to_pylist(), fold(batch["text"]).to_pylist())
-                if len(folded) >= rule.min_chars
+                (item_id, item_hash, offset, folded[offset : offset + step + rule.window])
+                for item_id, item_hash, folded in zip(*items)
+                if folded
                 for offset in range(0, max(len(folded) - rule.window, 1), step)
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(passages, _PASSAGE))
 
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text"))
-    return map_batches(items, cut, "item_id bigint, offset int, text string")
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text")).distinct()
+    return map_batches(items.withColumn("item_hash", F.xxhash64("item_id", "text")), cut, _sql_type(_PASSAGE))
+
 
+def _may_hold_a_copy(passages: DataFrame, rule: MatchRule) -> Column:
+    """Whether ``text`` passes the sieve of all passages, which is 8 MB however many they are."""
+    spark, unused = passages.sparkSession, np.iinfo(np.uint8).max
+
+    def demands(batches: Batches) -> Batches:
+        least = np.full(1 << SIEVE_BITS, unused, np.int16)
+        for text in (text for batch in batches for text in batch["text"].to_pylist()):
+            length = min(len(text), rule.window)
+            buckets = gram_buckets(np.frombuffer(text.encode("utf-32-le"), "<u4"), rule.gram_length(length), SIEVE_BITS)
+            least[buckets] = np.minimum(least[buckets], min(rule.shared_grams(length), unused - 1))
+        used = np.flatnonzero(least < unused).astype(np.int32)
+        yield pa.record_batch({"bucket": used, "needed": least[used]})
+
+    least = map_batches(passages, demands, "bucket int, needed smallint").groupBy("bucket").min("needed").toArrow()
+    needed = np.zeros(1 << SIEVE_BITS, np.uint8)
+    needed[least[0].to_numpy()] = least[1].to_numpy()
+    lengths = passages.select(F.least(F.length("text"), F.lit(rule.q))).distinct().collect()
+    sieve = spark.sparkContext.broadcast(GramSieve(rule, [length for (length,) in lengths], needed))
+
+    def sift(texts: pa.Array) -> pa.Array:
+        admitted = (sieve.value.admits(fold(texts[part]).to_pylist()) for part in text_slices(texts))
+        return pa.array(np.concatenate([np.empty(0, bool), *admitted]))
+
+    return batch_function(spark, sift, "boolean")(whole_text())
+
+
+def _search(
+    spark: SparkSession, block: Broadcast, rule: MatchRule, finish: Callable[[list[_Span]], list], result: pa.DataType
+) -> Column:
+    """What ``finish`` makes of the spans of the block's items that ``text`` holds."""
 
-def _search(spark: SparkSession, block: Broadcast, rule: MatchRule) -> Column:
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         passages = block.value
         index = PassageIndex([passage.text for passage in passages], rule)
         for texts in batches:
-            found = [{} for _ in range(len(texts))]
+            found = [[] for _ in range(len(texts))]
             for part in text_slices(texts):
-                for row, passage, edits, start, stop in index.copies(fold(texts[part]).to_pylist()):
-                    (item_id, offset, _), items = passages[passage], found[part.start + row]
-                    fewest, _, first, last = items.get(item_id, (edits, item_id, offset + start, offset + stop))
-                    items[item_id] = min(fewest, edits), item_id, min(first, offset + start), max(last, offset + stop)
-            yield pa.array([list(items.values()) for items in found], pa.list_(_MATCH))
+                for row, passage, start, stop, edits in index.copies(fold(texts[part]).to_pylist()).tolist():
+                    item_id, item_hash, offset, _ = passages[passage]
+                    found[part.start + row].append(_Span(item_id, item_hash, offset + start, offset + stop, edits))
+            yield pa.array(list(map(finish, found)), result)
+
+    return batch_function(spark, search, _sql_type(result))(whole_text())
+
+
+def _matches(spans: Iterable[_Span]) -> list[tuple]:
+    """One match for each item among a document's spans, the closest first."""
+    ranked, in_order = [], sorted(spans, key=lambda span: (span.item_hash, span.start))
+    for (item_id, _), own in groupby(in_order, key=lambda span: (span.item_id, span.item_hash)):
+        own, stop, covered = list(own), 0, 0
+        for span in own:
+            covered += max(span.stop - max(span.start, stop), 0)
+            stop = max(span.stop, stop)
+        edits = min(span.edits for span in own)
+        ranked.append((edits, -covered, item_id is None, (edits, item_id, own[0].start, stop, covered)))
+    return [match for *_, match in sorted(ranked)]
+
 
-    return batch_function(spark, search, _MATCHES)(whole_text())
+def _sql_type(arrow_type: pa.DataType) -> str:
+    return from_arrow_type(arrow_type).simpleString()

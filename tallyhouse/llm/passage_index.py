@@ -4,6 +4,9 @@ After Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsi
 (2006). A copy of ``n`` characters with ``k`` edits keeps at least ``n + 1 - q (k + 1)`` of their q-grams, and these
 lie on ``k + 1`` adjacent diagonals of the matrix of text against passage. The diagonals are cut into bands that
 overlap by ``k``, so one band holds them all. Only a band with that many hits within a window of a passage is aligned.
+
+Of equal windows only the first is indexed and aligned, and a match of it counts for all. So a passage that repeats
+itself, such as a table of zeros, costs no more than its few distinct windows.
 """
 
 from __future__ import annotations
@@ -13,11 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyhouse.llm.arrays import STRETCH, Tape, at_most, gram_buckets, offsets, ranges
+from tallyhouse.llm.arrays import STRETCH, Tape, bounded_slices, gram_buckets, offsets, ranges
+
+SIEVE_BITS = 23
 
 _HITS_AT_ONCE = 1 << 20
 _CELLS_AT_ONCE = 1 << 20
 _LOW_HALF = (1 << 32) - 1
+_WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -25,76 +31,116 @@ class MatchRule:
     """What counts as a copy. Texts are compared in lower case, with one space for every run of white space.
 
     A text holds a copy if it has a stretch within the edit budget of any window of a passage. Windows have ``window``
-    characters and begin every ``stride``, with one more at the passage's end. A shorter passage is one window. One of
-    fewer than ``min_chars`` has none, since clean texts would contain it by chance. A stride above 1 saves
-    alignments but can miss an edited excerpt of fewer than ``window + stride - 1`` characters.
+    characters and begin every ``stride``, with one more at the passage's end. A shorter passage, however short, is one
+    window; below ``2 q`` characters it must occur verbatim. A stride above 1 saves alignments but can miss an edited
+    excerpt of fewer than ``window + stride - 1`` characters.
     """
 
     window: int = 64
     stride: int = 1
     error_rate: float = 0.1
     q: int = 7
-    min_chars: int = 24
 
     def __post_init__(self):
-        if not (0 < self.q <= self.min_chars <= self.window and self.stride > 0 and 0 <= self.error_rate <= 0.25):
-            raise ValueError("a rule needs 0 < q <= min_chars <= window, a stride, and an error rate of at most 0.25")
+        if not (0 < self.q <= self.window and self.stride > 0 and 0 <= self.error_rate <= 0.25):
+            raise ValueError("a rule needs 0 < q <= window, a stride, and an error rate of at most 0.25")
+
+    @property
+    def reach(self) -> int:
+        """The most characters that a copy of a window can have."""
+        return self.window + self.budget(self.window)
+
+    def gram_length(self, length: int) -> int:
+        """The q of a window. One that is shorter than the rule's is its own only gram."""
+        return min(self.q, length)
 
     def budget(self, length: int) -> int:
         """The edits allowed in a window: its share of errors, but never so many that no q-gram need survive."""
-        return min(int(self.error_rate * length + 1e-9), length // self.q - 1)
+        return min(int(self.error_rate * length + 1e-9), length // self.gram_length(length) - 1)
 
     def shared_grams(self, length: int) -> int:
         """The q-grams of a window that every copy within the budget keeps."""
-        return length + 1 - self.q * (self.budget(length) + 1)
+        return length + 1 - self.gram_length(length) * (self.budget(length) + 1)
 
     def windows(self, length: int) -> np.ndarray:
         """Start and end of the windows of a passage, one row for each."""
         last = max(length - self.window, 0)
-        starts = np.append(np.arange(0, last, self.stride), last) if length >= self.min_chars else np.arange(0)
+        starts = np.append(np.arange(0, last, self.stride), last)
         return np.column_stack([starts, np.minimum(starts + self.window, length)])
 
 
+@dataclass(frozen=True)
+class GramSieve:
+    """The lemma without its diagonals, for any number of passages in a fixed size. It admits every text with a copy.
+
+    ``needed`` has for each hash bucket the fewest shared grams that a window with such a gram demands, or 0.
+    """
+
+    rule: MatchRule
+    gram_lengths: list[int]
+    needed: np.ndarray
+
+    def admits(self, texts: list[str]) -> np.ndarray:
+        """Which folded texts have, from some gram on, as many known grams within one copy's length as it needs."""
+        reach = self.rule.reach
+        tape, admitted = Tape(texts, gap=reach), np.zeros(len(texts), bool)
+        for start in range(0, len(tape), STRETCH):
+            codes = tape.codes(start, start + STRETCH + reach)
+            for length in self.gram_lengths:
+                needed = self.needed.take(gram_buckets(codes, length, SIEVE_BITS))
+                at = np.flatnonzero(needed)
+                last = np.arange(len(at)) + needed[at] - 1
+                enough = (last < len(at)) & (at.take(last, mode="clip") - at <= reach - length)
+                admitted[tape.text_at(start + at[enough])] = True
+        return admitted
+
+
 class PassageIndex:
-    """The q-grams and windows of some folded passages, each of at least ``rule.min_chars`` characters."""
+    """The distinct windows of some folded, non-empty passages, and their q-grams."""
 
     def __init__(self, passages: list[str], rule: MatchRule):
         self._rule, self._max_edits = rule, rule.budget(rule.window)
         self._band_step = 2 * self._max_edits + 2
-        tape = Tape(passages, gap=rule.window)
-        self._codes, self._passage_starts = tape.codes(), tape.starts
+        self._tape = tape = Tape(passages, gap=rule.window)
+        self._codes = tape.codes()
 
-        windows = [rule.windows(len(text)) for text in passages]
-        self._passage = np.repeat(np.arange(len(passages)), np.array([len(own) for own in windows], np.int64))
+        windows = [rule.windows(len(text)) + start for text, start in zip(passages, tape.starts)]
         starts, stops = np.concatenate([np.empty((0, 2), np.int64), *windows]).T
-        self._starts, self._stops = starts + tape.starts[self._passage], stops + tape.starts[self._passage]
-        lengths = [min(len(text), rule.window) for text in passages]
-        self._budgets = np.array([rule.budget(length) for length in lengths], np.int32)[self._passage]
-        needed = [rule.shared_grams(length) for length in lengths]
-        self._needed = np.array(needed, np.int32)[tape.text_at(np.arange(len(tape)))]
-        self._least_needed = min(needed, default=1)
-
-        self._bits = min(len(tape).bit_length() + 5, 23)
-        buckets, in_text = gram_buckets(self._codes, rule.q, self._bits), ~tape.is_gap(self._codes)
-        places = np.flatnonzero(in_text[: len(buckets)] & in_text[rule.q - 1 :])
-        self._places = places[np.argsort(buckets[places], kind="stable")]
-        used, sizes = np.unique(buckets[places], return_counts=True)
-        self._first_place = offsets(sizes)
-        self._is_used, self._entry = np.zeros(1 << self._bits, bool), np.zeros(1 << self._bits, np.int32)
-        self._is_used[used], self._entry[used] = True, np.arange(len(used))
-
-    def copies(self, texts: list[str]) -> Iterator[list[int]]:
-        """Text, passage, edits, and start and end in the passage, for every window that a folded text holds."""
-        # No alignment within the budget can cross this gap.
-        tape = Tape(texts, gap=self._max_edits + 1)
-        reach = self._rule.window + self._max_edits
+        distinct, number = np.unique(self._first_equal(starts), return_inverse=True)
+        self._starts, self._stops = starts[distinct], stops[distinct]
+        self._covered = merged_spans(np.stack([number, starts, stops, np.zeros_like(starts)]))
+        self._first_covered = np.searchsorted(self._covered[0], np.arange(len(distinct) + 1))
+
+        lengths, passage = [min(len(text), rule.window) for text in passages], tape.text_at(np.arange(len(tape)))
+        self._budgets = np.array(list(map(rule.budget, lengths)), np.int32)[passage[self._starts]]
+        self._needed = np.array(list(map(rule.shared_grams, lengths)), np.int32)[passage]
+        self._gram_length = np.array(list(map(rule.gram_length, lengths)), np.int32)[passage]
+        self._least_needed = self._needed.min(initial=rule.window)
+        self._gram_lengths = sorted(set(map(rule.gram_length, lengths))) or [rule.q]
+        self._index_grams()
+
+    def copies(self, texts: list[str]) -> np.ndarray:
+        """Rows of text, passage, start, stop and fewest edits, for each stretch that a folded text's matches cover."""
+        spans = np.empty((4, 0), np.int64)
+        for rows, windows, edits in self.matched_windows(texts):
+            first = self._first_covered[windows]
+            counts = self._first_covered[windows + 1] - first
+            for part in bounded_slices(counts, _HITS_AT_ONCE):
+                found = self._covered[:, ranges(first[part], counts[part])]
+                found[0], found[3] = np.repeat(rows[part], counts[part]), np.repeat(edits[part], counts[part])
+                spans = merged_spans(np.hstack([spans, found]))
+        passages = self._tape.text_at(spans[1])
+        return np.column_stack([spans[0], passages, *(spans[1:3] - self._tape.starts[passages]), spans[3]])
+
+    def matched_windows(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Text, distinct window and edits of the alignments within the budget, a bounded number at a time."""
+        # No alignment within the budget can cross this gap, and no band can hold copies from both of its sides.
+        tape, reach = Tape(texts, gap=self._band_step + self._max_edits), self._rule.reach
         pending = [(start, min(start + 2 * STRETCH + reach, len(tape))) for start in range(0, len(tape), 2 * STRETCH)]
         while pending:
             start, stop = pending.pop()
             codes = tape.codes(start, stop)
-            buckets = gram_buckets(codes, self._rule.q, self._bits)
-            at = np.flatnonzero(self._is_used.take(buckets))
-            entries = self._entry.take(buckets[at])
+            at, entries = np.hstack([self._known_grams(codes, length) for length in self._gram_lengths])
             first = self._first_place.take(entries)
             counts = self._first_place.take(entries + 1) - first
             if counts.sum() > _HITS_AT_ONCE and stop - start > 4 * reach:
@@ -104,9 +150,44 @@ class PassageIndex:
             at_once = max(1, _CELLS_AT_ONCE // reach)
             for some in (regions[begin : begin + at_once] for begin in range(0, len(regions), at_once)):
                 windows, edits, middles = self._verified(codes, some >> 32, some & _LOW_HALF)
-                passages = self._passage[windows]
-                bounds = [edge[windows] - self._passage_starts[passages] for edge in (self._starts, self._stops)]
-                yield from np.column_stack([tape.text_at(start + middles), passages, edits, *bounds]).tolist()
+                yield tape.text_at(start + middles), windows, edits
+
+    def window_text(self, window: int) -> str:
+        """The characters of a distinct window."""
+        return "".join(map(chr, self._codes[self._starts[window] : self._stops[window]]))
+
+    def _first_equal(self, starts: np.ndarray) -> np.ndarray:
+        """For each window the first that has its hash if that is really equal, else itself. Gaps pad short ones."""
+        hashes, own = np.zeros(len(starts), np.uint64), np.arange(len(starts))
+        for place in range(self._rule.window):
+            hashes = (hashes + self._codes[starts + place]) * _WINDOW_MULTIPLIER
+        _, firsts, group = np.unique(hashes, return_index=True, return_inverse=True)
+        first = firsts[group]
+        repeats = np.flatnonzero(first != own)
+        for place in range(self._rule.window):
+            repeats = repeats[self._codes[starts[repeats] + place] == self._codes[starts[first[repeats]] + place]]
+        own[repeats] = first[repeats]
+        return own
+
+    def _index_grams(self) -> None:
+        """List by hash bucket the places of the grams that lie in a distinct window."""
+        self._bits = min(len(self._codes).bit_length() + 5, 23)
+        places = _union(self._starts, self._stops - self._gram_length[self._starts] + 1)
+        buckets = np.zeros(len(places), np.uint32)
+        for length in self._gram_lengths:
+            own = self._gram_length[places] == length
+            buckets[own] = gram_buckets(self._codes, length, self._bits)[places[own]]
+        self._places = places[np.argsort(buckets, kind="stable")]
+        used, sizes = np.unique(buckets, return_counts=True)
+        self._first_place = offsets(sizes)
+        self._is_used, self._entry = np.zeros(1 << self._bits, bool), np.zeros(1 << self._bits, np.int32)
+        self._is_used[used], self._entry[used] = True, np.arange(len(used))
+
+    def _known_grams(self, codes: np.ndarray, length: int) -> np.ndarray:
+        """Where a text has grams that may be in the index, and their entries there."""
+        buckets = gram_buckets(codes, length, self._bits)
+        at = np.flatnonzero(self._is_used.take(buckets))
+        return np.stack([at, self._entry.take(buckets[at])])
 
     def _promising_regions(self, in_text: np.ndarray, in_passages: np.ndarray) -> np.ndarray:
         """``band << 32 | window`` wherever a band has as many hits in a window as the lemma demands."""
@@ -119,14 +200,14 @@ class PassageIndex:
         first = np.flatnonzero(ahead - hits[: len(ahead)] <= span)
         last = first + self._needed[hits[first] & _LOW_HALF] - 1
         first, last = hits[first[last < len(hits)]], hits[last[last < len(hits)]]
-        first, last = first[last - first <= span], last[last - first <= span]
-        lowest = np.searchsorted(self._stops, (last & _LOW_HALF) + self._rule.q)
-        counts = np.maximum(np.searchsorted(self._starts, first & _LOW_HALF, side="right") - lowest, 0)
-        return at_most(1, np.repeat(first & ~_LOW_HALF, counts) | ranges(lowest, counts))
+        first, last = first[last - first <= span], last[last - first <= span] & _LOW_HALF
+        lowest = np.searchsorted(self._stops, last + self._gram_length[last])
+        beyond = np.searchsorted(self._starts, first & _LOW_HALF, side="right")
+        return _union(first & ~_LOW_HALF | lowest, first & ~_LOW_HALF | beyond)
 
     def _verified(self, codes: np.ndarray, bands: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The windows that align within their band and budget, their edits, and the middle of each copy."""
-        width, lengths = self._band_step + self._max_edits, (self._stops - self._starts)[windows]
+        width, lengths = self._band_step + self._max_edits, self._stops[windows] - self._starts[windows]
         origins = self._starts[windows] + bands * self._band_step - len(self._codes)
         places = origins + np.arange(lengths.max() + width)[:, None]
         text = np.where((places >= 0) & (places < len(codes)), codes.take(places, mode="clip"), np.uint32(_LOW_HALF))
@@ -143,3 +224,19 @@ class PassageIndex:
         edits, middles = final.min(axis=0), origins + final.argmin(axis=0) + lengths // 2
         within = edits <= self._budgets[windows]
         return windows[within], edits[within], middles[within]
+
+
+def merged_spans(spans: np.ndarray) -> np.ndarray:
+    """Columns of owner, start, stop and edits, with an owner's touching spans joined under their fewest edits."""
+    owners, starts, stops, edits = spans[:, np.argsort(spans[0] << 32 | spans[1])]
+    reached = np.maximum.accumulate(np.append(-1, owners << 32 | stops))[:-1]
+    firsts = np.flatnonzero(owners << 32 | starts > reached)
+    return np.stack(
+        [owners[firsts], starts[firsts], np.maximum.reduceat(stops, firsts), np.minimum.reduceat(edits, firsts)]
+    )
+
+
+def _union(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Each number that lies in one of some ranges, whose starts ascend and whose stops do, once."""
+    starts = np.maximum(starts, np.append(0, stops)[:-1])
+    return ranges(starts, np.maximum(stops - starts, 0))

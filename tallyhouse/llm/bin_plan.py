@@ -14,6 +14,7 @@ size and the time to make it therefore depend on the capacity and the number of
 
 from __future__ import annotations
 
+import logging
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ import numpy as np
 
 from tallyhouse.llm.arrays import offsets
 
+log = logging.getLogger(__name__)
+
 _TOLERANCE = 1e-7
 _PIVOTS_PER_SIZE = 40
 
@@ -148,6 +151,8 @@ def _configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> It
         inverse[moved] -= np.outer(direction[moved], row)
         uses -= step * direction
         basis[leaving], inverse[leaving], uses[leaving] = entering, row, step
+    else:
+        log.warning("The search for configurations stopped at its step limit; the packing may use a few more bins.")
     yield from ((configuration, int(count)) for configuration, count in zip(basis, uses + 1e-3) if count >= 1)
 
 

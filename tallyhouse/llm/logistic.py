@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Callable
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 _ITERATIONS = 200
 _REMEMBERED_STEPS = 10
 # One imagined row without features has this label. It keeps the intercept finite when a class is missing.
@@ -47,9 +50,10 @@ def _minimize(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
         while (trial := function(point + step))[0] > loss + 1e-4 * (gradient @ step):
             step /= 2
         if loss - trial[0] <= 1e-7 * loss:
-            break
+            return point
         history.append((step, trial[1] - gradient))
         point, (loss, gradient) = point + step, trial
+    log.warning("The fit was still improving after %d steps; its weights are not the best possible.", _ITERATIONS)
     return point
 
 

@@ -98,23 +98,22 @@ def train(
     examples: DataFrame,
     *,
     gram_lengths: tuple[int, ...] = (3, 4, 5, 6),
-    max_features: int = 8192,
     penalty: float = 2.0,
     max_fit_rows: int = 50_000,
     max_fit_values: int = 3_000_000,
 ) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 is clean; rows where it is null are ignored).
 
-    The ratios are counted over all examples. The features are the at most ``max_features`` n-grams whose counts
-    differ most significantly between the classes. Their weights are fitted on a sample, drawn by a hash of the
-    text, of at most ``max_fit_rows`` distinct examples; of fewer if that many would on average hold more than
+    The ratios are counted over all examples. The features are all n-grams whose counts differ significantly between
+    the classes; only the four million hash buckets bound them. Their weights are fitted on a sample, drawn by a hash
+    of the text, of at most ``max_fit_rows`` distinct examples; of fewer if that many would on average hold more than
     ``max_fit_values`` features.
 
     Without examples, or without toxic ones, every text scores below one half.
     """
     is_toxic = (F.col("toxic").cast("int") != 0).alias("toxic")
     examples = store(examples.where(F.isnotnull("toxic")).select(whole_text().alias("text"), is_toxic))
-    buckets, ratios = _log_count_ratios(examples, Features(gram_lengths), max_features)
+    buckets, ratios = _log_count_ratios(examples, Features(gram_lengths))
     features = Features(gram_lengths, buckets)
     sample = _fit_sample(examples, features, max_fit_rows, max_fit_values)
     present = sample["features"].combine_chunks()
@@ -129,7 +128,10 @@ def train(
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score``, from 0 to 1, of every row, repeated or without an id as it may be. No shuffle."""
+    """``doc_id`` and ``score``, from 0 to 1, of every row, repeated or without an id as it may be. No shuffle.
+
+    A text of any length is scored whole, a null one as empty. No rows give no rows.
+    """
     return docs.select("doc_id", model.score(docs.sparkSession).alias("score"))
 
 
@@ -138,8 +140,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(docs.sparkSession) < threshold)
 
 
-def _log_count_ratios(examples: DataFrame, every_gram: Features, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling buckets in ascending order, and their ratios."""
+def _log_count_ratios(examples: DataFrame, every_gram: Features) -> tuple[np.ndarray, np.ndarray]:
+    """The significant buckets in ascending order, and their ratios."""
     per_task = map_batches(examples, partial(_count_grams, every_gram), "bucket int, clean bigint, toxic bigint")
     counts = store(per_task.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
@@ -150,8 +152,7 @@ def _log_count_ratios(examples: DataFrame, every_gram: Features, max_features: i
     statistic = 2 * sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (total * shares[name])) for name in shares)
     rate = {name: F.col(name) / shares[name] + _SMOOTHING for name in shares}
     rated = counts.select("bucket", statistic.alias("statistic"), F.log(rate["toxic"] / rate["clean"]).alias("ratio"))
-    telling = rated.where(F.col("statistic") >= _SIGNIFICANT).orderBy(F.desc("statistic"), "bucket").limit(max_features)
-    chosen = telling.toArrow().sort_by("bucket")
+    chosen = rated.where(F.col("statistic") >= _SIGNIFICANT).drop("statistic").toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy().astype(np.uint32), chosen["ratio"].to_numpy()
 
 

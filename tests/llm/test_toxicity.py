@@ -6,12 +6,13 @@ import math
 import os
 from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import toxicity
+from tallyhouse.llm import logistic, toxicity
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.logistic import fit_logistic, sigmoid
 from tallyhouse.llm.queries import toxicity_scores
@@ -27,6 +28,31 @@ def insulting(random, words=40):
     return f"{prose(random, words)} {random.choice(STEMS)}{prose(random, 10)}"
 
 
+def plain_counts(text):
+    """How often each hash bucket counts in a text."""
+    padded, counts = f" {' '.join((text or '').lower().split())} ", Counter()
+    for gram in (padded[at : at + size] for size in (3, 4, 5, 6) for at in range(len(padded) - size + 1)):
+        state = len(gram)
+        for character in gram:
+            state = (state ^ ord(character)) * 0x9E3779B1 % 2**32
+        counts[state >> 10] = min(counts[state >> 10] + 1, 3)
+    return counts
+
+
+def plain_ratios(examples):
+    counts, ratios = [Counter(), Counter()], {}
+    for text, toxic in examples:
+        if toxic is not None:
+            counts[toxic].update(plain_counts(text))
+    shares = [own.total() / (counts[0].total() + counts[1].total()) for own in counts]
+    for bucket, total in (counts[0] + counts[1]).items():
+        seen = [(own[bucket], share) for own, share in zip(counts, shares)]
+        if 2 * sum(count * math.log(count / total / share) for count, share in seen if count) >= 20:
+            clean, toxic = (count / share + 2 for count, share in seen)
+            ratios[bucket] = math.log(toxic / clean)
+    return ratios
+
+
 @pytest.fixture(scope="module")
 def examples():
     random = Random(4)
@@ -50,14 +76,28 @@ def test_features_are_a_texts_own_grams_up_to_three_times(monkeypatch):
     assert np.bincount(rows, minlength=4).tolist() == [sum(min(count, 3) for count in own.values()) for own in grams]
 
 
-def test_ratios_are_counted_over_all_examples(model, examples):
-    every_gram, counts = toxicity.Features(model.features.gram_lengths), []
-    for label in (0, 1):
-        texts = pa.array([text or "" for text, toxic in examples if toxic == label])
-        counts.append(np.bincount(np.concatenate([found for _, _, found in every_gram.of(texts)]), minlength=1 << 22))
-    clean, toxic = (count[model.features.buckets] / count.sum() * np.sum(counts) + 2 for count in counts)
+def test_every_significant_gram_of_all_examples_is_a_feature_with_its_ratio(model, examples):
+    assert dict(zip(model.features.buckets.tolist(), model.ratios)) == pytest.approx(plain_ratios(examples))
+
+
+def test_the_number_of_features_is_not_limited(spark):
+    random = Random(6)
+    rows = [("".join(random.choices(ascii_lowercase, k=3000)), toxic) for toxic in (0, 1)] * 20
+
+    model = toxicity.train(constant_table(spark, rows, "text string, toxic int"))
+
+    assert model.features.buckets.tolist() == sorted(plain_ratios(rows)) and len(model.ratios) > 20_000
+
+
+def test_scores_are_those_of_counting_grams_in_plain_python(spark, model, examples):
+    random, ratios = Random(7), plain_ratios(examples)
+    weights = dict(zip(sorted(ratios), model.weights, strict=True))
+    texts = [None, "GRZYX " * 9, "vjaq", *(insulting(random, 5) for _ in range(5)), prose(random, 99)]
+    sums = [sum(n * ratios[own] * weights[own] for own, n in plain_counts(t).items() if own in ratios) for t in texts]
+
+    scores = rows_of(toxicity.score_documents(documents(spark, enumerate(texts)), model))
 
-    assert np.allclose(model.ratios, np.log(toxic / clean))
+    assert [score for _, score in scores] == pytest.approx([1 / (1 + math.exp(-model.intercept - own)) for own in sums])
 
 
 def test_unseen_forms_are_rejected_and_odd_rows_kept(spark, model):
@@ -96,6 +136,14 @@ def test_the_fit_recovers_known_probabilities():
     assert math.isclose(sigmoid(intercept + 2 * weights[0]), 0.9, abs_tol=0.01)
 
 
+def test_a_fit_that_is_cut_short_says_so(monkeypatch, caplog):
+    monkeypatch.setattr(logistic, "_ITERATIONS", 1)
+
+    fit_logistic(np.arange(10), np.zeros(10), np.array([1.0]), np.repeat([1.0, 0.0], 10), penalty=0.1)
+
+    assert "still improving" in caplog.text
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.1")
 

@@ -1,21 +1,24 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, pack.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and ``benchmark``
-tables. All but the last return the columns they were given, whatever further ones these are. An empty table passes
-through every stage.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents``, ``labels`` and
+``benchmark`` tables. All but the last return the columns they were given, whatever further ones these are. An empty
+table passes through every stage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.llm import packing
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.execution import store
 from tallyhouse.llm.line_dedup import drop_repeated_lines
-from tallyhouse.llm.queries import packing_layout, toxicity_model
+from tallyhouse.llm.queries import SEQUENCE_TOKENS, toxicity_model, training_pieces
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic
+from tallyhouse.sources.files import TemporaryFolder
+from tallyhouse.sources.scratch import scratch_scope, shared_folder
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +26,8 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Each row is judged by its text alone, a null text as an empty one.
     """
-    model = toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    with scratch_scope(spark):
+        model = toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 
 
@@ -38,9 +42,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each SimHash group.
 
+    Documents are grouped by their texts as they are now, and also as they were in the folder before they lost lines.
     Null and blank texts are one group, and one of several repeated rows stays.
     """
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    originals = read_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, shingle_words=3, max_distance=3, originals=originals)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +55,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence of 2,048 tokens. A null text is just the end token."""
-    return packing_layout(docs)
+    """The training sequences: up to 2,048 token ids each, and which pieces of which documents they hold.
+
+    Every row is packed, also a repeated one. A null text is just the end token.
+    """
+    return packing.pack_sequences(training_pieces(docs), capacity=SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -63,8 +72,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back.
+
+    As soon as it is, the stage's scratch tables and the result before it are freed.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), f"{folder.path}/{name}")
+        if previous is not None:
+            previous.remove()
+        previous = folder
     return docs

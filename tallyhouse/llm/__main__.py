@@ -12,11 +12,16 @@ JOBS = (
     queries.simhash_groups,
     queries.secret_spans,
     queries.token_file_index,
+    queries.document_fingerprints,
+    queries.formatted_conversations,
     queries.contamination_report,
     queries.toxicity_scores,
     queries.deduplicated_lines,
     queries.packed_pieces,
     queries.token_counts,
+    queries.conversation_repairs,
+    queries.predicted_languages,
+    queries.ranked_documents,
 )
 
 

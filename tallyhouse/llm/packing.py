@@ -20,7 +20,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, *, end_id: int, capacity
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, and
     ``ids`` as little-endian uint32. Only a document's last piece may be shorter. A null or empty text is one piece
-    with just the end id. Repeated rows and rows without an id are cut like any other.
+    with just the end id. Repeated rows and rows without an id are cut like any other, and no rows give no rows.
     """
 
     def cut(batches: Batches) -> Batches:
@@ -71,13 +71,26 @@ def pack(pieces: DataFrame, *, capacity: int = 2048, groups: int = 512, small_sh
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The sequences themselves: ``sequence_id``, ``length``, ``ids``, and ``doc_ids`` and ``offsets`` of the pieces."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    joined = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), pieces.alias("pieces"))
+    """The sequences themselves: ``sequence_id``, ``length`` and ``ids``.
+
+    ``doc_ids``, ``offsets`` and ``pieces`` say of each piece in it whose it is, where it begins and which one it is.
+    """
+    placed = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids"))).alias("placed")
+    # The pieces of a sequence lie far apart, so gathering them before the shuffle would gain nothing.
+    joined = packed.repartition("sequence_id").groupBy("sequence_id").agg(F.sum("length").alias("length"), placed)
     return joined.select(
         "sequence_id",
         "length",
-        F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.offset").alias("offsets"),
+        F.aggregate("placed.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+        F.col("placed.doc_id").alias("doc_ids"),
+        F.col("placed.offset").alias("offsets"),
+        F.col("placed.piece").alias("pieces"),
     )
+
+
+def pack_sequences(pieces: DataFrame, *, capacity: int = 2048) -> DataFrame:
+    """``sequences(pack(pieces))`` with less traffic: the ids wait in a stored table while their places are found."""
+    stored = store(pieces.withColumn("piece_id", F.monotonically_increasing_id()), compression="zstd")
+    places = pack(stored.select("piece_id", "doc_id", "piece", "length"), capacity=capacity)
+    places = store(places.select("piece_id", "sequence_id", "offset"))
+    return sequences(stored.drop("sequence_id", "offset").join(places, "piece_id"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import toxicity
-from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm import chat, imatch, language_id, toxicity
+from tallyhouse.llm.conversation_repair import repair_conversations, repair_report
+from tallyhouse.llm.corpus import identity, read_table
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.lexical_search import rank_documents
 from tallyhouse.llm.line_dedup import dedup_lines
+from tallyhouse.llm.neighbours import document_ranges
 from tallyhouse.llm.packing import cut_pieces, pack
 from tallyhouse.llm.secret_scan import RULES, scan_secrets
 from tallyhouse.llm.simhash import near_duplicate_groups
@@ -67,6 +70,21 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's I-Match fingerprint, and its likeness to that of the document with the next id.
+
+    Repeated rows are one document and give one row.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    prints = imatch.fingerprint(docs.select("doc_id", *identity(), "text"), imatch.build_lexicon(docs))
+    return imatch.compare_neighbours(prints, document_ranges(docs))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text with its loss spans, a long one in several segments."""
+    return chat.format_conversations(chat.with_text_part(read_table(spark, data_dir, "conversations")))
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, of how many items, and which item it is closest to."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -77,7 +95,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.array_distinct("matches.item_id")).alias("n_items"),
         closest["item_id"].alias("closest_item"),
         closest["edits"].alias("edits"),
-        (closest["stop"] - closest["start"]).alias("matched_chars"),
+        closest["matched_chars"].alias("matched_chars"),
     )
 
 
@@ -95,8 +113,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = training_pieces(read_table(spark, data_dir, "documents"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,16 +124,36 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, the cost and audit of its cheapest repair, and a digest of the repaired turns."""
+    return repair_report(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language and its probability, learned from two thirds of the documents.
+
+    The other third is ``held_out``. ``rejected`` marks the predictions that should not be trusted.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=3, fold=1)
+    return language_id.identify_languages(docs, language_id.train(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "cross_entropy", "rejected"
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents with the highest BM25 score for each item of the benchmark."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), top=50)
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A classifier trained on four fifths of the labels. The rest is left for measuring it."""
     return toxicity.train(toxicity.labelled_texts(docs, labels.where(~_held_out())))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The packed pieces of the documents, each with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, Vocabulary.load(TRAINING_VOCABULARY, by_word=True), end_id=0, capacity=SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids, in pieces that fit a training sequence."""
+    return cut_pieces(docs, Vocabulary.load(TRAINING_VOCABULARY, by_word=True), end_id=0, capacity=SEQUENCE_TOKENS)
 
 
-def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+def _held_out(folds: int = 5, fold: int = 0) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

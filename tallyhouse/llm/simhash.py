@@ -28,6 +28,7 @@ from tallyhouse.llm.execution import Batches, batch_function, map_batches, may_b
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.winners import first_per_key
 
 # The rows of the 64 x 64 Hadamard matrix. Any two differ in 32 bits, so no coordinate repeats what another says.
 PIVOTS = np.array([sum((row & bit).bit_count() % 2 << bit for bit in range(64)) for row in range(64)], np.uint64)
@@ -64,8 +65,9 @@ def near_duplicate_groups(
     (its rows), ``is_first`` (whether this is the group's first document), and the document's identity.
 
     Null and empty texts have the fingerprint 0 and so form one group. Repeated rows get equal results. Rows without
-    an id take part, and a group of only such rows has a null ``component_id``. ``bucket_size`` bounds the work of
-    a task and has no effect on the result.
+    an id take part, and a group of only such rows has a null ``component_id``. A very long text is read whole, a
+    stretch at a time, and no rows give no rows. ``bucket_size`` bounds the work of a task and has no effect on the
+    result.
     """
 
     def fingerprint(texts: pa.Array) -> pa.Array:
@@ -89,13 +91,22 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3, originals: DataFrame | None = None
+) -> DataFrame:
     """Exactly one row of every group, that of its first document, with all its columns.
 
     Of repeated rows a hash of all columns picks one. Documents that are alone in their group are not shuffled.
+
+    Removing repeated lines leaves of a near copy just the lines in which it differs, and these no longer give it away.
+    ``originals`` are the documents as they were before that. With them, a document also goes if its original is in one
+    group with that of an earlier document. An original is known by having the document's id and all of its lines.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    grouped = store(groups.where("component_size > 1").select(*IDENTITY, "is_first"))
+    group = partial(near_duplicate_groups, shingle_words=shingle_words, max_distance=max_distance)
+    grouped = group(docs).where("component_size > 1").select(*IDENTITY, "is_first")
+    if originals is not None:
+        grouped = grouped.union(_by_original_groups(docs, originals, group(originals)))
+    grouped = store(grouped)
     rows, in_a_group = wrapped(docs, *identity()), may_be_among(grouped, "digest")
     copy = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(F.xxhash64(F.to_json("row"))))
     contested = rows.where(in_a_group).withColumn("copy", copy).where("copy = 1")
@@ -123,6 +134,24 @@ def close_fingerprints(prints: DataFrame, max_distance: int, bucket_size: int) -
     return map_batches(by_bucket, partial(_link_buckets, max_distance), "fingerprint bigint, partner bigint")
 
 
+def _by_original_groups(docs: DataFrame, originals: DataFrame, groups: DataFrame) -> DataFrame:
+    """The identity of each document whose original is in one of the groups, and whether it is the first of those."""
+
+    def lines_of(texts: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(line)).alias(name)
+        return texts.select(*identity(), "text").where(may_be_among(wanted, "rank")).select(*IDENTITY, hashes)
+
+    grouped = groups.where("component_size > 1 AND doc_id IS NOT NULL")
+    # Of several originals with one id only the first is tried, so that no id multiplies its rows.
+    grouped = store(first_per_key(grouped, ["rank"], ["digest"], ["digest", "component_id"]))
+    remains = store(lines_of(docs, grouped, "lines"))
+    before = lines_of(originals, remains, "original_lines").dropDuplicates(IDENTITY).join(grouped, IDENTITY)
+    matched = lookup(remains, store(before.drop("digest")), ["rank"], "inner")
+    members = store(matched.where("size(array_except(lines, original_lines)) = 0").select(*IDENTITY, "component_id"))
+    firsts = store(members.groupBy("component_id").agg(F.min(F.struct(*IDENTITY)).alias("first")))
+    return lookup(members, firsts, ["component_id"]).select(*IDENTITY, F.col("first") == F.struct(*IDENTITY))
+
+
 def _word_lists(text: bytes) -> Iterator[list[bytes]]:
     start = 0
     while start < len(text):

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.execution import store
+from tallyhouse.llm.simhash import near_duplicate_groups
+from tests.comparing import in_order, rows_of
 from tests.llm.made_up import documents, odd_documents, prose
 
 ORIGINAL, COPY, SHARES_A_LINE, RESPACED, LEAK = range(5000, 5005)
@@ -40,8 +44,9 @@ def test_all_but_the_last_stage_return_the_columns_of_the_input(results):
 
 def test_each_stage_removes_its_own_case(results):
     planted = F.col("doc_id").between(ORIGINAL, LEAK)
+    left = results | {"best_fit_packing": results["best_fit_packing"].select(F.explode("doc_ids").alias("doc_id"))}
 
-    assert {name: sorted({row.doc_id for row in rows.where(planted).collect()}) for name, rows in results.items()} == {
+    assert {name: sorted({row.doc_id for row in rows.where(planted).collect()}) for name, rows in left.items()} == {
         "input": [ORIGINAL, COPY, SHARES_A_LINE, RESPACED, LEAK],
         "toxicity": [ORIGINAL, COPY, SHARES_A_LINE, RESPACED, LEAK],
         "line_dedup": [ORIGINAL, SHARES_A_LINE, RESPACED, LEAK],
@@ -59,8 +64,42 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, sample_dir, results):
     assert kept[0] > 0.99 * given[0] and kept.get(1, 0) < 0.25 * given[1]
 
 
-def test_empty_tables_pass_through(spark, sample_dir, tmp_path):
+def test_every_kept_document_can_be_read_back_from_the_sequences(results, plain_ids):
+    stored = [
+        (doc_id, piece, ids.tolist())
+        for row in results["best_fit_packing"].collect()
+        for doc_id, piece, ids in zip(row.doc_ids, row.pieces, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+    ]
+    kept = [(row.doc_id, [*plain_ids(row.text), 0]) for row in results["benchmark_decontamination"].collect()]
+
+    pieces = [(doc_id, at // 2048, ids[at : at + 2048]) for doc_id, ids in kept for at in range(0, len(ids), 2048)]
+    assert in_order(stored) == in_order(pieces)
+    assert results["best_fit_packing"].where("length > 2048 OR length(ids) != 4 * length").isEmpty()
+
+
+def test_near_copies_go_although_line_removal_has_left_little_of_them(spark, tmp_path):
+    random, folder = Random(13), str(tmp_path)
+    originals = [[prose(random, 30) for _ in range(40)] for _ in range(20)]
+    copies = [[*lines[:-1], f"{lines[-1]} changed"] for lines in originals]
+    documents(spark, enumerate(map("\n".join, originals + copies))).write.parquet(f"{folder}/documents.parquet")
+    docs = read_table(spark, folder, "documents")
+    firsts = {doc_id for (doc_id,) in rows_of(near_duplicate_groups(docs).where("is_first"), "doc_id")}
+    orphan, stranger, *others = sorted(set(range(40)) - firsts)
+    # An earlier stage has dropped one original, and one id has come to stand for quite another text.
+    given = docs.where(~F.col("doc_id").isin(orphan - 20, stranger)).union(documents(spark, [(stranger, "unrelated")]))
+
+    thinned = store(corpus_pipeline.remove_repeated_lines(spark, given, folder))
+    kept = corpus_pipeline.remove_near_duplicates(spark, thinned, folder)
+
+    assert len(others) > 15 and thinned.count() == 39
+    assert {row.doc_id for row in kept.collect()} == firsts - {orphan - 20} | {orphan, stranger}
+
+
+def test_empty_tables_pass_through_and_only_the_result_stays_on_disk(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, sample_dir, name).where(F.lit(False)).write.parquet(f"{tmp_path}/{name}.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("_SUCCESS"))
 
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert [marker.parent.name for marker in set(shared.rglob("_SUCCESS")) - before] == ["best_fit_packing"]

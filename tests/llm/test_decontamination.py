@@ -6,9 +6,10 @@ from random import Random
 
 import pytest
 
-from tallyhouse.llm import passage_index
+from tallyhouse.llm import decontamination, passage_index
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tallyhouse.llm.passage_index import MatchRule, PassageIndex
+from tallyhouse.llm.queries import contamination_report
 from tallyhouse.operators.frames import constant_table
 from tests.comparing import in_order, physical_plan, rows_of
 from tests.llm.made_up import documents, edited, levenshtein, odd_documents, prose
@@ -18,15 +19,19 @@ def benchmark_of(spark, items):
     return constant_table(spark, items, "item_id bigint, text string")
 
 
+def covered(spans):
+    return {(row, number, place) for row, number, start, stop, *_ in spans for place in range(start, stop)}
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_the_filter_loses_no_copy_and_the_alignment_adds_none(seed, monkeypatch):
     if seed % 2:
         monkeypatch.setattr(passage_index, "STRETCH", 150)
         monkeypatch.setattr(passage_index, "_HITS_AT_ONCE", 20)
-    random, rule = Random(seed), MatchRule(window=24, stride=5, error_rate=0.17, q=3 + seed % 3, min_chars=10)
-    passages = ["".join(random.choices("abc", k=length)) for length in (10, 17, 24, 25, 41)] + ["a" * 30]
+    random, rule = Random(seed), MatchRule(window=24, stride=5, error_rate=0.17, q=3 + seed % 3)
+    passages = ["".join(random.choices("abc", k=length)) for length in (1, 2, 4, 7, 10, 17, 24, 25, 41)] + ["a" * 30]
     texts = ["", "a" * 200]
-    for _ in range(30):
+    for _ in range(60):
         before, after = ("".join(random.choices("abc", k=random.choice([0, 0, 20]))) for _ in range(2))
         texts.append(before + edited(random, random.choice(passages), random.randint(0, 7), "abc") + after)
     expected = {
@@ -37,9 +42,14 @@ def test_the_filter_loses_no_copy_and_the_alignment_adds_none(seed, monkeypatch)
         if (edits := levenshtein(passage[start:stop], text, anywhere=True)) <= rule.budget(stop - start)
     }
 
-    copies = sorted(PassageIndex(passages, rule).copies(texts), key=lambda copy: -copy[2])
+    index = PassageIndex(passages, rule)
+    aligned = [hit for hits in index.matched_windows(texts) for hit in zip(*hits)]
+    aligned.sort(key=lambda hit: hit[2], reverse=True)
 
-    assert {(row, number, start, stop): edits for row, number, edits, start, stop in copies} == expected
+    assert {(row, index.window_text(window)): edits for row, window, edits in aligned} == {
+        (row, passages[number][start:stop]): edits for (row, number, start, stop), edits in expected.items()
+    }
+    assert covered(index.copies(texts)) == covered(expected)
     assert max(expected.values()) == rule.budget(rule.window)
 
 
@@ -51,19 +61,66 @@ def test_an_excerpt_with_all_allowed_edits_is_found_wherever_it_begins():
 
     copies = {tuple(copy) for copy in PassageIndex([item], MatchRule()).copies(texts)}
 
-    assert copies >= {(start, 0, 6, start, start + 64) for start in range(len(texts))}
+    assert copies == {(start, 0, start, start + 64, 6) for start in range(len(texts))}
+
+
+def test_doubling_a_repetitive_item_and_text_only_doubles_the_alignments():
+    def alignments(scale):
+        index, texts = PassageIndex(["0 " * 500 * scale], MatchRule()), ["0 " * 5000 * scale]
+        assert index.copies(texts).tolist() == [[0, 0, 0, 1000 * scale, 0]]
+        return sum(len(windows) for _, windows, _ in index.matched_windows(texts))
+
+    assert alignments(2) < 2.1 * alignments(1) < 5000
+
+
+def test_windows_whose_hashes_collide_are_kept_apart(monkeypatch):
+    monkeypatch.setattr(passage_index, "_WINDOW_MULTIPLIER", 0)
+
+    assert PassageIndex(["one", "two", "one"], MatchRule()).copies(["a two", "one"])[:, :2].tolist() == [
+        [0, 1],
+        [1, 0],
+        [1, 2],
+    ]
+
+
+def test_the_report_equals_brute_force_for_items_of_any_length(spark, tmp_path):
+    random, rule = Random(6), MatchRule()
+    items = ["".join(random.choices("abcdefgh漢字語文", k=length)) for length in range(1, 71)]
+    items += ["what is 17 times 23?", "十七乘以二十三是多少?", "".join(random.choices("mnopq", k=192))]
+    texts = [f"{'.' * random.randrange(3)}{edited(random, item, random.randrange(8))}" for item in items[:70]]
+    texts += [*items[70:72], f"{items[72][:64]} ... {items[72][-64:]}", "", "..."]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark_of(spark, list(enumerate(items))).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def matches(text):
+        for item_id, item in enumerate(items):
+            windows = rule.windows(len(item)).tolist() if set(item) & set(text) else []
+            distances = [(levenshtein(item[start:stop], text, anywhere=True), start, stop) for start, stop in windows]
+            if close := [own for own in distances if own[0] <= rule.budget(own[2] - own[1])]:
+                yield min(close)[0], -len({at for _, start, stop in close for at in range(start, stop)}), item_id
+
+    def expected(doc_id, found):
+        edits, chars, item_id = min(found, default=(None, None, None))
+        return doc_id, bool(found), len(found), item_id, edits, chars and -chars
+
+    report = rows_of(contamination_report(spark, str(tmp_path)))
+
+    assert report == [expected(doc_id, list(matches(text))) for doc_id, text in enumerate(texts)]
+    assert [row[3:] for row in report[70:72]] == [(70, 0, 20), (71, 0, 11)] and 128 <= report[72][5] < 150
 
 
 @pytest.mark.parametrize("block_chars", [1 << 20, 500])
 def test_leaks_are_found_and_clean_documents_left_alone(spark, block_chars):
     random = Random(2)
     short, usual, long = prose(random, 8), prose(random, 40), prose(random, 150)
-    items = [(1, short), (2, usual), (2, usual), (None, long), (4, None), (5, ""), (6, "one")]
+    items = [(1, short), (2, usual), (2, usual), (None, long), (4, None), (5, " "), (6, "Yes?")]
     leaks = {
         1: (f"{prose(random, 20)} {short} {prose(random, 20)}", 1),
         2: (usual.upper().replace(" ", "\n  "), 2),
         3: (prose(random, 9) + edited(random, usual, 15), 2),
         4: (f"{prose(random, 100_000)} {long[470:542]}", None),
+        6: ("oh, yes?", 6),
+        7: (long, None),
     }
     clean = [*odd_documents(), (5, f"{usual[:45]} {prose(random, 20)} {usual[-45:]}")]
     docs = documents(spark, [*clean, *((doc_id, text) for doc_id, (text, _) in leaks.items()), (1, leaks[1][0])])
@@ -73,8 +130,11 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, block_chars):
     kept = drop_contaminated(docs, benchmark, block_chars=block_chars)
 
     closest = in_order((row.doc_id, row.matches[0].item_id) for row in found if row.contaminated)
-    assert closest == [(1, 1), (1, 1), (2, 2), (3, 2), (4, None)]
-    assert [tuple(row.matches[0]) for row in found if row.doc_id == 2] == [(0, 2, 0, len(usual))]
+    assert closest == [(1, 1), (1, 1), (2, 2), (3, 2), (4, None), (6, 6), (7, None)]
+    assert {row.doc_id: row.matches for row in found if row.doc_id in (2, 7)} == {
+        2: [(0, 2, 0, len(usual), len(usual))],
+        7: [(0, None, 0, len(long), len(long))],
+    }
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == in_order(clean)
 
 
@@ -100,10 +160,29 @@ def test_only_finished_blocks_are_fetched_and_one_at_a_time(spark, monkeypatch):
     assert sorted(text for own in fetched for text in own) == sorted(texts)
     assert max(len("".join(own)) for own in fetched) < 1000 + max(map(len, texts))
     assert sorted((row.doc_id, *match) for row in found.collect() for match in row.matches) == [
-        (number, 0, number, 0, len(text)) for number, text in enumerate(texts)
+        (number, 0, number, 0, len(text), len(text)) for number, text in enumerate(texts)
     ]
 
 
+def test_ten_blocks_search_only_the_documents_that_one_pass_sets_aside(spark, monkeypatch):
+    random, stored, store = Random(8), [], decontamination.store
+    items = [(number, prose(random, 30)[:136]) for number in range(10)]
+    docs = documents(spark, [(0, items[3][1]), *((doc_id, prose(random, 50)) for doc_id in range(1, 300))])
+
+    def recorded(rows):
+        stored.append((physical_plan(rows), table := store(rows)))
+        return table
+
+    monkeypatch.setattr(decontamination, "store", recorded)
+    found = find_contamination(docs, benchmark_of(spark, items), block_chars=199)
+
+    (suspects,) = [table for plan, table in stored if "sift(" in plan]
+    searches = [plan for plan, _ in stored if "search(" in plan]
+    assert len(searches) == 10 and not any("LocalTableScan" in plan for plan in searches)
+    assert suspects.count() < 30 and "search(" not in physical_plan(found)
+    assert rows_of(found.where("contaminated"), "doc_id", "matches.item_id") == [(0, [3])]
+
+
 def test_one_block_needs_no_shuffle_and_one_search(spark):
     docs = constant_table(spark, [(1, "text")], "doc_id bigint, text string")
 

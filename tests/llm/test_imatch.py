@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from hashlib import sha256
 from random import Random
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.imatch import build_lexicon, fingerprint, likeness
+from tallyhouse.llm.corpus import identity, read_table
+from tallyhouse.llm.imatch import build_lexicon, compare_edits, fingerprint, likeness
+from tallyhouse.llm.neighbours import document_ranges, with_next
+from tallyhouse.llm.queries import document_fingerprints
 from tallyhouse.operators.frames import constant_table
 from tests.comparing import in_order, physical_plan, rows_of
 from tests.llm.made_up import CLASHING, documents, odd_documents, prose
@@ -21,6 +26,18 @@ def terms_of(text):
     return set(regex.findall(r"[\p{L}\p{N}]+", (text or "").lower()))
 
 
+def plain_likeness(one, other):
+    shares, terms = [], []
+    for own, others in zip(one.split("+"), other.split("+")):
+        pairs = [pair for pair in zip(own.split("-")[1:], others.split("-")[1:]) if any(pair)]
+        counts = [[int(signature[:1] or "0", 16) for signature in pair] for pair in pairs]
+        agreeing = sum(max(count) ** -2 for count, pair in zip(counts, pairs) if pair[0] == pair[1])
+        shares.append(agreeing / sum(max(count) ** -2 for count in counts) if pairs else 0)
+        terms.append(sum(map(sum, counts)))
+    weight = max(terms[1] - terms[0], 0) / max(sum(terms), 1)
+    return 1 if one == other else (1 - weight) * shares[0] + weight * shares[1]
+
+
 @pytest.fixture(scope="module")
 def rows():
     random = Random(10)
@@ -48,18 +65,29 @@ def test_the_lexicon_is_the_band(rows, lexicon):
     assert 0 < len(in_band) < len(frequencies)
 
 
-def test_signatures_agree_exactly_where_their_terms_do(rows, lexicon, prints):
-    codes, texts = dict(lexicon.collect()), dict(rows[:85])
+def test_signatures_agree_exactly_where_their_terms_do(spark, rows, lexicon, prints):
+    in_band, texts = dict(lexicon.collect()).keys(), dict(rows[:85])
+    codes = dict(build_lexicon(documents(spark, rows), idf_band=(0, 99)).collect())
     edges = [round((2**31 - 1) * 0.9**subset) for subset in range(49)]
     signed = set()
     for row in (row for row in prints if row.doc_id in texts):
-        own = terms_of(texts[row.doc_id]) & codes.keys()
-        subsets = [frozenset(term for term in own if low < codes[term] <= high) for high, low in zip(edges, edges[1:])]
-        signed |= set(zip([("main", frozenset(own)), *subsets], row.fingerprint.split("-"), strict=True))
+        terms = terms_of(texts[row.doc_id])
+        for own, signatures in zip([terms & in_band, terms - in_band], row.fingerprint.split("+"), strict=True):
+            subsets = [frozenset(t for t in own if low < codes[t] <= high) for high, low in zip(edges, edges[1:])]
+            signed |= set(zip([("main", frozenset(own)), *subsets], signatures.split("-"), strict=True))
 
     assert len(signed) == len(dict(signed)) == len({signature for _, signature in signed})
 
 
+def test_no_number_of_words_outside_the_band_changes_a_signature_of_the_lexicon(spark, lexicon):
+    text = " ".join(term for (term,) in rows_of(lexicon, "term")[:6])
+    texts = [" ".join([text, *(f"typo{number}" for number in range(typos))]) for typos in (0, 1, 9, 10, 500)]
+
+    signed = fingerprint(documents(spark, enumerate(texts)), lexicon).collect()
+
+    assert [len(set(half)) for half in zip(*(row.fingerprint.split("+") for row in signed))] == [1, len(texts)]
+
+
 def test_likeness_tells_edited_texts_from_other_ones(spark, prints):
     of = {row.doc_id: row.fingerprint for row in prints}
     kinds = {"reordered": (80, 5), "edited": (40, 40), "other": (1, 39)}
@@ -92,6 +120,7 @@ def test_near_copies_are_alike_when_their_group_is_a_third_of_the_rows(spark):
 
     found = table.select("kind", likeness("one", "other")).collect()
 
+    assert [value for _, value in found] == pytest.approx([plain_likeness(*pair[1:]) for pair in pairs])
     values = {kind: [value for own, value in found if own == kind] for kind in kinds}
     assert values["same"] == [1.0] * 12 and min(values["one word"]) > 0.8
     assert max(values["other"]) < 0.1 and 0.3 < min(values["a quarter"]) <= max(values["a quarter"]) < 1
@@ -126,3 +155,38 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, as_if_large, row
 
 def test_no_documents_give_no_fingerprints(spark):
     assert fingerprint(documents(spark, []), build_lexicon(documents(spark, []))).collect() == []
+
+
+def test_edits_are_compared_with_their_own_text(spark, rows, lexicon, prints):
+    docs = documents(spark, rows).select("doc_id", *identity(), "text", F.left("text", F.lit(900)).alias("edited"))
+    texts = [(doc_id, text or "") for doc_id, text in set(rows)]
+    shortened = fingerprint(documents(spark, [(doc_id, text[:900]) for doc_id, text in texts]), lexicon)
+
+    found = compare_edits(docs, lexicon).collect()
+
+    digests = [(doc_id, len(text), sha256(text[:900].encode()).hexdigest()) for doc_id, text in texts]
+    assert in_order((row.doc_id, row.n_chars, row.edited_sha256) for row in found) == in_order(digests)
+    assert {(row.doc_id, row.fingerprint) for row in found} == {(row.doc_id, row.fingerprint) for row in prints}
+    assert {(row.doc_id, row.edited_fingerprint) for row in found} == set(rows_of(shortened, "doc_id", "fingerprint"))
+    for row in found:
+        assert row.near_edited == pytest.approx(plain_likeness(row.fingerprint, row.edited_fingerprint))
+
+
+@pytest.mark.parametrize("ids", [[], [5], [5, 5], [*range(-50, 900, 3), 7, 7, 2**62 + 1, None, None]], ids=len)
+def test_each_document_is_followed_by_the_next_and_the_last_by_the_first(spark, ids):
+    docs = documents(spark, [(doc_id, "text") for doc_id in ids])
+    ordered = sorted(set(ids), key=lambda doc_id: (doc_id is None, doc_id))
+
+    followed = with_next(docs.select("doc_id", *identity()), "doc_id", document_ranges(docs))
+
+    assert rows_of(followed, "doc_id", "next") == in_order(zip(ordered, ordered[1:] + ordered[:1]))
+
+
+def test_the_sample_documents_are_compared_with_their_neighbours(spark, sample_dir):
+    docs = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
+
+    ids, signed, near_next = zip(*rows_of(document_fingerprints(spark, sample_dir)))
+
+    assert list(ids) == [doc_id for doc_id, _ in docs]
+    assert len({(text, own) for (_, text), own in zip(docs, signed)}) == len({text for _, text in docs})
+    assert list(near_next) == pytest.approx(list(map(plain_likeness, signed, signed[1:] + signed[:1])))

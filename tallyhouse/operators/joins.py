@@ -64,6 +64,19 @@ def within_range(key: ColumnOrName, batch: DataFrame) -> Column:
     return key.isNull() | ((key >= batch.agg(F.min(key)).scalar()) & (key <= batch.agg(F.max(key)).scalar()))
 
 
+def near_keys(batch: DataFrame, key: str, ranges: int = 32) -> Column:
+    """Whether an id lies in one of a few ranges that hold all of a stored batch's ids.
+
+    The ranges are constants, so a scan skips the files, row groups and pages that lie between them.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.expr(f"(`{key}` - {lowest}) DIV {(highest - lowest) // ranges + 1}")
+    extents = batch.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"`{key}` >= {low} AND `{key}` <= {high}" for _, low, high in sorted(extents)))
+
+
 def as_of_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], on_day: str, valid_from: str) -> DataFrame:
     """Give each row the whole latest version of its key that is valid from its day or earlier, else nulls.
 

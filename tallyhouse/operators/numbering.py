@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ColumnOrName
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranges import Ranges
 from tallyhouse.sources.scratch import materialize, scratch_path
 
 _SLICE = "_slice"
@@ -23,15 +24,11 @@ _PLACE = "_place"
 _PLACE_MASK = (1 << 33) - 1
 
 
-def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _sliced(rows: DataFrame, order: Sequence[ColumnOrName], ranges: Ranges | None = None) -> DataFrame:
     """The rows with the number of their slice and their place in it, from 1."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK) + 1
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
-
-
-def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    return materialize(_sliced(rows, order))
+    sliced = rows.repartitionByRange(*order) if ranges is None else ranges.partition(rows)
+    return sliced.sortWithinPartitions(*order).withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
 
 
 def _carried_over(subtotals: Mapping[int, object], sql_type: str) -> tuple[Column, Column]:
@@ -50,16 +47,21 @@ def number_rows(
     after: int = 0,
     skip: Column | None = None,
     count: str | None = None,
+    ranges: Ranges | None = None,
 ) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... in the given order, without gaps.
 
     Rows that tie share a slice, so the order should be unique or nearly so. Rows for which ``skip`` holds stay
     in the result but get null. ``count`` names an extra column for the number of rows.
+
+    Finding the slices computes the rows an extra time, unless ``ranges`` of the order's leading columns are given.
     """
-    slices = _sorted_slices(rows, order if skip is None else [skip, *order])
+    slices = materialize(_sliced(rows, order if skip is None else [skip, *order], ranges))
     lone_slice = len(slices.inputFiles()) == 1
-    sizes = {} if lone_slice and not count else dict(slices.groupBy(_SLICE).count().collect())
-    before, overall = _carried_over(sizes, "bigint")
+    counts = F.count("*"), F.count_if(F.lit(True) if skip is None else ~skip)
+    sizes = [] if lone_slice and not count else slices.groupBy(_SLICE).agg(*counts).collect()
+    before, _ = _carried_over({part: numbered for part, _, numbered in sizes}, "bigint")
+    overall = F.lit(sum(size for _, size, _ in sizes)).cast("bigint")
     number = before + F.col(_PLACE) + after
     added = {name: number if skip is None else F.when(~skip, number)} | ({count: overall} if count else {})
     return slices.withColumns(added).drop(_SLICE, _PLACE)
@@ -98,7 +100,7 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> Data
 
 def accumulate_rows(rows: DataFrame, order: Sequence[ColumnOrName], value: str) -> DataFrame:
     """Add ``position``, and ``running_total`` and ``grand_total`` of a non-null integer or decimal column."""
-    slices = _sorted_slices(rows, order)
+    slices = materialize(_sliced(rows, order))
     summary = slices.groupBy(_SLICE).agg(F.count("*"), F.sum(value))
     subtotals = summary.collect()
     rows_before, _ = _carried_over({number: size for number, size, _ in subtotals}, "bigint")

@@ -57,16 +57,18 @@ class Ranges:
         return F.struct(*(F.col(key).cast("bigint").alias(key) for key in self.keys))
 
     def start(self, number: Column) -> Column:
-        """The key at which a range starts; null beyond the last range."""
+        """The key at which a range starts."""
         columns = (F.split(F.lit(" ".join(map(str, part))), " ").cast("array<bigint>") for part in zip(*self.starts))
-        return F.get(F.arrays_zip(*(column.alias(key) for key, column in zip(self.keys, columns))), number)
+        # Spark folds these arrays into constants, but it would zip them again for every row.
+        return F.struct(*(F.get(column, number).alias(key) for key, column in zip(self.keys, columns)))
 
     def number(self) -> Column:
         """A row's range, from 0, by binary search."""
         strides = [1 << level for level in reversed(range(len(self).bit_length()))]
 
         def advanced(reached: Column, stride: Column) -> Column:
-            return F.when(self.start(reached + stride) <= self.key(), reached + stride).otherwise(reached)
+            further = reached + stride
+            return F.when((further < len(self)) & (self.start(further) <= self.key()), further).otherwise(reached)
 
         return F.aggregate(F.lit(strides), F.lit(0), advanced)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -46,6 +47,19 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(frame: DataFrame) -> list[list[str]]:
+    """The columns that each shuffle of a frame's plan carries."""
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\s+Input \S+ (.*)", plan)]
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame that filters one table, and return how many rows its files gave up for that."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest task holds."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash(*rows.columns))).collect()]

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 # No broadcasts, several partitions after every shuffle, and files in many splits.
 AS_IF_LARGE = {
@@ -22,14 +23,32 @@ AS_IF_LARGE = {
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
-    previous = {name: spark.conf.get(name) for name in settings}
+    previous = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def recorded_frames() -> Iterator[list[DataFrame]]:
+    """Every frame that is written or collected for a while."""
+    frames, write, collect = [], DataFrame.write.fget, DataFrame.collect
+
+    def recorded(frame: DataFrame) -> DataFrame:
+        frames.append(frame)
+        return frame
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(lambda frame: write(recorded(frame))))
+        patch.setattr(DataFrame, "collect", lambda frame: collect(recorded(frame)))
+        yield frames
 
 
 def run_selected(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:

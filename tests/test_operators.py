@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import constant_table
 from tallyhouse.operators.itemsets import frequent_itemsets
-from tallyhouse.operators.joins import absent_from, as_of_lookup, lookup, within_range
+from tallyhouse.operators.joins import absent_from, as_of_lookup, lookup, near_keys, within_range
 from tallyhouse.operators.numbering import accumulate_rows, lower_medians, number_groups, number_rows, top_rows
+from tallyhouse.operators.ranges import Ranges
 from tallyhouse.operators.sketches import heavy_hitters
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.operators.winners import first_per_key, mark_first, share_first
@@ -202,3 +204,32 @@ def test_heavy_hitters_are_exact_on_both_sides_of_the_threshold(spark):
     found = heavy_hitters(constant_table(spark, [(key,) for key in keys], "key int"), ["key"], Fraction(1, 100))
 
     assert rows_of(found) == [(key, count, 10_000) for key, count in Counter(keys).items() if count >= 100]
+
+
+@pytest.mark.parametrize("count", [1, 2, 7, 64, 20_000])
+def test_fixed_ranges_place_rows_as_bisection_does(spark, count):
+    ranges = Ranges(("high", "low"), tuple((start // 3 * 2, start % 3) for start in range(count)))
+    rows = spark.range(-9, 5 * count).selectExpr("id DIV 5 AS high", "INT(pmod(id, 5)) - 1 AS low")
+
+    placed = rows.select("*", ranges.number()).collect()
+
+    assert all(number == max(bisect_right(ranges.starts, (high, low)) - 1, 0) for high, low, number in placed)
+
+
+def test_rows_are_numbered_alike_within_fixed_ranges(spark):
+    rows = spark.range(5000).selectExpr("IF(id % 3 = 0, 7, nullif(id % 50, 1)) AS key", "id")
+    ranges, options = Ranges.of(rows, 8), {"after": 10, "skip": F.col("id") % 7 == 0, "count": "rows"}
+
+    numbered = number_rows(rows, ["key", "id"], "number", ranges=ranges, **options)
+
+    assert len(ranges) == 8 and largest_share(ranges.partition(rows)) < 0.2
+    assert rows_of(numbered) == rows_of(number_rows(rows, ["key", "id"], "number", **options))
+    assert len(Ranges.of(rows, 8, min_rows=2000)) == 2 and len(Ranges.of(rows.limit(0), 8)) == 1
+
+
+def test_the_ranges_near_a_batch_hold_its_keys_and_skip_the_gaps(spark):
+    ids = spark.range(-5, 1000)
+    batch = ids.where("id IN (-5, 3, 500, 998, 999)")
+
+    assert rows_of(ids.where(near_keys(batch, "id"))) == [(key,) for key in (*range(-5, 4), 500, 998, 999)]
+    assert ids.where(near_keys(batch.limit(0), "id")).isEmpty()

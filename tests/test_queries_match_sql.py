@@ -9,11 +9,10 @@ from importlib.util import find_spec
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhouse.catalogue import all_queries
 from tests.comparing import assert_matches_sql, physical_plan, run_sql, typed_result
-from tests.running import AS_IF_LARGE, configured, run_selected
+from tests.running import AS_IF_LARGE, configured, recorded_frames, run_selected
 
 # Joins without a key, Python per row, and windows without a partition.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\((spec|\S+ (ASC|DESC))")
@@ -42,16 +41,9 @@ def on_sample_data(request, spark, sample_dir):
 @pytest.fixture(scope="class")
 def on_hostile_data(request, spark, hostile_dir):
     """The comparisons, and the plan of every frame that was written or collected on the way."""
-    plans, write, collect = [], DataFrame.write.fget, DataFrame.collect
-
-    def recorded(frame):
-        plans.append(physical_plan(frame))
-        return frame
-
-    with configured(spark, AS_IF_LARGE), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrame, "write", property(lambda frame: write(recorded(frame))))
-        patch.setattr(DataFrame, "collect", lambda frame: collect(recorded(frame)))
-        return SimpleNamespace(comparisons=run_selected(request, partial(compare, spark, hostile_dir)), plans=plans)
+    with configured(spark, AS_IF_LARGE), recorded_frames() as frames:
+        comparisons = run_selected(request, partial(compare, spark, hostile_dir))
+        return SimpleNamespace(comparisons=comparisons, plans=list(map(physical_plan, frames)))
 
 
 class TestOnSampleData:

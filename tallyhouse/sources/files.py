@@ -20,6 +20,10 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 
+    def uri(self) -> str:
+        """The folder's absolute path with its file system, which means the same in every application."""
+        return self._files.makeQualified(self._root).toString()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._files.makeQualified(self._root).depth()

@@ -59,13 +59,26 @@ SCHEMAS = {
         "division_code string, line_key string, sales_quantity int, unit_of_measure string, "
         "revenue_usd decimal(19,6), discount_usd decimal(19,6), costs_usd decimal(19,6)"
     ),
+    "stored_vault": (
+        "row_id bigint, table_name string, hub_country_id bigint, load_date date, source_system string, "
+        "country_code string, hub_customer_id bigint, customer_id string, hub_date_id bigint, date_id int, "
+        "hub_fact_sales_id bigint, order_item int, order_number bigint, hub_product_id bigint, product_id string, "
+        "hub_product_category_id bigint, product_cat_id string, hub_sales_org_id bigint, sales_org string, "
+        "country_name string, cust_descr string, city string, year int, month int, day int, sales_quantity int, "
+        "unit_of_measure string, revenue_usd decimal(19,6), discount_usd decimal(19,6), costs_usd decimal(19,6), "
+        "revenue decimal(19,6), discount decimal(19,6), currency string, prod_descr string, division_code string, "
+        "cat_descr string"
+    ),
     "stored_mart": (
         "row_id bigint, table_name string, date_key bigint, calendar_date date, sales_key bigint, "
         "customer_key bigint, product_key bigint, sales_org_key bigint, country_key bigint, order_number bigint, "
         "order_item int, sales_quantity int, unit_of_measure string, revenue decimal(15,2), discount decimal(15,2), "
         "revenue_usd decimal(15,2), discount_usd decimal(15,2), costs_usd decimal(15,2), currency string, "
         "net_revenue decimal(15,2), net_revenue_usd decimal(15,2), gross_profit decimal(15,2), "
-        "gross_profit_margin decimal(5,2)"
+        "gross_profit_margin decimal(5,2), year int, month int, day int, quarter int, month_name string, "
+        "day_of_week int, day_name string, is_weekend boolean, country_code string, country_name string, "
+        "sales_org_id string, customer_id string, customer_name string, city string, product_id string, "
+        "product_name string, product_category_id string, product_category_name string, division string"
     ),
 }
 

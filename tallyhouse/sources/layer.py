@@ -21,6 +21,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schema import Model, Table
 from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.sql_tables import follow_layer
 
 _PARTITION = "part"
 
@@ -137,7 +138,10 @@ class Layer(Snapshot):
         return unused
 
     def publish(self, folders: Mapping[str, list[str]], marks: Mapping) -> None:
-        """Make these folders the next version. Fails if another writer has published one in the meantime."""
+        """Make these folders the next version, also under any names that the layer has for SQL.
+
+        Fails if another writer has published a version in the meantime.
+        """
         manifest = {
             "version": self.version + 1,
             "folders": folders,
@@ -147,6 +151,7 @@ class Layer(Snapshot):
         }
         self._manifests.create(_manifest_name(self.version + 1), json.dumps(manifest, indent=1).encode())
         self.version, self.folders, self.marks = self.version + 1, dict(folders), dict(marks)
+        follow_layer(self)
 
 
 class Draft(Snapshot):
@@ -191,7 +196,8 @@ class Draft(Snapshot):
         path = f"{self.path}/{folder}"
         rows = table.conform(rows)
         if table.partition is None:
-            rows.write.parquet(path)
+            (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write.parquet(path)
             return [folder]
-        rows.withColumn(_PARTITION, F.expr(table.partition)).write.partitionBy(_PARTITION).parquet(path)
+        rows = rows.withColumn(_PARTITION, F.expr(table.partition)).sortWithinPartitions(_PARTITION, *table.sorted_by)
+        rows.write.partitionBy(_PARTITION).parquet(path)
         return [f"{folder}/{part}" for part in Folder(self.spark, path).names() if "=" in part]

@@ -37,7 +37,8 @@ class Table:
     ``references`` maps a column to the table whose key it holds. ``rising_key`` says that later loads mostly
     bring higher keys. ``partition`` is a SQL expression over the stored columns that gives a non-null integer
     from a bounded range; readers and upserts touch only the partitions they need. ``internal`` columns are stored
-    for the jobs that maintain the table, and readers do not see them.
+    for the jobs that maintain the table, and readers do not see them. Each file is ``sorted_by`` some columns, so that
+    a filter on these skips most of its pages.
     """
 
     name: str
@@ -48,6 +49,7 @@ class Table:
     rising_key: bool = False
     partition: str | None = None
     internal: tuple[Field, ...] = ()
+    sorted_by: tuple[str, ...] = ()
     comment: str = ""
 
     def __getitem__(self, column: str) -> Field:
@@ -68,6 +70,12 @@ class Table:
         """The schema as text, for Spark's readers."""
         return ", ".join(declared.ddl for declared in self.fields)
 
+    @property
+    def empty_query(self) -> str:
+        """SQL that gives the table's columns and no rows."""
+        nulls = [f"CAST(NULL AS {declared.type}) AS `{declared.name}`" for declared in self.fields]
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
     @property
     def as_stored(self) -> Table:
         """The table with its internal columns among the others."""
@@ -84,8 +92,7 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows. Spark drops joins against it from a plan."""
-        nulls = [f"CAST(NULL AS {declared.type}) AS `{declared.name}`" for declared in self.fields]
-        return self.conform(spark.sql(f"SELECT {', '.join(nulls)} WHERE false"))
+        return self.conform(spark.sql(self.empty_query))
 
 
 @dataclass(frozen=True, eq=False)

@@ -26,6 +26,7 @@ _TYPED = _TEXT | dict(order_number=1, order_item=10, order_date=date(2021, 2, 14
 _ARROW_TYPES = {
     "bigint": pyarrow.int64(),
     "int": pyarrow.int32(),
+    "boolean": pyarrow.bool_(),
     "double": pyarrow.float64(),
     "date": pyarrow.date32(),
     "string": pyarrow.string(),
@@ -131,6 +132,7 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
         "diagnosis_chapters": [{"chapter": 9, "title": "Heart"}, {"chapter": 4, "title": "Metabolism"}],
         "stored_warehouse": _stored_warehouse(random),
         "stored_mart": _stored_mart(random),
+        "stored_vault": _stored_vault(random),
     }
 
 
@@ -275,18 +277,38 @@ def _stored_warehouse(random: Random) -> list[dict]:
 
 
 def _stored_mart(random: Random) -> list[dict]:
-    """Days on both sides of the reported periods' ends, under keys that repeat or are missing."""
+    """Days on both sides of the reported periods' ends, and orders of many days, under keys that repeat or lack."""
     ends = [date(2022, 1, 1), date(2022, 12, 31), date(2019, 11, 15), date(2020, 2, 29), date(2023, 6, 11)]
     days = [None, *(end + timedelta(days=step) for end in ends for step in (-1, 0, 1))]
+    tables = ["DimDate"] * 3 + ["FactSales"] * 9 + ["factsales", "DimCustomer", "DimProduct", "DimSalesOrg"]
     return [
         {
             "row_id": row_id,
-            "table_name": random.choice(["DimDate", "FactSales", "FactSales", "FactSales", "factsales"]),
+            "table_name": random.choice(tables),
+            "order_number": _hot(random, [7, None, -3, 0, 8, 2**62]),
+            "order_item": random.choice([None, 10, 20]),
+            "sales_org_key": random.choice([None, *range(80)]),
+            **{name: random.choice([None, "A", "B"]) for name in ("customer_name", "product_name", "sales_org_id")},
             "date_key": random.choice([None, *range(60)]),
             "calendar_date": random.choice(days),
             **{key: _hot(random, [1, 2, 3, None]) for key in ("sales_key", "customer_key", "product_key")},
             "sales_quantity": random.choice([None, 2, 2**31 - 1]),
             "net_revenue_usd": random.choice([None, "9.99", "-0.01"]),
         }
-        for row_id in random.sample(range(1000), 500)
+        for row_id in random.sample(range(1000), 600)
+    ]
+
+
+def _stored_vault(random: Random) -> list[dict]:
+    """A few of the tables, with ids whose sum exceeds 64 bits and with values in other tables' columns."""
+    return [
+        {
+            "row_id": row_id,
+            "table_name": random.choice(["hubcustomer", "hubdate", "linkfactsales", "satfactsales", "HubDate"]),
+            **{key: random.choice([None, 1, 2**63 - 1]) for key in ("hub_customer_id", "hub_fact_sales_id")},
+            "customer_id": random.choice([None, "", "7"]),
+            "date_id": random.choice([None, 20210214]),
+            "revenue": random.choice([None, "9999999999999.999999", "-0.000001"]),
+        }
+        for row_id in range(-20, 100)
     ]

@@ -83,7 +83,11 @@ def read_text_records(spark: SparkSession, path: str) -> DataFrame:
 
 def read_typed_records(spark: SparkSession, path: str, layout: Layout = SALES_LAYOUT) -> tuple[DataFrame, DataFrame]:
     """The typed records, short ones padded with nulls, and separately the overlong lines that were skipped."""
-    records = read_records(spark, path, layout, with_types)
+    return split_overlong(read_records(spark, path, layout, with_types))
+
+
+def split_overlong(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records whose fields line up, and the text of the others."""
     return (
         records.where(~is_overlong()).select(*FILE_ORDER, *SALES_FIELDS),
         records.where(is_overlong()).select(*FILE_ORDER, "field_count", "line_text"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from urllib.parse import unquote
@@ -93,6 +93,7 @@ def read_records(
     path: str,
     layout: Layout,
     convert: Callable[[DataFrame], DataFrame] = lambda records: records,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
     """The records of a file or a folder of files.
 
@@ -102,11 +103,11 @@ def read_records(
 
     The files are read once, into a scratch table, because Spark may split them differently on a second scan.
     ``convert`` adds or changes columns before that, so that every later job finds them ready-made. It must
-    keep all rows and the columns it does not know.
+    keep all rows and the columns it does not know. ``only`` limits the scan to some files, as in ``scan_lines``.
     """
     if layout.by_name:
-        return materialize(convert(read_by_header(spark, path, layout)[0].drop("header_status")))
-    lines = with_fields(scan_lines(spark, path), layout)
+        return materialize(convert(read_by_header(spark, path, layout, only)[0].drop("header_status")))
+    lines = with_fields(scan_lines(spark, path, only), layout)
     is_usual_header = F.array(*layout.fields) == F.lit(list(layout.headings)) if layout.headings else F.lit(True)
     added = {
         # Within a task this counts the non-empty lines.
@@ -124,7 +125,9 @@ def read_records(
     )
 
 
-def read_by_header(spark: SparkSession, path: str, layout: Layout) -> tuple[DataFrame, DataFrame]:
+def read_by_header(
+    spark: SparkSession, path: str, layout: Layout, only: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The records as :func:`read_records` gives them, with fields matched by their exact heading, and the headers.
 
     A field that a file lacks is null, a column with an unknown heading is ignored, and of two with the same heading
@@ -133,8 +136,8 @@ def read_by_header(spark: SparkSession, path: str, layout: Layout) -> tuple[Data
     Each header has its ``missing``, ``unknown`` and ``moved`` headings, and the first of these that it has gives it
     and its records the ``header_status`` ``missing``, ``extra`` or ``reordered``; else that is ``usual``.
     """
-    texts = materialize(read_record_texts(spark, path, layout.separator))
-    split = texts.withColumn("_fields", split_fields(F.col("line_text"), layout.separator))
+    texts = read_record_texts(spark, path, layout.separator, only)
+    firsts, others = (own.withColumn("_fields", split_fields(F.col("line_text"), layout.separator)) for own in texts)
     usual, found = F.lit(list(layout.headings)), F.col("_fields")
     known = F.filter(found, lambda heading: F.array_contains(usual, heading))
     displaced = F.zip_with(known, F.array_intersect(usual, found), lambda own, due: F.when(~own.eqNullSafe(due), own))
@@ -144,7 +147,7 @@ def read_by_header(spark: SparkSession, path: str, layout: Layout) -> tuple[Data
         .when(F.size("moved") > 0, "reordered")
         .otherwise("usual")
     )
-    headers = split.where("row_num = 1").select(
+    headers = firsts.select(
         "file_name",
         F.array_except(usual, found).alias("missing"),
         F.array_except(found, usual).alias("unknown"),
@@ -155,7 +158,7 @@ def read_by_header(spark: SparkSession, path: str, layout: Layout) -> tuple[Data
     headers = materialize(headers.withColumn("header_status", status))
     fields = [empty_to_null(F.get(found, F.col("_places")[at])).alias(name) for at, name in enumerate(layout.fields)]
     records = (
-        lookup(split.where("row_num > 1"), headers, ["file_name"], "inner", salt_by=["row_num"])
+        lookup(others, headers, ["file_name"], "inner", salt_by=["row_num"])
         .withColumn("field_count", F.size(found) - F.col("_surplus"))
         .withColumn("line_text", _text_if_malformed(layout))
         .select("file_name", "row_num", "header_status", "line_text", "field_count", *fields)

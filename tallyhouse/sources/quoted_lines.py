@@ -3,46 +3,66 @@
 Whether a line begins inside quotes depends on all lines before it. But a line can do only four things to that state:
 keep it, flip it, or leave it open or closed whatever it was. Each split works out what its lines do for either
 beginning, and a pass over the splits of a file then settles which beginning each of them had.
+
+The lines are stored once, split by split. Only those of records that span several lines are ever shuffled.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_grouped
 from tallyhouse.sources.text_files import SPLIT, scan_lines, split_order, with_file_name
 
 QUOTED_BODY = '(?:[^"]++|"")*+'
 
 
-def read_record_texts(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """``file_name``, ``row_num`` from 1 and ``line_text`` of every record. Line breaks in it become line feeds.
+def read_record_texts(
+    spark: SparkSession, path: str, separator: str, only: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``file_name``, ``row_num`` from 1 and ``line_text`` of each file's first record, and of all the others.
 
-    Empty lines outside quotes are no records. A quote that is never closed runs to the end of its file.
+    Line breaks in a record become line feeds. Empty lines outside quotes are no records. A quote that is never closed
+    runs to the end of its file.
     """
-    lines = scan_lines(spark, path)
-    ends_open = (_ends_open(F.concat(F.lit(quote), "line_text"), separator) for quote in ("", '"'))
-    in_split = Window.partitionBy(*SPLIT).orderBy("_line_id")
-    lines = _chained(lines.withColumn("_open", F.array(*ends_open)), in_split)
-    starts = (~F.col("_was_open")[state] & (F.col("line_text") != "") for state in (0, 1))
-    lines = materialize(lines.withColumn("_records", F.array(*(F.count_if(s).over(_so_far(in_split)) for s in starts))))
+    text = F.col("line_text")
+    ends_open = F.array(*(_ends_open(F.concat(F.lit(quote), text), separator) for quote in ("", '"')))
+    flags = {"_open": F.when(text.contains('"'), ends_open).otherwise(F.lit([False, True])), "_filled": text != ""}
+    lines = materialize_grouped(scan_lines(spark, path, only).withColumns(flags), SPLIT)
 
-    splits = lines.groupBy(*SPLIT).agg(*(F.max_by(name, "_line_id").alias(name) for name in ("_open", "_records")))
+    outcomes = (F.max_by(name, "_line_id").alias(name) for name in ("_open", "_records"))
+    splits = _followed(lines).groupBy(*SPLIT).agg(F.bool_or(F.col("_open")[0]).alias("_opens"), *outcomes)
     in_file = Window.partitionBy("file_name").orderBy(*split_order())
     splits = _chained(with_file_name(splits, path), in_file).withColumn("_state", F.col("_was_open")[0].cast("int"))
     own = F.get("_records", "_state")
-    splits = splits.select(*SPLIT, "file_name", "_state", (F.sum(own).over(_so_far(in_file)) - own).alias("_before"))
+    before = (F.sum(own).over(_so_far(in_file)) - own).alias("_before")
+    splits = materialize(splits.select(*SPLIT, "file_name", "_state", "_opens", before))
+    firsts = _records(lines, splits.where("_before <= _state")).where("row_num = 1")
+    return firsts, _records(lines, splits).where("row_num > 1")
+
+
+def _followed(lines: DataFrame) -> DataFrame:
+    """Add the state around each line and the ``_records`` begun so far, for both ways in which its split can begin."""
+    in_split = Window.partitionBy(*SPLIT).orderBy("_line_id")
+    begun = (F.count_if(~F.col("_was_open")[state] & F.col("_filled")).over(_so_far(in_split)) for state in (0, 1))
+    return _chained(lines, in_split).withColumn("_records", F.array(*begun))
+
+
+def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The records in some splits, of which each has its true beginning ``_state`` and the records ``_before`` it."""
+
+    def placed(among: DataFrame) -> DataFrame:
+        return _followed(lines.join(among, list(SPLIT))).withColumn("row_num", F.expr("_before + _records[_state]"))
 
-    placed = lookup(lines, materialize(splits), SPLIT, "inner", salt_by=["_line_id"])
-    placed = placed.withColumn("row_num", F.col("_before") + own)
     continued = F.get("_was_open", "_state") | F.get("_open", "_state")
-    parts = F.sort_array(F.collect_list(F.struct(*split_order(), "_line_id", "line_text")))
-    joined = placed.where(continued).groupBy("file_name", "row_num").agg(F.array_join(parts["line_text"], "\n"))
-    single = placed.where(~continued & (F.col("line_text") != ""))
+    single = placed(splits).where(~continued & F.col("_filled"))
+    pieces = placed(splits.where("_opens OR _state = 1")).where(continued)
+    in_order = F.sort_array(F.collect_list(F.struct(*split_order(), "_line_id", "line_text")))
+    joined = pieces.groupBy("file_name", "row_num").agg(F.array_join(in_order["line_text"], "\n"))
     return single.select("file_name", "row_num", "line_text").union(joined)
 
 

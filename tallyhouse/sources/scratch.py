@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -60,6 +60,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_grouped(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Materialize rows whose groups each lie in one task, so that no window, aggregate or join by group shuffles them.
+
+    Spark learns that from a bucketed table, which needs a name in the catalog for as long as it takes to open it.
+    """
+    spark, name = rows.sparkSession, f"tallyhouse_{uuid4().hex}"
+    buckets = min(rows.rdd.getNumPartitions() or 1, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, *keys).saveAsTable(name, format="parquet", path=scratch_path(spark, "table"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_noting(rows: DataFrame, value: Column) -> tuple[DataFrame, set]:
     """Materialize the rows, and in the same pass collect the distinct values of a column of bounded range."""
     seen = Observation()

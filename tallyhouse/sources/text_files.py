@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -25,26 +26,43 @@ def write_lines(lines: DataFrame, path: str) -> None:
     """Lay out rows of ``file_name``, ``line_no`` and ``line_text`` as files in a new folder."""
     if Folder(lines.sparkSession, path).names():
         raise FileExistsError(path)
-    filed = lines.withColumn(_PARTS_OF, F.sha2("file_name", 256))
-    ordered = filed.repartitionByRange(_PARTS_OF, "line_no").sortWithinPartitions(_PARTS_OF, "line_no")
+    add_files(lines, path)
+
+
+def add_files(lines: DataFrame, path: str) -> None:
+    """Lay out further files as :func:`write_lines` does. The folder must not have files of these names yet."""
+    names = lines.select(F.sha2("file_name", 256).alias(_PARTS_OF), "file_name").distinct()
     together(
         lines.sparkSession,
-        lambda: ordered.select(_PARTS_OF, "line_text").write.mode("append").partitionBy(_PARTS_OF).text(path),
-        lambda: filed.select(_PARTS_OF, "file_name").distinct().write.parquet(f"{path}/{_NAMES}/names"),
+        lambda: parts_writer(lines).mode("append").text(path),
+        lambda: names.write.mode("append").parquet(f"{path}/{_NAMES}/names"),
     )
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def parts_writer(lines: DataFrame) -> DataFrameWriter:
+    """A writer that gives each file a folder with its lines in consecutive parts."""
+    filed = lines.withColumn(_PARTS_OF, F.sha2("file_name", 256))
+    ordered = filed.repartitionByRange(_PARTS_OF, "line_no").sortWithinPartitions(_PARTS_OF, "line_no")
+    return ordered.select(_PARTS_OF, "line_text").write.partitionBy(_PARTS_OF)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file_name`` with the paths of its ``parts`` and a ``stamp`` of their sizes and times. Nothing is read."""
+    _refuse_hidden(Folder(spark, path))
+    found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    parts = with_file_name(found.selectExpr("_metadata.file_path AS _path", "length", "modificationTime"), path)
+    stamp = F.bit_xor(F.xxhash64("_path", "length", "modificationTime"))
+    return parts.groupBy("file_name").agg(stamp.alias("stamp"), F.collect_list("_path").alias("parts"))
+
+
+def scan_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """Every ``line_text`` with its split, its ``_task``, and a ``_line_id`` that counts the lines of that task.
 
-    Spark passes over files whose names begin with ``_`` or ``.``. Rather than lose their records, this refuses them.
+    ``only`` are some of the parts that :func:`list_files` gives; the others are not opened.
     """
-    folder = Folder(spark, path)
-    names = f"{folder.nearest_folder().path}/{_NAMES}"
-    hidden = [file for file in folder.hidden() if file != names and not _MARKER.fullmatch(file.rpartition("/")[2])]
-    if hidden:
-        raise ValueError(f"Spark cannot read names that begin with '_' or '.'. Rename or move: {', '.join(hidden)}")
-    return spark.read.text(path, recursiveFileLookup=True).select(
+    _refuse_hidden(Folder(spark, path))
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return (lines if only is None else lines.where(F.col("_metadata.file_path").isin(list(only)))).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_offset"),
         F.spark_partition_id().alias("_task"),
@@ -71,8 +89,9 @@ def with_file_name(rows: DataFrame, path: str) -> DataFrame:
     return lookup(keyed, names, [_PARTS_OF]).withColumn("file_name", F.coalesce("file_name", plain)).drop(_PARTS_OF)
 
 
-def listing_digest(spark: SparkSession, path: str) -> str:
-    """A value that changes whenever a file under the path is added, removed or modified. No content is read."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    entry = F.xxhash64("path", "length", "modificationTime")
-    return files.agg(F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(entry)))).first()[0]
+def _refuse_hidden(folder: Folder) -> None:
+    """Spark passes over files whose names begin with ``_`` or ``.``. Refuse them rather than lose their records."""
+    names = f"{folder.nearest_folder().path}/{_NAMES}"
+    hidden = [file for file in folder.hidden() if file != names and not _MARKER.fullmatch(file.rpartition("/")[2])]
+    if hidden:
+        raise ValueError(f"Spark cannot read names that begin with '_' or '.'. Rename or move: {', '.join(hidden)}")

@@ -13,10 +13,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import constant_table
+from tallyhouse.plans.intake.exports import INTAKE, load_by_header
 from tallyhouse.plans.profiling.columns import profile_files
 from tallyhouse.sources.delimited import Layout, first_records, read_by_header, read_records, split_fields
+from tallyhouse.sources.layer import Layer
+from tallyhouse.sources.quoted_lines import read_record_texts
 from tallyhouse.sources.text_files import write_lines
-from tests.comparing import in_order, rows_of
+from tests.comparing import in_order, rows_of, shuffles
+from tests.made_up import export_line, write_export
+from tests.running import recorded_frames
 
 PAIRS = Layout(("a", "b"))
 HEADED = Layout(("a", "b"), headings=("A", "B"))
@@ -182,3 +187,37 @@ def test_quoted_line_breaks_read_as_in_the_csv_module_however_files_are_split(sp
     records, _ = read_by_header(spark, str(tmp_path), HEADED)
 
     assert rows_of(records, "file_name", "row_num", "field_count", "a", "b") == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_the_lines_of_multi_line_records_are_shuffled_to_assemble_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("A;B\n" + 'plain;"quoted"\n' * 5000 + 'two;"li\nnes"\n')
+    tables = spark.catalog.listTables()
+
+    with recorded_frames() as frames:
+        _, records = read_record_texts(spark, str(tmp_path), ";")
+
+    assert sum("line_text" in frame.columns for frame in frames) == 1 and spark.catalog.listTables() == tables
+    assert not [shuffle for frame in frames for shuffle in shuffles(frame) if "_line_id" in shuffle]
+    (with_text,) = [shuffle for shuffle in shuffles(records) if "_state" not in shuffle]
+    assert with_text == ["file_name", "row_num", "buf"]
+    assert rows_of(records.where("row_num > 5000"), "line_text") == [('plain;"quoted"',), ('two;"li\nnes"',)]
+
+
+def test_loading_by_header_stores_the_records_and_replaces_the_report(spark, tmp_path):
+    intake, folder = Layer.scratch(spark, INTAKE), write_export(tmp_path, "usual.csv", export_line())
+    (tmp_path / "odd.csv").write_text('Note;City;OrderNumber\nx;"Bad\nEms";7\nx;"Bad\nEms";7\n')
+
+    load_by_header(intake, folder)
+
+    assert rows_of(intake["records"], "file_name", "row_num", "header_status", "order_number", "city", "revenue") == [
+        ("odd.csv", 2, "missing", "7", "Bad\nEms", None),
+        ("odd.csv", 3, "missing", "7", "Bad\nEms", None),
+        ("usual.csv", 2, "usual", "1", "Bonn", "90"),
+    ]
+    ((*named, missing, unknown, moved),) = rows_of(intake["unusual_headers"])
+    assert (named, len(missing), unknown, moved) == (["odd.csv", "missing"], 19, ["Note"], ["City", "OrderNumber"])
+
+    load_by_header(intake, f"{folder}/usual.csv")
+
+    assert (intake["records"].count(), intake["unusual_headers"].count()) == (1, 0)

@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import absent_from, lookup, within_range
 from tallyhouse.operators.numbering import number_groups, number_rows
 from tallyhouse.operators.winners import first_per_key, mark_first
 from tallyhouse.plans.intake.lines import LINE_KEY, has_line_key
-from tallyhouse.plans.vault.model import HUBS, LINKS, ORDER_LINE, SATELLITE_VARIANTS, UNKNOWN_ID, Hub, Link
+from tallyhouse.plans.vault.model import HUBS, LINKS, ORDER_LINE, SALES, SATELLITE_VARIANTS, UNKNOWN_ID, Hub, Link
 from tallyhouse.session import together
 from tallyhouse.sources.scratch import materialize
 
@@ -175,12 +175,16 @@ def losing_variants(hub: Hub, resolved: DataFrame, satellite: DataFrame) -> Data
 
 
 def build_vault(records: DataFrame, order: Sequence[str], hubs: Sequence[Hub] = HUBS) -> dict[str, DataFrame]:
-    """The tables of a new vault, or those around some of its hubs, by name and without storing them."""
+    """The tables of a new vault, or those around some of its hubs, by name and without publishing them.
+
+    The sales link is in a scratch table, since those who read it do so more than once.
+    """
     keyed = with_business_keys(records)
     built = build_hubs(keyed, hubs)
     resolved = materialize(resolve_records(keyed, built, order))
+    links = {link: link_rows(link, resolved) for link in LINKS if set(link.hubs) <= set(hubs)}
     return (
         {hub.table.name: rows for hub, rows in built.items()}
-        | {link.table.name: link_rows(link, resolved) for link in LINKS if set(link.hubs) <= set(hubs)}
+        | {link.table.name: materialize(rows) if link is SALES else rows for link, rows in links.items()}
         | {hub.satellite.name: satellite_rows(hub, resolved, order) for hub in hubs}
     )

@@ -85,6 +85,7 @@ class Link:
             (*fields_of("bigint", *self.ids), *_STAMP),
             key=self.ids,
             references={hub.id: hub.table.name for hub in self.hubs},
+            sorted_by=tuple(hub.id for hub in self.hubs if hub.dated),
         )
 
 
@@ -158,9 +159,15 @@ UNKNOWN_CUSTOMERS = Table(
     key=("load_date", "row_num"),
     comment="Records that describe a customer whom the hub did not have",
 )
+LOADED_FILES = Table(
+    "loaded_files",
+    (*fields_of("string", "digest", "file_name"), _LOAD_DATE, *fields_of("bigint", "records", "stamp")),
+    key=("digest",),
+    comment="The export files whose records the vault holds, by the digest of these records",
+)
 
 VAULT = Model(
     "vault",
     tuple(table for tier in TIERS.values() for table in tier),
-    logs=(SATELLITE_VARIANTS, SKIPPED_RECORDS, UNKNOWN_CUSTOMERS),
+    logs=(SATELLITE_VARIANTS, SKIPPED_RECORDS, UNKNOWN_CUSTOMERS, LOADED_FILES),
 )

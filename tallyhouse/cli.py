@@ -22,12 +22,15 @@ from tallyhouse.plans.intake.exports import INTAKE, SALES_LAYOUT, SALES_LAYOUT_B
 from tallyhouse.plans.mart import refresh, reports
 from tallyhouse.plans.mart.increments import update_mart
 from tallyhouse.plans.mart.model import MART, TOTALS
+from tallyhouse.plans.mart.orders import order_details
 from tallyhouse.plans.mart.periods import Period, facts_in
 from tallyhouse.plans.mart.views import create_views
 from tallyhouse.plans.profiling.columns import profile_files
+from tallyhouse.plans.publishing.totals import column_totals
 from tallyhouse.plans.quality import layers
 from tallyhouse.plans.vault import load as vault_load
-from tallyhouse.plans.vault.model import VAULT
+from tallyhouse.plans.vault.inbox import INBOX, load_new_exports
+from tallyhouse.plans.vault.model import LOADED_FILES, VAULT
 from tallyhouse.plans.warehouse import load as warehouse_load
 from tallyhouse.plans.warehouse.model import LOAD_COUNTS, WAREHOUSE
 from tallyhouse.session import build_session
@@ -37,9 +40,12 @@ from tallyhouse.sources.delimited import Layout, layout_from_header
 from tallyhouse.sources.inputs import read_like
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.schema import Model
+from tallyhouse.sources.sql_tables import publish_tables
 from tallyhouse.streaming import customers, revenue, validation, warehouse
 from tallyhouse.streaming.feed import arriving_files, start_feed
 
+log = logging.getLogger(__name__)
+
 PASSWORD_VARIABLE = "TALLYHOUSE_DB_PASSWORD"
 
 # Each report on the facts, with the dimensions that it needs.
@@ -56,7 +62,7 @@ FEEDS = {
     "customers": customers.FEED,
     "revenue": revenue.FEED,
 }
-_OTHER_MODELS = (INTAKE, LINE_STORE, clinical.CLINICAL, *(feed.model for feed in FEEDS.values()))
+_OTHER_MODELS = (INTAKE, INBOX, LINE_STORE, clinical.CLINICAL, *(feed.model for feed in FEEDS.values()))
 STORES = layers.MODELS | {model.name: model for model in _OTHER_MODELS}
 
 
@@ -89,6 +95,13 @@ def load_vault(spark: SparkSession, source: str, root: str, load_date: date, lay
     return vault_load.tier_summary(vault_load.control_totals(vault))
 
 
+def load_new(spark: SparkSession, source: str, root: str, load_date: date, layout: Layout) -> DataFrame:
+    """Add to the Data Vault the export files whose content it lacks, and list the files of this load date."""
+    vault = Layer(spark, root, VAULT)
+    load_new_exports(vault, source, load_date, layout=layout)
+    return vault[LOADED_FILES.name].where(F.col("load_date") == load_date).select("file_name", "records", "digest")
+
+
 def merge_facts(spark: SparkSession, source: str, root: str) -> None:
     """Add the facts of text records in Parquet to the warehouse, where their keys are not stored yet."""
     warehouse_load.merge_facts(Layer(spark, root, WAREHOUSE), read_like(spark, source, "export_records"))
@@ -126,6 +139,23 @@ def report(spark: SparkSession, root: str, report_name: str, period: list[date]
     return summarize(reports.star_join(mart, *dimensions, facts=facts))
 
 
+def order(spark: SparkSession, root: str, order_number: int, item: int | None) -> DataFrame:
+    """Show the facts of one order with their dimensions."""
+    return order_details(Layer(spark, root, MART), order_number, item).orderBy("order_item", "sales_key")
+
+
+def publish(spark: SparkSession, root: str, layer: str, namespace: str | None) -> None:
+    """Give a layer's tables lasting names in Spark's catalog, which follow all later loads."""
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("This catalog ends with the application. Set spark.sql.catalogImplementation=hive to keep it.")
+    publish_tables(Layer(spark, root, layers.MODELS[layer]), namespace)
+
+
+def control_totals(spark: SparkSession, layer: str, namespace: str | None) -> DataFrame:
+    """Count and total every column of a published layer, as plain SQL finds it by name."""
+    return column_totals(spark, namespace or layer, (table.name for table in layers.MODELS[layer].tables))
+
+
 def sql(spark: SparkSession, root: str, statement: str) -> DataFrame:
     """Run a SQL query on the mart's tables."""
     create_views(Layer(spark, root, MART))
@@ -207,11 +237,13 @@ def build_parser() -> argparse.ArgumentParser:
     profiling.add_argument("--any-layout", action="store_true", help="take the columns from the header")
     profiling.add_argument("--date-field", action="append", default=[], help="a further column to read as dates")
     command(load_records, "source", "root")
-    into_warehouse, into_vault, chain = (command(job, "source", "root") for job in (load_warehouse, load_vault, run))
+    into_warehouse, into_vault, *of_new_files = (
+        command(job, "source", "root") for job in (load_warehouse, load_vault, load_new, run)
+    )
     into_vault.add_argument("--reset", action="store_true", help="drop the vault first")
-    for dated in (into_vault, chain):
+    for dated in (into_vault, *of_new_files):
         dated.add_argument("--load-date", type=day, default=date.today(), help="yyyy-mm-dd, or today")
-    for load in (into_warehouse, into_vault, chain):
+    for load in (into_warehouse, into_vault, *of_new_files):
         by_name = {"dest": "layout", "action": "store_const", "const": SALES_LAYOUT_BY_NAME, "default": SALES_LAYOUT}
         load.add_argument("--by-header", **by_name, help="match fields by their heading and allow quoted line breaks")
     command(merge_facts, "source", "root")
@@ -223,6 +255,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(refresh_mart, "root").add_argument("--incremental", action="store_true", help="keep the sales keys")
     reporting = command(report, "root", "report_name", report_name=[*REPORTS, "row-counts"])
     reporting.add_argument("--period", nargs=2, type=day, metavar=("FIRST", "LAST"), help="only these days")
+    finding = command(order, "root")
+    finding.add_argument("order_number", type=int)
+    finding.add_argument("--item", type=int, help="only this line of the order")
+    for named in (
+        command(publish, "root", "layer", layer=layers.MODELS),
+        command(control_totals, "layer", layer=layers.MODELS),
+    ):
+        named.add_argument("--namespace", help="by default the layer's name")
     command(sql, "root", "statement")
     command(audit, "root")
     command(reset, "root", "layer", layer=layers.MODELS)

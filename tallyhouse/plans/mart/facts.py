@@ -10,11 +10,16 @@ from tallyhouse.functions.dates import date_from_key
 from tallyhouse.operators.frames import fill_defaults
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.ranges import Ranges
+from tallyhouse.operators.skew import shuffle_width
 from tallyhouse.plans.intake.exports import AMOUNT_FIELDS
 from tallyhouse.plans.intake.lines import LINE_KEY
 from tallyhouse.plans.mart.dimensions import Tables, described, members
 from tallyhouse.plans.mart.model import FACT_SALES, REJECTED_FACTS
 from tallyhouse.plans.vault import model as vault_model
+from tallyhouse.session import together
+
+_MIN_FACTS_PER_TASK = 20_000
 
 # What a fact shows where its order line says nothing.
 DEFAULTS = {"sales_quantity": 0, "unit_of_measure": "ST", "currency": "EUR"} | dict.fromkeys(AMOUNT_FIELDS, 0)
@@ -74,7 +79,24 @@ def with_measures(candidates: DataFrame) -> DataFrame:
 
 
 def fact_tables(vault: Tables) -> dict[str, DataFrame]:
-    """The fact table, numbered from 1 in order of order number and item, and its quarantine."""
-    rejected = F.isnotnull("reason")
-    facts = with_measures(number_rows(candidate_facts(vault), FACT_IDENTITY, "sales_key", skip=rejected))
+    """The fact table, numbered from 1 in order of order number and item, and its quarantine. The joins run once."""
+    spark, rejected = vault[vault_model.SALES.table.name].sparkSession, F.isnotnull("reason")
+    candidates, ranges = together(spark, lambda: candidate_facts(vault), lambda: fact_ranges(vault))
+    facts = with_measures(number_rows(candidates, FACT_IDENTITY, "sales_key", skip=rejected, ranges=ranges))
     return {FACT_SALES.name: facts.where(~rejected), REJECTED_FACTS.name: facts.where(rejected)}
+
+
+def fact_ranges(vault: Tables) -> Ranges:
+    """Even ranges of the facts' order, from a sample of the stored sales link that is looked up in the line hub.
+
+    Sales are sampled and not lines, so a line with very many sales is cut into several ranges.
+    """
+    sales = vault[vault_model.SALES.table.name].withColumnsRenamed(_DIMENSION_KEYS)
+    keys = [key for key in _DIMENSION_KEYS.values() if key in sales.columns]
+
+    def with_lines(sample: DataFrame) -> DataFrame:
+        lines = members(vault, vault_model.ORDER_LINE)
+        return lines.join(F.broadcast(sample), vault_model.ORDER_LINE.id).select(*LINE_KEY, *keys)
+
+    narrow = sales.select(vault_model.ORDER_LINE.id, *keys)
+    return Ranges.of(narrow, shuffle_width(sales), min_rows=_MIN_FACTS_PER_TASK, keys_of=with_lines)

@@ -3,25 +3,42 @@
 Only the sales that those loads can have changed are worked out again: the ones on a line with a new version or a new
 sale, and the ones of an organisation with a new country. A fact keeps its ``sales_key`` for as long as it exists, and
 no key is ever used twice.
+
+The work follows the loads and not the history. Facts of other months are not read, nor are the satellites' older
+versions: whatever the new loads mention has a version at least as new as the earliest of them, also in a backfill.
 """
 
 from __future__ import annotations
 
+import sys
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import absent_from, asked_for, lookup
+from tallyhouse.operators.joins import absent_from, asked_for, lookup, near_keys
 from tallyhouse.operators.merge import in_few_files
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.plans.mart.dimensions import Tables, dimension_tables, members
+from tallyhouse.plans.mart.dimensions import Tables, dim_customer, dimension_tables, members
 from tallyhouse.plans.mart.facts import FACT_IDENTITY, candidate_facts, with_measures
-from tallyhouse.plans.mart.model import FACT_SALES, REJECTED_FACTS
-from tallyhouse.plans.mart.refresh import refresh_from_layer, sign_off
+from tallyhouse.plans.mart.model import DIM_CUSTOMER, FACT_SALES, MONTHLY_SUMMARY, REJECTED_FACTS, TOTALS
+from tallyhouse.plans.mart.refresh import refresh_from_layer
 from tallyhouse.plans.mart.reports import star_join
-from tallyhouse.plans.vault.model import CATEGORY, ORDER_LINE, SALES, SALES_ORG, SALES_ORG_COUNTRY
+from tallyhouse.plans.mart.summaries import sign_off
+from tallyhouse.plans.vault.model import (
+    CATEGORY,
+    CUSTOMER,
+    LOAD_DAY,
+    ORDER_LINE,
+    SALES,
+    SALES_ORG,
+    SALES_ORG_COUNTRY,
+    Hub,
+)
 from tallyhouse.session import together
 from tallyhouse.sources.layer import Draft, Layer, Snapshot
+from tallyhouse.sources.schema import Table
 from tallyhouse.sources.scratch import materialize, materialize_noting, scratch_scope
 
 _STORED = FACT_SALES.as_stored
@@ -40,17 +57,20 @@ def update_mart(mart: Layer, vault: Layer) -> list[Row]:
     if shown == vault.version:
         return []
     earlier = Layer(vault.spark, vault.root, vault.model, shown) if shown in range(vault.version) else None
-    if earlier is None or not vault.grew_from(earlier):
+    if earlier is None or not vault.grew_from(earlier) or MONTHLY_SUMMARY.name not in mart.folders:
         return refresh_from_layer(mart, vault)
-    draft = mart.draft()
-    highest = max(mart.marks.get("highest_sales_key", 0), mart[FACT_SALES.name].agg(F.max("sales_key")).first()[0] or 0)
+    # A rebuild numbers the facts from 1 without gaps, and every update notes where it has got to.
+    draft, highest = mart.draft(), mart.marks["highest_sales_key"] or mart[TOTALS.name].first().total_transactions
     with scratch_scope(mart.spark):
-        together(
+        _, (months, new_facts) = together(
             mart.spark,
-            lambda: draft.replace(dimension_tables(vault)),
+            lambda: draft.replace(dimension_tables(vault) | {DIM_CUSTOMER.name: _customers(mart, vault, earlier)}),
             lambda: _update_facts(draft, _affected_part(vault, earlier), highest),
         )
-    return sign_off(draft, vault_version=vault.version, highest_sales_key=highest)
+        findings = sign_off(draft, months, new_facts)
+        highest = max(highest, new_facts.agg(F.max("sales_key")).first()[0] or 0)
+    draft.publish(vault_version=vault.version, highest_sales_key=highest)
+    return findings
 
 
 def fact_changes(before: Snapshot, after: Snapshot, vault: Tables) -> DataFrame:
@@ -88,23 +108,51 @@ def fact_changes(before: Snapshot, after: Snapshot, vault: Tables) -> DataFrame:
     )
 
 
+def _loaded(vault: Layer, earlier: Snapshot, hub: Hub, *tables: Table) -> tuple[DataFrame, int]:
+    """The hub's ids in the rows that the tables have gained, and the day number of the earliest of those loads."""
+    gained = union_all(vault.added_since(earlier, table.name).select(hub.id, "load_date") for table in tables)
+    ids, days = materialize_noting(gained.groupBy(hub.id).agg(F.min("load_date").alias("load_date")), F.expr(LOAD_DAY))
+    return ids.select(hub.id), min(days, default=0)
+
+
+def _part_about(vault: Layer, hub: Hub, ids: DataFrame, since: int | None, *links: Table) -> dict[str, DataFrame]:
+    """The rows of a hub, its satellite and some links that have one of the ids; of the versions those since a day."""
+    versions = vault[hub.satellite.name] if since is None else _versions_since(vault, hub, since)
+    tables = {hub.satellite.name: versions} | {table.name: vault[table.name] for table in (hub.table, *links)}
+    is_near = near_keys(ids, hub.id)
+    return {name: lookup(rows.where(is_near), ids, [hub.id], "left_semi") for name, rows in tables.items()}
+
+
+def _versions_since(vault: Layer, hub: Hub, day: int) -> DataFrame:
+    recent = F.col("load_date") >= F.date_from_unix_date(F.lit(day))
+    return vault.read(hub.satellite.name, range(day, sys.maxsize)).where(recent)
+
+
+def _customers(mart: Layer, vault: Layer, earlier: Snapshot) -> DataFrame:
+    """The one dimension that grows with the sales, with only the customers of the new loads worked out again."""
+    ids, since = _loaded(vault, earlier, CUSTOMER, CUSTOMER.table, CUSTOMER.satellite)
+    others = mart[DIM_CUSTOMER.name].join(ids.toDF("customer_key"), "customer_key", "left_anti")
+    return others.unionByName(dim_customer(_part_about(vault, CUSTOMER, ids, since)))
+
+
 def _affected_part(vault: Layer, earlier: Snapshot) -> Tables:
     """The vault with its three line-sized tables cut down to the sales that may have changed."""
     line, link = ORDER_LINE.id, SALES.table.name
-    loaded = (vault.added_since(earlier, name).select(line) for name in (link, ORDER_LINE.satellite.name))
-    changed = materialize(union_all(loaded).distinct())
+    changed, since = _loaded(vault, earlier, ORDER_LINE, SALES.table, ORDER_LINE.satellite)
+    part = _part_about(vault, ORDER_LINE, changed, since, SALES.table)
     moved = vault.added_since(earlier, SALES_ORG_COUNTRY.table.name).select(SALES_ORG.id)
-    sales = [lookup(vault[link], changed, [line], "left_semi")]
-    if not moved.isEmpty():
-        of_moved = lookup(vault[link], moved, [SALES_ORG.id], "left_semi")
-        sales.append(lookup(of_moved, changed, [line], "left_anti", skew_from=vault[link]))
-    sales = materialize(union_all(sales).select(*SALES.ids))
+    if moved.isEmpty():
+        return ChainMap({link: materialize(part[link].select(*SALES.ids))}, part, vault)
+    # A new country gives all sales of its organisation a further fact, however old they are.
+    of_moved = lookup(vault[link], moved, [SALES_ORG.id], "left_semi")
+    older = lookup(of_moved, changed, [line], "left_anti", skew_from=vault[link])
+    sales = materialize(union_all([part[link], older]).select(*SALES.ids))
     lines = materialize(sales.select(line).distinct())
-    of_lines = (ORDER_LINE.table.name, ORDER_LINE.satellite.name)
-    return {**vault, link: sales} | {name: vault[name].join(lines, line, "left_semi") for name in of_lines}
+    return ChainMap({link: sales}, _part_about(vault, ORDER_LINE, lines, since=None), vault)
 
 
-def _update_facts(draft: Draft, affected: Tables, highest_key: int) -> None:
+def _update_facts(draft: Draft, affected: Tables, highest_key: int) -> tuple[set[int], DataFrame]:
+    """Draft the changes, and return the months that they touch and the facts that they insert or update."""
     month = F.expr(FACT_SALES.partition)
     candidates, months = materialize_noting(with_measures(candidate_facts(affected)), month)
     rejected = candidates.where(F.isnotnull("reason"))
@@ -122,6 +170,7 @@ def _update_facts(draft: Draft, affected: Tables, highest_key: int) -> None:
     inserted = number_rows(lasting.where(F.isnull("sales_key")), FACT_IDENTITY, "sales_key", after=highest_key)
     outdated = changes.select("sales_key").dropna()
     kept = draft.read(FACT_SALES.name, months, internal=True).join(outdated, "sales_key", "left_anti")
-    facts = union_all([kept, lasting.where(F.isnotnull("sales_key")), inserted])
+    new_facts = union_all([lasting.where(F.isnotnull("sales_key")), inserted])
     if months:
-        draft.replace({FACT_SALES.name: in_few_files(facts, FACT_SALES, len(months))}, months)
+        draft.replace({FACT_SALES.name: in_few_files(union_all([kept, new_facts]), FACT_SALES, len(months))}, months)
+    return months, new_facts

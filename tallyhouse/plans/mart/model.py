@@ -97,6 +97,7 @@ FACT_SALES = Table(
     references={dimension.key[0]: dimension.name for dimension in DIMENSIONS},
     partition="coalesce(year(order_date) * 100 + month(order_date), 0)",
     internal=(Field("order_date", "date"), Field("category_key", "bigint")),
+    sorted_by=("order_number", "order_item"),
     comment="One row per sale and country of its organisation, with the newest amounts of its order line",
 )
 
@@ -122,6 +123,18 @@ EXCEEDED_LIMITS = Table(
 )
 
 # The figures by which a refresh is signed off.
+MONTHLY_SUMMARY = Table(
+    "MonthlySummary",
+    (
+        Field("month", "int", comment="The partition of the fact table"),
+        *fields_of("bigint", "transactions", "margins", "lowest_order", "highest_order"),
+        Field("quantity", "decimal(38,0)"),
+        *fields_of(MONEY_TOTAL, "net_revenue_usd", "gross_profit"),
+        Field("margin_sum", "decimal(22,2)"),
+        Field("exceeded", "array<struct<kind: string, columns: string, violations: bigint>>"),
+    ),
+    key=("month",),
+)
 ROW_COUNTS = Table("RowCounts", (Field("dimension", "string"), Field("record_count", "bigint")))
 TOTALS = Table(
     "Totals",
@@ -135,7 +148,7 @@ YEARLY_SUMMARY = Table(
     "YearlySummary",
     (Field("year", "int"), Field("transactions", "bigint"), *fields_of(MONEY_TOTAL, "net_revenue_usd", "gross_profit")),
 )
-SUMMARIES = (ROW_COUNTS, TOTALS, YEARLY_SUMMARY)
+SUMMARIES = (MONTHLY_SUMMARY, ROW_COUNTS, TOTALS, YEARLY_SUMMARY)
 
 MART = Model("mart", (*DIMENSIONS, FACT_SALES), logs=(REJECTED_FACTS, AMBIGUOUS_PRODUCTS, EXCEEDED_LIMITS, *SUMMARIES))
 

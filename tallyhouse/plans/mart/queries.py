@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans.intake.exports import DELIVERY_ORDER, unpack_exports
 from tallyhouse.plans.mart import dimensions, direct, reports
+from tallyhouse.plans.mart.adoption import ADOPTED_MART, adopt_mart
 from tallyhouse.plans.mart.increments import fact_changes, update_mart
-from tallyhouse.plans.mart.model import FACT_SALES, MART
-from tallyhouse.plans.mart.periods import Period, adopt_facts, period_sales
+from tallyhouse.plans.mart.model import DIM_DATE, DIMENSIONS, FACT_SALES, MART
+from tallyhouse.plans.mart.orders import order_details
+from tallyhouse.plans.mart.periods import Period, period_sales
 from tallyhouse.plans.mart.refresh import refresh_mart, run_chain
 from tallyhouse.plans.vault.builders import build_vault
 from tallyhouse.plans.vault.load import load_records
 from tallyhouse.plans.vault.model import CATEGORY, COUNTRY, DATE, HUBS, PRODUCT, SALES_ORG, VAULT, Hub
+from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import read_input, read_inputs, read_layer_table
 from tallyhouse.sources.layer import Layer
+from tallyhouse.sources.schema import Table
 from tallyhouse.sources.scratch import scratch_path
 
 # Deliveries from this day on reach the mart by an update and not by a rebuild.
@@ -41,6 +45,12 @@ def _refreshed_mart(spark: SparkSession, vault: dimensions.Tables) -> Layer:
     return mart
 
 
+def _adopted_mart(spark: SparkSession, data_dir: str, *wanted: Table) -> Layer:
+    mart, names = Layer.scratch(spark, ADOPTED_MART), [table.name for table in (*wanted, FACT_SALES)]
+    adopt_mart(mart, {name: read_layer_table(spark, data_dir, "stored_mart", name) for name in names})
+    return mart
+
+
 def _in_declared_types(facts: DataFrame) -> DataFrame:
     narrow = (field for field in FACT_SALES.fields if field.fits and field.name in facts.columns)
     return facts.withColumns({field.name: F.col(field.name).cast(field.fits) for field in narrow})
@@ -68,9 +78,23 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store another site's facts by month, and report some periods' sales by product, customer and country."""
-    mart = Layer.scratch(spark, MART)
-    adopt_facts(mart, *(read_layer_table(spark, data_dir, "stored_mart", name) for name in ("FactSales", "DimDate")))
-    return period_sales(mart, REPORTED_PERIODS)
+    return period_sales(_adopted_mart(spark, data_dir, DIM_DATE), REPORTED_PERIODS)
+
+
+def mart_order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store another site's mart, and look up its lowest, highest and largest order, and item 20 of the largest."""
+    mart = _adopted_mart(spark, data_dir, *DIMENSIONS)
+    orders = mart[FACT_SALES.name].dropna(subset="order_number").groupBy("order_number").count()
+    with_most_facts = F.min_by("order_number", F.struct(-F.col("count"), "order_number"))
+    lowest, highest, largest = orders.agg(F.min("order_number"), F.max("order_number"), with_most_facts).first()
+    lookups = {"lowest": (lowest,), "highest": (highest,), "largest": (largest,), "line": (largest, 20)}
+    found = concurrently(spark, lambda name: order_details(mart, *lookups[name]), lookups)
+    shown = union_all(facts.withColumn("lookup", F.lit(name)) for name, facts in found.items()).select(
+        *("lookup", "row_id", "sales_key", "order_number", "order_item"),
+        *("calendar_date", "customer_name", "product_name", "sales_org_id", "country_code"),
+        *("sales_quantity", "net_revenue_usd", "gross_profit"),
+    )
+    return _in_declared_types(shown)
 
 
 def export_to_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import describe, enforce_keys
-from tallyhouse.operators.frames import constant_table
 from tallyhouse.plans.intake.exports import SALES_LAYOUT
 from tallyhouse.plans.mart import reports
 from tallyhouse.plans.mart.dimensions import Tables, dimension_tables
 from tallyhouse.plans.mart.facts import fact_tables
-from tallyhouse.plans.mart.model import EXCEEDED_LIMITS, FACT_SALES, MART, ROW_COUNTS, TOTALS, YEARLY_SUMMARY
-from tallyhouse.plans.vault.load import load_exports
+from tallyhouse.plans.mart.model import MART
+from tallyhouse.plans.mart.summaries import sign_off
+from tallyhouse.plans.vault.inbox import load_new_exports
 from tallyhouse.plans.vault.model import VAULT
 from tallyhouse.session import together
 from tallyhouse.sources.delimited import Layout
-from tallyhouse.sources.layer import Draft, Layer
+from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.text_files import listing_digest
-
-log = logging.getLogger(__name__)
 
 
 def refresh_mart(mart: Layer, vault: Tables, **marks) -> list[Row]:
@@ -36,7 +30,9 @@ def refresh_mart(mart: Layer, vault: Tables, **marks) -> list[Row]:
     with scratch_scope(mart.spark):
         _, facts = together(mart.spark, lambda: draft.replace(dimension_tables(vault)), lambda: fact_tables(vault))
         draft.replace(facts)
-    return sign_off(draft, **{"vault_version": None, "highest_sales_key": 0, **marks})
+    findings = sign_off(draft)
+    draft.publish(**{"vault_version": None, "highest_sales_key": None, **marks})
+    return findings
 
 
 def refresh_from_layer(mart: Layer, vault: Layer) -> list[Row]:
@@ -44,33 +40,16 @@ def refresh_from_layer(mart: Layer, vault: Layer) -> list[Row]:
     return refresh_mart(mart, vault, vault_version=vault.version)
 
 
-def sign_off(draft: Draft, **marks) -> list[Row]:
-    """Check a drafted mart, and publish it with its row counts, totals, yearly summary and exceeded limits."""
-    spark, facts = draft.spark, draft.read(FACT_SALES.name, internal=True)
-    summaries = {
-        ROW_COUNTS.name: reports.table_sizes(draft),
-        TOTALS.name: reports.totals(facts),
-        YEARLY_SUMMARY.name: reports.by_year(facts.withColumn("year", F.year("order_date"))).limit(date.max.year),
-    }
-    findings, _ = together(spark, lambda: enforce_keys(MART, draft, limits=True), lambda: draft.replace(summaries))
-    for finding in findings:
-        log.warning(describe(finding))
-    draft.replace({EXCEEDED_LIMITS.name: constant_table(spark, findings, EXCEEDED_LIMITS.ddl)}).publish(**marks)
-    return findings
-
-
 def run_chain(
     spark: SparkSession, input_path: str, output_path: str, load_date: date, layout: Layout = SALES_LAYOUT
 ) -> DataFrame:
     """Load export files into the vault, refresh the mart, and report its sales by year and country.
 
     Each layer publishes what it was built from together with its data, so a second run skips finished layers.
-    A delivery is known by its files: on another day they are not loaded again, and a file added since is not missed.
+    Each file is loaded once, whatever happens to it or its neighbours later, and a file added since is not missed.
     """
     vault, mart = Layer(spark, output_path, VAULT), Layer(spark, output_path, MART)
-    loaded, delivery = vault.marks.get("deliveries", []), listing_digest(spark, input_path)
-    if delivery not in loaded:
-        load_exports(vault, input_path, load_date, layout=layout, deliveries=[*loaded, delivery])
+    load_new_exports(vault, input_path, load_date, layout=layout)
     if mart.marks.get("vault_version") != vault.version:
         refresh_from_layer(mart, vault)
     return reports.by_year(reports.star_join(mart, "DimDate", "DimCountry"), "country_code")

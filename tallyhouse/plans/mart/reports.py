@@ -37,11 +37,28 @@ def totals(sales: DataFrame) -> DataFrame:
 
     A file may hold absurd quantities. If they add up to more than 64 bits, their total is null.
     """
-    margins = F.count("gross_profit_margin")
-    mean_margin = F.when(margins > 0, ratio_to_hundredths(_margin_sum(), margins))
-    return sales.agg(
-        F.count("*").alias("total_transactions"),
-        F.sum(F.col("sales_quantity").cast("decimal(28,0)")).try_cast("bigint").alias("total_quantity"),
+    return grand_totals(sales.agg(*subtotals()))
+
+
+def subtotals() -> list[Column]:
+    """Aggregates of some facts that can be added to those of others."""
+    return [
+        F.count("*").alias("transactions"),
+        F.sum(F.col("sales_quantity").cast("decimal(28,0)")).alias("quantity"),
+        money_sum("net_revenue_usd").alias("net_revenue_usd"),
+        money_sum("gross_profit").alias("gross_profit"),
+        _margin_sum().alias("margin_sum"),
+        F.count("gross_profit_margin").alias("margins"),
+    ]
+
+
+def grand_totals(parts: DataFrame) -> DataFrame:
+    """What :func:`totals` gives, from rows of :func:`subtotals`."""
+    margins = F.sum("margins")
+    mean_margin = F.when(margins > 0, ratio_to_hundredths(F.sum("margin_sum"), margins))
+    return parts.agg(
+        F.zeroifnull(F.sum("transactions")).alias("total_transactions"),
+        F.sum("quantity").try_cast("bigint").alias("total_quantity"),
         money_sum("net_revenue_usd").alias("total_net_revenue_usd"),
         money_sum("gross_profit").alias("total_gross_profit"),
         mean_margin.cast(MARGIN).alias("avg_gross_profit_margin"),

@@ -181,3 +181,29 @@ SELECT period, dimension, member_key, count(*) AS transactions,
        sum(coalesce(net_revenue_usd, 0)) AS net_revenue_usd, sum(coalesce(gross_profit, 0)) AS gross_profit
 FROM members GROUP BY period, dimension, member_key
 """
+
+
+def _first_members(table: str, key: str, attribute: str) -> str:
+    return f"""LEFT JOIN (SELECT {key}, first({attribute} ORDER BY row_id) AS {attribute}
+           FROM stored_mart WHERE table_name = '{table}' GROUP BY {key}) AS {table} USING ({key})"""
+
+
+MART_ORDER_LOOKUP = f"""
+WITH facts AS (FROM stored_mart WHERE table_name = 'FactSales' AND order_number IS NOT NULL),
+largest AS (SELECT order_number FROM facts GROUP BY order_number ORDER BY count(*) DESC, order_number LIMIT 1),
+found AS (
+    SELECT 'lowest' AS lookup, * FROM facts WHERE order_number = (SELECT min(order_number) FROM facts)
+    UNION ALL SELECT 'highest', * FROM facts WHERE order_number = (SELECT max(order_number) FROM facts)
+    UNION ALL SELECT 'largest', * FROM facts WHERE order_number = (FROM largest)
+    UNION ALL SELECT 'line', * FROM facts WHERE order_number = (FROM largest) AND order_item = 20
+)
+SELECT lookup, row_id, sales_key, order_number, order_item, DimDate.calendar_date, DimCustomer.customer_name,
+       DimProduct.product_name, DimSalesOrg.sales_org_id, DimCountry.country_code,
+       sales_quantity, net_revenue_usd, gross_profit
+FROM found
+{_first_members("DimDate", "date_key", "calendar_date")}
+{_first_members("DimCustomer", "customer_key", "customer_name")}
+{_first_members("DimProduct", "product_key", "product_name")}
+{_first_members("DimSalesOrg", "sales_org_key", "sales_org_id")}
+{_first_members("DimCountry", "country_key", "country_code")}
+"""

@@ -41,6 +41,10 @@ def test_from_export_files_to_reports_and_a_database(spark, tallyhouse, tmp_path
     tallyhouse("refresh-mart", root)
     assert "|2021|Germany|2|180.00|60.00|" in tallyhouse("report", root, "by-year-country")
     assert "|Bell|" in tallyhouse("sql", root, "SELECT ProductName FROM DimProduct WHERE ProductCategoryID = 'ACC'")
+    assert [tallyhouse("order", root, 1, *item).count("|Bell|") for item in ([], ["--item", 20])] == [2, 1]
+    tallyhouse("publish", root, "mart", "--namespace", "from_the_command_line")
+    totals = tallyhouse("control-totals", "mart", "--namespace", "from_the_command_line")
+    assert "|FactSales|orderitem|8|bigint|2|2|30.000000|" in totals
     assert "|mart|DimCustomer|length|city|1|" in tallyhouse("audit", root)
     with embedded_database(spark) as database:
         assert "|FactSales|2|" in tallyhouse("export", root, "mart", database.url, "--compact-names")
@@ -85,6 +89,14 @@ def test_a_file_with_swapped_columns_loads_by_its_header(spark, tallyhouse, tmp_
     assert rows_of(warehouse["Customer"], "city") == [("A\nB",)]
 
 
+def test_a_folder_is_loaded_once(tallyhouse, tmp_path):
+    source = write_export(tmp_path / "in", "export.csv", export_line())
+
+    printed = [tallyhouse("load-new", source, tmp_path, "--load-date", day) for day in ("2021-03-03", "2021-04-03")]
+
+    assert ["|export.csv|1|" in text for text in printed] == [True, False]
+
+
 def test_profiling_a_file_by_its_own_header(tallyhouse, tmp_path):
     text = 'Id;"Price; net";Seen on;id;;Row num\n1;2,5;3.2.2022;x;;7\n'
     (tmp_path / "a b+c.csv").write_bytes(text.encode("utf-8-sig"))

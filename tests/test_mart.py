@@ -6,10 +6,12 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyhouse import cli
 from tallyhouse.plans.intake.exports import DELIVERY_ORDER
-from tallyhouse.plans.mart import queries, sql
+from tallyhouse.plans.mart import facts, queries, sql
 from tallyhouse.plans.mart.increments import fact_changes, update_mart
 from tallyhouse.plans.mart.model import MART
 from tallyhouse.plans.mart.refresh import refresh_mart, run_chain
@@ -19,8 +21,9 @@ from tallyhouse.plans.vault.load import load_records
 from tallyhouse.plans.vault.model import VAULT
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.layer import Layer
-from tests.comparing import assert_matches_sql, contents, physical_plan, rows_of, run_sql, typed_result
+from tests.comparing import assert_matches_sql, contents, largest_share, physical_plan, rows_of, run_sql, typed_result
 from tests.made_up import APRIL, MARCH, MAY, export_line, order_lines, write_export
+from tests.running import recorded_frames
 
 AMOUNTS = ("revenue", "discount", "revenue_usd", "discount_usd", "costs_usd")
 
@@ -136,6 +139,46 @@ def test_an_update_keeps_keys_and_unchanged_months_and_ends_like_a_rebuild(spark
     assert contents(mart) | {"FactSales": None} == contents(rebuilt) | {"FactSales": None}
 
 
+def test_a_correction_reads_no_other_month_and_no_older_version_and_a_backfill_loses(spark):
+    def order(number, load_date, **change):
+        return {"order_number": number, "order_date": date(2020, number, 1), "load_date": load_date, **change}
+
+    vault, mart, rebuilt = Layer.scratch(spark, VAULT), Layer.scratch(spark, MART), Layer.scratch(spark, MART)
+    too_long = {"unit_of_measure": "x" * 11}
+    load_records(vault, order_lines(spark, *(order(number, MARCH, **too_long) for number in (1, 2, 3))), "shop")
+    update_mart(mart, vault)
+    oldest_versions = set(vault["satfactsales"].inputFiles())
+    load_records(vault, order_lines(spark, order(2, MAY, costs_usd="10", city="Ulm")), "shop")
+
+    with recorded_frames() as frames:
+        findings = update_mart(mart, vault)
+    corrected = mart.snapshot()
+    load_records(vault, order_lines(spark, order(2, APRIL, costs_usd="20", city="Kiel")), "shop")
+    update_mart(mart, vault)
+    refresh_mart(rebuilt, vault)
+
+    read = {file for frame in frames for file in frame.inputFiles()}
+    assert {file.split("part=")[1][:6] for file in read if "/FactSales/" in file} == {"202002"}
+    assert not read & oldest_versions
+    assert findings == [("FactSales", "length", "unit_of_measure", 2)]
+    assert mart.folders["FactSales"] == corrected.folders["FactSales"]
+    assert rows_of(mart["FactSales"], "sales_key", "gross_profit") == [(1, 30), (2, 80), (3, 30)]
+    assert contents(mart) == contents(rebuilt)
+
+
+def test_the_facts_are_joined_once_and_numbered_across_ranges(spark, monkeypatch, hostile_dir):
+    vault = build_vault(read_input(spark, hostile_dir, "order_lines"), DELIVERY_ORDER)
+    candidates, joined = facts.candidate_facts(vault), Observation()
+    monkeypatch.setattr(facts, "candidate_facts", lambda _: candidates.observe(joined, F.count("*").alias("rows")))
+    monkeypatch.setattr(facts, "_MIN_FACTS_PER_TASK", 10)
+
+    numbered = MART["FactSales"].conform(facts.fact_tables(vault)["FactSales"])
+
+    assert joined.get["rows"] == candidates.count()
+    assert_matches_sql(numbered, hostile_dir, sql.MART_REFRESH)
+    assert largest_share(facts.fact_ranges(vault).partition(candidates).where("reason IS NULL")) < 0.25
+
+
 def test_an_update_of_the_sample_changes_the_facts_that_sql_says(spark, sample_dir):
     result = typed_result(queries.mart_incremental_refresh, spark, sample_dir)
 

@@ -126,44 +126,53 @@ def count_grams(examples: DataFrame, order: int) -> DataFrame:
 
 def estimate(counts: DataFrame, order: int) -> CharacterModels:
     """The models of all languages from their grams' counts. No gram is pruned, however rare."""
-    shorter = F.expr(f"substring(gram, {_CHAR_BYTES + 1})")
-    levels = [store(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))]
-    while len(levels) < order:
-        levels.append(store(levels[-1].groupBy("lang", shorter.alias("gram")).count()))
-    languages = levels[-1].select("lang").distinct()
-    below, entries = languages.withColumns({"gram": F.lit(b""), "probability": F.lit(1 / (sys.maxunicode + 1))}), []
-    left_open = F.lit(_OPEN.encode("utf-32-le"))
-    # Every character has the empty context, so that entry also brings in the probability that all others build on.
-    passed_on = F.col("freed") * F.when(F.length("context") == 0, F.col("fallback")).otherwise(1)
-    for level in reversed(levels):
-        fallbacks = below.select("lang", F.col("gram").alias("shorter"), F.col("probability").alias("fallback"))
-        below = store(_interpolated(level, level.withColumn("shorter", shorter).join(fallbacks, ["lang", "shorter"])))
-        entries.append(below.select("lang", "gram", F.expr("ln(probability / freed / fallback)")))
-        entries.append(below.where("is_first").select("lang", F.concat("context", left_open), F.ln(passed_on)))
+    shares = store(_shares(store(_all_orders(counts, order))))
+    shorter = store(shares.where(F.col("size") < order).select("lang", "gram", "size", "kept", "freed"))
+    grams = shares.withColumn("fallback", F.lit(1 / (sys.maxunicode + 1)))
+    for size in range(1, order):
+        endings = shorter.where(F.col("size") == size).select("lang", "gram", F.struct("kept", "freed"))
+        grams = grams.withColumn("ending", F.substring("gram", -size * _CHAR_BYTES, size * _CHAR_BYTES))
+        grams = lookup(grams, endings.toDF("lang", "ending", "below"), ["lang", "ending"], salt_by=["gram"])
+        interpolated = F.expr(f"IF(size > {size}, below.kept + below.freed * fallback, fallback)")
+        grams = grams.withColumn("fallback", interpolated).drop("below")
 
     def hashed(keys: pa.Array) -> pa.Array:
         return pa.array(_hashes(np.frombuffer(b"".join(keys.to_pylist()), "<u4").reshape(-1, order)))
 
+    left_open = F.lit(_OPEN.encode("utf-32-le"))
+    # Every character has the empty context, so that entry also brings in the probability that all others build on.
+    of_context = F.concat("context", left_open), F.expr("IF(is_first, ln(freed * IF(size = 1, fallback, 1)), NULL)")
+    of_gram = F.col("gram"), F.expr("log1p(kept / freed / fallback)")
+    entries = grams.select("lang", F.stack(F.lit(2), *of_gram, *of_context).alias("key", "weight")).dropna()
     key_hash = batch_function(counts.sparkSession, hashed, "bigint")(F.lpad("key", order * _CHAR_BYTES, left_open))
-    table = union_all(rows.toDF("lang", "key", "weight") for rows in entries).withColumn("hash", key_hash).drop("key")
-    return CharacterModels(order, tuple(sorted(row.lang for row in languages.collect())), store(table))
+    languages = sorted(lang for (lang,) in shorter.select("lang").distinct().collect())
+    return CharacterModels(order, tuple(languages), store(entries.select("lang", key_hash.alias("hash"), "weight")))
+
+
+def _all_orders(counts: DataFrame, order: int) -> DataFrame:
+    """The grams of every ``size``. A shorter one counts the different grams of one more character that end in it."""
+    longest = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    endings = F.array(*(F.expr(f"substring(gram, {1 + skipped * _CHAR_BYTES})") for skipped in range(order - 1)))
+    distinct = counts.select("lang", F.explode(endings).alias("gram")).distinct()
+    shorter = distinct.groupBy("lang", F.expr(f"substring(gram, {1 + _CHAR_BYTES}) AS gram")).count()
+    return longest.unionByName(shorter).withColumn("size", F.expr(f"length(gram) DIV {_CHAR_BYTES}"))
 
 
-def _interpolated(level: DataFrame, with_fallback: DataFrame) -> DataFrame:
-    """Add each gram's ``probability``, and the share that its ``context`` has ``freed`` for the shorter one."""
+def _shares(grams: DataFrame) -> DataFrame:
+    """Add the share of its ``context`` that each gram has ``kept``, and the share that the context has ``freed``."""
     once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
     # Ney's estimate, kept strictly between 0 and 1 where few or no grams are rare.
-    discounts = level.groupBy("lang").agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
-    # The alphabet bounds the grams of a context, as it bounds those that fall back on one shorter gram.
+    discounts = grams.groupBy("lang", "size").agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
+    # The alphabet bounds the grams of a context.
     of_context = Window.partitionBy("lang", "context")
     total = F.sum("count").over(of_context)
-    return (
-        with_fallback.join(F.broadcast(discounts), "lang")
-        .withColumn("context", F.expr(f"substring(gram, 1, length(gram) - {_CHAR_BYTES})"))
-        .withColumn("is_first", F.col("gram") == F.min("gram").over(of_context))
-        .withColumn("freed", F.col("discount") * F.count("*").over(of_context) / total)
-        .withColumn("probability", (F.col("count") - F.col("discount")) / total + F.col("freed") * F.col("fallback"))
-    )
+    shares = {
+        "kept": (F.col("count") - F.col("discount")) / total,
+        "freed": F.col("discount") * F.count("*").over(of_context) / total,
+        "is_first": F.col("gram") == F.min("gram").over(of_context),
+    }
+    in_context = grams.withColumn("context", F.expr(f"substring(gram, 1, length(gram) - {_CHAR_BYTES})"))
+    return in_context.join(F.broadcast(discounts), ["lang", "size"]).withColumns(shares).drop("count", "discount")
 
 
 def _count_grams(order: int, batches: Batches) -> Batches:
@@ -172,7 +181,7 @@ def _count_grams(order: int, batches: Batches) -> Batches:
         for row, label in enumerate(zip(*labels.to_pydict().values())):
             rows_of.setdefault(label, []).append(row)
         for rows in rows_of.values():
-            for _, grams, gram_of in _occurrences(batch["text"].take(rows), order, 4 * STRETCH):
+            for _, grams, gram_of in _occurrences(batch["text"].take(rows), order, 2 * STRETCH):
                 packed = pa.array(grams.view(f"V{order * _CHAR_BYTES}").ravel().tolist(), pa.binary())
                 counted = labels.take(np.full(len(grams), rows[0])).append_column("gram", packed)
                 yield counted.append_column("count", pa.array(np.bincount(gram_of)))
@@ -189,6 +198,8 @@ def _occurrences(texts: pa.Array, order: int, stretch: int) -> Iterator[tuple[np
             examples = np.empty(len(distinct), np.int64)
             examples[gram_of] = places
             yield part.start - 1 + tape.text_at(start + order - 1 + places), grams[examples], gram_of
+    # Arrow would keep all it has freed, and a worker lives on to run other jobs that cannot use that memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:

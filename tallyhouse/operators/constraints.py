@@ -7,7 +7,7 @@ and :func:`rows_beyond_limits` then show the offenders of one constraint.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -68,9 +68,18 @@ def first_broken_limit(table: Table) -> Column:
     return F.coalesce(*broken, F.lit(None).cast("string"))
 
 
+def exceeded_limits(table: Table) -> Column:
+    """An aggregate of rows of the table: ``kind``, ``columns`` and ``violations`` of each limit that they break."""
+    counted = (
+        f"struct('{limit.kind}' AS kind, '{limit.columns[0]}' AS columns, count_if({sql}) AS violations)"
+        for limit, sql in _limits(table).items()
+    )
+    return F.expr(f"filter(array({', '.join(counted)}), counted -> counted.violations > 0)")
+
+
 def audit(model: Model, tables: Mapping[str, DataFrame], *, limits: bool = True) -> DataFrame:
     """One row per declared constraint: ``table_name``, ``kind``, ``columns`` and its number of ``violations``."""
-    names, totals = _violations(model, tables, limits)
+    names, totals = _violations(model, tables, list(tables) if limits else ())
     listed = constant_table(
         totals.sparkSession,
         [(number, *name) for number, name in names.items()],
@@ -79,8 +88,8 @@ def audit(model: Model, tables: Mapping[str, DataFrame], *, limits: bool = True)
     return listed.join(totals, "id", "left").fillna({"violations": 0}).drop("id")
 
 
-def enforce_keys(model: Model, tables: Mapping[str, DataFrame], *, limits: bool = False) -> list[Row]:
-    """Raise if a key or reference is broken. With ``limits``, return the column limits that are exceeded.
+def enforce_keys(model: Model, tables: Mapping[str, DataFrame], *, limits: Container[str] = ()) -> list[Row]:
+    """Raise if a key or reference is broken, and return the exceeded column limits of the tables in ``limits``.
 
     At most one row per declared constraint is collected, and their order is the same in every run.
     """
@@ -99,7 +108,7 @@ def describe(finding: Row) -> str:
 
 
 def _violations(
-    model: Model, tables: Mapping[str, DataFrame], limits: bool
+    model: Model, tables: Mapping[str, DataFrame], limits: Container[str]
 ) -> tuple[dict[int, tuple[str, str, str]], DataFrame]:
     """Table, kind and columns of each constraint by its id, and ``id`` and ``violations`` of all that may be broken."""
     tables = {table.name: tables[table.name] for table in model.tables}
@@ -107,7 +116,7 @@ def _violations(
     for family in _key_families(model):
         owner = family[0]
         by_type[tuple(model[owner.table_name][name].type for name in owner.columns)].append(family)
-    checked_limits = {table.name: _limits(table) for table in model.tables if limits}
+    checked_limits = {table.name: _limits(table) for table in model.tables if table.name in limits}
 
     declared = [use for families in by_type.values() for family in families for use in family]
     declared += [constraint for broken in checked_limits.values() for constraint in broken]

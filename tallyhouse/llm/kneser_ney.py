@@ -37,6 +37,7 @@ from tallyhouse.operators.joins import lookup
 
 BLOCK_ENTRIES = 1 << 22
 
+_GRAMS_PER_TASK = 200_000
 _CHAR_BYTES = 4
 _OPEN = "\t"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -126,7 +127,9 @@ def count_grams(examples: DataFrame, order: int) -> DataFrame:
 
 def estimate(counts: DataFrame, order: int) -> CharacterModels:
     """The models of all languages from their grams' counts. No gram is pruned, however rare."""
-    shares = store(_shares(store(_all_orders(counts, order))))
+    # The models are far smaller than the corpus that the session's shuffles are sized for.
+    tasks = counts.count() // _GRAMS_PER_TASK + 1
+    shares = store(_shares(store(_all_orders(counts, order).coalesce(tasks))).coalesce(tasks))
     shorter = store(shares.where(F.col("size") < order).select("lang", "gram", "size", "kept", "freed"))
     grams = shares.withColumn("fallback", F.lit(1 / (sys.maxunicode + 1)))
     for size in range(1, order):
@@ -145,7 +148,7 @@ def estimate(counts: DataFrame, order: int) -> CharacterModels:
     of_gram = F.col("gram"), F.expr("log1p(kept / freed / fallback)")
     entries = grams.select("lang", F.stack(F.lit(2), *of_gram, *of_context).alias("key", "weight")).dropna()
     key_hash = batch_function(counts.sparkSession, hashed, "bigint")(F.lpad("key", order * _CHAR_BYTES, left_open))
-    languages = sorted(lang for (lang,) in shorter.select("lang").distinct().collect())
+    languages = shorter.agg(F.sort_array(F.collect_set("lang"))).first()[0]
     return CharacterModels(order, tuple(languages), store(entries.select("lang", key_hash.alias("hash"), "weight")))
 
 

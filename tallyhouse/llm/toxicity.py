@@ -7,6 +7,7 @@ then learns how far to trust each ratio. Character n-grams also catch inflected
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -26,6 +27,8 @@ _BITS = 22
 _MAX_REPEATS = 3
 # The likelihood-ratio statistic that chance exceeds about once in 100,000 times.
 _SIGNIFICANT = 20
+# Given enough examples every difference is significant, so an n-gram must also be twice as likely in one class.
+_LEAST_RATIO = math.log(2)
 # Imagined occurrences of every n-gram, shared between the classes by their sizes.
 _SMOOTHING = 2.0
 _DRAWS = 1 << 48
@@ -104,10 +107,10 @@ def train(
 ) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 is clean; rows where it is null are ignored).
 
-    The ratios are counted over all examples. The features are all n-grams whose counts differ significantly between
-    the classes; only the four million hash buckets bound them. Their weights are fitted on a sample, drawn by a hash
-    of the text, of at most ``max_fit_rows`` distinct examples; of fewer if that many would on average hold more than
-    ``max_fit_values`` features.
+    The ratios are counted over all examples. The features are all n-grams that are significantly likelier, and at
+    least twice as likely, in one class; only the four million hash buckets bound their number. Their weights are
+    fitted on a sample, drawn by a hash of the text, of at most ``max_fit_rows`` distinct examples; of fewer if that
+    many would on average hold more than ``max_fit_values`` features.
 
     Without examples, or without toxic ones, every text scores below one half.
     """
@@ -141,7 +144,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _log_count_ratios(examples: DataFrame, every_gram: Features) -> tuple[np.ndarray, np.ndarray]:
-    """The significant buckets in ascending order, and their ratios."""
+    """The telling buckets in ascending order, and their ratios."""
     per_task = map_batches(examples, partial(_count_grams, every_gram), "bucket int, clean bigint, toxic bigint")
     counts = store(per_task.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
@@ -152,7 +155,8 @@ def _log_count_ratios(examples: DataFrame, every_gram: Features) -> tuple[np.nda
     statistic = 2 * sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (total * shares[name])) for name in shares)
     rate = {name: F.col(name) / shares[name] + _SMOOTHING for name in shares}
     rated = counts.select("bucket", statistic.alias("statistic"), F.log(rate["toxic"] / rate["clean"]).alias("ratio"))
-    chosen = rated.where(F.col("statistic") >= _SIGNIFICANT).drop("statistic").toArrow().sort_by("bucket")
+    telling = (F.col("statistic") >= _SIGNIFICANT) & (F.abs("ratio") >= _LEAST_RATIO)
+    chosen = rated.where(telling).drop("statistic").toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy().astype(np.uint32), chosen["ratio"].to_numpy()
 
 

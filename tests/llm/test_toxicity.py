@@ -50,7 +50,7 @@ def plain_ratios(examples):
         if 2 * sum(count * math.log(count / total / share) for count, share in seen if count) >= 20:
             clean, toxic = (count / share + 2 for count, share in seen)
             ratios[bucket] = math.log(toxic / clean)
-    return ratios
+    return {bucket: ratio for bucket, ratio in ratios.items() if abs(ratio) >= math.log(2)}
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +76,7 @@ def test_features_are_a_texts_own_grams_up_to_three_times(monkeypatch):
     assert np.bincount(rows, minlength=4).tolist() == [sum(min(count, 3) for count in own.values()) for own in grams]
 
 
-def test_every_significant_gram_of_all_examples_is_a_feature_with_its_ratio(model, examples):
+def test_every_telling_gram_of_all_examples_is_a_feature_with_its_ratio(model, examples):
     assert dict(zip(model.features.buckets.tolist(), model.ratios)) == pytest.approx(plain_ratios(examples))
 
 

@@ -31,11 +31,14 @@ from tallyhouse.llm.execution import store
 from tallyhouse.llm.neighbours import with_next
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranges import Ranges
+from tallyhouse.operators.skew import shuffle_width
 
 _CODES = 1 << 31
 _SHRINKAGE = 0.9
 _SUBSETS_PER_PASS = 8
 _BROADCAST_ROW_BYTES = 64
+# A file of the lexicon holds at most as many terms as this many average documents.
+_DOCUMENTS_PER_FILE = 1000
 _SECONDARY = "+"
 
 
@@ -49,7 +52,10 @@ def build_lexicon(docs: DataFrame, *, idf_band: tuple[float, float] = (2.3, 8.0)
     documents = docs.count()
     fewest, most = (documents * math.exp(-idf) for idf in reversed(idf_band))
     frequencies = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
-    return store(frequencies.where(F.col("count").between(fewest, most)).select("term", _code(seed).alias("code")))
+    in_band = frequencies.where(F.col("count").between(fewest, most)).select("term", _code(seed).alias("code"))
+    # The files go by that bound, since the session's shuffles are sized for the corpus.
+    files = int(documents / max(fewest, 1)) // _DOCUMENTS_PER_FILE + 1
+    return store(in_band.repartition(min(files, shuffle_width(docs))))
 
 
 def fingerprint(
@@ -69,14 +75,15 @@ def fingerprint(
     null, and no rows give no rows.
 
     A lexicon beyond ``max_broadcast_bytes`` is joined by a shuffle. With a smaller one nothing is shuffled if
-    ``partitioned_by`` names the columns that the rows are already partitioned by.
+    ``partitioned_by`` names the columns that the rows are already partitioned by, and they stay partitioned so.
     """
-    carried = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name.lower() not in ("text", "fingerprint")))
-    places = [f"place_{number}" for number in range(len(partitioned_by))]
-    placed = (docs[f"`{name}`"].alias(place) for name, place in zip(partitioned_by, places))
+    names = [name for name in docs.columns if name.lower() not in ("text", "fingerprint")]
+    carried = F.struct(*(docs[f"`{name}`"] for name in names))
+    places = {name: f"place_{number}" for number, name in enumerate(partitioned_by)}
+    placed = (docs[f"`{name}`"].alias(place) for name, place in places.items())
     rows = docs.select(carried.alias("row"), F.xxhash64(whole_text()).alias("text_hash"), "text", *placed)
     keyed = rows.withColumns({"key": F.xxhash64("row.doc_id"), "tie": F.xxhash64(F.to_json("row"), "text_hash")})
-    keys = ["tie", "key", *places]
+    keys = ["tie", "key", *places.values()]
     terms = keyed.select(*keys, "row", "text_hash", F.posexplode_outer(_terms()).alias("index", "term"))
     # Only a text's first term carries its row, so the other columns are sorted and shuffled once and not per term.
     head = F.when(F.coalesce("index", F.lit(0)) == 0, F.struct("row", "text_hash"))
@@ -96,7 +103,9 @@ def fingerprint(
     # Passing the codes through a one-element array has them sorted once and not once per signature.
     in_order = F.array(F.struct(*(F.sort_array(F.array_distinct(name)).alias(name) for name in ("codes", "others"))))
     signed = F.transform(in_order, lambda codes: _signatures(codes, F.col("head.text_hash"), subsets))[0]
-    return gathered.select("head.row.*", signed.alias("fingerprint"))
+    # Spark follows a partitioning through renamed columns, but not through the fields of a struct.
+    columns = ((F.col(places[name]) if name in places else F.col("head.row")[name]).alias(name) for name in names)
+    return gathered.select(*columns, signed.alias("fingerprint"))
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -140,19 +149,20 @@ def compare_edits(docs: DataFrame, lexicon: DataFrame, *, partitioned_by: Sequen
     ``n_chars`` and the ``edited_sha256``. Null texts are empty. ``partitioned_by`` is as for ``fingerprint``.
     """
     document = ["doc_id", *IDENTITY, "n_chars"]
+    places = [name for name in partitioned_by if name not in document]
     texts = docs.withColumns({name: whole_text(name) for name in ("text", "edited")})
     versions = texts.withColumn("n_chars", F.length("text").cast("bigint")).selectExpr(
         *document,
-        *partitioned_by,
+        *places,
         "stack(2, CAST(NULL AS STRING), text, sha2(edited, 256), edited) AS (edited_sha256, text)",
     )
-    prints = store(fingerprint(versions, lexicon, partitioned_by=partitioned_by), compression="zstd")
-    both = prints.groupBy(*document).agg(
+    prints = fingerprint(versions, lexicon, partitioned_by=partitioned_by)
+    both = prints.groupBy(*document, *places).agg(
         F.max("edited_sha256").alias("edited_sha256"),
         F.max(F.when(F.isnull("edited_sha256"), F.col("fingerprint"))).alias("fingerprint"),
         F.max(F.when(F.isnotnull("edited_sha256"), F.col("fingerprint"))).alias("edited_fingerprint"),
     )
-    return both.withColumn("near_edited", likeness("fingerprint", "edited_fingerprint"))
+    return both.drop(*places).withColumn("near_edited", likeness("fingerprint", "edited_fingerprint"))
 
 
 def compare_neighbours(prints: DataFrame, ranges: Ranges) -> DataFrame:

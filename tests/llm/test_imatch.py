@@ -65,6 +65,14 @@ def test_the_lexicon_is_the_band(rows, lexicon):
     assert 0 < len(in_band) < len(frequencies)
 
 
+def test_a_wide_shuffle_does_not_scatter_the_lexicon(spark, configure, rows, lexicon):
+    configure({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    stored = build_lexicon(documents(spark, rows), idf_band=BAND)
+
+    assert len(stored.inputFiles()) == 1 and rows_of(stored) == rows_of(lexicon)
+
+
 def test_signatures_agree_exactly_where_their_terms_do(spark, rows, lexicon, prints):
     in_band, texts = dict(lexicon.collect()).keys(), dict(rows[:85])
     codes = dict(build_lexicon(documents(spark, rows), idf_band=(0, 99)).collect())
@@ -172,6 +180,18 @@ def test_edits_are_compared_with_their_own_text(spark, rows, lexicon, prints):
         assert row.near_edited == pytest.approx(plain_likeness(row.fingerprint, row.edited_fingerprint))
 
 
+@pytest.mark.parametrize("column", ["doc_id", "part"])
+def test_edits_of_partitioned_rows_are_compared_where_they_are(spark, rows, lexicon, column):
+    docs = documents(spark, rows).select("doc_id", *identity(), "text", F.left("text", F.lit(900)).alias("edited"))
+    partitioned = docs.withColumn("part", F.col("doc_id") % 3).repartition(4, column)
+
+    compared = compare_edits(partitioned, lexicon, partitioned_by=[column])
+
+    plan = physical_plan(compared)
+    assert plan.count("Exchange hashpartitioning") == 1 and f"hashpartitioning({column}#" in plan
+    assert in_order(compared.collect()) == in_order(compare_edits(docs, lexicon).collect())
+
+
 @pytest.mark.parametrize("ids", [[], [5], [5, 5], [*range(-50, 900, 3), 7, 7, 2**62 + 1, None, None]], ids=len)
 def test_each_document_is_followed_by_the_next_and_the_last_by_the_first(spark, ids):
     docs = documents(spark, [(doc_id, "text") for doc_id in ids])

@@ -1,32 +1,37 @@
 """Finding and dropping documents that contain passages of a benchmark, verbatim or edited.
 
-The benchmark is indexed in blocks of bounded size (see ``passage_index``). If it is one block, the documents are
-searched where they lie and none is shuffled. Otherwise one pass over the corpus sets aside the documents that share
-enough q-grams with the benchmark as a whole, and only these are searched for each block. Both ways find the same.
+The benchmark is indexed in blocks of bounded size (see ``passage_index``). A block's text is far smaller than its
+index, so one pass over the corpus takes many blocks along: a task holds a stretch of its documents and searches it
+with one index after the other. If one pass covers the benchmark, no document is shuffled or stored. Otherwise each
+pass stores what it found, and that is joined to the documents that leak. Both ways find the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.llm.arrays import fold, gram_buckets, text_slices
+from tallyhouse.llm.arrays import fold, text_slices
 from tallyhouse.llm.corpus import IDENTITY, identity, whole_text, wrapped
 from tallyhouse.llm.execution import Batches, batch_function, map_batches, may_be_among, store
-from tallyhouse.llm.passage_index import SIEVE_BITS, GramSieve, MatchRule, PassageIndex
+from tallyhouse.llm.passage_index import MatchRule, PassageIndex
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import accumulate_rows
 
 BLOCK_CHARS = 1 << 21
+BLOCKS_PER_PASS = 16
+
+# So much text waits in a task while the blocks take turns. Each of its rows counts some bytes more, for its findings.
+_HELD_BYTES = 32 << 20
+_ROW_BYTES = 64
 
 _ITEM = {"item_id": pa.int64(), "item_hash": pa.int64()}
 _EXTENT = {"start": pa.int32(), "stop": pa.int32()}
@@ -51,7 +56,12 @@ class _Span(NamedTuple):
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), *, block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    *,
+    block_chars: int = BLOCK_CHARS,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """``doc_id``, ``contaminated`` and ``matches`` for every row, from a search of its whole text, however long.
 
@@ -64,42 +74,53 @@ def find_contamination(
 
     Null and empty texts are clean, and so is every text if there are no items. Repeated rows and rows without an id
     are searched like any other, and no rows give no rows. A repeated item counts once, and its id may be null.
+
+    ``block_chars`` bounds a task's index and ``blocks_per_pass`` the broadcast. Neither has an effect on the result.
     """
-    found = _with_matches(docs, benchmark, rule, block_chars)
+    found = _with_matches(docs, benchmark, rule, block_chars, blocks_per_pass)
     return found.select("row.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), *, block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    *,
+    block_chars: int = BLOCK_CHARS,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns."""
-    return _with_matches(docs, benchmark, rule, block_chars).where(F.size("matches") == 0).select("row.*")
+    found = _with_matches(docs, benchmark, rule, block_chars, blocks_per_pass)
+    return found.where(F.size("matches") == 0).select("row.*")
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
+def _with_matches(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int, blocks_per_pass: int
+) -> DataFrame:
     spark, passages = docs.sparkSession, _in_blocks(benchmark, rule, block_chars)
     numbers = sorted(row.block for row in passages.select("block").distinct().collect())
 
-    def fetched(number: int) -> Broadcast:
-        block = passages.where(F.col("block") == number).drop("block")
-        return spark.sparkContext.broadcast([_Passage(*row) for row in block.collect()])
+    def fetched(chosen: Iterable[int]) -> Broadcast:
+        blocks = (passages.where(F.col("block") == number).drop("block") for number in chosen)
+        return spark.sparkContext.broadcast([[_Passage(*row) for row in block.collect()] for block in blocks])
 
-    if len(numbers) <= 1:
-        return wrapped(docs, _search(spark, fetched(0), rule, _matches, _MATCHES).alias("matches"))
+    if len(numbers) <= blocks_per_pass:
+        return wrapped(docs, _search(spark, fetched(numbers), rule, _matches, _MATCHES).alias("matches"))
 
-    suspects, spans = store(docs.select(*identity(), "text").where(_may_hold_a_copy(passages, rule))), []
-    for block in map(fetched, numbers):
-        spans.append(store(suspects.select(*IDENTITY, F.explode(_search(spark, block, rule, list, _SPANS)))))
-        block.destroy()
+    passes = []
+    for blocks in map(fetched, batched(numbers, blocks_per_pass)):
+        passes.append(store(docs.select(*identity(), F.explode(_search(spark, blocks, rule, list, _SPANS)))))
+        blocks.destroy()
+    spans = union_all(passes)
 
     def summed_up(found: pa.Array) -> pa.Array:
         return pa.array([_matches(_Span(**span) for span in own) for own in found.to_pylist()], _MATCHES)
 
     matches = batch_function(spark, summed_up, _sql_type(_MATCHES))("spans").alias("matches")
-    gathered = union_all(spans).groupBy(*IDENTITY).agg(F.collect_set("col").alias("spans"))
+    gathered = spans.groupBy(*IDENTITY).agg(F.collect_set("col").alias("spans"))
     leaks = store(gathered.select(*IDENTITY, matches))
     rows, may_leak = wrapped(docs, *identity()), may_be_among(leaks, "digest")
-    every = union_all([lookup(rows.where(may_leak), leaks, IDENTITY, skew_from=suspects), rows.where(~may_leak)])
+    every = union_all([lookup(rows.where(may_leak), leaks, IDENTITY, skew_from=spans), rows.where(~may_leak)])
     return every.select("row", F.coalesce("matches", F.array()).alias("matches"))
 
 
@@ -129,51 +150,47 @@ def _passages(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFr
     return map_batches(items.withColumn("item_hash", F.xxhash64("item_id", "text")), cut, _sql_type(_PASSAGE))
 
 
-def _may_hold_a_copy(passages: DataFrame, rule: MatchRule) -> Column:
-    """Whether ``text`` passes the sieve of all passages, which is 8 MB however many they are."""
-    spark, unused = passages.sparkSession, np.iinfo(np.uint8).max
-
-    def demands(batches: Batches) -> Batches:
-        least = np.full(1 << SIEVE_BITS, unused, np.int16)
-        for text in (text for batch in batches for text in batch["text"].to_pylist()):
-            length = min(len(text), rule.window)
-            buckets = gram_buckets(np.frombuffer(text.encode("utf-32-le"), "<u4"), rule.gram_length(length), SIEVE_BITS)
-            least[buckets] = np.minimum(least[buckets], min(rule.shared_grams(length), unused - 1))
-        used = np.flatnonzero(least < unused).astype(np.int32)
-        yield pa.record_batch({"bucket": used, "needed": least[used]})
-
-    least = map_batches(passages, demands, "bucket int, needed smallint").groupBy("bucket").min("needed").toArrow()
-    needed = np.zeros(1 << SIEVE_BITS, np.uint8)
-    needed[least[0].to_numpy()] = least[1].to_numpy()
-    lengths = passages.select(F.least(F.length("text"), F.lit(rule.q))).distinct().collect()
-    sieve = spark.sparkContext.broadcast(GramSieve(rule, [length for (length,) in lengths], needed))
-
-    def sift(texts: pa.Array) -> pa.Array:
-        admitted = (sieve.value.admits(fold(texts[part]).to_pylist()) for part in text_slices(texts))
-        return pa.array(np.concatenate([np.empty(0, bool), *admitted]))
-
-    return batch_function(spark, sift, "boolean")(whole_text())
-
-
 def _search(
-    spark: SparkSession, block: Broadcast, rule: MatchRule, finish: Callable[[list[_Span]], list], result: pa.DataType
+    spark: SparkSession, blocks: Broadcast, rule: MatchRule, finish: Callable[[list[_Span]], list], result: pa.DataType
 ) -> Column:
-    """What ``finish`` makes of the spans of the block's items that ``text`` holds."""
+    """What ``finish`` makes of the spans of the blocks' items that ``text`` holds. A task keeps one index at a time."""
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        passages = block.value
-        index = PassageIndex([passage.text for passage in passages], rule)
-        for texts in batches:
+        indexed = index = None
+        for texts in _held(batches) if len(blocks.value) > 1 else batches:
             found = [[] for _ in range(len(texts))]
-            for part in text_slices(texts):
-                for row, passage, start, stop, edits in index.copies(fold(texts[part]).to_pylist()).tolist():
-                    item_id, item_hash, offset, _ = passages[passage]
-                    found[part.start + row].append(_Span(item_id, item_hash, offset + start, offset + stop, edits))
+            for passages in blocks.value:
+                if passages is not indexed:
+                    del index
+                    indexed, index = passages, PassageIndex([passage.text for passage in passages], rule)
+                for row, span in _spans(index, passages, texts):
+                    found[row].append(span)
             yield pa.array(list(map(finish, found)), result)
 
     return batch_function(spark, search, _sql_type(result))(whole_text())
 
 
+def _held(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The texts in order, in stretches that are worth building an index for."""
+    waiting, size = [], 0
+    for texts in batches:
+        waiting.append(texts)
+        size += texts.nbytes + _ROW_BYTES * len(texts)
+        if size >= _HELD_BYTES:
+            stretch, waiting, size = pa.concat_arrays(waiting), [], 0
+            yield stretch
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
+def _spans(index: PassageIndex, passages: list[_Passage], texts: pa.Array) -> Iterator[tuple[int, _Span]]:
+    """Each span of the indexed passages that a text holds, with that text's place."""
+    for part in text_slices(texts):
+        for row, passage, start, stop, edits in index.copies(fold(texts[part]).to_pylist()).tolist():
+            item_id, item_hash, offset, _ = passages[passage]
+            yield part.start + row, _Span(item_id, item_hash, offset + start, offset + stop, edits)
+
+
 def _matches(spans: Iterable[_Span]) -> list[tuple]:
     """One match for each item among a document's spans, the closest first."""
     ranked, in_order = [], sorted(spans, key=lambda span: (span.item_hash, span.start))

@@ -18,8 +18,6 @@ import numpy as np
 
 from tallyhouse.llm.arrays import STRETCH, Tape, bounded_slices, gram_buckets, offsets, ranges
 
-SIEVE_BITS = 23
-
 _HITS_AT_ONCE = 1 << 20
 _CELLS_AT_ONCE = 1 << 20
 _LOW_HALF = (1 << 32) - 1
@@ -69,32 +67,6 @@ class MatchRule:
         return np.column_stack([starts, np.minimum(starts + self.window, length)])
 
 
-@dataclass(frozen=True)
-class GramSieve:
-    """The lemma without its diagonals, for any number of passages in a fixed size. It admits every text with a copy.
-
-    ``needed`` has for each hash bucket the fewest shared grams that a window with such a gram demands, or 0.
-    """
-
-    rule: MatchRule
-    gram_lengths: list[int]
-    needed: np.ndarray
-
-    def admits(self, texts: list[str]) -> np.ndarray:
-        """Which folded texts have, from some gram on, as many known grams within one copy's length as it needs."""
-        reach = self.rule.reach
-        tape, admitted = Tape(texts, gap=reach), np.zeros(len(texts), bool)
-        for start in range(0, len(tape), STRETCH):
-            codes = tape.codes(start, start + STRETCH + reach)
-            for length in self.gram_lengths:
-                needed = self.needed.take(gram_buckets(codes, length, SIEVE_BITS))
-                at = np.flatnonzero(needed)
-                last = np.arange(len(at)) + needed[at] - 1
-                enough = (last < len(at)) & (at.take(last, mode="clip") - at <= reach - length)
-                admitted[tape.text_at(start + at[enough])] = True
-        return admitted
-
-
 class PassageIndex:
     """The distinct windows of some folded, non-empty passages, and their q-grams."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import decontamination, passage_index
@@ -109,8 +110,12 @@ def test_the_report_equals_brute_force_for_items_of_any_length(spark, tmp_path):
     assert [row[3:] for row in report[70:72]] == [(70, 0, 20), (71, 0, 11)] and 128 <= report[72][5] < 150
 
 
-@pytest.mark.parametrize("block_chars", [1 << 20, 500])
-def test_leaks_are_found_and_clean_documents_left_alone(spark, block_chars):
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"block_chars": 500}, {"block_chars": 500, "blocks_per_pass": 2}],
+    ids=["one block", "one pass", "several passes"],
+)
+def test_leaks_are_found_and_clean_documents_left_alone(spark, sizes):
     random = Random(2)
     short, usual, long = prose(random, 8), prose(random, 40), prose(random, 150)
     items = [(1, short), (2, usual), (2, usual), (None, long), (4, None), (5, " "), (6, "Yes?")]
@@ -126,8 +131,8 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, block_chars):
     docs = documents(spark, [*clean, *((doc_id, text) for doc_id, (text, _) in leaks.items()), (1, leaks[1][0])])
     benchmark = benchmark_of(spark, items)
 
-    found = find_contamination(docs, benchmark, block_chars=block_chars).collect()
-    kept = drop_contaminated(docs, benchmark, block_chars=block_chars)
+    found = find_contamination(docs, benchmark, **sizes).collect()
+    kept = drop_contaminated(docs, benchmark, **sizes)
 
     closest = in_order((row.doc_id, row.matches[0].item_id) for row in found if row.contaminated)
     assert closest == [(1, 1), (1, 1), (2, 2), (3, 2), (4, None), (6, 6), (7, None)]
@@ -164,23 +169,36 @@ def test_only_finished_blocks_are_fetched_and_one_at_a_time(spark, monkeypatch):
     ]
 
 
-def test_ten_blocks_search_only_the_documents_that_one_pass_sets_aside(spark, monkeypatch):
+@pytest.mark.parametrize(("blocks_per_pass", "passes"), [(decontamination.BLOCKS_PER_PASS, 1), (4, 3)])
+def test_ten_blocks_share_their_passes_and_no_text_is_stored(spark, configure, monkeypatch, blocks_per_pass, passes):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     random, stored, store = Random(8), [], decontamination.store
-    items = [(number, prose(random, 30)[:136]) for number in range(10)]
-    docs = documents(spark, [(0, items[3][1]), *((doc_id, prose(random, 50)) for doc_id in range(1, 300))])
+    items = [(number, prose(random, 30)[:135] + ".") for number in range(10)]
+    # The clean texts are made of the items' own words, so most of their q-grams are in the benchmark.
+    words = " ".join(text for _, text in items).split()
+    texts = [items[at // 30][1] if at % 30 == 0 else " ".join(random.sample(words, 50)) for at in range(300)]
+    docs, benchmark = documents(spark, enumerate(texts)), benchmark_of(spark, items)
 
     def recorded(rows):
-        stored.append((physical_plan(rows), table := store(rows)))
-        return table
+        stored.append(rows)
+        return store(rows)
 
     monkeypatch.setattr(decontamination, "store", recorded)
-    found = find_contamination(docs, benchmark_of(spark, items), block_chars=199)
+    found = find_contamination(docs, benchmark, block_chars=199, blocks_per_pass=blocks_per_pass)
 
-    (suspects,) = [table for plan, table in stored if "sift(" in plan]
-    searches = [plan for plan, _ in stored if "search(" in plan]
-    assert len(searches) == 10 and not any("LocalTableScan" in plan for plan in searches)
-    assert suspects.count() < 30 and "search(" not in physical_plan(found)
-    assert rows_of(found.where("contaminated"), "doc_id", "matches.item_id") == [(0, [3])]
+    assert sum("search(" in physical_plan(rows) for rows in [*stored, found]) == passes
+    assert not any({"doc_id", "text"} <= set(rows.columns) for rows in stored)
+    assert passes > 1 or physical_plan(found).count("Exchange") == physical_plan(docs).count("Exchange")
+    assert rows_of(found, "doc_id", "matches.item_id") == [(at, [] if at % 30 else [at // 30]) for at in range(300)]
+
+
+def test_a_task_holds_a_bounded_stretch_of_texts_even_of_empty_ones(monkeypatch):
+    monkeypatch.setattr(decontamination, "_HELD_BYTES", 1000)
+    batches = [["a" * 300]] * 4 + [["b" * 5000]] + [[""] * 10] * 3
+
+    held = [texts.to_pylist() for texts in decontamination._held(map(pa.array, batches))]
+
+    assert list(map(len, held)) == [3, 2, 20, 10] and sum(held, []) == sum(batches, [])
 
 
 def test_one_block_needs_no_shuffle_and_one_search(spark):

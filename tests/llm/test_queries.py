@@ -22,7 +22,7 @@ from tests.llm import test_line_dedup, test_simhash
 from tests.llm.made_up import documents, edited, odd_documents, prose
 from tests.llm.test_packing import assert_gapless
 
-# Each kind's pattern, the group that is its span, and that group's least length.
+# Each kind's pattern, the group that is its value, and that group's least length.
 SECRETS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
@@ -65,7 +65,7 @@ def test_simhash_groups(spark, folder, rows):
 def test_secret_spans(spark, folder, rows):
     def expected(doc_id, text):
         spans = sorted(
-            (found.start(group), order, f"{kind}:{found.start(group)}:{found.end(group)}")
+            (found.start(), order, f"{kind}:{found.start()}:{found.end()}")
             for order, (kind, (pattern, group, length)) in enumerate(SECRETS.items())
             for found in re.finditer(pattern, text or "", re.ASCII)
             if len(found[group]) >= length

@@ -27,7 +27,7 @@ FRAGMENTS = (
 
 def plain_spans(text):
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -55,6 +55,16 @@ def test_spans_are_those_of_the_patterns(spark, as_if_large, tmp_path):
     assert all(any(row[column] for row in found) for column in ("n_assign", "n_access", "n_hex", "n_live"))
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, "😀 Token = 'b6d767d2f8ed5d21'")])
+    docs.withColumn("source", F.lit("a")).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = secret_spans(spark, str(tmp_path)).first()
+
+    assert found.base_sha256 == sha256(b"assign:2:27,hex:11:27").hexdigest()
+    assert found.spans == "assign:2:27,hex:11:27,live:11:27"
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, forked, own, templated = "9f86d081884c7d65", "3c59dc048e885024", "b6d767d2f8ed5d21", "1ff1de774005f8da"
     opaque, identifier = "zQ8xW2vN5mK7jH3gF6dS9aP4oI1u", "AbstractHttp2ConnectionHandlerBuilder"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schema import Model, Table
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import COMPACT, scratch_path
 from tallyhouse.sources.sql_tables import follow_layer
 
 _PARTITION = "part"
@@ -196,8 +196,9 @@ class Draft(Snapshot):
         path = f"{self.path}/{folder}"
         rows = table.conform(rows)
         if table.partition is None:
-            (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write.parquet(path)
+            rows = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
+            rows.write.options(**COMPACT).parquet(path)
             return [folder]
         rows = rows.withColumn(_PARTITION, F.expr(table.partition)).sortWithinPartitions(_PARTITION, *table.sorted_by)
-        rows.write.partitionBy(_PARTITION).parquet(path)
+        rows.write.options(**COMPACT).partitionBy(_PARTITION).parquet(path)
         return [f"{folder}/{part}" for part in Folder(self.spark, path).names() if "=" in part]

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Ids and amounts use few of their bits, which Snappy cannot exploit and even the quickest Zstandard can.
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _run_folders: dict[tuple[str, str], TemporaryFolder] = {}
@@ -56,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**COMPACT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

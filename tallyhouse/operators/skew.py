@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType
 
 _BUCKETS_PER_TASK = 32
 _PIECES_PER_TASK = 4
+_ROWS_PER_TASK = 125_000
 _SALT = "_salt"
 
 
@@ -37,6 +38,16 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(*tables: DataFrame, copies: int = 1) -> int:
+    """A number of tasks that grows with some stored tables, so that each task's share fits a small hash table.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that grouping narrow rows takes.
+    ``copies`` is the number of rows that a task makes of each one it reads.
+    """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(copies * sum(table.count() for table in tables) / _ROWS_PER_TASK))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The overloaded buckets of a key, each with the number of pieces to cut it into. False if there are none."""

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection, Iterator, Sequence
 from fractions import Fraction
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import constant_table
+from tallyhouse.operators.skew import HotKeys, tasks_for
 from tallyhouse.operators.winners import first_per_key
 
+# A task compares about this many neighbouring rows at a time.
+_BLOCK_ROWS = 50_000
+
 
 class Dependency(NamedTuple):
     """The claim that rows which agree in the determinant columns agree in the dependent one."""
@@ -68,22 +75,74 @@ def violating_rows(rows: DataFrame, candidates: Sequence[Dependency]) -> dict[De
     return {candidates[number]: violations for number, violations in counted.collect()}
 
 
+def _violating_rows_within(rows: DataFrame, column: str, candidates: Sequence[Dependency]) -> dict[Dependency, int]:
+    """What :func:`violating_rows` gives for determinants that all hold ``column``, from one shuffle for all of them.
+
+    No group spans two values of that column, so its hot values are counted apart and the two counts add up.
+    """
+    others = sorted({name for determinant, dependent in candidates for name in (*determinant, dependent)} - {column})
+    hot = HotKeys.of(rows, [column])
+    usual = (rows.where(~hot.holds_row()) if hot else rows).select(column, *others)
+
+    def only_for(name: str, column_sets: Sequence[Collection[str]]) -> Column:
+        numbers = [number for number, own in enumerate(column_sets) if name in own]
+        return F.when(F.col("_candidate").isin(numbers), F.col(name)).alias(name)
+
+    involved = [(*determinant, dependent) for determinant, dependent in candidates]
+    counted = (
+        usual.repartition(tasks_for(rows, copies=len(candidates)), column)
+        .withColumn("_candidate", F.explode(F.lit(list(range(len(candidates))))))
+        .groupBy("_candidate", column, *(only_for(name, involved) for name in others))
+        .agg(F.count("*").alias("_rows"))
+        .groupBy("_candidate", column, *(only_for(name, [own[:-1] for own in involved]) for name in others))
+        .agg((F.sum("_rows") - F.max("_rows")).alias("_beside_usual"))
+        .groupBy("_candidate")
+        .sum("_beside_usual")
+    )
+    of_usual, of_hot = dict(counted.collect()), violating_rows(rows.where(hot.holds_row()), candidates) if hot else {}
+    return {found: of_usual.get(number, 0) + of_hot.get(found, 0) for number, found in enumerate(candidates)}
+
+
 def violation_floors(rows: DataFrame, candidates: Sequence[Dependency]) -> dict[Dependency, int]:
-    """For each dependency, a number that :func:`violating_rows` cannot be below, at a fraction of the cost.
+    """For each dependency, a number that :func:`violating_rows` cannot be below. No row is shuffled for it.
 
-    The dependent is reduced to one bit of its hash. Lumping values together can only hide violations, and it
-    lets a single grouping by the determinant judge all its dependents with one counter each.
+    Every block of neighbouring rows counts its own violations. Letting each block choose its usual values can only
+    hide violations, and it hides few where the rows of a determinant lie together.
     """
     if not candidates:
         return {}
-    determinants = sorted({candidate.determinant for candidate in candidates})
-    columns = sorted({column for determinant in determinants for column in determinant})
-    bits = {f"_{dependent}": F.pmod(F.hash(dependent), 2) for dependent in {found.dependent for found in candidates}}
-    minorities = [F.least(F.sum(bit), F.count("*") - F.sum(bit)).alias(bit) for bit in bits]
-    groups = rows.withColumns(bits).groupingSets(determinants, *columns).agg(F.grouping_id().alias("_set"), *minorities)
-    totals = groups.groupBy("_set").agg(*(F.sum(bit).alias(bit) for bit in bits))
-    floors = {row["_set"]: row for row in totals.collect()}
-    return {found: floors[_grouping_id(columns, found.determinant)][f"_{found.dependent}"] for found in candidates}
+    columns = sorted({column for determinant, dependent in candidates for column in (*determinant, dependent)})
+    column_sets = [(tuple(sorted(own)), tuple(sorted({*own, dependent}))) for own, dependent in candidates]
+
+    def numbered(values: pa.Array) -> np.ndarray:
+        return values.dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+    def in_block(block: pa.Table) -> list[int]:
+        groups = {(column,): numbered(block[column].combine_chunks()) for column in columns}
+        groups[()] = np.zeros(len(block), np.int32)
+        for names in sorted({own[:size] for pair in column_sets for own in pair for size in range(2, len(own) + 1)}):
+            groups[names] = numbered(pa.array(groups[names[:-1]].astype(np.int64) * len(block) + groups[names[-1:]]))
+        violations = []
+        for determinant, with_dependent in column_sets:
+            usual, cells = np.zeros(len(block), np.int64), groups[with_dependent]
+            np.maximum.at(usual, groups[determinant], np.bincount(cells)[cells])
+            violations.append(len(block) - usual.sum())
+        return violations
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        floors, block = np.zeros(len(column_sets), np.int64), []
+        for batch in batches:
+            if sum(map(len, block)) >= _BLOCK_ROWS:
+                floors, block = floors + in_block(pa.Table.from_batches(block)), []
+            block.append(batch)
+        if block:
+            floors += in_block(pa.Table.from_batches(block))
+            yield pa.record_batch({"number": np.arange(len(floors)), "floor": floors})
+
+    nested = {name for name, sql_type in rows.dtypes if "<" in sql_type}
+    flat = rows.select(*(F.to_json(column).alias(column) if column in nested else column for column in columns))
+    totals = dict(flat.mapInArrow(in_task, "number bigint, floor bigint").groupBy("number").sum("floor").collect())
+    return {candidate: totals.get(number, 0) for number, candidate in enumerate(candidates)}
 
 
 def discover(
@@ -91,15 +150,21 @@ def discover(
 ) -> dict[Dependency, int]:
     """The minimal dependencies that at most a ``tolerance`` share of the rows violate, with their violations.
 
-    The search goes by size of the determinant, and counts exactly only what a floor does not rule out. Before
-    larger sizes, each dependent is tried against all its remaining columns at once: if even they do not
-    determine it, no subset does. Both shortcuts are exact.
+    The search goes by size of the determinant, and counts exactly only what a floor does not rule out. The first floors
+    come from the rows as they lie. Where counting the rest could shuffle more rows than the table has, the table is
+    sorted by those determinants' most varied column for closer floors, once per column at most, and what is left is
+    counted in one shuffle by that column. All this is exact: the estimated numbers of values only choose the shuffles.
     """
-    total = rows.count()
-    allowed = total * tolerance
+    total, *estimates = rows.agg(F.count("*"), *map(F.approx_count_distinct, columns)).first()
+    allowed, values = total * tolerance, {column: estimate + 1 for column, estimate in zip(columns, estimates)}
+    by_variety = sorted(columns, key=values.get, reverse=True)
+
+    def ruled_out(arranged: DataFrame, candidates: Sequence[Dependency]) -> set[Dependency]:
+        return {candidate for candidate, floor in violation_floors(arranged, candidates).items() if floor > allowed}
 
-    def plausible(candidates: Sequence[Dependency]) -> list[Dependency]:
-        return [candidate for candidate, floor in violation_floors(rows, candidates).items() if floor <= allowed]
+    def is_costly(candidates: Sequence[Dependency]) -> bool:
+        cells = (math.prod(values[name] for name in (*determinant, dependent)) for determinant, dependent in candidates)
+        return sum(min(count, total) for count in cells) > total
 
     undecided = [
         Dependency(determinant, dependent)
@@ -108,12 +173,24 @@ def discover(
         for dependent in columns
         if total and dependent not in determinant
     ]
-    minimal = {}
+    minimal, refuted, sorted_by = {}, ruled_out(rows, undecided), set()
+
+    def due(candidates: Sequence[Dependency], size: int) -> list[Dependency]:
+        return [found for found in candidates if len(found.determinant) == size and found not in refuted]
+
     for size in range(1, max_size + 1):
-        if size > 1:
-            reachable = {widest.dependent for widest in plausible(_widest(undecided))}
-            undecided = [candidate for candidate in undecided if candidate.dependent in reachable]
-        counted = violating_rows(rows, plausible([found for found in undecided if len(found.determinant) == size]))
+        undecided, counted = [found for found in undecided if found not in refuted], {}
+        for place, column in enumerate(by_variety):
+            led = [found for found in undecided if min(found.determinant, key=by_variety.index) == column]
+            if column not in sorted_by and is_costly(due(led, size)):
+                used = {name for determinant, dependent in led for name in (*determinant, dependent)}
+                # The further columns cut a frequent value of the first into several ranges.
+                order = [name for name in by_variety[place:] + by_variety[:place] if name in used]
+                refuted |= ruled_out(rows.select(*order).repartitionByRange(*order).sortWithinPartitions(*order), led)
+                sorted_by.add(column)
+            if is_costly(due(led, size)):
+                counted |= _violating_rows_within(rows, column, due(led, size))
+        counted |= violating_rows(rows, [found for found in due(undecided, size) if found not in counted])
         minimal |= {found: violations for found, violations in counted.items() if violations <= allowed}
         undecided = [
             candidate
@@ -123,14 +200,6 @@ def discover(
     return minimal
 
 
-def _widest(candidates: Sequence[Dependency]) -> list[Dependency]:
-    """Per dependent, the dependency on every column that one of its candidates uses."""
-    used: dict[str, set[str]] = {}
-    for determinant, dependent in candidates:
-        used.setdefault(dependent, set()).update(determinant)
-    return [Dependency(tuple(sorted(determinant)), dependent) for dependent, determinant in used.items()]
-
-
 def _grouping_id(columns: Sequence[str], grouped: Collection[str]) -> int:
     """Spark's id of a grouping set: a bit for each column that is left out, the first column's highest."""
     return sum(1 << place for place, column in enumerate(reversed(columns)) if column not in grouped)

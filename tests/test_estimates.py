@@ -13,9 +13,10 @@ import pytest
 from tallyhouse.operators.frames import constant_table
 from tallyhouse.plans.analytics.queries import approx_active_customers, approx_margin_quantiles
 from tallyhouse.plans.intake.sql import CURRENT_LINES, MARGIN
-from tallyhouse.plans.profiling.dependencies import discover
+from tallyhouse.plans.profiling.dependencies import Dependency, discover, violating_rows, violation_floors
 from tallyhouse.plans.profiling.queries import STRUCTURAL_COLUMNS, approx_column_cardinality, dependency_discovery
-from tests.comparing import in_order, rows_of, run_sql, typed_result
+from tests.comparing import in_order, rows_of, run_sql, shuffles, typed_result
+from tests.running import recorded_frames
 
 
 @pytest.fixture(params=["sample_dir", "hostile_dir", "empty_dir"])
@@ -106,3 +107,14 @@ def test_dependencies_that_need_two_or_three_columns_and_one_at_the_tolerance(sp
     assert found == minimal_dependencies(columns, rows, Fraction(2, 100))
     assert found[("a",), "just"] == 20 and (("b",), "not_quite") not in found
     assert found[("a", "b"), "of_two"] == found[("a", "b", "c"), "of_three"] == 0
+
+
+def test_floors_shuffle_no_rows_and_never_exceed_the_violations(spark):
+    rows = spark.range(0, 120_000, 1, 2).selectExpr("id DIV 7 AS a", "nullif(id % 3, 0) AS b", "string(id DIV 14) AS c")
+    candidates = [Dependency(("a",), "b"), Dependency(("a",), "c"), Dependency(("b", "c"), "a")]
+
+    with recorded_frames() as frames:
+        floors = violation_floors(rows, candidates)
+
+    assert not [shuffle for frame in frames for shuffle in shuffles(frame) if set(shuffle) & set(rows.columns)]
+    assert all(0.99 * exact <= floors[found] <= exact for found, exact in violating_rows(rows, candidates).items())

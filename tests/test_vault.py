@@ -14,8 +14,9 @@ from tallyhouse.plans.vault import customers
 from tallyhouse.plans.vault.load import load_exports, load_records
 from tallyhouse.plans.vault.model import VAULT
 from tallyhouse.sources.layer import Layer
-from tests.comparing import contents, rows_of
+from tests.comparing import contents, rows_of, shuffles
 from tests.made_up import APRIL, MARCH, MAY, export_line, input_table, order_lines, write_export
+from tests.running import recorded_frames
 
 
 def test_a_stopped_append_is_finished_by_a_rerun_and_keeps_every_stored_id(spark, tmp_path, stop_before_publish):
@@ -139,3 +140,16 @@ def test_merging_the_satellite_twice_adds_and_quarantines_each_row_once(spark):
 
     assert rows_of(vault["satcustomer"], "load_date", "city") == [(MARCH, "Kiel"), (APRIL, "Bonn"), (MAY, "Kiel")]
     assert rows_of(vault["unknown_customers"], "row_num", "customer_id") == [(4, 8)]
+
+
+def test_a_load_shuffles_the_amounts_once_and_without_descriptions(spark):
+    records = order_lines(spark, *({"order_number": number, "customer_id": number} for number in range(300)))
+    vault = Layer.scratch(spark, VAULT)
+
+    with recorded_frames() as frames:
+        load_records(vault, records, "shop")
+
+    resolving = [shuffle for frame in frames if "is_first" in frame.columns for shuffle in shuffles(frame)]
+    (with_amounts,) = [shuffle for shuffle in resolving if "revenue" in shuffle]
+    assert not {"cust_descr", "city", "prod_descr", "cat_descr"} & set(with_amounts)
+    assert [vault[name].count() for name in ("linkfactsales", "satfactsales", "satcustomer")] == [300] * 3

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from itertools import compress
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import measures
 from tallyhouse.functions.dates import date_from_key
+from tallyhouse.functions.numbers import AMOUNT
 from tallyhouse.operators.frames import fill_defaults
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
@@ -20,6 +24,7 @@ from tallyhouse.plans.vault import model as vault_model
 from tallyhouse.session import together
 
 _MIN_FACTS_PER_TASK = 20_000
+_WHOLE_CENTS = "decimal(15,2)"
 
 # What a fact shows where its order line says nothing.
 DEFAULTS = {"sales_quantity": 0, "unit_of_measure": "ST", "currency": "EUR"} | dict.fromkeys(AMOUNT_FIELDS, 0)
@@ -81,11 +86,22 @@ def with_measures(candidates: DataFrame) -> DataFrame:
 def fact_tables(vault: Tables) -> dict[str, DataFrame]:
     """The fact table, numbered from 1 in order of order number and item, and its quarantine. The joins run once."""
     spark, rejected = vault[vault_model.SALES.table.name].sparkSession, F.isnotnull("reason")
-    candidates, ranges = together(spark, lambda: candidate_facts(vault), lambda: fact_ranges(vault))
+    candidates, ranges = together(spark, lambda: candidate_facts(_in_cents(vault)), lambda: fact_ranges(vault))
     facts = with_measures(number_rows(candidates, FACT_IDENTITY, "sales_key", skip=rejected, ranges=ranges))
     return {FACT_SALES.name: facts.where(~rejected), REJECTED_FACTS.name: facts.where(rejected)}
 
 
+def _in_cents(vault: Tables) -> Tables:
+    """The vault with every amount column of whole cents in a type that is a third as wide in a shuffle."""
+    name = vault_model.ORDER_LINE.satellite.name
+    versions = vault[name]
+    narrow = {column: F.col(column).try_cast(_WHOLE_CENTS) for column, kind in versions.dtypes if kind == AMOUNT}
+    if not narrow:
+        return vault
+    exact = versions.agg(*(F.every(cents.eqNullSafe(F.col(column))) for column, cents in narrow.items())).first()
+    return ChainMap({name: versions.withColumns(dict(compress(narrow.items(), exact)))}, vault)
+
+
 def fact_ranges(vault: Tables) -> Ranges:
     """Even ranges of the facts' order, from a sample of the stored sales link that is looked up in the line hub.
 

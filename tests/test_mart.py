@@ -239,3 +239,15 @@ def test_a_direct_report_shuffles_the_lines_once_and_reads_no_descriptions(spark
 
     assert plan.count("Exchange hashpartitioning(order_number") == 1 and "SortMergeJoin" not in plan
     assert "PushedFilters: [IsNotNull(order_number), IsNotNull(order_item)]" in plan and "descr" not in plan
+
+
+def test_whole_cents_are_shuffled_narrow_and_finer_amounts_unrounded(spark):
+    vault = build_vault(order_lines(spark, amounts("9", "0", "10", "0", "4")), DELIVERY_ORDER)
+    wide = {name: F.col(name).cast("decimal(19,6)") for name in AMOUNTS}
+    finer = {name: F.lit("0.004").cast("decimal(19,6)") for name in ("discount_usd", "costs_usd")}
+    vault["satfactsales"] = vault["satfactsales"].withColumns(wide | finer)
+
+    found = facts.fact_tables(vault)["FactSales"]
+
+    assert found.select("revenue_usd").dtypes == [("revenue_usd", "decimal(15,2)")]
+    assert rows_of(found, "revenue_usd", "gross_profit") == [(10, Decimal("9.992"))]

@@ -17,7 +17,9 @@ from tallyhouse.plans.vault.model import CUSTOMER, DATE, ORDER_LINE, PRODUCT
 from tallyhouse.plans.warehouse.queries import warehouse_load, warehouse_load_summary
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import materialize
-from tests.comparing import largest_share, physical_plan
+from tests.comparing import largest_share, physical_plan, shuffles
+from tests.made_up import order_lines
+from tests.running import recorded_frames
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -91,3 +93,12 @@ def test_the_load_summary_scans_the_records_once(spark, sample_dir):
 
 def test_the_as_of_lookup_works_on_the_stored_current_lines(spark, sample_dir):
     assert not [file for file in sales_as_of_customer_version(spark, sample_dir).inputFiles() if "order_lines" in file]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_unpublished_vault_keeps_descriptions_and_amounts_apart_even_for_hot_keys(spark):
+    with recorded_frames() as frames:
+        builders.build_vault(order_lines(spark, {}, {}, {"order_item": 20}), DELIVERY_ORDER)
+
+    with_amounts = [shuffle for frame in frames for shuffle in shuffles(frame) if "revenue" in shuffle]
+    assert with_amounts and not [shuffle for shuffle in with_amounts if {"cust_descr", "prod_descr"} & set(shuffle)]

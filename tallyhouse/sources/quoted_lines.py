@@ -4,14 +4,18 @@ Whether a line begins inside quotes depends on all lines before it. But a line c
 keep it, flip it, or leave it open or closed whatever it was. Each split works out what its lines do for either
 beginning, and a pass over the splits of a file then settles which beginning each of them had.
 
-The lines are stored once, split by split. Only those of records that span several lines are ever shuffled.
+The lines are followed while they are scanned, and stored once, split by split. A line that continues the one before it
+for either beginning is joined to it on the spot. Only the remaining pieces of records are ever shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -29,40 +33,87 @@ def read_record_texts(
     Line breaks in a record become line feeds. Empty lines outside quotes are no records. A quote that is never closed
     runs to the end of its file.
     """
-    text = F.col("line_text")
-    ends_open = F.array(*(_ends_open(F.concat(F.lit(quote), text), separator) for quote in ("", '"')))
-    flags = {"_open": F.when(text.contains('"'), ends_open).otherwise(F.lit([False, True])), "_filled": text != ""}
-    lines = materialize_grouped(scan_lines(spark, path, only).withColumns(flags), SPLIT)
+    lines = materialize_grouped(_followed(scan_lines(spark, path, only), separator), ["_split"])
 
+    origin = (F.max(name).alias(name) for name in SPLIT)
     outcomes = (F.max_by(name, "_line_id").alias(name) for name in ("_open", "_records"))
-    splits = _followed(lines).groupBy(*SPLIT).agg(F.bool_or(F.col("_open")[0]).alias("_opens"), *outcomes)
+    splits = lines.where(F.isnotnull("_path")).groupBy("_split").agg(*origin, *outcomes)
     in_file = Window.partitionBy("file_name").orderBy(*split_order())
     splits = _chained(with_file_name(splits, path), in_file).withColumn("_state", F.col("_was_open")[0].cast("int"))
     own = F.get("_records", "_state")
     before = (F.sum(own).over(_so_far(in_file)) - own).alias("_before")
-    splits = materialize(splits.select(*SPLIT, "file_name", "_state", "_opens", before))
+    rank = F.row_number().over(in_file).alias("_rank")
+    splits = materialize(splits.select("_split", "file_name", "_state", rank, before))
     firsts = _records(lines, splits.where("_before <= _state")).where("row_num = 1")
     return firsts, _records(lines, splits).where("row_num > 1")
 
 
-def _followed(lines: DataFrame) -> DataFrame:
-    """Add the state around each line and the ``_records`` begun so far, for both ways in which its split can begin."""
-    in_split = Window.partitionBy(*SPLIT).orderBy("_line_id")
-    begun = (F.count_if(~F.col("_was_open")[state] & F.col("_filled")).over(_so_far(in_split)) for state in (0, 1))
-    return _chained(lines, in_split).withColumn("_records", F.array(*begun))
+def _followed(lines: DataFrame, separator: str) -> DataFrame:
+    """Runs of scanned lines that belong together, each with its ``_split``: the id of that split's first line.
 
+    ``_was_open`` and ``_open`` are the state around a run and ``_records`` counts the records begun so far, all for
+    both ways in which the split can begin. Only a few runs keep the long ``_path``, among them each split's last.
+    """
+    split_columns = list(SPLIT)
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in split_columns))
+            starts = [0, *(np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1).tolist()]
+            yield from (batch[start:stop] for start, stop in zip(starts, [*starts[1:], len(batch)]))
+
+    def pairs(values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, 2, dtype=np.int32), values.ravel())
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in stretches(batches):
+            if (origin := [batch[name][0].as_py() for name in split_columns]) != current:
+                current, split, state, begun = origin, batch["_line_id"][0], np.array([False, True]), 0
+            from_outside, from_inside, filled = (
+                batch[name].to_numpy(zero_copy_only=False) for name in ("_from_outside", "_from_inside", "_filled")
+            )
+            flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+            settler = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(batch)), -1))[:, None]
+            is_open = np.where(settler < 0, state, (from_outside ^ flipped)[settler]) ^ flipped[:, None]
+            was_open = np.vstack([state, is_open[:-1]])
+            records = begun + np.cumsum(~was_open & filled[:, None], axis=0, dtype=np.int64)
+            state, begun = is_open[-1], records[-1]
+
+            bounds = np.flatnonzero(np.r_[True, ~was_open[1:].all(axis=1), True]).astype(np.int32)
+            first, last, texts = bounds[:-1], bounds[1:] - 1, batch["line_text"]
+            yield pa.record_batch(
+                {
+                    "_split": pa.repeat(split, len(first)),
+                    "_path": batch["_path"].take(pa.array(last, mask=last < last[-1])),
+                    **{name: batch[name].take(first) for name in ("_offset", "_line_id", "_filled")},
+                    "line_text": pc.binary_join(pa.ListArray.from_arrays(bounds, texts), pa.scalar("\n", texts.type)),
+                    "_was_open": pairs(was_open[first]),
+                    "_open": pairs(is_open[last]),
+                    "_records": pairs(records[last]),
+                }
+            )
 
-def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """The records in some splits, of which each has its true beginning ``_state`` and the records ``_before`` it."""
+    text = F.col("line_text")
+    flags = {
+        "_from_outside": text.contains('"') & _ends_open(text, separator),
+        "_from_inside": ~text.contains('"') | _ends_open(F.concat(F.lit('"'), text), separator),
+        "_filled": text != "",
+    }
+    return lines.withColumns(flags).mapInArrow(
+        follow,
+        "_split bigint, _path string, _offset bigint, _line_id bigint, _filled boolean, line_text string, "
+        "_was_open array<boolean>, _open array<boolean>, _records array<bigint>",
+    )
 
-    def placed(among: DataFrame) -> DataFrame:
-        return _followed(lines.join(among, list(SPLIT))).withColumn("row_num", F.expr("_before + _records[_state]"))
 
+def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The records in some splits, of which each has its true beginning ``_state`` and the records ``_before`` it."""
+    placed = lines.join(splits, "_split").withColumn("row_num", F.expr("_before + _records[_state]"))
     continued = F.get("_was_open", "_state") | F.get("_open", "_state")
-    single = placed(splits).where(~continued & F.col("_filled"))
-    pieces = placed(splits.where("_opens OR _state = 1")).where(continued)
-    in_order = F.sort_array(F.collect_list(F.struct(*split_order(), "_line_id", "line_text")))
-    joined = pieces.groupBy("file_name", "row_num").agg(F.array_join(in_order["line_text"], "\n"))
+    single = placed.where(~continued & F.col("_filled"))
+    in_order = F.sort_array(F.collect_list(F.struct("_rank", "_line_id", "line_text")))
+    joined = placed.where(continued).groupBy("file_name", "row_num").agg(F.array_join(in_order["line_text"], "\n"))
     return single.select("file_name", "row_num", "line_text").union(joined)
 
 

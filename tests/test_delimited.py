@@ -19,7 +19,7 @@ from tallyhouse.sources.delimited import Layout, first_records, read_by_header,
 from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.quoted_lines import read_record_texts
 from tallyhouse.sources.text_files import write_lines
-from tests.comparing import in_order, rows_of, shuffles
+from tests.comparing import in_order, physical_plan, rows_of, shuffles
 from tests.made_up import export_line, write_export
 from tests.running import recorded_frames
 
@@ -221,3 +221,15 @@ def test_loading_by_header_stores_the_records_and_replaces_the_report(spark, tmp
     load_by_header(intake, f"{folder}/usual.csv")
 
     assert (intake["records"].count(), intake["unusual_headers"].count()) == (1, 0)
+
+
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_multi_line_records_are_assembled_without_sorting_the_lines(spark, configure, tmp_path, batch_rows):
+    texts = [f'{number};"a\n\nb"' for number in range(50)]
+    (tmp_path / "a.csv").write_text("\n".join(["A;B", *texts]))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+
+    _, records = read_record_texts(spark, str(tmp_path), ";")
+
+    assert "Window" not in physical_plan(records)
+    assert rows_of(records, "row_num", "line_text") == list(enumerate(texts, start=2))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import tasks_for
 from tallyhouse.operators.winners import first_per_key
 from tallyhouse.plans.clinical.records import MEASURES, PATIENT, clean_code, history_codes, of_patients, well_formed
 from tallyhouse.sources.scratch import materialize
@@ -79,22 +80,28 @@ def measures_by_history(exams: DataFrame, histories: DataFrame, groups: DataFram
     """Mean measurements per eye diagnosis and chapter of the patients' history; null stands for no chapter.
 
     Exams are summed per patient before the join, so a patient with very many of them is still one row.
+
+    Both tables shrink a lot in their files, so their size there is no guide: tasks are sized by rows, repeats are not
+    sought in the task that reads a file, and the histories are never broadcast.
     """
+    tasks = tasks_for(exams, histories)
     partial = [
         aggregate(finite(measure)).alias(f"{measure}_{name}")
         for measure in MEASURES
         for name, aggregate in (("sum", F.sum), ("count", F.count))
     ]
     per_patient = (
-        of_patients(exams.distinct())
+        of_patients(exams.repartition(tasks, *exams.columns).distinct())
         .withColumn("diagnose", well_formed(clean_code("diagnose")))
         .dropna(subset="diagnose")
         .groupBy(*PATIENT, "diagnose")
         .agg(F.count("*").alias("exams"), *partial)
     )
     means = [F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"mean_{name}") for name in MEASURES]
+    chapters = patient_chapters(histories, groups).repartition(tasks, *PATIENT)
     return (
-        per_patient.join(patient_chapters(histories, groups), list(PATIENT), "left")
+        per_patient.repartition(tasks, *PATIENT)
+        .join(chapters.hint("merge"), list(PATIENT), "left")
         .withColumn("chapter", F.explode_outer("chapters"))
         .groupBy("diagnose", "chapter")
         .agg(F.sum("exams").alias("exams"), F.count("*").alias("patients"), *means)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import margin
 from tallyhouse.functions.numbers import money_sum, share_of
-from tallyhouse.plans.intake.lines import current_lines
+from tallyhouse.operators.skew import HotKeys, tasks_for
+from tallyhouse.plans.intake.lines import LINE_KEY, current_lines
 
 # A quantile is off by at most one rank in this many.
 _QUANTILE_ACCURACY = 1000
@@ -18,21 +19,27 @@ def cube(records: DataFrame) -> DataFrame:
     """Lines, customers, revenue and profit for every combination of year, organisation and category.
 
     ``rolled_up`` has a bit for each of the three that is summed over, which tells a total from a null value.
-    Lines are summed per customer first, so that only those sums are multiplied by the eight groupings.
+    Each customer's lines meet in one task, so that they are multiplied by the eight groupings after the shuffle and the
+    tasks' counts of customers add up. The lines of hot customers are summed before they move.
     """
     axes, amounts = ("year", "sales_org", "prod_cat"), ("net_revenue_usd", "gross_profit")
-    return (
-        current_lines(records, *axes, "customer_id", *amounts)
-        .groupBy(*axes, "customer_id")
-        .agg(F.count("*").alias("lines"), *(F.sum(amount).alias(amount) for amount in amounts))
-        .cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("lines").alias("line_count"),
-            F.count_distinct("customer_id").alias("customers"),
-            *(money_sum(amount).alias(amount) for amount in amounts),
-        )
-        .select("rolled_up", *axes, "line_count", "customers", *amounts)
+
+    def per_customer(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy("customer_id", *keys).agg(*(F.sum(name).alias(name) for name in ("lines", *amounts)))
+
+    lines = current_lines(records, *axes, "customer_id", *amounts).drop(*LINE_KEY).withColumn("lines", F.lit(1))
+    if hot := HotKeys.of(records, ["customer_id"]):
+        lines = lines.where(~hot.holds_row()).unionByName(per_customer(lines.where(hot.holds_row()), *axes))
+    # Unlike Spark's own cube, exploding keeps the rows known to be partitioned by customer.
+    cells = (
+        lines.repartition(tasks_for(records), "customer_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        .withColumns({axis: F.expr(f"IF((rolled_up & {bit}) = 0, {axis}, NULL)") for axis, bit in zip(axes, (4, 2, 1))})
+    )
+    return per_customer(cells, "rolled_up", *axes).groupBy("rolled_up", *axes).agg(
+        F.sum("lines").alias("line_count"),
+        F.count("customer_id").alias("customers"),
+        *(money_sum(amount).alias(amount) for amount in amounts),
     )
 
 

@@ -26,6 +26,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= threshold
 
 
+def with_known_size(table: DataFrame) -> DataFrame:
+    """The table, stored unless it is known to fit a broadcast. Spark takes an aggregate to be as large as its input."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

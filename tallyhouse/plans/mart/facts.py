@@ -12,7 +12,7 @@ from tallyhouse.functions import measures
 from tallyhouse.functions.dates import date_from_key
 from tallyhouse.functions.numbers import AMOUNT
 from tallyhouse.operators.frames import fill_defaults
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, with_known_size
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ranges import Ranges
 from tallyhouse.operators.skew import shuffle_width
@@ -56,7 +56,7 @@ def candidate_facts(vault: Tables) -> DataFrame:
     A sale takes its country from its organisation, so one in two countries has each of its sales twice.
     """
     sales = vault[vault_model.SALES.table.name].select(*vault_model.SALES.ids)
-    countries = (
+    countries = with_known_size(
         vault[vault_model.SALES_ORG_COUNTRY.table.name]
         .select(*vault_model.SALES_ORG_COUNTRY.ids)
         .where(F.col(vault_model.COUNTRY.id) != vault_model.UNKNOWN_ID)

@@ -18,12 +18,15 @@ from tallyhouse.operators.winners import first_marks, first_per_key, mark_first
 from tallyhouse.plans.intake.lines import LINE_KEY, has_line_key
 from tallyhouse.plans.vault.model import (
     CUSTOMER,
+    DATE,
     GROWING_HUBS,
     HUBS,
     LINKS,
     LOAD_DAY,
     ORDER_LINE,
+    PRODUCT_CATEGORY,
     SALES,
+    SALES_ORG_COUNTRY,
     SATELLITE_VARIANTS,
     UNKNOWN_ID,
     Hub,
@@ -34,6 +37,8 @@ from tallyhouse.sources.scratch import materialize, materialize_noting
 
 Step = Callable[[DataFrame], DataFrame]
 
+_RESOLVED_TOGETHER = ((CUSTOMER,), (ORDER_LINE,), (DATE,), PRODUCT_CATEGORY.hubs, SALES_ORG_COUNTRY.hubs)
+
 
 def with_business_keys(records: DataFrame) -> DataFrame:
     """Add the keys and attributes that the vault derives. A line that lacks half its key has no key at all."""
@@ -165,24 +170,30 @@ def resolve_records(
 ) -> tuple[dict[Hub, DataFrame], set[int]]:
     """For each hub a scratch table of the records with its id and attributes, and the day numbers of their loads.
 
-    Each growing hub has a table of its own, so that its shuffle carries no other hub's descriptions. The other hubs
-    share one table, which takes no shuffle while they can be broadcast.
+    Each growing hub has a table of its own, so that its shuffle carries no other hub's descriptions. Other hubs
+    share a table if they are linked, and there one row stands for all the ``records`` that say the same.
     """
-    small = {hub: rows for hub, rows in hubs.items() if hub not in GROWING_HUBS}
 
     def stored(group: tuple[Hub, ...]) -> tuple[DataFrame, set[int]]:
-        if group[0] in small:
-            described = (name for hub in group for name in (*hub.key, *hub.attributes))
-            rows = resolve(keyed.select(*dict.fromkeys(["load_date", *order, *described])), small)
-        else:
+        if group[0] in GROWING_HUBS:
             rows = _marked_records(keyed, group[0], hubs, order)
+        else:
+            rows = _counted_records(keyed, {hub: hubs[hub] for hub in group}, order)
         return materialize_noting(rows, F.expr(LOAD_DAY))
 
-    groups = [(hub,) for hub in hubs if hub not in small] + ([tuple(small)] if small else [])
+    groups = [wanted for group in _RESOLVED_TOGETHER if (wanted := tuple(hub for hub in group if hub in hubs))]
     tables = concurrently(keyed.sparkSession, stored, groups)
     return {hub: rows for group, (rows, _) in tables.items() for hub in group}, tables[groups[0]][1]
 
 
+def _counted_records(keyed: DataFrame, hubs: Mapping[Hub, DataFrame], order: Sequence[str]) -> DataFrame:
+    """Each delivery's descriptions of some hubs with their ids, their number of ``records`` and the first's place."""
+    *delivery, place = order
+    described = (name for hub in hubs for name in (*hub.key, *hub.attributes))
+    alike = keyed.groupBy(*dict.fromkeys(["load_date", *delivery, *described]))
+    return resolve(alike.agg(F.min(place).alias(place), F.count("*").alias("records")), hubs, skew_from=keyed)
+
+
 def _marked_records(keyed: DataFrame, hub: Hub, hubs: Mapping[Hub, DataFrame], order: Sequence[str]) -> DataFrame:
     """The records with a growing hub's id and attributes, and with what the links that are built from them need.
 
@@ -245,7 +256,8 @@ def losing_variants(hub: Hub, resolved: DataFrame, satellite: DataFrame) -> Data
         compared = lookup(resolved.select(*key, *hub.attributes, "differs", "row_num"), held, key)
         lost = compared.where(F.coalesce(content != F.col("held"), "differs")).groupBy(*hub.satellite.columns).count()
     else:
-        lost = resolved.groupBy(*hub.satellite.columns).count().join(held, key).where(content != F.col("held"))
+        offered = resolved.groupBy(*hub.satellite.columns).agg(F.sum("records").alias("count"))
+        lost = offered.join(held, key).where(content != F.col("held"))
     described = lost.select(F.lit(hub.satellite.name), "load_date", hub.id, F.to_json(content), "count")
     return described.toDF(*SATELLITE_VARIANTS.columns)
 

@@ -17,7 +17,7 @@ from tallyhouse.plans.vault.model import CUSTOMER, DATE, ORDER_LINE, PRODUCT
 from tallyhouse.plans.warehouse.queries import warehouse_load, warehouse_load_summary
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import materialize
-from tests.comparing import largest_share, physical_plan, shuffles
+from tests.comparing import largest_share, physical_plan, rows_of, shuffles
 from tests.made_up import order_lines
 from tests.running import recorded_frames
 
@@ -102,3 +102,26 @@ def test_an_unpublished_vault_keeps_descriptions_and_amounts_apart_even_for_hot_
 
     with_amounts = [shuffle for frame in frames for shuffle in shuffles(frame) if "revenue" in shuffle]
     assert with_amounts and not [shuffle for shuffle in with_amounts if {"cust_descr", "prod_descr"} & set(shuffle)]
+
+
+def test_facts_are_not_shuffled_to_meet_the_few_countries_of_many_records(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    vault = builders.build_vault(order_lines(spark, {}, {"order_item": 20}), DELIVERY_ORDER)
+    pairs = spark.range(100_000).selectExpr("id % 2 + 1 AS hub_sales_org_id", "1L AS hub_country_id")
+
+    candidates = candidate_facts(vault | {"linksalesorgcountry": pairs.distinct()})
+
+    assert not [shuffle for shuffle in shuffles(candidates) if "hub_country_id" in shuffle]
+    assert "hashpartitioning(hub_sales_org_id" not in physical_plan(candidates)
+    assert candidates.where("country_key = 1").count() == 2
+
+
+def test_records_that_describe_a_product_alike_are_resolved_as_one(spark):
+    keyed = builders.with_business_keys(order_lines(spark, *({"prod_descr": text} for text in "BABAB")))
+
+    resolved, _ = builders.resolve_records(keyed, builders.build_hubs(keyed, [PRODUCT]), DELIVERY_ORDER)
+
+    assert rows_of(resolved[PRODUCT], "prod_descr", "row_num") == [("A", 2), ("B", 1)]
+    satellite = materialize(builders.satellite_rows(PRODUCT, resolved[PRODUCT], DELIVERY_ORDER))
+    assert rows_of(satellite, "prod_descr") == [("B",)]
+    assert rows_of(builders.losing_variants(PRODUCT, resolved[PRODUCT], satellite), "records") == [(2,)]

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -44,8 +44,19 @@ def tasks_for(*tables: DataFrame, copies: int = 1) -> int:
     Spark sizes tasks by compressed bytes, which says little about the memory that grouping narrow rows takes.
     ``copies`` is the number of rows that a task makes of each one it reads.
     """
-    cores = tables[0].sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(copies * sum(table.count() for table in tables) / _ROWS_PER_TASK))
+    return tasks_for_count(tables[0].sparkSession, copies * sum(table.count() for table in tables))
+
+
+def tasks_for_count(spark: SparkSession, count: int) -> int:
+    """What :func:`tasks_for` gives for a known number of rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_TASK))
+
+
+def gather(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Bring together each key's share of about ``count`` rows, in tasks small enough to sort without spilling."""
+    if count <= _ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks_for_count(rows.sparkSession, count), *keys)
 
 
 @dataclass(frozen=True)
@@ -55,6 +66,7 @@ class HotKeys:
     key_types: Mapping[str, DataType]
     buckets: int
     pieces: Mapping[int, int]
+    counted_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -65,9 +77,10 @@ class HotKeys:
         sizes = bucket_sizes(rows, keys, buckets).observe(counted, F.sum("count").alias("rows"))
         # No more buckets than there are pieces can be larger than one.
         heaviest = sizes.orderBy(F.desc("count")).limit(tasks * _PIECES_PER_TASK).collect()
-        piece = math.ceil(counted.get["rows"] / (tasks * _PIECES_PER_TASK)) if heaviest else 0
+        total = counted.get["rows"] if heaviest else 0
+        piece = math.ceil(total / (tasks * _PIECES_PER_TASK))
         pieces = {bucket: math.ceil(size / piece) for bucket, size in heaviest if size > piece}
-        return cls({key: rows.schema.toNullable()[key].dataType for key in keys}, buckets, pieces)
+        return cls({key: rows.schema.toNullable()[key].dataType for key in keys}, buckets, pieces, total)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

@@ -15,7 +15,7 @@ from tallyhouse.operators.frames import fill_defaults
 from tallyhouse.operators.joins import lookup, with_known_size
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ranges import Ranges
-from tallyhouse.operators.skew import shuffle_width
+from tallyhouse.operators.skew import gather, shuffle_width, tasks_for
 from tallyhouse.plans.intake.exports import AMOUNT_FIELDS
 from tallyhouse.plans.intake.lines import LINE_KEY
 from tallyhouse.plans.mart.dimensions import Tables, described, members
@@ -86,7 +86,9 @@ def with_measures(candidates: DataFrame) -> DataFrame:
 def fact_tables(vault: Tables) -> dict[str, DataFrame]:
     """The fact table, numbered from 1 in order of order number and item, and its quarantine. The joins run once."""
     spark, rejected = vault[vault_model.SALES.table.name].sparkSession, F.isnotnull("reason")
-    candidates, ranges = together(spark, lambda: candidate_facts(_in_cents(vault)), lambda: fact_ranges(vault))
+    candidates, ranges = together(
+        spark, lambda: candidate_facts(_by_line(_in_cents(vault))), lambda: fact_ranges(vault)
+    )
     facts = with_measures(number_rows(candidates, FACT_IDENTITY, "sales_key", skip=rejected, ranges=ranges))
     return {FACT_SALES.name: facts.where(~rejected), REJECTED_FACTS.name: facts.where(rejected)}
 
@@ -102,6 +104,13 @@ def _in_cents(vault: Tables) -> Tables:
     return ChainMap({name: versions.withColumns(dict(compress(narrow.items(), exact)))}, vault)
 
 
+def _by_line(vault: Tables) -> Tables:
+    """The vault with the versions of each line gathered. The joins on the line follow them into the same tasks."""
+    hub = vault_model.ORDER_LINE
+    versions = vault[hub.satellite.name]
+    return ChainMap({hub.satellite.name: gather(versions, [hub.id], versions.count())}, vault)
+
+
 def fact_ranges(vault: Tables) -> Ranges:
     """Even ranges of the facts' order, from a sample of the stored sales link that is looked up in the line hub.
 
@@ -115,4 +124,5 @@ def fact_ranges(vault: Tables) -> Ranges:
         return lines.join(F.broadcast(sample), vault_model.ORDER_LINE.id).select(*LINE_KEY, *keys)
 
     narrow = sales.select(vault_model.ORDER_LINE.id, *keys)
-    return Ranges.of(narrow, shuffle_width(sales), min_rows=_MIN_FACTS_PER_TASK, keys_of=with_lines)
+    tasks = max(shuffle_width(sales), tasks_for(sales))
+    return Ranges.of(narrow, tasks, min_rows=_MIN_FACTS_PER_TASK, keys_of=with_lines)

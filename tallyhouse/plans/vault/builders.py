@@ -13,7 +13,7 @@ from tallyhouse.functions.dates import date_key, date_parts
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import absent_from, lookup, within_range
 from tallyhouse.operators.numbering import number_groups, number_rows
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import HotKeys, gather
 from tallyhouse.operators.winners import first_marks, first_per_key, mark_first
 from tallyhouse.plans.intake.lines import LINE_KEY, has_line_key
 from tallyhouse.plans.vault.model import (
@@ -153,7 +153,7 @@ def _resolve_gathered(
     # A join that had to widen the key would shuffle again.
     rows = rows.withColumns({name: F.col(name).cast(ids.schema[name].dataType) for name in hub.key})
     usual = rows.where(~hot.holds_row()) if hot else rows
-    parts = [step(usual.repartition(*hub.key)).join(ids, hub.key, "left")]
+    parts = [step(gather(usual, hub.key, hot.counted_rows)).join(ids, hub.key, "left")]
     if hot:
         parts.append(hot.join(hot_step(rows.where(hot.holds_row())), ids.where(hot.holds_row()), "left"))
     return _without_key(hub, union_all(parts))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import skew
 from tallyhouse.operators.winners import mark_first
 from tallyhouse.plans.clinical.load import with_patient_key
 from tallyhouse.plans.history.queries import sales_as_of_customer_version
 from tallyhouse.plans.intake.exports import DELIVERY_ORDER
-from tallyhouse.plans.mart import reports
+from tallyhouse.plans.mart import facts, reports
 from tallyhouse.plans.mart.facts import candidate_facts
 from tallyhouse.plans.models.queries import cost_imputation
 from tallyhouse.plans.vault import builders
@@ -125,3 +128,21 @@ def test_records_that_describe_a_product_alike_are_resolved_as_one(spark):
     satellite = materialize(builders.satellite_rows(PRODUCT, resolved[PRODUCT], DELIVERY_ORDER))
     assert rows_of(satellite, "prod_descr") == [("B",)]
     assert rows_of(builders.losing_variants(PRODUCT, resolved[PRODUCT], satellite), "records") == [(2,)]
+
+
+def test_the_tasks_that_sort_lines_and_facts_grow_in_number_with_the_records(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(facts, "_MIN_FACTS_PER_TASK", 1)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    records = order_lines(spark, *({"order_number": number} for number in range(10 * tasks)))
+
+    with recorded_frames() as frames:
+        vault = builders.build_vault(records, DELIVERY_ORDER)
+        numbered = facts.fact_tables(vault)["FactSales"]
+
+    plans = "".join(physical_plan(frame) for frame in frames if "revenue" in frame.columns)
+    for key in ("order_item", ORDER_LINE.id):
+        assert re.search(rf"hashpartitioning\(.*{key}#\w+, {tasks}\)", plans)
+    assert len(facts.fact_ranges(vault)) == tasks
+    assert rows_of(numbered, "order_number", "sales_key") == [(number, number + 1) for number in range(10 * tasks)]

@@ -78,10 +78,11 @@ def line_versions(vault: Snapshot) -> DataFrame:
         F.count("*").cast("int").alias("versions"),
         F.min("load_date").alias("first_load"),
         F.max("load_date").alias("last_load"),
-        F.max_by(F.struct(*ORDER_LINE.attributes), "load_date").alias("newest"),
+        # A line has one version per load date, so these come from one row. Those that nobody asks for are not read.
+        *(F.max_by(name, "load_date").alias(name) for name in ORDER_LINE.attributes),
     )
     lines = vault[ORDER_LINE.table.name].where(F.col(ORDER_LINE.id) != UNKNOWN_ID)
-    return lines.join(history, ORDER_LINE.id).select(*ORDER_LINE.key, "versions", "first_load", "last_load", "newest.*")
+    return lines.join(history, ORDER_LINE.id).select(*ORDER_LINE.key, *history.drop(ORDER_LINE.id).columns)
 
 
 def _settled(vault: Snapshot, inbox: Snapshot) -> DataFrame:

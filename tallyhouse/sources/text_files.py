@@ -31,7 +31,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def add_files(lines: DataFrame, path: str) -> None:
     """Lay out further files as :func:`write_lines` does. The folder must not have files of these names yet."""
-    names = lines.select(F.sha2("file_name", 256).alias(_PARTS_OF), "file_name").distinct()
+    names = lines.select("file_name").distinct().select(F.sha2("file_name", 256).alias(_PARTS_OF), "file_name")
     together(
         lines.sparkSession,
         lambda: parts_writer(lines).mode("append").text(path),
@@ -41,15 +41,18 @@ def add_files(lines: DataFrame, path: str) -> None:
 
 def parts_writer(lines: DataFrame) -> DataFrameWriter:
     """A writer that gives each file a folder with its lines in consecutive parts."""
-    filed = lines.withColumn(_PARTS_OF, F.sha2("file_name", 256))
-    ordered = filed.repartitionByRange(_PARTS_OF, "line_no").sortWithinPartitions(_PARTS_OF, "line_no")
+    filed = lines.repartitionByRange("file_name", "line_no").withColumn(_PARTS_OF, F.sha2("file_name", 256))
+    ordered = filed.sortWithinPartitions(_PARTS_OF, "line_no")
     return ordered.select(_PARTS_OF, "line_text").write.partitionBy(_PARTS_OF)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """Each ``file_name`` with the paths of its ``parts`` and a ``stamp`` of their sizes and times. Nothing is read."""
-    _refuse_hidden(Folder(spark, path))
-    found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    _, found = together(
+        spark,
+        lambda: _refuse_hidden(Folder(spark, path)),
+        lambda: spark.read.format("binaryFile").load(path, recursiveFileLookup=True),
+    )
     parts = with_file_name(found.selectExpr("_metadata.file_path AS _path", "length", "modificationTime"), path)
     stamp = F.bit_xor(F.xxhash64("_path", "length", "modificationTime"))
     return parts.groupBy("file_name").agg(stamp.alias("stamp"), F.collect_list("_path").alias("parts"))
@@ -60,7 +63,8 @@ def scan_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None
 
     ``only`` are some of the parts that :func:`list_files` gives; the others are not opened.
     """
-    _refuse_hidden(Folder(spark, path))
+    if only is None:
+        _refuse_hidden(Folder(spark, path))
     lines = spark.read.text(path, recursiveFileLookup=True)
     return (lines if only is None else lines.where(F.col("_metadata.file_path").isin(list(only)))).select(
         F.col("_metadata.file_path").alias("_path"),

@@ -12,9 +12,10 @@ from tallyhouse.plans.mart.refresh import run_chain
 from tallyhouse.plans.vault import inbox
 from tallyhouse.plans.vault.inbox import line_versions, load_new_exports
 from tallyhouse.plans.vault.model import VAULT
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.layer import Layer
-from tests.comparing import rows_of
-from tests.made_up import APRIL, MARCH, MAY, export_line, write_export
+from tests.comparing import physical_plan, rows_of
+from tests.made_up import APRIL, MARCH, MAY, export_line, order_lines, write_export
 
 JUNE = date(2021, 6, 3)
 
@@ -116,3 +117,24 @@ def test_an_empty_folder_changes_nothing_and_a_hidden_file_is_refused(spark, tmp
     assert (load_new_exports(vault, str(tmp_path), MARCH), vault.version) == (0, 0)
     with pytest.raises(ValueError, match="_late.csv"):
         load_new_exports(vault, write_export(tmp_path, "_late.csv", sale(1, 10)), MARCH)
+
+
+def test_a_run_searches_the_folder_for_hidden_files_once(spark, tmp_path, offered, monkeypatch):
+    searched = []
+    monkeypatch.setattr(Folder, "hidden", lambda folder: searched.append(folder.path) or [])
+
+    load_new_exports(Layer.scratch(spark, VAULT), write_export(tmp_path, "a.csv", sale(1, 10)), MARCH)
+
+    assert len(searched) == 1 and offered == [["a.csv"]]
+
+
+def test_the_newest_version_keeps_its_nulls_and_reads_only_what_is_asked_for(spark, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    records = order_lines(spark, {"costs_usd": "7"}, {"load_date": APRIL, "revenue_usd": "3", "costs_usd": None})
+    rows = records.selectExpr("*", "1L AS hub_fact_sales_id", "'shop' AS source_system")
+    vault = Layer.scratch(spark, VAULT, hubfactsales=rows.limit(1), satfactsales=rows)
+
+    newest = line_versions(vault).select("versions", "revenue_usd", "costs_usd")
+
+    assert "unit_of_measure" not in physical_plan(newest)
+    assert rows_of(newest) == [(2, 3, None)]

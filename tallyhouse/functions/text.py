@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# With (?U), white space is Unicode's, tabs and no-break spaces included. Spark's own trim removes only blanks.
-_CONTENT = r"(?sU)\S(?:.*\S)?"
+# White space is Unicode's, tabs and no-break spaces included. By default Spark trims only blanks.
+_WHITE_SPACE = " \t\n\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _ANY_CONTENT = r"(?U)\S"
 
 # What spreadsheets and scripts write in place of a missing value.
@@ -31,7 +31,7 @@ def first_match(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without white space at either end."""
-    return F.regexp_extract(text, _CONTENT, 0)
+    return F.btrim(F.make_valid_utf8(text), F.lit(_WHITE_SPACE))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -41,7 +41,8 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def blank_to_null(text: ColumnOrName) -> Column:
     """The trimmed text, or null if nothing is left of it."""
-    return first_match(text, _CONTENT, 0)
+    content = trimmed(text)
+    return F.when(content != "", content)
 
 
 def marker_to_null(text: ColumnOrName) -> Column:

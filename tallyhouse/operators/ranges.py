@@ -58,9 +58,7 @@ class Ranges:
 
     def start(self, number: Column) -> Column:
         """The key at which a range starts."""
-        columns = (F.split(F.lit(" ".join(map(str, part))), " ").cast("array<bigint>") for part in zip(*self.starts))
-        # Spark folds these arrays into constants, but it would zip them again for every row.
-        return F.struct(*(F.get(column, number).alias(key) for key, column in zip(self.keys, columns)))
+        return F.struct(*(value.alias(key) for key, value in self._start_values(number)))
 
     def number(self) -> Column:
         """A row's range, from 0, by binary search."""
@@ -68,10 +66,22 @@ class Ranges:
 
         def advanced(reached: Column, stride: Column) -> Column:
             further = reached + stride
-            return F.when((further < len(self)) & (self.start(further) <= self.key()), further).otherwise(reached)
+            return F.when((further < len(self)) & self._has_reached(further), further).otherwise(reached)
 
         return F.aggregate(F.lit(strides), F.lit(0), advanced)
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """The rows with each range in the partition of its number."""
         return rows.repartitionById(len(self), self.number())
+
+    def _start_values(self, number: Column) -> list[tuple[str, Column]]:
+        columns = (F.split(F.lit(" ".join(map(str, part))), " ").cast("array<bigint>") for part in zip(*self.starts))
+        # Spark folds these arrays into constants, but it would zip them again for every row.
+        return [(key, F.get(column, number)) for key, column in zip(self.keys, columns)]
+
+    def _has_reached(self, number: Column) -> Column:
+        """Whether a row's key is not below a range's start. Later columns are looked at only to break a tie."""
+        reached = F.lit(True)
+        for key, start in reversed(self._start_values(number)):
+            reached = F.when(F.col(key) == start, reached).otherwise(F.col(key) > start)
+        return reached

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from itertools import compress
+from itertools import compress, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from tallyhouse.plans.vault import model as vault_model
 from tallyhouse.session import together
 
 _MIN_FACTS_PER_TASK = 20_000
-_WHOLE_CENTS = "decimal(15,2)"
+# Types that Spark holds in one word. A column takes the last that loses nothing.
+_NARROW_AMOUNTS = ("decimal(18,6)", "decimal(15,2)")
 
 # What a fact shows where its order line says nothing.
 DEFAULTS = {"sales_quantity": 0, "unit_of_measure": "ST", "currency": "EUR"} | dict.fromkeys(AMOUNT_FIELDS, 0)
@@ -87,21 +88,22 @@ def fact_tables(vault: Tables) -> dict[str, DataFrame]:
     """The fact table, numbered from 1 in order of order number and item, and its quarantine. The joins run once."""
     spark, rejected = vault[vault_model.SALES.table.name].sparkSession, F.isnotnull("reason")
     candidates, ranges = together(
-        spark, lambda: candidate_facts(_by_line(_in_cents(vault))), lambda: fact_ranges(vault)
+        spark, lambda: candidate_facts(_by_line(_narrowed(vault))), lambda: fact_ranges(vault)
     )
     facts = with_measures(number_rows(candidates, FACT_IDENTITY, "sales_key", skip=rejected, ranges=ranges))
     return {FACT_SALES.name: facts.where(~rejected), REJECTED_FACTS.name: facts.where(rejected)}
 
 
-def _in_cents(vault: Tables) -> Tables:
-    """The vault with every amount column of whole cents in a type that is a third as wide in a shuffle."""
+def _narrowed(vault: Tables) -> Tables:
+    """The vault with every amount column that allows it in a type that is a third as wide in a shuffle."""
     name = vault_model.ORDER_LINE.satellite.name
     versions = vault[name]
-    narrow = {column: F.col(column).try_cast(_WHOLE_CENTS) for column, kind in versions.dtypes if kind == AMOUNT}
-    if not narrow:
+    wide = [column for column, kind in versions.dtypes if kind == AMOUNT]
+    if not wide:
         return vault
-    exact = versions.agg(*(F.every(cents.eqNullSafe(F.col(column))) for column, cents in narrow.items())).first()
-    return ChainMap({name: versions.withColumns(dict(compress(narrow.items(), exact)))}, vault)
+    narrow = [(column, F.col(column).try_cast(kind)) for column, kind in product(wide, _NARROW_AMOUNTS)]
+    exact = versions.agg(*(F.every(amount.eqNullSafe(F.col(column))) for column, amount in narrow)).first()
+    return ChainMap({name: versions.withColumns(dict(compress(narrow, exact)))}, vault)
 
 
 def _by_line(vault: Tables) -> Tables:

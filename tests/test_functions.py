@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import codes, dates, measures, numbers, text
 from tallyhouse.operators.frames import constant_table
+from tests.comparing import physical_plan
 
 NBSP = "\N{NO-BREAK SPACE}"
 
@@ -29,6 +30,13 @@ def test_trimming_knows_unicode_white_space(spark):
     assert_maps(spark, text.is_blank, {None: True, "": True, NBSP: True, " a ": False})
 
 
+def test_trimming_needs_no_pattern_to_remove_exactly_unicode_white_space(spark):
+    padded = constant_table(spark, [(f"{chr(code)}a{chr(code)}",) for code in range(0xD800)], "value string")
+
+    assert padded.where(text.trimmed("value") != F.regexp_extract("value", r"(?sU)\S(?:.*\S)?", 0)).isEmpty()
+    assert "regexp" not in physical_plan(spark.range(1).select(text.blank_to_null(F.hex("id")).alias("content")))
+
+
 def test_only_exact_markers_are_null(spark):
     assert_maps(spark, text.marker_to_null, {"NA": None, "None": None, " NA": " NA", "none": "none", None: None})
 

@@ -251,3 +251,14 @@ def test_whole_cents_are_shuffled_narrow_and_finer_amounts_unrounded(spark):
 
     assert found.select("revenue_usd").dtypes == [("revenue_usd", "decimal(15,2)")]
     assert rows_of(found, "revenue_usd", "gross_profit") == [(10, Decimal("9.992"))]
+
+
+def test_amounts_finer_than_cents_are_narrowed_only_where_no_digit_is_lost(spark):
+    vault = build_vault(order_lines(spark, {}), DELIVERY_ORDER)
+    finer = {"revenue": "1000000000000.004", "costs_usd": "0.004"}
+    wide = {name: F.lit(amount).cast("decimal(19,6)") for name, amount in finer.items()}
+
+    found = facts.fact_tables(vault | {"satfactsales": vault["satfactsales"].withColumns(wide)})["FactSales"]
+
+    assert found.select(*finer).dtypes == [("revenue", "decimal(19,6)"), ("costs_usd", "decimal(18,6)")]
+    assert rows_of(found, *finer) == [tuple(map(Decimal, finer.values()))]

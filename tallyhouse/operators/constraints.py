@@ -122,7 +122,11 @@ def _violations(
     declared += [constraint for broken in checked_limits.values() for constraint in broken]
     ids = {constraint: number for number, constraint in enumerate(declared)}
 
-    found = [_key_violations(families, tables, ids) for families in by_type.values()]
+    owners = union_all(_broken_families(families, tables, ids) for families in by_type.values())
+    faulty = {owner for (owner,) in owners.distinct().collect()}
+    to_count = ([family for family in families if ids[family[0]] in faulty] for families in by_type.values())
+    found = [owners.sparkSession.sql("SELECT 0 AS id, 0L AS violations WHERE false")]
+    found += [_key_violations(families, tables, ids) for families in to_count if families]
     found += [_limit_violations(tables[name], broken, ids) for name, broken in checked_limits.items() if broken]
     names = {number: (use.table_name, use.kind, ",".join(use.columns)) for use, number in ids.items()}
     return names, union_all(found).groupBy("id").agg(F.sum("violations").alias("violations"))
@@ -164,14 +168,10 @@ def _key_families(model: Model) -> Iterator[list[Constraint]]:
         yield from ([Constraint(table.name, "unique", (column,))] for column in table.unique)
 
 
-def _key_violations(
+def _key_uses(
     families: Sequence[list[Constraint]], tables: Mapping[str, DataFrame], ids: Mapping[Constraint, int]
-) -> DataFrame:
-    """Check all keys of one type, and all references to them, in one aggregation and without a join.
-
-    Every value is counted once per member of its family. Member 0 owns the key: more than one row there is a
-    duplicate, and none makes the other members' rows orphans.
-    """
+) -> tuple[DataFrame, list[str]]:
+    """Every non-null use of some keys of one type, with its ``owner`` and ``member``, and the columns of its value."""
     values = [f"value_{place}" for place in range(len(families[0][0].columns))]
     entries = defaultdict(list)
     for family in families:
@@ -182,8 +182,37 @@ def _key_violations(
         tables[name].selectExpr(f"stack({len(rows)}, {', '.join(rows)})").toDF("owner", "member", *values)
         for name, rows in entries.items()
     )
+    return uses.dropna(), values
+
+
+def _broken_families(
+    families: Sequence[list[Constraint]], tables: Mapping[str, DataFrame], ids: Mapping[Constraint, int]
+) -> DataFrame:
+    """The ``owner`` of exactly those families of one type that have a duplicate or an orphan, perhaps repeatedly.
+
+    Neighbouring integers share a group as the bits of one word, so dense ids need a 64th of the groups.
+    """
+    uses, values = _key_uses(families, tables, ids)
+    first, bit, owns = F.col(values[0]), F.lit(1), F.col("member") == 0
+    if dict(uses.dtypes)[values[0]] in ("int", "bigint"):
+        first, bit = F.shiftright(first, 6), F.expr(f"shiftleft(1L, int({values[0]} & 63))")
+    words = uses.groupBy("owner", first, *values[1:]).agg(
+        F.count_if(owns).alias("rows"), F.bit_or(F.when(owns, bit)).alias("held"), F.bit_or(bit).alias("used")
+    )
+    return words.where("rows != bit_count(held) OR NOT used <=> held").select("owner")
+
+
+def _key_violations(
+    families: Sequence[list[Constraint]], tables: Mapping[str, DataFrame], ids: Mapping[Constraint, int]
+) -> DataFrame:
+    """Check all keys of one type, and all references to them, in one aggregation and without a join.
+
+    Every value is counted once per member of its family. Member 0 owns the key: more than one row there is a
+    duplicate, and none makes the other members' rows orphans.
+    """
+    uses, values = _key_uses(families, tables, ids)
     members = range(max(map(len, families)))
-    counted = uses.dropna().groupBy("owner", *values).agg(
+    counted = uses.groupBy("owner", *values).agg(
         *(F.count_if(F.col("member") == member).alias(f"rows_{member}") for member in members)
     )
     violations = ["greatest(rows_0 - 1, 0)", *(f"IF(rows_0 = 0, rows_{member}, 0)" for member in members[1:])]

@@ -19,6 +19,7 @@ from tallyhouse.sources.layer import Layer
 from tallyhouse.sources.schema import Field, Model, Table
 from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.comparing import physical_plan, rows_of, run_sql
+from tests.running import recorded_frames
 
 SHOPS = Table(
     "shops",
@@ -182,3 +183,22 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize(
+    ("held", "used", "duplicates", "orphans"),
+    [([-1, 0, 63, 64], [63, -1, 63], 0, 0), ([63, 63], [62, 62], 1, 2), ([0], [64, -64, None], 0, 2)],
+)
+def test_ids_are_checked_by_the_word_and_counted_singly_only_if_faulty(spark, held, used, duplicates, orphans):
+    ids = (Field("id", "bigint"),)
+    model = Model("ids", (Table("held", ids, key=("id",)), Table("used", ids, references={"id": "held"})))
+    tables = {
+        name: constant_table(spark, [(value,) for value in values], "id bigint")
+        for name, values in {"held": held, "used": used}.items()
+    }
+
+    with recorded_frames() as frames:
+        found = rows_of(audit(model, tables, limits=False), "kind", "violations")
+
+    assert found == [("foreign_key", orphans), ("primary_key", duplicates)]
+    assert any("rows_0" in physical_plan(frame) for frame in frames) == bool(duplicates or orphans)

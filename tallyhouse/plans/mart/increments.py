@@ -77,14 +77,18 @@ def fact_changes(before: Snapshot, after: Snapshot, vault: Tables) -> DataFrame:
     """Every fact of two versions of a mart under its business keys, with its later net revenue and profit.
 
     ``change`` is ``inserted``, ``deleted``, ``updated`` if one of these two amounts differs, or ``kept``.
+    Only the months that were written again are compared. The others are the same files in both versions.
     """
-    amounts = F.struct("net_revenue_usd", "gross_profit")
-    versions = union_all(
-        mart.read(FACT_SALES.name, internal=True).select("sales_key", *FACT_IDENTITY, amounts.alias(name))
-        for name, mart in {"old": before, "new": after}.items()
-    )
-    both = versions.groupBy("sales_key", *FACT_IDENTITY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    facts = materialize(both)
+
+    def with_amounts(rows: DataFrame, *versions: str) -> DataFrame:
+        amounts = F.struct("net_revenue_usd", "gross_profit")
+        return rows.select("sales_key", *FACT_IDENTITY, *(amounts.alias(version) for version in versions))
+
+    _, old = before.split_against(after, FACT_SALES.name)
+    untouched, new = after.split_against(before, FACT_SALES.name)
+    rewritten = union_all([with_amounts(old, "old"), with_amounts(new, "new")])
+    both = rewritten.groupBy("sales_key", *FACT_IDENTITY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    facts = union_all([materialize(both), with_amounts(untouched, "old", "new")])
     named = star_join(after, "DimDate", "DimCustomer", "DimProduct", "DimSalesOrg", "DimCountry", facts=facts)
     categories = members(vault, CATEGORY).toDF("category_key", "prod_cat")
     change = (
@@ -118,9 +122,11 @@ def _loaded(vault: Layer, earlier: Snapshot, hub: Hub, *tables: Table) -> tuple[
 def _part_about(vault: Layer, hub: Hub, ids: DataFrame, since: int | None, *links: Table) -> dict[str, DataFrame]:
     """The rows of a hub, its satellite and some links that have one of the ids; of the versions those since a day."""
     versions = vault[hub.satellite.name] if since is None else _versions_since(vault, hub, since)
-    tables = {hub.satellite.name: versions} | {table.name: vault[table.name] for table in (hub.table, *links)}
     is_near = near_keys(ids, hub.id)
-    return {name: lookup(rows.where(is_near), ids, [hub.id], "left_semi") for name, rows in tables.items()}
+    # An id has one row in its hub and one per day in its satellite, so only links need a pass to find hot keys.
+    even = {hub.satellite.name: versions, hub.table.name: vault[hub.table.name]}
+    part = {name: rows.where(is_near).join(ids, hub.id, "left_semi") for name, rows in even.items()}
+    return part | {link.name: lookup(vault[link.name].where(is_near), ids, [hub.id], "left_semi") for link in links}
 
 
 def _versions_since(vault: Layer, hub: Hub, day: int) -> DataFrame:

@@ -166,6 +166,29 @@ def test_a_correction_reads_no_other_month_and_no_older_version_and_a_backfill_l
     assert contents(mart) == contents(rebuilt)
 
 
+def test_an_update_seeks_no_hot_keys_in_hubs_or_versions_and_compares_only_rewritten_months(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    vault, mart = Layer.scratch(spark, VAULT), Layer.scratch(spark, MART)
+    empty, correction = mart.snapshot(), {"load_date": APRIL, "costs_usd": None}
+    load_records(vault, order_lines(spark, {}, {"order_number": 2, "order_date": date(2020, 1, 1)}), "shop")
+    update_mart(mart, vault)
+    before = mart.snapshot()
+    load_records(vault, order_lines(spark, correction, correction, correction | {"order_item": None}), "shop")
+
+    with recorded_frames() as updating:
+        update_mart(mart, vault)
+    with recorded_frames() as comparing:
+        changes = fact_changes(before, mart, vault)
+
+    counted = {file for frame in updating if frame.columns == ["bucket", "count"] for file in frame.inputFiles()}
+    assert counted and not [file for file in counted if "/hub" in file or "/sat" in file]
+    compared = {file for frame in comparing if "old" in frame.columns for file in frame.inputFiles()}
+    assert {file.split("part=")[1][:6] for file in compared} == {"202102"}
+    assert rows_of(changes, "sales_key", "change", "gross_profit") == [(1, "updated", 90), (2, "kept", 30)]
+    assert rows_of(fact_changes(mart, mart, vault), "change") == [("kept",)] * 2
+    assert rows_of(fact_changes(empty, mart, vault), "change") == [("inserted",)] * 2
+
+
 def test_the_facts_are_joined_once_and_numbered_across_ranges(spark, monkeypatch, hostile_dir):
     vault = build_vault(read_input(spark, hostile_dir, "order_lines"), DELIVERY_ORDER)
     candidates, joined = facts.candidate_facts(vault), Observation()

@@ -14,6 +14,7 @@ from tallyhouse.plans.vault import customers
 from tallyhouse.plans.vault.load import load_exports, load_records
 from tallyhouse.plans.vault.model import VAULT
 from tallyhouse.sources.layer import Layer
+from tallyhouse.sources.scratch import materialize, materialize_derived
 from tests.comparing import contents, rows_of, shuffles
 from tests.made_up import APRIL, MARCH, MAY, export_line, input_table, order_lines, write_export
 from tests.running import recorded_frames
@@ -96,6 +97,21 @@ def test_a_load_that_would_break_a_key_writes_nothing(spark):
     assert list(vault.folders) == ["hubcustomer"] and set(Path(vault.path).rglob("*")) == files != set()
 
 
+def test_an_append_reads_the_source_of_its_batch_once_and_copies_no_stored_batch(spark):
+    keyless, later = dict.fromkeys(["order_item", "customer_id", "product_id"]), {"load_date": APRIL}
+    source = materialize(order_lines(spark, {}, later, later, later | keyless))
+    batch, vault = source.where(F.col("load_date") == APRIL), Layer.scratch(spark, VAULT)
+    load_records(vault, source.where(F.col("load_date") == MARCH), "shop")
+
+    with recorded_frames() as frames:
+        load_records(vault, batch, "shop")
+
+    assert sum(bool(set(source.inputFiles()) & set(frame.inputFiles())) for frame in frames) == 1
+    assert rows_of(vault["satfactsales"], "hub_fact_sales_id", "load_date") == [(0, APRIL), (1, MARCH), (1, APRIL)]
+    assert rows_of(vault["linkfactsales"], "hub_customer_id", "load_date") == [(0, APRIL), (1, MARCH)]
+    assert materialize_derived(source) is source and materialize_derived(batch.limit(0)).isEmpty()
+
+
 def test_an_append_does_not_read_the_line_versions_of_other_loads(spark):
     vault = Layer.scratch(spark, VAULT)
     load_records(vault, order_lines(spark, {}, {"load_date": APRIL}), "shop")

@@ -87,30 +87,28 @@ def with_measures(candidates: DataFrame) -> DataFrame:
 def fact_tables(vault: Tables) -> dict[str, DataFrame]:
     """The fact table, numbered from 1 in order of order number and item, and its quarantine. The joins run once."""
     spark, rejected = vault[vault_model.SALES.table.name].sparkSession, F.isnotnull("reason")
-    candidates, ranges = together(
-        spark, lambda: candidate_facts(_by_line(_narrowed(vault))), lambda: fact_ranges(vault)
-    )
+    candidates, ranges = together(spark, lambda: candidate_facts(_by_line(vault)), lambda: fact_ranges(vault))
     facts = with_measures(number_rows(candidates, FACT_IDENTITY, "sales_key", skip=rejected, ranges=ranges))
     return {FACT_SALES.name: facts.where(~rejected), REJECTED_FACTS.name: facts.where(rejected)}
 
 
-def _narrowed(vault: Tables) -> Tables:
-    """The vault with every amount column that allows it in a type that is a third as wide in a shuffle."""
-    name = vault_model.ORDER_LINE.satellite.name
-    versions = vault[name]
+def _narrowed(versions: DataFrame) -> tuple[DataFrame, int]:
+    """The versions with every amount column that allows it in a type that is a third as wide in a shuffle.
+
+    The pass that tries the types also gives the number of versions.
+    """
     wide = [column for column, kind in versions.dtypes if kind == AMOUNT]
-    if not wide:
-        return vault
     narrow = [(column, F.col(column).try_cast(kind)) for column, kind in product(wide, _NARROW_AMOUNTS)]
-    exact = versions.agg(*(F.every(amount.eqNullSafe(F.col(column))) for column, amount in narrow)).first()
-    return ChainMap({name: versions.withColumns(dict(compress(narrow, exact)))}, vault)
+    lossless = (F.every(amount.eqNullSafe(F.col(column))) for column, amount in narrow)
+    count, *exact = versions.agg(F.count("*"), *lossless).first()
+    return versions.withColumns(dict(compress(narrow, exact))), count
 
 
 def _by_line(vault: Tables) -> Tables:
-    """The vault with the versions of each line gathered. The joins on the line follow them into the same tasks."""
+    """The vault with each line's versions narrowed and gathered. Joins on the line follow them into the same tasks."""
     hub = vault_model.ORDER_LINE
-    versions = vault[hub.satellite.name]
-    return ChainMap({hub.satellite.name: gather(versions, [hub.id], versions.count())}, vault)
+    versions, count = _narrowed(vault[hub.satellite.name])
+    return ChainMap({hub.satellite.name: gather(versions, [hub.id], count)}, vault)
 
 
 def fact_ranges(vault: Tables) -> Ranges:

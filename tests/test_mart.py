@@ -21,6 +21,7 @@ from tallyhouse.plans.vault.load import load_records
 from tallyhouse.plans.vault.model import VAULT
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.layer import Layer
+from tallyhouse.sources.scratch import materialize
 from tests.comparing import assert_matches_sql, contents, largest_share, physical_plan, rows_of, run_sql, typed_result
 from tests.made_up import APRIL, MARCH, MAY, export_line, order_lines, write_export
 from tests.running import recorded_frames
@@ -276,6 +277,21 @@ def test_whole_cents_are_shuffled_narrow_and_finer_amounts_unrounded(spark):
     assert rows_of(found, "revenue_usd", "gross_profit") == [(10, Decimal("9.992"))]
 
 
+@pytest.mark.parametrize(("lines", "profits"), [(0, [(0,), (0,)]), (2, [(30,), (0,)])])
+def test_one_pass_over_the_line_versions_finds_their_types_and_their_number(spark, monkeypatch, lines, profits):
+    vault = build_vault(order_lines(spark, {}, {"order_item": 20, **dict.fromkeys(AMOUNTS)}), DELIVERY_ORDER)
+    wide = {name: F.col(name).cast("decimal(19,6)") for name in AMOUNTS}
+    versions = materialize(vault["satfactsales"].withColumns(wide).limit(lines))
+    monkeypatch.setattr(type(versions), "count", lambda rows: len(rows.collect()))
+
+    with recorded_frames() as frames:
+        found = facts.fact_tables(vault | {"satfactsales": versions})["FactSales"]
+
+    # The second reader is the join.
+    assert sum(bool(set(versions.inputFiles()) & set(frame.inputFiles())) for frame in frames) <= 2
+    assert [row[1:] for row in rows_of(found, "sales_key", "gross_profit")] == profits
+
+
 def test_amounts_finer_than_cents_are_narrowed_only_where_no_digit_is_lost(spark):
     vault = build_vault(order_lines(spark, {}), DELIVERY_ORDER)
     finer = {"revenue": "1000000000000.004", "costs_usd": "0.004"}

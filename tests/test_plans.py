@@ -16,7 +16,7 @@ from tallyhouse.plans.mart import facts, reports
 from tallyhouse.plans.mart.facts import candidate_facts
 from tallyhouse.plans.models.queries import cost_imputation
 from tallyhouse.plans.vault import builders
-from tallyhouse.plans.vault.model import CUSTOMER, DATE, ORDER_LINE, PRODUCT
+from tallyhouse.plans.vault.model import COUNTRY, CUSTOMER, DATE, ORDER_LINE, PRODUCT
 from tallyhouse.plans.warehouse.queries import warehouse_load, warehouse_load_summary
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import materialize
@@ -130,6 +130,27 @@ def test_records_that_describe_a_product_alike_are_resolved_as_one(spark):
     assert rows_of(builders.losing_variants(PRODUCT, resolved[PRODUCT], satellite), "records") == [(2,)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("customer", [7, None])
+def test_records_that_describe_a_customer_alike_are_read_once_and_resolved_as_one(spark, customer):
+    changes = [{"city": city} for city in (None, "Ulm", None, "Ulm")] + [{"city": "Ulm", "country": None}]
+    source = materialize(order_lines(spark, *(change | {"customer_id": customer} for change in changes)))
+    keyed = builders.with_business_keys(source)
+    hubs = builders.build_hubs(keyed, [CUSTOMER, COUNTRY])
+
+    with recorded_frames() as frames:
+        resolved = builders.resolve_records(keyed, hubs, DELIVERY_ORDER)[0][CUSTOMER]
+
+    scans = [frame for frame in frames if set(source.inputFiles()) & set(frame.inputFiles())]
+    assert sum("city" in frame.columns for frame in scans) == 1
+    assert rows_of(resolved, "row_num", "records") == [(1, 2), (2, 2), (5, 1)]
+    satellite = materialize(builders.satellite_rows(CUSTOMER, resolved, DELIVERY_ORDER))
+    assert rows_of(satellite, CUSTOMER.id, "city") == [(1 if customer else 0, None)]
+    assert rows_of(builders.losing_variants(CUSTOMER, resolved, satellite.limit(0)), "records") == [(3,)]
+    stored_earlier = satellite.withColumn("city", F.lit("Ulm"))
+    assert rows_of(builders.losing_variants(CUSTOMER, resolved, stored_earlier), "records") == [(2,)]
+
+
 def test_the_tasks_that_sort_lines_and_facts_grow_in_number_with_the_records(spark, configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(skew, "_ROWS_PER_TASK", 10)
